@@ -88,8 +88,9 @@ def train_and_serve(
     model_folder: str,
     output: str,
     recipe: Recipe,
+    **split: float,
 ) -> DataFrame:
     """Run the whole system once: train, publish the held-back files and score their stream."""
-    train_from_csv(spark, training_folder, model_folder, f"{output}/training", recipe)
+    train_from_csv(spark, training_folder, model_folder, f"{output}/training", recipe, **split)
     publish_csv(spark, replay_folder, topic)
     return score_topic(spark, topic, model_folder, f"{output}/scoring")

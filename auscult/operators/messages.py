@@ -1,5 +1,6 @@
 """The wire format: one UTF-8 JSON object per exam, in which every value is a string."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ _STRICT_JSON = {
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
-_END_MARK = "end_of_message"
+# A member name that no sender can know.
+_MARK = f"mark_{secrets.token_hex(6)}"
 
 
 def encode_messages(
@@ -36,17 +38,18 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataF
 
     ``from_json`` stops at the end of the first JSON value and ignores what follows. The
     message is therefore parsed as the first of two array elements: it is exactly one object
-    only if the parser finds the end mark in second place.
+    only if the parser finds the mark in second place.
     """
-    members = ", ".join(f"{quote(name)}: STRING" for name in (*fields, _END_MARK))
-    framed = f"""concat('{{"items":[', CAST(value AS STRING), ',{{"{_END_MARK}":""}}]}}')"""
-    schema = f"items ARRAY<STRUCT<{members}>>, unparsed STRING"
+    members = ", ".join(f"{quote(name)}: STRING" for name in (*fields, _MARK))
+    framed = f"""concat('{{"{_MARK}":[', CAST(value AS STRING), ',{{"{_MARK}":""}}]}}')"""
+    schema = f"{_MARK} ARRAY<STRUCT<{members}>>, unparsed STRING"
+    items = f"frame.{_MARK}"
     whole = f"""is_valid_utf8(CAST(value AS STRING)) AND frame.unparsed IS NULL
-        AND size(frame.items) = 2 AND get(frame.items, 1).{_END_MARK} IS NOT NULL"""
+        AND size({items}) = 2 AND get({items}, 1).{_MARK} IS NOT NULL"""
     envelope = [quote(name) for name in messages.columns]
     return (
         messages.withColumn("frame", F.from_json(F.expr(framed), schema, _STRICT_JSON))
-        .selectExpr(*envelope, f"explode(array(IF({whole}, get(frame.items, 0), NULL))) AS members")
+        .selectExpr(*envelope, f"explode(array(IF({whole}, get({items}, 0), NULL))) AS members")
         .selectExpr(
             *envelope,
             "members IS NULL AS malformed",

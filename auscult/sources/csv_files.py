@@ -18,6 +18,7 @@ from auscult.sources.workspace import materialize
 
 LINES_PER_PIECE = 2_000_000
 
+_BOM = string("\N{BYTE ORDER MARK}")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATTERN = string(r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$")
 
@@ -80,7 +81,7 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
     piece = over(["file_id", "piece"], "line_no")
     gap = f"coalesce(line_no - lag(line_no) {piece} - 1, 0)"
     # Readers drop one byte order mark from the start of a file.
-    mark = r"IF(line_no = first_line AND startswith(line, '﻿'), '﻿', '')"
+    mark = f"IF(line_no = first_line AND startswith(line, {_BOM}), {_BOM}, '')"
     (
         lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece} AS piece")
         .selectExpr("*", f"min(line_no) {piece} AS first_line", f"CAST({gap} AS INT) AS gap")

@@ -19,7 +19,7 @@ from auscult.operators.relational import aggregate, extend
 from auscult.operators.scoring import score_with_each
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
-from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch, upsert_into_table
+from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, upsert_into_table, write_aggregate
 from auscult.streaming.scoring import scored_exams
 
 LATE_AFTER_SECONDS = 3600
@@ -40,8 +40,8 @@ def track_confusion(
     def publish(cells: DataFrame, batch: int) -> None:
         table.replace(extend(cells, share=f"n / sum(n) {over([])}"), batch=batch)
 
-    for_each_batch(confusion_matrix(scored.where(is_labelled())), publish, output, options, "complete")
-    return table.read()
+    counts = confusion_matrix(scored.where(is_labelled()))
+    return write_aggregate(counts, table, publish, output, options, "complete")
 
 
 def track_daily_risk(

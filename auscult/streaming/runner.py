@@ -56,7 +56,27 @@ def upsert_into_table(
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the changed keys."""
     table = StoredTable(totals.sparkSession, f"{output}/{name}").declare(totals.schema, keys)
-    for_each_batch(totals, lambda rows, batch: table.upsert(rows, batch=batch), output, options, "update")
+    return write_aggregate(totals, table, table.upsert, output, options)
+
+
+def write_aggregate(
+    totals: DataFrame,
+    table: StoredTable,
+    write: Callable[..., object],
+    output: str,
+    options: StreamOptions,
+    mode: str = "update",
+) -> DataFrame:
+    """Call ``write(rows, batch=...)`` for each batch of a stateful stream that ``table`` lacks."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        if table.holds_batch(batch):
+            # Spark commits a batch's state only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, batch=batch)
+
+    for_each_batch(totals, handle, output, options, mode)
     return table.read()
 
 

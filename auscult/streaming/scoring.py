@@ -21,6 +21,7 @@ from auscult.streaming.runner import (
     StreamOptions,
     append_to_table,
     for_each_batch,
+    write_aggregate,
 )
 
 _SCORED_LINE = """file_id STRING, line_no BIGINT, label BIGINT, probability DOUBLE,
@@ -112,8 +113,7 @@ def score_each_exam_once(
         "message_id", "exam_id", "label", "probability", f"{prediction()} AS prediction"
     )
     table = StoredTable(spark, f"{output}/predictions").declare(new.schema)
-    for_each_batch(new, lambda rows, batch: table.append(rows, batch=batch), output, options, "update")
-    return table.read()
+    return write_aggregate(new, table, table.append, output, options)
 
 
 def score_csv_folder(
