@@ -7,14 +7,18 @@ _NUMBER_PATTERNS = {
     "BIGINT": r"[+-]?[0-9]++",
     "DOUBLE": r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)",
 }
-# One cell and the comma that ends it. Possessive repeats keep long cells off the regex stack.
-_CELL_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A comma and the cell after it. Possessive repeats keep long cells off the regex stack.
+_CELL_PATTERN = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*+))'
 
 
-def read_number(text: str, sql_type: str) -> str:
-    """The BIGINT or DOUBLE that ``text`` spells, spaces aside, or null if it spells none."""
+def read_number(text: str, sql_type: str, plain: str = "false") -> str:
+    """The BIGINT or DOUBLE that ``text`` spells, spaces aside, or null if it spells none.
+
+    Where ``plain`` holds, the text is known to be only digits and points and needs no pattern.
+    """
     pattern = string(rf"\A *+{_NUMBER_PATTERNS[sql_type]} *+\z")
-    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({text} AS {sql_type}) END"
+    worth_casting = f"IF({plain}, {text} != '', {text} RLIKE {pattern})"
+    return f"CASE WHEN {worth_casting} THEN try_cast({text} AS {sql_type}) END"
 
 
 def is_blank(text: str) -> str:
@@ -22,16 +26,17 @@ def is_blank(text: str) -> str:
     return f"(coalesce(trim({text}), '') = '')"
 
 
+def is_plain_csv(line: str) -> str:
+    """Whether every cell of a line is only digits and points, as nearly all are."""
+    return rf"({line} RLIKE '\\A[0-9.,]*+\\z')"
+
+
 def csv_cells(line: str) -> str:
     """All cells of a CSV line without their quoting, as an array.
 
     Unlike ``from_csv`` this needs no column count, so short and overlong lines keep their
-    length. Lines without quotes take a plain split.
+    length. In a line with quotes, the commas that separate cells become line breaks first.
     """
-    cells = f"regexp_extract_all(concat({line}, ','), {string(_CELL_PATTERN)}, 1)"
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    return f"""
-        CASE WHEN contains({line}, '"')
-            THEN transform({cells}, cell -> IF(cell LIKE '"%"', {unquoted}, cell))
-            ELSE split({line}, ',')
-        END"""
+    broken = rf"substr(regexp_replace(concat(',', {line}), {string(_CELL_PATTERN)}, '\n$1$2'), 2)"
+    quoted = rf"""split(replace({broken}, '""', '"'), '\n')"""
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame
 from auscult.functions.validity import is_labelled
 from auscult.operators.messages import decode_messages
 from auscult.operators.relational import aggregate
-from auscult.schema import FIELD_TYPES, TARGET
 from auscult.sources.stored import StoredTable
-from auscult.sources.workspace import materialize
+from auscult.sources.workspace import materialize, scratch_scope
 
 _USABLE = f"exam_id IS NOT NULL AND {is_labelled()}"
 
 
 def store_message_labels(messages: DataFrame, output: str) -> DataFrame:
     """Start the label table from the last message of each exam that carried a usable label."""
-    labelled = decode_messages(messages, {TARGET: FIELD_TYPES[TARGET]}).where(_USABLE)
+    labelled = decode_messages(messages).where(_USABLE)
     labels = aggregate(labelled, ["exam_id"], label="max_by(label, message_id)").selectExpr(
         "exam_id",
         "label",
@@ -26,6 +25,7 @@ def store_message_labels(messages: DataFrame, output: str) -> DataFrame:
     return StoredTable(messages.sparkSession, output).replace(labels, keys=["exam_id"]).read()
 
 
+@scratch_scope()
 def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     """Merge one delivery of diagnoses into the label table, writing only the exams it changes.
 
@@ -48,4 +48,4 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
             "message_label",
         )
     )
-    return table.upsert(changes).read()
+    return table.add(changes).read()

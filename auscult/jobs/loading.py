@@ -9,11 +9,13 @@ from auscult.operators.messages import decode_messages, encode_messages
 from auscult.sources.csv_files import read_csv_lines
 from auscult.sources.stored import replace_table
 from auscult.sources.topics import Topic
+from auscult.sources.workspace import scratch_scope
 
 # A message made from a CSV line says which line it was.
 CSV_MESSAGE = "file_id STRING, line_no BIGINT, value BINARY"
 
 
+@scratch_scope()
 def load_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Load headed CSV files into a typed table, in place of an earlier load."""
     records = records_by_position(read_csv_lines(spark, csv_folder))
@@ -25,6 +27,7 @@ def load_messages(messages: DataFrame, output: str) -> DataFrame:
     return replace_table(decode_messages(messages).drop("value"), output)
 
 
+@scratch_scope()
 def publish_csv(spark: SparkSession, csv_folder: str, topic: Topic) -> None:
     """Send each data line of the CSV files as a JSON message named by its file's own header."""
     topic.publish(messages_by_header(read_csv_lines(spark, csv_folder)))

@@ -15,6 +15,7 @@ from auscult.operators.splitting import split_by_key
 from auscult.schema import ALL_FEATURES, FeatureSet
 from auscult.sources.filesystem import Document
 from auscult.sources.stored import read_table, replace_table
+from auscult.sources.workspace import scratch_scope
 
 
 def write_splits(records: DataFrame, key: str, output: str) -> DataFrame:
@@ -80,6 +81,7 @@ class FormPreparation:
         return apply_dictionary(extend(forms, **scaled), self.dictionary, self.modes)
 
 
+@scratch_scope()
 def prepare_forms(forms: DataFrame, key: str, output: str, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """Turn hand-typed forms, of which some may be exact copies, into a table ready for training.
 

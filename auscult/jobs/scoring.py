@@ -14,7 +14,7 @@ from auscult.operators.relational import extend, small_table
 from auscult.operators.scoring import score, score_with_each, screen_and_score
 from auscult.operators.splitting import split_by_key
 from auscult.sources.stored import StoredTable, replace_table
-from auscult.sources.workspace import materialize
+from auscult.sources.workspace import materialize, scratch_scope
 
 
 def score_table(records: DataFrame, model_folder: str, output: str, keep: Sequence[str]) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_predictions(records: DataFrame, model: Model, key: str, output: str) -
     table = StoredTable(records.sparkSession, output).declare(fresh.schema, keys=[key])
     stored = table.read().selectExpr(quote(key), "prediction AS stored")
     changes = fresh.join(stored, key, "left").where("stored IS DISTINCT FROM prediction")
-    table.upsert(extend(changes, action="IF(stored IS NULL, action, 'updated')").drop("stored"))
+    table.add(extend(changes, action="IF(stored IS NULL, action, 'updated')").drop("stored"))
     action = f"IF(fingerprint = {fingerprint}, action, 'kept')"
     return extend(table.read(), action=action).drop("fingerprint")
 
@@ -61,6 +61,7 @@ def evaluate_models(records: DataFrame, models: Sequence[Model], by: Sequence[st
     return evaluation_report(stored.selectExpr(*by, "label", each_model), ["model_name", *by])
 
 
+@scratch_scope()
 def report_models(records: DataFrame, models: Sequence[Model], key: str, output: str) -> DataFrame:
     """Store the report of each model on the train and the test split, even if one is empty."""
     report = evaluate_models(split_by_key(records, key), models, ["split"])

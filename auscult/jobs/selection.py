@@ -3,6 +3,7 @@
 Inputs are valid records with a label of 0 or 1 and a unique key that fixes their split.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from auscult.functions.metrics import CONFUSION_CELLS
-from auscult.functions.sql import over, string
+from auscult.functions.sql import string
 from auscult.jobs.scoring import evaluate_models
 from auscult.models.store import save_and_reload, save_model
 from auscult.models.training import RECIPES, ForestSettings, MissingLabel, Recipe, fit_model
@@ -23,14 +24,17 @@ from auscult.operators.scoring import score
 from auscult.operators.splitting import TRAIN_PERCENT, with_bucket
 from auscult.schema import ALL_FEATURES, FeatureSet
 from auscult.sources.stored import replace_table
-from auscult.sources.workspace import materialize
+from auscult.sources.workspace import materialize, scratch_scope
 
 COMPARISON_COLUMNS = """model_name STRING, n_train BIGINT, n_test BIGINT, tp BIGINT, fp BIGINT,
     tn BIGINT, fn BIGINT, accuracy DOUBLE, auc DOUBLE, chosen BOOLEAN"""
 FOREST_TUNING_COLUMNS = """trees INT, max_depth INT, n_train BIGINT, n_validation BIGINT,
     validation_auc DOUBLE, chosen BOOLEAN, test_auc DOUBLE"""
+LOGISTIC_TUNING_COLUMNS = """strength DOUBLE, fold INT, n_test BIGINT, log_loss DOUBLE,
+    auc DOUBLE, chosen BOOLEAN"""
 
 
+@scratch_scope()
 def select_model(
     records: DataFrame,
     key: str,
@@ -43,28 +47,22 @@ def select_model(
     inputs = dict.fromkeys(name for recipe in recipes for name in recipe.features.names)
     sets, sizes = _stored_sets(records, key, list(inputs), train=TRAIN_PERCENT, test=100)
     # Each fit is a chain of short jobs, so running them side by side keeps the cores busy.
-    fit = inheritable_thread_target(spark)(lambda recipe: fit_model(sets["train"], recipe))
+    fit = inheritable_thread_target(spark)(lambda recipe: fit_model(sets["train"], recipe, [key]))
     with ThreadPoolExecutor(len(recipes)) as pool:
         models = {model.name: model for model in pool.map(fit, recipes)}
 
-    results = evaluate_models(sets["test"], list(models.values())).selectExpr(
-        "model_name",
-        f"{sizes['train']}L AS n_train",
-        "n AS n_test",
-        *CONFUSION_CELLS,
-        "accuracy",
-        "auc",
-        f"row_number() {over([], 'auc DESC, model_name')} = 1 AS chosen",
-    )
-    comparison = replace_table(results, output)
-    winner = comparison.where("chosen").first()
-    serving = save_and_reload(spark, models[winner.model_name], model_folder)
+    report = evaluate_models(sets["test"], list(models.values()))
+    results = report.select("model_name", "n", *CONFUSION_CELLS, "accuracy", "auc").collect()
+    best = min(results, key=lambda result: (-result.auc, result.model_name))
+    serving = save_and_reload(spark, models[best.model_name], model_folder)
     counts = confusion_counts(score(sets["test"], serving)).first()
-    if any(counts[cell] != winner[cell] for cell in CONFUSION_CELLS):
+    if any(counts[cell] != best[cell] for cell in CONFUSION_CELLS):
         raise RuntimeError(f"the model in {model_folder} does not reproduce its test counts")
-    return comparison
+    rows = [(name, sizes["train"], *rest, name == best.model_name) for name, *rest in results]
+    return replace_table(small_table(spark, rows, COMPARISON_COLUMNS), output)
 
 
+@scratch_scope()
 def tune_forest(
     records: DataFrame,
     key: str,
@@ -76,32 +74,34 @@ def tune_forest(
     """Choose size and depth on a validation set, then refit, test and save the winner.
 
     The largest and deepest forest contains all the others, so the whole grid takes one fit.
+    Ties go to fewer trees, then to less depth.
     """
-    spark = records.sparkSession
     sets, sizes = _stored_sets(records, key, features.names, train=50, validation=75, test=100)
-    largest = fit_model(sets["train"], Recipe("forest", features, ForestSettings(max(trees), max(depths))))
     grid = {str(setting): setting for setting in product(sorted(trees), sorted(depths))}
+
+    def fit(rows: DataFrame, setting: tuple[int, int]):
+        return fit_model(rows, Recipe("forest", features, ForestSettings(*setting)), [key])
+
+    largest = fit(sets["train"], max(grid.values()))
     candidates = [
         replace(largest, name=name, classifier=largest.classifier.cut_to(*setting))
         for name, setting in grid.items()
     ]
-    areas = dict(evaluate_models(sets["validation"], candidates).select("model_name", "auc").collect())
+    validation = evaluate_models(sets["validation"], candidates)
+    areas = dict(validation.select("model_name", "auc").collect())
     best = max(grid, key=areas.get)
 
-    recipe = Recipe("forest", features, ForestSettings(*grid[best]))
-    winner = fit_model(sets["train"].union(sets["validation"]), recipe)
-    save_model(spark, winner, model_folder)
-    test_auc = {best: evaluate_models(sets["test"], [winner]).first().auc}
-    return small_table(
-        spark,
-        [
-            (*setting, sizes["train"], sizes["validation"], areas[name], name == best, test_auc.get(name))
-            for name, setting in grid.items()
-        ],
-        FOREST_TUNING_COLUMNS,
-    )
+    winner = fit(sets["train"].union(sets["validation"]), grid[best])
+    save_model(records.sparkSession, winner, model_folder)
+    tested = {best: evaluate_models(sets["test"], [winner]).first().auc}
+    rows = [
+        (*setting, sizes["train"], sizes["validation"], areas[name], name == best, tested.get(name))
+        for name, setting in grid.items()
+    ]
+    return small_table(records.sparkSession, rows, FOREST_TUNING_COLUMNS)
 
 
+@scratch_scope()
 def tune_logistic(
     records: DataFrame,
     key: str,
@@ -110,21 +110,29 @@ def tune_logistic(
     folds: int = 4,
     features: FeatureSet = ALL_FEATURES,
 ) -> DataFrame:
-    """Choose the L2 strength by cross-validation, refit it on all records and save that model."""
-    results = materialize(cross_validate(records, key, strengths, folds, features))
-    if winner := results.where("chosen").first():
-        model = converged_model(records, "logistic_tuned", features, winner.strength)
-        save_model(records.sparkSession, model, model_folder, strength=winner.strength)
-    return results
+    """Choose the L2 strength by cross-validation, refit it on all records and save that model.
+
+    The lowest mean loss over the folds wins, and ties go to the larger strength.
+    """
+    results = cross_validate(records, key, strengths, folds, features).collect()
+    losses = Counter()
+    for result in sorted(results, key=lambda result: result.fold):
+        losses[result.strength] += result.log_loss
+    best = min(sorted(losses, reverse=True), key=losses.get, default=None)
+    if best is not None:
+        model = converged_model(records, "logistic_tuned", features, best)
+        save_model(records.sparkSession, model, model_folder, strength=best)
+    rows = [(*result, result.strength == best) for result in results]
+    return small_table(records.sparkSession, rows, LOGISTIC_TUNING_COLUMNS)
 
 
 def _stored_sets(
     records: DataFrame, key: str, columns: Sequence[str], **bucket_ends: int
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Cut the records into named bucket ranges, each with both labels, and give their sizes."""
-    cases = " ".join(f"WHEN bucket < {end} THEN {string(name)}" for name, end in bucket_ends.items())
-    named = extend(with_bucket(records, key), split=f"CASE {cases} END")
-    rows = materialize(named.select("split", "label", *columns))
+    cases = (f"WHEN bucket < {end} THEN {string(name)}" for name, end in bucket_ends.items())
+    named = extend(with_bucket(records, key), split=f"CASE {' '.join(cases)} END")
+    rows = materialize(named.select("split", key, "label", *columns))
     counts = aggregate(rows, ["split"], n="count(*)", mixed="min(label) < max(label)")
     sizes = dict(counts.where("mixed").drop("mixed").collect())
     if lacking := [name for name in bucket_ends if name not in sizes]:

@@ -19,6 +19,7 @@ from auscult.operators.splitting import SEED, TRAIN_PERCENT, split_at_random
 from auscult.sources.csv_files import read_csv_lines
 from auscult.sources.stored import replace_table
 from auscult.sources.topics import Topic
+from auscult.sources.workspace import scratch_scope
 from auscult.streaming.scoring import score_topic
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ class TrainingRun:
         )
 
 
+@scratch_scope()
 def train_from_csv(
     spark: SparkSession,
     csv_folder: str,

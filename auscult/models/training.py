@@ -1,6 +1,9 @@
 """The kinds of model that can be trained, and fitting them with MLlib."""
 
 import math
+from collections import Counter
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
@@ -13,18 +16,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import over
 from auscult.models.layout import FeatureLayout
 from auscult.models.mllib import classifier_from
 from auscult.models.model import Model
 from auscult.operators.features import assemble_features, fit_layout
-from auscult.operators.relational import aggregate, small_table
+from auscult.operators.relational import small_table
 from auscult.operators.splitting import SEED
 from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, FeatureSet
+from auscult.sources.workspace import cached
 
-# Below this many rows per core, the cost of starting tasks rivals that of an iteration.
-_FEW_ROWS_PER_CORE = 100_000
-_ROWS_PER_SMALL_TASK = 15_000
+IMPORTANCE_COLUMNS = "feature STRING, importance DOUBLE, importance_rank INT"
+
+# With fewer rows per core, a scan's splits are too few or too uneven to iterate over.
+_FEW_ROWS_PER_CORE = 1_000_000
+# With fewer rows, starting a task costs more than its share of an iteration.
+_ROWS_PER_SMALL_TASK = 10_000
 
 # Tells MLlib that there are two classes, which saves it a pass over the labels.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -94,38 +100,50 @@ RECIPES = {
 }
 
 
-def fit_model(train: DataFrame, recipe: Recipe) -> Model:
-    """Fit feature preparation and then the classifier on valid records with both labels."""
-    layout, fitted = _fit(train, recipe)
+def fit_model(train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()) -> Model:
+    """Fit feature preparation and then the classifier on valid records with both labels.
+
+    Forests and perceptrons depend on the order of their rows. Given columns that identify a
+    record, a small training set gives the same model however it is stored.
+    """
+    layout, fitted = _fit(train, recipe, identity)
     return Model(recipe.name, layout, classifier_from(train.sparkSession, fitted))
 
 
-def impurity_importance(train: DataFrame, recipe: Recipe = RECIPES["forest"]) -> DataFrame:
+def impurity_importance(
+    train: DataFrame, recipe: Recipe = RECIPES["forest"], identity: Sequence[str] = ()
+) -> DataFrame:
     """Fit a forest and rank its features by their share of the impurity that splits remove."""
-    layout, forest = _fit(train, recipe)
-    shares = zip(layout.slot_fields, forest.featureImportances.toArray().tolist())
-    slots = small_table(train.sparkSession, shares, "feature STRING, importance DOUBLE")
-    return aggregate(slots, ["feature"], importance="sum(importance)").selectExpr(
-        "*", f"row_number() {over([], 'importance DESC, feature')} AS importance_rank"
-    )
-
-
-def _fit(train: DataFrame, recipe: Recipe) -> tuple[FeatureLayout, Transformer]:
-    rows = train.select("label", *recipe.features.names)
-    size, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+    layout, forest = _fit(train, recipe, identity)
+    shares = Counter()
+    for name, share in zip(layout.slot_fields, forest.featureImportances.toArray().tolist()):
+        shares[name] += share
+    ranked = [(*entry, rank) for rank, entry in enumerate(shares.most_common(), 1)]
+    return small_table(train.sparkSession, ranked, IMPORTANCE_COLUMNS)
+
+
+def _fit(
+    train: DataFrame, recipe: Recipe, identity: Sequence[str]
+) -> tuple[FeatureLayout, Transformer]:
+    size, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
     if not 0 < positives < size:
         raise MissingLabel(f"{positives} of {size} training records have label 1")
-    layout = fit_layout(rows, recipe.features)
-    vectors = assemble_features(_sized_for_iteration(rows, size), layout).select(
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-        array_to_vector("features").alias("features"),
-    )
-    return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
+    columns = train.select(*identity, "label", *recipe.features.names)
+    with _arranged_for_iteration(columns, size, identity) as rows:
+        layout = fit_layout(rows, recipe.features)
+        vectors = assemble_features(rows, layout).select(
+            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+            array_to_vector("features").alias("features"),
+        )
+        return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
 
 
-def _sized_for_iteration(rows: DataFrame, size: int) -> DataFrame:
-    """Give a small training set as many tasks as pay off. A large one keeps its partitions."""
+def _arranged_for_iteration(
+    rows: DataFrame, size: int, identity: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    """Give a small training set as many tasks as pay off. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size > cores * _FEW_ROWS_PER_CORE:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _ROWS_PER_SMALL_TASK)))
+        return nullcontext(rows)
+    dealt = rows.repartition(min(cores, math.ceil(size / _ROWS_PER_SMALL_TASK)), *identity)
+    return cached(dealt.sortWithinPartitions(*identity) if identity else dealt)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from auscult.functions.metrics import log_odds_loss
 from auscult.functions.sql import double
 from auscult.models.classifiers import Logistic
-from auscult.models.logistic_fits import design_rows, total_sums
+from auscult.models.logistic_fits import Design
 from auscult.models.model import Model
 from auscult.models.newton import unpack
 from auscult.operators.relational import statistics
@@ -31,7 +31,7 @@ def updated_model(model: Model, labelled: DataFrame, memory: int = MEMORY) -> Mo
     if not isinstance(model.classifier, Logistic):
         raise ValueError("only a logistic model can be updated")
     point = np.array([model.classifier.intercept, *model.classifier.weights])
-    [sums] = total_sums(design_rows(labelled, model.layout.slots()), [([0], point)])
+    [sums] = Design(labelled, model.layout.slots()).sums([([0], point)])
     _, gradient, hessian = unpack(sums, len(point))
     n = labelled.count()
     if not n:

@@ -12,6 +12,7 @@ from auscult.functions.sql import bigint, one_row_each, quote, string
 from auscult.operators.joins import fits_in_broadcast, join_lookup
 from auscult.operators.ordering import running_totals, slice_by_sorting
 from auscult.operators.relational import aggregate, extend
+from auscult.sources.workspace import materialize
 
 
 def normalized(text: str) -> str:
@@ -47,7 +48,8 @@ def apply_dictionary(
         entries = dictionary.where(f"field = {string(name)}").selectExpr(
             f"category AS {quote(name)}", f"category_index AS {quote(name + '_index')}"
         )
-        indexed = join_lookup(indexed, entries, [name], small=small)
+        # A salted join reads its rows more than once, and must not repeat the joins before it.
+        indexed = join_lookup(indexed if small else materialize(indexed), entries, [name], small=small)
     numbers = {
         name: f"coalesce({quote(name + '_index')}, {bigint(fallback)})"
         for name, fallback in fallbacks.items()

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from auscult.functions.parsing import csv_cells, is_blank
+from auscult.functions.parsing import csv_cells, is_blank, is_plain_csv
 from auscult.functions.sql import any_of, array, string
 from auscult.functions.validity import is_labelled, is_valid
 from auscult.operators.joins import join_lookup
@@ -90,4 +90,5 @@ def audit_files(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFra
 
 def _bind_by_position(lines: DataFrame, field_types: Mapping[str, str]) -> DataFrame:
     texts = {name: f"get(cells, {place})" for place, name in enumerate(field_types)}
-    return cast_fields(extend(extend(lines, cells=csv_cells("line")), **texts), field_types)
+    cells = extend(lines, cells=csv_cells("line"), plain=is_plain_csv("line"))
+    return cast_fields(extend(cells, **texts), field_types, "plain").drop("plain")

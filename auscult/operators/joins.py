@@ -1,23 +1,22 @@
-"""Join many rows to a lookup table when a few keys may hold most of the rows."""
+"""Joins in which a few keys may hold most of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auscult.functions.sql import listed
-from auscult.operators.relational import statistics
-
-BROADCAST_LIMIT_SETTING = "spark.auscult.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
-SALTS = 64
+from auscult.operators.relational import probe, small_table, statistics
+from auscult.tuning import BROADCAST_BYTES, shuffle_width
 
 
 def fits_in_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup``, uncompressed, against the broadcast limit."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     size = f"coalesce(sum(octet_length(to_json(struct({listed(lookup.columns)})))), 0)"
-    return statistics(lookup, {"bytes": size})["bytes"] <= int(limit)
+    return statistics(lookup, {"bytes": size})["bytes"] <= BROADCAST_BYTES.of(lookup.sparkSession)
 
 
 def join_lookup(
@@ -27,9 +26,42 @@ def join_lookup(
 
     Pass ``small`` to reuse an earlier answer of ``fits_in_broadcast``.
     """
-    if fits_in_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = fits_in_broadcast(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    # The salt comes from the row's content, so a retried task sends it to the same place.
-    salted = rows.selectExpr("*", f"pmod(hash({listed(rows.columns)}), {SALTS}) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
-    return salted.join(copies.hint("merge"), [*keys, "salt"], "left").drop("salt")
+    crowded = crowded_keys(rows, keys)
+    copies = with_every_salt(lookup, crowded).hint("merge")
+    return with_salt(rows, crowded).join(copies, [*keys, "salt"], "left").drop("salt")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than one task's share of the rows, and the ``salts`` each needs.
+
+    There are fewer of them than tasks, so the result is always small enough to broadcast.
+    """
+    spark, columns = rows.sparkSession, rows.select(*keys)
+    tasks = shuffle_width(spark)
+    seen = Counter(probe(columns, columns.count(), tasks).collect())
+    salts = {key: math.ceil(tasks * count / seen.total()) for key, count in seen.items()}
+    schema = StructType(list(columns.schema)).add("salts", "integer")
+    return small_table(spark, [(*key, n) for key, n in salts.items() if n > 1], schema)
+
+
+def with_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add a ``salt`` that splits crowded keys. It hashes the row, so a retry gives the same one."""
+    salt = f"pmod(hash({listed(rows.columns)}), coalesce(salts, 1)) AS salt"
+    return _with_salts(rows, crowded).selectExpr("*", salt).drop("salts")
+
+
+def with_every_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The other side of a salted join: only the rows of crowded keys are repeated."""
+    salt = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+    return _with_salts(rows, crowded).selectExpr("*", salt).drop("salts")
+
+
+def _with_salts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    # Keys are compared as structs, so that a null key can be crowded too.
+    key = f"struct({listed(crowded.columns[:-1])})"
+    salts = F.broadcast(crowded.selectExpr(f"{key} AS crowded_key", "salts"))
+    return rows.join(salts, F.expr(f"{key} = crowded_key"), "left").drop("crowded_key")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.parsing import is_blank, read_number
-from auscult.functions.sql import named, one_row_each, quote, string, struct
+from auscult.functions.sql import one_row_each, quote, string, struct
 from auscult.functions.validity import in_range, is_finite
 from auscult.operators.records import cast_fields, with_label
-from auscult.operators.relational import aggregate
+from auscult.operators.relational import aggregate, compute_once, extend
 from auscult.schema import CODES, FIELD_TYPES, FIELDS, TARGET
 
+_TEXT = "CAST(value AS STRING)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,42 +35,25 @@ def encode_messages(
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add ``malformed`` and the text of each field, which is null in a malformed message.
+    """Add ``malformed`` and the text of each field, which is null in a malformed message."""
+    return _parse(messages, fields).drop("plain")
 
-    ``from_json`` stops at the end of the first JSON value and ignores what follows. The
-    message is therefore parsed as the first of two array elements: it is exactly one object
-    only if the parser finds the mark in second place.
-    """
-    members = ", ".join(f"{quote(name)}: STRING" for name in (*fields, _MARK))
-    framed = f"""concat('{{"{_MARK}":[', CAST(value AS STRING), ',{{"{_MARK}":""}}]}}')"""
-    schema = f"{_MARK} ARRAY<STRUCT<{members}>>, unparsed STRING"
-    items = f"frame.{_MARK}"
-    whole = f"""is_valid_utf8(CAST(value AS STRING)) AND frame.unparsed IS NULL
-        AND size({items}) = 2 AND get({items}, 1).{_MARK} IS NOT NULL"""
-    envelope = [quote(name) for name in messages.columns]
-    return (
-        messages.withColumn("frame", F.from_json(F.expr(framed), schema, _STRICT_JSON))
-        .selectExpr(*envelope, f"explode(array(IF({whole}, get({items}, 0), NULL))) AS members")
-        .selectExpr(
-            *envelope,
-            "members IS NULL AS malformed",
-            *named({name: f"members.{quote(name)}" for name in fields}),
-        )
-    )
 
-
-def decode_messages(messages: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES
+) -> DataFrame:
     """Add ``malformed`` and the typed fields, the target as ``label``. Works on streams too."""
-    return with_label(cast_fields(parse_messages(messages, list(field_types)), field_types))
+    typed = cast_fields(_parse(messages, list(field_types)), field_types, "plain")
+    return with_label(typed.drop("plain"))
 
 
 def field_faults(messages: DataFrame) -> DataFrame:
     """Per field, in how many well-formed messages it is missing, unreadable, odd or good."""
     tops = {**CODES, TARGET: 1}
-    texts = parse_messages(messages.select("value")).where("NOT malformed")
+    texts = _parse(messages.select("value"), FIELDS).where("NOT malformed")
     cells = texts.selectExpr(
         *(f"{is_blank(name)} AS {name}_blank" for name in FIELDS),
-        *(f"{read_number(name, kind)} AS {name}_number" for name, kind in FIELD_TYPES.items()),
+        *(f"{read_number(f, kind, 'plain')} AS {f}_number" for f, kind in FIELD_TYPES.items()),
     )
     counts, report = {"n": "count(*)"}, []
     for name in FIELDS:
@@ -88,3 +72,39 @@ def field_faults(messages: DataFrame) -> DataFrame:
             }
         )
     return aggregate(cells, [], **counts).selectExpr(one_row_each(report))
+
+
+def _parse(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``plain``, ``malformed`` and the fields' texts.
+
+    Most messages are *plain*: just the fields, in order, each a string of digits and points.
+    One pattern proves that, and a split at the quotes then costs half of a JSON parse.
+    """
+    layout = ", ?".join(rf'"\Q{name}\E": ?"[0-9.]*+"' for name in fields)
+    pattern = string(r"\A\{" + layout + r"\}\z")
+    is_plain = f"({_TEXT} RLIKE {pattern}) IS TRUE"
+    parsed = _with_members(extend(messages, plain=is_plain), fields, f"IF(plain, NULL, {_TEXT})")
+    texts = {
+        name: f"IF(plain, pieces[{4 * place + 3}], members.{quote(name)})"
+        for place, name in enumerate(fields)
+    }
+    split = extend(parsed, pieces=f"""IF(plain, split({_TEXT}, '"'), NULL)""")
+    flat = extend(split, malformed="NOT plain AND members IS NULL", **texts)
+    return flat.drop("pieces", "members")
+
+
+def _with_members(messages: DataFrame, fields: Sequence[str], text: str) -> DataFrame:
+    """Add the struct ``members``, which is null unless ``text`` is one JSON object in UTF-8.
+
+    ``from_json`` stops at the end of the first JSON value and ignores what follows. The text is
+    therefore parsed as the first of two array elements: it is exactly one object only if the
+    parser finds the mark in second place.
+    """
+    members = ", ".join(f"{quote(name)}: STRING" for name in (*fields, _MARK))
+    framed = F.expr(f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":""}}]}}')""")
+    frame = F.from_json(framed, f"{_MARK} ARRAY<STRUCT<{members}>>, unparsed STRING", _STRICT_JSON)
+    items = f"frame.{_MARK}"
+    whole = f"""get({items}, 1).{_MARK} IS NOT NULL AND size({items}) = 2
+        AND frame.unparsed IS NULL AND is_valid_utf8({text})"""
+    parsed = extend(messages.withColumn("frame", frame), members=f"IF({whole}, {items}[0], NULL)")
+    return compute_once(parsed.drop("frame"), ["members"])

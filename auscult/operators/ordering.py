@@ -9,32 +9,34 @@ affects the balance of the work and never the result.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from auscult.functions.sql import listed, named, over, quote
-from auscult.operators.relational import aggregate, extend
+from auscult.operators.relational import aggregate, extend, probe
 from auscult.sources.workspace import materialize
+from auscult.tuning import UNSPLIT_ROWS, shuffle_width
 
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks the session is set up to spread a shuffle over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+def quantile_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
+    """Rising numbers that cut a numeric expression into at most ``slices`` similar shares.
 
-
-def quantile_cuts(rows: DataFrame, column: str, slices: int | None = None) -> list[float]:
-    """Fewer than ``slices`` rising values that cut a numeric column into similar shares."""
-    slices = slices or SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    By default there are several slices for each task, or fewer if there are few rows.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    if slices is None:
+        needed = math.ceil(size / UNSPLIT_ROWS.of(spark))
+        slices = SLICES_PER_TASK * min(needed, shuffle_width(spark)) if needed > 1 else 1
     if slices < 2:
         return []
-    shares = [k / slices for k in range(1, slices)]
-    cuts = rows.approxQuantile(column, shares, min(0.01, 0.25 / slices))
+    drawn = probe(rows, size, slices).selectExpr(f"double({value})").toArrow()[0].to_numpy()
+    finite = np.sort(drawn[np.isfinite(drawn)])
     # Adding zero turns -0.0 into 0.0.
-    return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
+    return sorted({float(part[-1]) + 0.0 for part in np.array_split(finite, slices)[:-1] if len(part)})
 
 
 def slice_at(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
@@ -98,8 +100,7 @@ def consecutive_ranges(rows: DataFrame, position: str, count: int) -> list[DataF
 
     Rows without a position go with the first frame.
     """
-    cuts = quantile_cuts(rows.selectExpr(f"{position} AS position"), "position", count)
-    bounds = sorted({math.floor(cut) for cut in cuts})
+    bounds = sorted({math.floor(cut) for cut in quantile_cuts(rows, position, count)})
     starts = ["true", *(f"{position} > {bound}" for bound in bounds)]
     ends = [*(f"({position} <= {bound} OR {position} IS NULL)" for bound in bounds), "true"]
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from auscult.functions.metrics import CONFUSION_CELLS, is_flagged, summed_cells
+from auscult.functions.metrics import CONFUSION_CELLS, is_flagged
 from auscult.functions.sql import array, double, listed, over, quote
 from auscult.operators.confusion import with_ratios
 from auscult.operators.joins import join_lookup
@@ -50,7 +50,7 @@ def evaluation_report(scored: DataFrame, by: Sequence[str] = (), score: str = "p
         cell: f"count_if(label = {label} AND {is_flagged(quote(score))} = {bool(predicted)})"
         for cell, (label, predicted) in CONFUSION_CELLS.items()
     }
-    areas = area_under_roc(scored, by, score, **cells).na.fill(0, list(summed_cells()))
+    areas = area_under_roc(scored, by, score, **cells).na.fill(0, list(cells))
     report = with_ratios(areas.drop(*_LABEL_COUNTS))
     return report.select(*(name for name in report.columns if name != "auc"), "auc")
 
@@ -165,6 +165,7 @@ def decile_lift(scored: DataFrame, by: Sequence[str], tiebreak: str, score: str
         positives=_LABEL_COUNTS["positives"],
         n="count(*)",
     )
+    tied = materialize(tied)
     sliced = slice_at(tied, tiebreak, quantile_cuts(tied, tiebreak))
     ranked = extend(running_totals(sliced, ["tie"], tiebreak, ["n"]), start="start + n_before")
     return _count_tenths(runs.where(f"NOT ({straddles})").union(ranked.select(runs.columns)), by)

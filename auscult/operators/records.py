@@ -11,9 +11,14 @@ from auscult.operators.relational import compute_once, extend
 from auscult.schema import ALL_FEATURES, FIELD_TYPES, TARGET, FeatureSet
 
 
-def cast_fields(texts: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
-    """Read text columns as numbers. Text that is not a number becomes null and never raises."""
-    numbers = {name: read_number(quote(name), kind) for name, kind in field_types.items()}
+def cast_fields(
+    texts: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES, plain: str = "false"
+) -> DataFrame:
+    """Read text columns as numbers. Text that is not a number becomes null and never raises.
+
+    ``plain`` may name a column that marks the rows whose texts are only digits and points.
+    """
+    numbers = {name: read_number(quote(name), kind, plain) for name, kind in field_types.items()}
     return compute_once(extend(texts, **numbers), list(field_types))
 
 

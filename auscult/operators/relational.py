@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from auscult.functions.sql import listed, named, quote
 
+_PROBES_PER_PART = 100
+
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns, or replace them in place, in one projection."""
@@ -42,6 +44,15 @@ def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({listed(columns)})))")
 
 
+def probe(rows: DataFrame, size: int, parts: int) -> DataFrame:
+    """Enough of ``size`` rows, drawn at random, to judge how to divide them into even ``parts``.
+
+    Their number depends on ``parts`` alone. They steer partitioning and never enter a result.
+    """
+    wanted = _PROBES_PER_PART * max(parts, 20)
+    return rows.sample(min(1.0, wanted / max(size, 1)), seed=0)
+
+
 def as_schema(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from auscult.functions.metrics import is_flagged, prediction, sigmoid
-from auscult.functions.sql import array, double, quote
+from auscult.functions.sql import array, double, quote, string
+from auscult.functions.validity import rejection_reason
 from auscult.models.classifiers import Logistic
 from auscult.models.model import Model
-from auscult.operators.records import screen
+from auscult.operators.messages import decode_messages
+from auscult.operators.records import screen, valid, with_status
 from auscult.operators.relational import extend
 from auscult.schema import FeatureSet
 
@@ -57,6 +59,32 @@ def screen_and_score(records: DataFrame, model: Model, features: FeatureSet | No
     return score_screened(screen(records, features or model.layout.features), model)
 
 
+def scored_exams(messages: DataFrame, model: Model) -> DataFrame:
+    """The messages that the model can score, decoded and scored."""
+    return score(valid(decode_messages(messages), model.layout.features), model)
+
+
+def score_messages(messages: DataFrame, model: Model, features: FeatureSet | None = None) -> DataFrame:
+    """Every message's envelope with its score, or with its value and the reason it was rejected.
+
+    ``features`` are those a message must have; by default, the ones that the model reads.
+    """
+    fault = rejection_reason(features or model.layout.features)
+    reason = f"IF(malformed, 'value is not a JSON object', {fault})"
+    screened = with_status(extend(decode_messages(messages), reason=reason))
+    return score_screened(screened, model).selectExpr(
+        *(quote(name) for name in messages.columns if name != "value"),
+        f"{string(model.name)} AS model_name",
+        "label",
+        "probability",
+        "prediction",
+        "malformed",
+        "IF(reason IS NULL, NULL, value) AS value",
+        "reason",
+        "status",
+    )
+
+
 def score_with_each(records: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, Mapping[str, str]]:
     """Add one probability column per model in a single pass, and say which is whose."""
     columns = {model.name: f"probability_{place}" for place, model in enumerate(models)}

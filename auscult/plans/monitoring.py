@@ -7,10 +7,10 @@ from auscult.operators import monitoring, profiling
 from auscult.operators.messages import decode_messages
 from auscult.operators.records import trainable, valid
 from auscult.operators.relational import extend
+from auscult.operators.scoring import scored_exams
 from auscult.plans.inputs import exams, serving_model
 from auscult.schema import CODES, FIELDS, NUMERICS, TARGET
 from auscult.sources.catalog import load_for_parsing, load_table
-from auscult.streaming.scoring import scored_exams
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from auscult.operators.relational import aggregate
 from auscult.schema import FIELD_TYPES
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
+from auscult.tuning import shuffle_width
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 
 _BOM = string("\N{BYTE ORDER MARK}")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -84,6 +85,7 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
     mark = f"IF(line_no = first_line AND startswith(line, {_BOM}), {_BOM}, '')"
     (
         lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece} AS piece")
+        .repartition(shuffle_width(lines.sparkSession), "file_id", "piece")
         .selectExpr("*", f"min(line_no) {piece} AS first_line", f"CAST({gap} AS INT) AS gap")
         .sortWithinPartitions("file_id", "first_line", "line_no")
         .selectExpr("file_id", "first_line", rf"concat({mark}, repeat('\r\n', gap), line) AS text")

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +23,18 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def remove_at_exit(self) -> None:
+    def make_temporary_folder(self) -> None:
+        """Make a new folder that ``discard`` or the end of the application removes."""
+        if self.exists():
+            raise FileExistsError(str(self._path))
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def discard(self) -> None:
+        """Remove the folder now, but only if ``make_temporary_folder`` made it."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -65,7 +73,6 @@ class Location:
         return self._files.globStatus(self._new_path(self._path, pattern)) or []
 
 
-@dataclass(frozen=True)
 class Document:
     """A JSON document that is replaced by writing its next numbered edition.
 
@@ -73,14 +80,20 @@ class Document:
     editions stay available for audit and rollback.
     """
 
-    spark: SparkSession
-    folder: str
-    name: str
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark = spark
+        self.folder = folder
+        self.name = name
+        self._last_seen = 0
 
     def edition(self) -> int:
-        """The number of the current edition, or 0 before the first."""
-        last = Location(self.spark, self.folder).last_name(f"{self.name}-*.json")
-        return int(last.removeprefix(f"{self.name}-").removesuffix(".json")) if last else 0
+        """The number of the current edition, or 0 before the first. The folder is listed once."""
+        if not self._last_seen:
+            last = Location(self.spark, self.folder).last_name(f"{self.name}-*.json") or "0"
+            self._last_seen = int(last.removeprefix(f"{self.name}-").removesuffix(".json"))
+        while self._last_seen and self._file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def read(self, edition: int | None = None) -> dict:
         edition = edition or self.edition()

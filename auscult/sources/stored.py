@@ -1,17 +1,26 @@
 """Output tables that can be replaced, appended to and upserted without ever looking half done."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auscult.functions.sql import listed
-from auscult.operators.relational import as_schema, small_table
+from auscult.functions.sql import listed, quote
+from auscult.operators.relational import aggregate, as_schema, small_table
 from auscult.sources.filesystem import Document, Location
 
-# Upserts are folded into one version when a read would otherwise open more than this many.
-MAX_LIVE_VERSIONS = 16
+# Once a table consists of more versions than this, its small recent ones are folded into one.
+MAX_LIVE_VERSIONS = 32
+
+
+@dataclass
+class _Manifest:
+    schema: dict
+    keys: Sequence[str]
+    partition_by: Sequence[str]
+    versions: list[int] = field(default_factory=list)
+    batch: int = -1
 
 
 class StoredTable:
@@ -26,101 +35,112 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._manifest = Document(spark, f"{folder}/_manifests", "table")
+        self._document = Document(spark, f"{folder}/_manifests", "table")
 
     def exists(self) -> bool:
-        return self._manifest.edition() > 0
-
-    def declare(self, schema: StructType | str, keys: Sequence[str] = ()) -> "StoredTable":
-        """Create the table, empty, unless it exists. ``keys`` identify a row for upserts."""
-        if not self.exists():
-            self._commit(as_schema(schema), keys, [], batch=None)
-        return self
+        return self._document.edition() > 0
 
     def holds_batch(self, batch: int | None) -> bool:
-        if batch is None or not self.exists():
-            return False
-        last = self._manifest.read()["batch"]
-        return last is not None and batch <= last
+        return batch is not None and self.exists() and batch <= self._manifest().batch
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
-        manifest = self._manifest.read()
-        schema, keys = StructType.fromJson(manifest["schema"]), manifest["keys"]
-        columns = schema.fieldNames()
-        if not manifest["versions"]:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema.add("version", "long"))
-        rows = reader.option("basePath", self.folder).parquet(*map(self._path, manifest["versions"]))
-        if matching is not None:
-            rows = rows.join(matching, keys, "left_semi")
-        if keys and len(manifest["versions"]) > 1:
-            values = listed(name for name in columns if name not in keys)
-            newest = F.expr(f"max_by(struct({values}), version) AS newest")
-            rows = rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-        return rows.select(*columns)
+        manifest = self._manifest()
+        return self._read(manifest, manifest.versions, matching)
+
+    def declare(
+        self, schema: StructType | str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> "StoredTable":
+        """Create the table, empty, unless it exists. With ``keys`` it holds each key once."""
+        if not self.exists():
+            self._commit(_Manifest(as_schema(schema).jsonValue(), keys, partition_by))
+        return self
 
     def replace(
         self,
         rows: DataFrame,
-        *,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        *,
         batch: int | None = None,
     ) -> "StoredTable":
         """Make ``rows`` the whole content of the table."""
         if not self.holds_batch(batch):
-            self._commit(rows.schema, keys, [self._write(rows, partition_by)], batch)
+            manifest = _Manifest(rows.schema.jsonValue(), keys, partition_by)
+            manifest.versions.append(self._write(manifest, rows))
+            self._commit(manifest, batch)
         return self
 
-    def append(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None
-    ) -> "StoredTable":
-        """Add the table's columns of ``rows`` to a table that was declared or written before."""
-        if not self.holds_batch(batch):
-            manifest = self._manifest.read()
-            rows = rows.select(*StructType.fromJson(manifest["schema"]).names)
-            versions = [*manifest["versions"], self._write(rows, partition_by)]
-            last_batch = manifest["batch"] if batch is None else batch
-            self._commit(rows.schema, manifest["keys"], versions, last_batch)
-        return self
+    def add(self, rows: DataFrame, *, batch: int | None = None) -> "StoredTable":
+        """Append the table's columns of ``rows``, writing nothing else.
 
-    def upsert(self, changes: DataFrame, *, batch: int | None = None) -> "StoredTable":
-        """Insert or replace rows by key, writing only ``changes``, which hold each key once."""
-        if not self._manifest.read()["keys"]:
-            raise ValueError(f"{self.folder} has no keys to upsert by")
-        self.append(changes, batch=batch)
-        manifest = self._manifest.read()
-        if len(manifest["versions"]) > MAX_LIVE_VERSIONS:
-            rows = self.read()
-            self._commit(rows.schema, manifest["keys"], [self._write(rows)], manifest["batch"])
+        In a table with keys this is an upsert: ``rows`` hold each key once, and each takes the
+        place of the stored row with its key.
+        """
+        if not self.holds_batch(batch):
+            manifest = self._manifest()
+            manifest.versions.append(self._write(manifest, rows))
+            if len(manifest.versions) > MAX_LIVE_VERSIONS:
+                self._fold_recent(manifest)
+            self._commit(manifest, batch)
         return self
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than everything the table now reads, for a retention job to remove."""
-        oldest = min(self._manifest.read()["versions"], default=0)
+        """The folders that no longer count, for a retention job to remove."""
+        live = self._manifest().versions
         names = Location(self.spark, self.folder).names("version=*")
-        versions = sorted(int(name.removeprefix("version=")) for name in names)
-        return [self._path(version) for version in versions if version < oldest]
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+        unused = {int(name.removeprefix("version=")) for name in names} - set(live)
+        return [self._path(version) for version in sorted(unused) if version < max(live, default=0)]
+
+    def _fold_recent(self, manifest: _Manifest) -> None:
+        """Rewrite the newest versions as one, stopping at a version that is much larger."""
+        older, recent, size = manifest.versions, [], 0
+        while older:
+            next_size = Location(self.spark, self._path(older[-1])).size()
+            if len(recent) > 1 and next_size > 2 * size:
+                break
+            recent.append(older.pop())
+            size += next_size
+        older.append(self._write(manifest, self._read(manifest, recent)))
+
+    def _read(
+        self, manifest: _Manifest, versions: Sequence[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        schema, keys = StructType.fromJson(manifest.schema), list(manifest.keys)
+        columns = schema.fieldNames()
+        if not versions:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema.add("version", "long"))
+        rows = reader.option("basePath", self.folder).parquet(*map(self._path, versions))
+        if matching is not None:
+            rows = rows.join(matching, keys, "left_semi")
+        if keys and len(versions) > 1:
+            values = listed(name for name in columns if name not in keys)
+            newest = aggregate(rows, keys, newest=f"max_by(struct({values}), version)")
+            rows = newest.select(*keys, "newest.*")
+        return rows.selectExpr(*map(quote, columns))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        if "version" in rows.columns:
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> int:
+        columns = StructType.fromJson(manifest.schema).names
+        if "version" in columns:
             raise ValueError("the column name 'version' is reserved in stored tables")
-        version = self._manifest.edition() + 1
+        version = 1 + max(self._manifest().versions if self.exists() else [], default=0)
         while Location(self.spark, self._path(version)).exists():
             version += 1
-        rows.write.parquet(self._path(version), partitionBy=list(partition_by) or None)
+        writer = rows.selectExpr(*map(quote, columns)).write.partitionBy(*manifest.partition_by)
+        writer.parquet(self._path(version))
         return version
 
-    def _commit(
-        self, schema: StructType, keys: Sequence[str], versions: list[int], batch: int | None
-    ) -> None:
-        self._manifest.write(
-            {"schema": schema.jsonValue(), "keys": list(keys), "versions": versions, "batch": batch}
-        )
+    def _commit(self, manifest: _Manifest, batch: int | None = None) -> None:
+        if batch is not None:
+            manifest.batch = batch
+        self._document.write(asdict(manifest))
+
+    def _manifest(self) -> _Manifest:
+        return _Manifest(**self._document.read())
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/version={version}"
 
 
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,9 @@ from auscult.sources.filesystem import Location
 EXAM_MESSAGE = SCHEMAS["topic_messages"]
 BYTES_PER_BATCH = 64 << 30
 
+# Parsing a message costs much more than reading it, so files must divide into small pieces.
+_SPLITTABLE_PARQUET = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": "false"}
+
 # What the broker supplies for envelope columns that the sender left out.
 _BROKER_DEFAULTS = {
     "message_id": "shiftleft(`offset`, 16) + `partition`",
@@ -40,7 +43,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
-        writer.mode("append").parquet(self.folder)
+        writer.options(**_SPLITTABLE_PARQUET).mode("append").parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""

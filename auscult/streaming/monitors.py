@@ -9,21 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.functions.metrics import prediction
-from auscult.functions.sql import one_row_each, over, string
+from auscult.functions.sql import one_row_each, string
 from auscult.functions.validity import is_labelled, is_valid
 from auscult.models.store import load_model
 from auscult.operators.confusion import confusion_matrix
 from auscult.operators.messages import decode_messages
 from auscult.operators.records import valid
-from auscult.operators.relational import aggregate, extend
-from auscult.operators.scoring import score_with_each
+from auscult.operators.relational import aggregate, extend, small_table
+from auscult.operators.scoring import score_with_each, scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
-from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, upsert_into_table, write_aggregate
-from auscult.streaming.scoring import scored_exams
+from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch, upsert_into_table
 
 LATE_AFTER_SECONDS = 3600
 
+_CONFUSION = "label BIGINT, prediction DOUBLE, n BIGINT, share DOUBLE"
+
 
 def track_confusion(
     spark: SparkSession,
@@ -34,14 +35,17 @@ def track_confusion(
 ) -> DataFrame:
     """Keep the table ``confusion``: the count and share of each label and prediction so far."""
     scored = scored_exams(topic.subscribe(spark), load_model(spark, model_folder))
-    table = StoredTable(spark, f"{output}/confusion")
-    table.declare("label BIGINT, prediction DOUBLE, n BIGINT, share DOUBLE")
+    table = StoredTable(spark, f"{output}/confusion").declare(_CONFUSION)
 
-    def publish(cells: DataFrame, batch: int) -> None:
-        table.replace(extend(cells, share=f"n / sum(n) {over([])}"), batch=batch)
+    def publish(matrix: DataFrame, batch: int) -> None:
+        four_cells = matrix.collect()
+        total = sum(cell.n for cell in four_cells)
+        shares = small_table(spark, [(*cell, cell.n / total) for cell in four_cells], _CONFUSION)
+        table.replace(shares, batch=batch)
 
     counts = confusion_matrix(scored.where(is_labelled()))
-    return write_aggregate(counts, table, publish, output, options, "complete")
+    for_each_batch(counts, publish, output, options, "complete")
+    return table.read()
 
 
 def track_daily_risk(

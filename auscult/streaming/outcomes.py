@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.functions.metrics import prediction
 from auscult.functions.validity import is_labelled
 from auscult.models.store import load_model
+from auscult.operators.joins import crowded_keys, with_every_salt, with_salt
+from auscult.operators.relational import small_table
+from auscult.operators.scoring import scored_exams
+from auscult.sources.filesystem import Document
 from auscult.sources.topics import Topic
 from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, append_to_table
-from auscult.streaming.scoring import scored_exams
+
+_CAN_MATCH = "exam_id IS NOT NULL AND sent_at IS NOT NULL"
 
 
 def match_outcomes(
@@ -17,39 +22,25 @@ def match_outcomes(
     model_folder: str,
     output: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
-    *,
     within_days: int = 30,
-    salts: int = 1,
 ) -> DataFrame:
     """Append to ``matches`` each prediction with each report made within days of its sending.
 
     Either side may come first, however late, so there is no watermark and the state keeps a few
-    numbers for every row. The join key includes the period of sending, which spreads an
-    overused exam id over tasks and compares a report only with messages close to it in time.
-    ``salts`` splits each period further, at the price of that many copies of every report.
+    numbers for every row. Exam ids that crowd the topic when the job first starts are salted.
     """
-
-    def period(time: str) -> str:
-        return f"CAST(floor(unix_date(CAST({time} AS DATE)) / {within_days}) AS INT)"
-
-    messages = topic.subscribe(spark).where("exam_id IS NOT NULL AND sent_at IS NOT NULL")
-    predictions = scored_exams(messages, load_model(spark, model_folder)).selectExpr(
-        "exam_id",
-        f"{period('sent_at')} * {salts} + pmod(hash(message_id), {salts}) AS lane",
-        "message_id",
-        "sent_at",
-        "probability",
-    )
-    lanes = f"sequence(({period('reported_at')} - 1) * {salts}, ({period('reported_at')} + 1) * {salts} - 1)"
+    scored = scored_exams(topic.subscribe(spark).where(_CAN_MATCH), load_model(spark, model_folder))
+    predictions = scored.select("exam_id", "message_id", "sent_at", "probability")
     reports = (
         reports_topic.subscribe(spark)
         .where(f"exam_id IS NOT NULL AND reported_at IS NOT NULL AND {is_labelled()}")
         .select("exam_id", "report_id", "reported_at", "label")
         .dropDuplicates(["report_id"])
-        .selectExpr("*", f"explode({lanes}) AS lane")
     )
+    crowded = _crowded_exams(spark, topic, output)
     matches = (
-        predictions.join(reports, ["exam_id", "lane"])
+        with_salt(predictions, crowded)
+        .join(with_every_salt(reports, crowded), ["exam_id", "salt"])
         .where(f"reported_at >= sent_at AND reported_at <= sent_at + INTERVAL {within_days} DAYS")
         .selectExpr(
             "message_id",
@@ -62,3 +53,12 @@ def match_outcomes(
         )
     )
     return append_to_table(matches, output, "matches", options)
+
+
+def _crowded_exams(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
+    """Salts are part of the state's keys, so they are found once and kept for all later runs."""
+    saved = Document(spark, output, "salts")
+    if not saved.edition():
+        found = crowded_keys(topic.read(spark).where(_CAN_MATCH), ["exam_id"])
+        saved.write({"exams": found.collect()})
+    return small_table(spark, saved.read()["exams"], "exam_id BIGINT, salts INT")

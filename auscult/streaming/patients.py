@@ -10,11 +10,11 @@ from auscult.functions.metrics import is_flagged, prediction
 from auscult.models.store import load_model
 from auscult.operators.ordering import quantile_cuts, slice_at, with_previous
 from auscult.operators.relational import aggregate, extend
+from auscult.operators.scoring import scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
 from auscult.sources.workspace import materialize
 from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch, upsert_into_table
-from auscult.streaming.scoring import scored_exams
 
 _ALERT = """message_id BIGINT, patient_id BIGINT, probability DOUBLE,
     previous_message_id BIGINT, previous_probability DOUBLE"""
@@ -71,8 +71,8 @@ def raise_risk_alerts(
             probability="max_by(probability, message_id)",
         )
         earlier = memory.read(matching=last.select("patient_id"))
-        alerts.append(turns_positive(scores, earlier), batch=batch)
-        memory.upsert(last, batch=batch)
+        alerts.add(turns_positive(scores, earlier), batch=batch)
+        memory.add(last, batch=batch)
 
     for_each_batch(stream, handle, output, options)
     return alerts.read()

@@ -7,12 +7,11 @@ from auscult.functions.validity import is_labelled
 from auscult.models.store import load_model, model_notes, save_model
 from auscult.models.updating import MEMORY, updated_model
 from auscult.operators.relational import aggregate, extend
-from auscult.operators.scoring import score
+from auscult.operators.scoring import score, scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
 from auscult.sources.workspace import materialize
 from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch
-from auscult.streaming.scoring import scored_exams
 
 _PREDICTION = """message_id BIGINT, batch BIGINT, label BIGINT, probability DOUBLE,
     prediction DOUBLE, frozen_probability DOUBLE"""
@@ -44,7 +43,7 @@ def score_and_retrain(
         if model_notes(spark, current)["batch"] >= batch:
             return
         exams, model = materialize(rows), load_model(spark, current)
-        table.append(extend(score(exams, model), batch=f"{batch}L"), batch=batch)
+        table.add(extend(score(exams, model), batch=f"{batch}L"), batch=batch)
         save_model(spark, updated_model(model, exams.where(is_labelled()), memory), current, batch=batch)
 
     for_each_batch(stream, handle, output, options)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from auscult.sources.stored import StoredTable
+from auscult.sources.workspace import scratch_scope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +48,7 @@ def append_to_table(
     """Append the stream to the Parquet table ``name`` through Spark's exactly-once file sink."""
     spark, path = stream.sparkSession, f"{output}/{name}"
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    run(spark, writer, output, options)
+    _run(spark, writer, output, options)
     return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
 
@@ -56,42 +57,38 @@ def upsert_into_table(
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the changed keys."""
     table = StoredTable(totals.sparkSession, f"{output}/{name}").declare(totals.schema, keys)
-    return write_aggregate(totals, table, table.upsert, output, options)
+    return add_changes(totals, table, output, options)
 
 
-def write_aggregate(
-    totals: DataFrame,
-    table: StoredTable,
-    write: Callable[..., object],
-    output: str,
-    options: StreamOptions,
-    mode: str = "update",
+def add_changes(
+    totals: DataFrame, table: StoredTable, output: str, options: StreamOptions
 ) -> DataFrame:
-    """Call ``write(rows, batch=...)`` for each batch of a stateful stream that ``table`` lacks."""
+    """Add to ``table``, once, the rows of a streaming aggregate that each batch changes."""
 
     def handle(rows: DataFrame, batch: int) -> None:
         if table.holds_batch(batch):
             # Spark commits a batch's state only if its rows are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            write(rows, batch=batch)
+            table.add(rows, batch=batch)
 
-    for_each_batch(totals, handle, output, options, mode)
+    for_each_batch(totals, handle, output, options, "update")
     return table.read()
 
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, int], None],
     output: str,
     options: StreamOptions,
     mode: str = "append",
 ) -> None:
     """Call ``handle`` with each batch and its number. After a stop, the last may come again."""
-    run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output, options)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
+    _run(stream.sparkSession, writer, output, options)
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions) -> None:
     """Start the stream with its checkpoint below ``output`` and wait for it to end."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     with _settings(spark, options.session_settings()):

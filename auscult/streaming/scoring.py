@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.functions.metrics import prediction
-from auscult.functions.sql import quote, string
 from auscult.functions.validity import rejection_reason
-from auscult.models.model import Model
 from auscult.models.store import load_model
 from auscult.operators.csv_lines import records_by_position, with_header_check
 from auscult.operators.messages import decode_messages
-from auscult.operators.records import valid, with_status
+from auscult.operators.records import with_status
 from auscult.operators.relational import aggregate, extend
-from auscult.operators.scoring import score, score_screened
+from auscult.operators.scoring import score_messages, score_screened, scored_exams
 from auscult.schema import FEATURES, FeatureSet
 from auscult.sources.csv_files import number_lines, watch_csv_folder
 from auscult.sources.stored import StoredTable
@@ -19,41 +17,15 @@ from auscult.sources.topics import BYTES_PER_BATCH, Topic
 from auscult.streaming.runner import (
     UNTIL_CAUGHT_UP,
     StreamOptions,
+    add_changes,
     append_to_table,
     for_each_batch,
-    write_aggregate,
 )
 
 _SCORED_LINE = """file_id STRING, line_no BIGINT, label BIGINT, probability DOUBLE,
     prediction DOUBLE, line STRING, reason STRING, status STRING"""
 
 
-def scored_exams(messages: DataFrame, model: Model) -> DataFrame:
-    """The messages that the model can score, decoded and scored."""
-    return score(valid(decode_messages(messages), model.layout.features), model)
-
-
-def score_messages(messages: DataFrame, model: Model, features: FeatureSet | None = None) -> DataFrame:
-    """Every message's envelope with its score, or with its value and the reason it was rejected.
-
-    ``features`` are those a message must have; by default, the ones that the model reads.
-    """
-    fault = rejection_reason(features or model.layout.features)
-    reason = f"IF(malformed, 'value is not a JSON object', {fault})"
-    screened = with_status(extend(decode_messages(messages), reason=reason))
-    return score_screened(screened, model).selectExpr(
-        *(quote(name) for name in messages.columns if name != "value"),
-        f"{string(model.name)} AS model_name",
-        "label",
-        "probability",
-        "prediction",
-        "malformed",
-        "IF(reason IS NULL, NULL, value) AS value",
-        "reason",
-        "status",
-    )
-
-
 def score_topic(
     spark: SparkSession,
     topic: Topic,
@@ -113,7 +85,7 @@ def score_each_exam_once(
         "message_id", "exam_id", "label", "probability", f"{prediction()} AS prediction"
     )
     table = StoredTable(spark, f"{output}/predictions").declare(new.schema)
-    return write_aggregate(new, table, table.append, output, options)
+    return add_changes(new, table, output, options)
 
 
 def score_csv_folder(
@@ -129,14 +101,14 @@ def score_csv_folder(
     their usual order. Its lines, like all invalid ones, are kept as rejected with a reason.
     """
     model = load_model(spark, model_folder)
-    table = StoredTable(spark, f"{output}/predictions").declare(_SCORED_LINE)
+    table = StoredTable(spark, f"{output}/predictions").declare(_SCORED_LINE, partition_by=["status"])
     reason = f"IF(header_ok, {rejection_reason()}, 'file refused for its header')"
 
     def score_files(text: DataFrame, batch: int) -> None:
         lines = with_header_check(number_lines(text, csv_folder), FEATURES)
         screened = with_status(extend(records_by_position(lines), reason=reason))
         scored = extend(score_screened(screened, model), line="IF(reason IS NULL, NULL, line)")
-        table.append(scored, partition_by=["status"], batch=batch)
+        table.add(scored, batch=batch)
 
     for_each_batch(watch_csv_folder(spark, csv_folder, BYTES_PER_BATCH), score_files, output, options)
     return table.read()

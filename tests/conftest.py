@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from auscult.plans.inputs import ALL_MODELS, saved_models
+from auscult.tuning import BROADCAST_BYTES, UNSPLIT_ROWS
 from tests import datasets
 
 
@@ -35,10 +36,22 @@ def regular_dir():
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(tiny_dir, tmp_path_factory):
+def hostile_tables(tiny_dir, tmp_path_factory):
     return datasets.hostile_copy(tiny_dir, tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture
+def hostile_dir(hostile_tables, large_data_paths):
+    return hostile_tables
+
+
+@pytest.fixture
+def large_data_paths(settings):
+    """Lower the limits so that a few rows are sliced, salted and fitted as many would be."""
+    settings(UNSPLIT_ROWS.setting, "20")
+    settings(BROADCAST_BYTES.setting, "0")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return datasets.shortened_copy(tiny_dir, tmp_path_factory.mktemp("empty"), rows=0)

@@ -28,6 +28,7 @@ from auscult.operators.scoring import score, screen_and_score
 from auscult.plans.inputs import exams
 from auscult.schema import NUMERIC_FEATURES, NUMERICS, FeatureSet
 from auscult.sources.catalog import load_table
+from auscult.tuning import UNSPLIT_ROWS
 from tests.comparing import assert_same_rows
 
 
@@ -90,11 +91,12 @@ def test_newton_fit_equals_mllib_run_to_convergence(records):
     assert_same_rows(scores(records, model), mllib_scores(records, fitted), 1e-6)
 
 
-def test_large_groups_get_the_fit_that_small_ones_would(records):
+def test_large_groups_get_the_fit_that_small_ones_would(records, settings):
     rows = extend(records, ward="IF(cp = 3, NULL, concat('ward ', cp))")
     rows = rows.union(extend(rows.where("label = 1"), ward="'all diseased'"))
     in_tasks = fit_per_group(rows, "ward", NUMERICS, 0.01).collect()
-    mixed = fit_per_group(rows, "ward", NUMERICS, 0.01, max_rows_in_task=200).collect()
+    settings(UNSPLIT_ROWS.setting, "200")
+    mixed = fit_per_group(rows, "ward", NUMERICS, 0.01).collect()
 
     assert min(row.n for row in mixed) < 200 < max(row.n for row in mixed) and len(mixed) == 3
     assert_same_rows(mixed, in_tasks, 1e-8)

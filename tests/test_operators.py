@@ -1,6 +1,7 @@
 """Ordered computations, lookup joins, splits, metrics and form preparation on small made-up rows."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from auscult.jobs.preparation import FormPreparation, prepare_forms
 from auscult.operators.calibration import isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
-from auscult.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import (
     consecutive_ranges,
     quantile_cuts,
@@ -24,6 +25,7 @@ from auscult.operators.splitting import split_at_random
 from auscult.plans.inputs import logged_scores
 from auscult.schema import FeatureSet
 from auscult.sources.stored import read_table
+from auscult.tuning import BROADCAST_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -83,14 +85,15 @@ def test_consecutive_ranges_hold_every_row_once_and_in_order(spark):
 
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "40")
     rows = spark.range(4000).selectExpr("id", "IF(id < 3000, 7, nullif(id, 3999)) AS key")
     lookup = spark.range(3500).selectExpr("id AS key", "-id AS found")
     by_broadcast = join_lookup(rows, lookup, ["key"]).collect()
-    settings(BROADCAST_LIMIT_SETTING, "100")
+    settings(BROADCAST_BYTES.setting, "100")
     salted = join_lookup(rows, lookup, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
 
     assert_same_rows((row[:-1] for row in salted), by_broadcast)
-    assert len({row.task for row in salted if row.key == 7}) == 8
+    assert max(Counter(row.task for row in salted).values()) < 3000 / 8 + 1000 / 8
 
 
 def test_a_random_split_by_identity_ignores_partitioning(spark):
@@ -144,7 +147,7 @@ def test_approximate_auc_holds_once_the_sketches_are_full(spark, score):
     assert_same_rows(approximate_auc(rows, ["side"]).collect(), area_under_roc(rows, ["side"]).collect(), 0.005)
 
 
-def test_isotonic_pooling_crosses_batches_and_slices(spark, settings):
+def test_isotonic_pooling_crosses_batches_and_slices(spark, settings, large_data_paths):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(8)
     labels = [int(chance.random() < at / 600) for at in range(500)] + [0] * 150

@@ -83,11 +83,12 @@ def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, se
     for deliveries in zip(messages, (reports.where("month(received_at) > 6"), reports)):
         for topic, delivery in zip(topics, deliveries):
             topic.publish(delivery)
-        outcomes.match_outcomes(spark, *topics, serving, f"{tmp_path}/out", ON_DISK, salts=3)
+        outcomes.match_outcomes(spark, *topics, serving, f"{tmp_path}/out", ON_DISK)
         forget_last_commit(tmp_path / "out")
-        matches = outcomes.match_outcomes(spark, *topics, serving, f"{tmp_path}/out", ON_DISK, salts=3)
+        matches = outcomes.match_outcomes(spark, *topics, serving, f"{tmp_path}/out", ON_DISK)
 
     assert_matches_sql(matches, hostile_dir, streams_sql.STREAM_OUTCOME_JOIN)
+    assert [exam for exam, _ in Document(spark, f"{tmp_path}/out", "salts").read()["exams"]] == [1]
 
 
 @pytest.mark.parametrize(

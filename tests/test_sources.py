@@ -23,7 +23,7 @@ from auscult.sources.topics import (
     open_topic,
     to_kafka_records,
 )
-from auscult.sources.workspace import materialize, scratch_folder, shared_folder
+from auscult.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows
 from tests.datasets import HEADER, csv_line
 
@@ -82,10 +82,10 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).replace(pairs(spark, ("a", 1)), keys=["key"])
     failing = spark.range(9).selectExpr("string(id) AS key", "int(1 / (8 - id)) AS amount")
     with pytest.raises(PySparkException):
-        table.upsert(failing, batch=0)
+        table.add(failing, batch=0)
 
     assert table.read().collect() == [("a", 1)]
-    assert table.upsert(pairs(spark, ("a", 2)), batch=0).read().collect() == [("a", 2)]
+    assert table.add(pairs(spark, ("a", 2)), batch=0).read().collect() == [("a", 2)]
 
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch):
@@ -93,14 +93,35 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     table = StoredTable(spark, str(tmp_path)).declare("key STRING, amount INT", ["key"])
     assert table.read().isEmpty()
     for batch in range(4):
-        table.upsert(pairs(spark, (None, batch), (str(batch), batch)), batch=batch)
-        table.upsert(pairs(spark, ("repeat", 0)), batch=batch)
+        table.add(pairs(spark, (None, batch), (str(batch), batch)), batch=batch)
+        table.add(pairs(spark, ("repeat", 0)), batch=batch)
 
     assert_same_rows(table.read().collect(), [(None, 3), *((str(n), n) for n in range(4))])
     assert table.read(matching=pairs(spark, ("2", 0), ("9", 0))).collect() == [("2", 2)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_folding_small_appends_leaves_a_large_version_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 2)
+    rows = spark.range(100_003, numPartitions=1).selectExpr("id", "id % 2 AS side")
+    table = StoredTable(spark, str(tmp_path)).replace(rows.where("id > 2"), partition_by=["side"])
+    for number in range(3):
+        table.add(rows.where(f"id = {number}"))
+
+    assert table.read().count() == table.read().intersect(rows).count() == 100_003
+    assert table.superseded_folders() == [f"{tmp_path}/version={n}" for n in (2, 3, 4, 5)]
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, tmp_path):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    Location(spark, str(tmp_path)).discard()
+
+    assert not Location(spark, inside).exists()
+    assert Location(spark, outside).exists() and tmp_path.exists()
+
+
 def test_a_file_is_not_created_twice(spark, tmp_path):
     location = Location(spark, str(tmp_path / "note.json"))
     location.create_text("first é")
