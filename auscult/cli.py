@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.loading import CSV_MESSAGE, load_csv, publish_csv
@@ -19,6 +20,7 @@ from auscult.sources.stored import read_table, replace_table
 from auscult.sources.topics import EXAM_MESSAGE, open_topic
 from auscult.streaming.runner import StreamOptions
 from auscult.streaming.scoring import print_scores, score_csv_folder, score_topic
+from auscult.tuning import session_builder
 
 ENVELOPES = {"csv": CSV_MESSAGE, "exam": EXAM_MESSAGE}
 
@@ -51,10 +53,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("auscult").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"auscult {options.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder("auscult").getOrCreate()
     try:
         options.run(spark, options)
-    except (FileNotFoundError, MissingLabel) as problem:
+    except (AnalysisException, FileNotFoundError, MissingLabel) as problem:
         raise SystemExit(f"auscult {options.command}: {problem}") from problem
 
 
@@ -77,12 +79,15 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a table of records with a saved model."""
     records = with_label(read_table(spark, options.records))
-    _show_outcome(score_table(records, options.model, options.output, options.keep or records.columns))
+    _show_outcome(
+        score_table(records, options.model, options.output, options.keep or records.columns)
+    )
 
 
 def _score_topic(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the messages of a topic with a saved model."""
-    topic, pace = open_topic(options.topic, ENVELOPES[options.envelope]), StreamOptions(options.every)
+    topic = open_topic(options.topic, ENVELOPES[options.envelope])
+    pace = StreamOptions(options.every)
     if options.console:
         print_scores(spark, topic, options.model, options.output, pace)
     else:
@@ -144,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "records", "model", "output")
     topic = command("score-topic", _score_topic, "topic", "model", "output")
     folder = command("score-folder", _score_folder, "csv", "model", "output")
-    whole = command("train-and-serve", _train_and_serve, "csv", "held_back", "topic", "model", "output")
+    whole = command(
+        "train-and-serve", _train_and_serve, "csv", "held_back", "topic", "model", "output"
+    )
     query = command("query", _query, "data")
 
     for trainer in (train, whole):
@@ -156,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (topic, folder):
         stream.add_argument("--every", help="keep running, with a batch this often: '10 seconds'")
     score.add_argument("--keep", nargs="+", help="columns to store beside the score; default all")
-    topic.add_argument("--envelope", choices=ENVELOPES, default="csv", help="what identifies a message")
+    topic.add_argument(
+        "--envelope", choices=ENVELOPES, default="csv", help="what identifies a message"
+    )
     topic.add_argument("--console", action="store_true", help="print predictions and store none")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("--output", help="store the whole result as a table in this folder")

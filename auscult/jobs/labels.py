@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from auscult.functions.validity import is_labelled
-from auscult.operators.messages import decode_messages
-from auscult.operators.relational import aggregate
+from auscult.operators.outcomes import REPORT_RANK, message_labels, winning_reports
 from auscult.sources.stored import StoredTable
 from auscult.sources.workspace import materialize, scratch_scope
 
-_USABLE = f"exam_id IS NOT NULL AND {is_labelled()}"
-
 
 def store_message_labels(messages: DataFrame, output: str) -> DataFrame:
-    """Start the label table from the last message of each exam that carried a usable label."""
-    labelled = decode_messages(messages).where(_USABLE)
-    labels = aggregate(labelled, ["exam_id"], label="max_by(label, message_id)").selectExpr(
+    """Start the label table from the labels that came with the messages."""
+    labels = message_labels(messages).selectExpr(
         "exam_id",
         "label",
         "'message' AS source",
@@ -29,23 +24,14 @@ def store_message_labels(messages: DataFrame, output: str) -> DataFrame:
 def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     """Merge one delivery of diagnoses into the label table, writing only the exams it changes.
 
-    A report beats a message; among reports the later one wins, then the higher id. That order
-    is total, so deliveries may come in any order and more than once.
+    A report beats a message, and reports are ranked among themselves. That order is total, so
+    deliveries may come in any order and more than once.
     """
     table = StoredTable(reports.sparkSession, output)
-    latest = "max(struct(reported_at, report_id, label))"
-    best = materialize(aggregate(reports.where(_USABLE), ["exam_id"], report=latest))
-    stored = table.read(matching=best.select("exam_id"))
+    winners = materialize(winning_reports(reports))
     changes = (
-        best.join(stored, "exam_id", "left")
-        .where("report_id IS NULL OR report > struct(reported_at, report_id, label)")
-        .selectExpr(
-            "exam_id",
-            "report.label",
-            "'report' AS source",
-            "report.report_id",
-            "report.reported_at",
-            "message_label",
-        )
+        winners.join(table.read(matching=winners.select("exam_id")), "exam_id", "left")
+        .where(f"report_id IS NULL OR report > {REPORT_RANK}")
+        .selectExpr("exam_id", "report.*", "'report' AS source", "message_label")
     )
     return table.add(changes).read()

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.functions.sql import double
 from auscult.functions.validity import finite_or_null, is_labelled
 from auscult.models.layout import FeatureLayout
-from auscult.operators.categories import apply_dictionary, category_dictionary, most_frequent_indexes
+from auscult.operators.categories import (
+    apply_dictionary,
+    category_dictionary,
+    most_frequent_indexes,
+)
 from auscult.operators.features import assemble_features, fit_layout
 from auscult.operators.records import accepted, screen, valid, with_status
 from auscult.operators.relational import extend, statistics
@@ -55,12 +59,13 @@ class FormPreparation:
     @classmethod
     def fit(cls, forms: DataFrame, features: FeatureSet, folder: str) -> "FormPreparation":
         """Learn from distinct forms and save the result in ``folder``."""
-        values = {name: finite_or_null(name) for name in features.numerics}
-        readings = statistics(
-            forms,
-            {n: f"IF(count({v}) > 0, array(avg({v}), min({v}), max({v})), NULL)" for n, v in values.items()},
-        )
-        dictionary = replace_table(category_dictionary(forms, list(features.codes)), f"{folder}/categories")
+        summaries = {}
+        for name in features.numerics:
+            x = finite_or_null(name)
+            summaries[name] = f"IF(count({x}) > 0, array(avg({x}), min({x}), max({x})), NULL)"
+        readings = statistics(forms, summaries)
+        entries = category_dictionary(forms, list(features.codes))
+        dictionary = replace_table(entries, f"{folder}/categories")
         modes = dict.fromkeys(features.codes) | most_frequent_indexes(dictionary)
         Document(forms.sparkSession, folder, "fills").write({"readings": readings, "modes": modes})
         return cls(readings, modes, dictionary)
@@ -82,7 +87,9 @@ class FormPreparation:
 
 
 @scratch_scope()
-def prepare_forms(forms: DataFrame, key: str, output: str, features: FeatureSet = ALL_FEATURES) -> DataFrame:
+def prepare_forms(
+    forms: DataFrame, key: str, output: str, features: FeatureSet = ALL_FEATURES
+) -> DataFrame:
     """Turn hand-typed forms, of which some may be exact copies, into a table ready for training.
 
     Below ``output`` go ``forms`` (each form once, those without a usable label set aside),

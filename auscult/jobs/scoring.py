@@ -17,7 +17,9 @@ from auscult.sources.stored import StoredTable, replace_table
 from auscult.sources.workspace import materialize, scratch_scope
 
 
-def score_table(records: DataFrame, model_folder: str, output: str, keep: Sequence[str]) -> DataFrame:
+def score_table(
+    records: DataFrame, model_folder: str, output: str, keep: Sequence[str]
+) -> DataFrame:
     """Store the ``keep`` columns of every record with its score, or the reason it has none.
 
     One pass writes the scored and the unscorable records as separate partitions.
@@ -51,7 +53,9 @@ def merge_predictions(records: DataFrame, model: Model, key: str, output: str) -
     return extend(table.read(), action=action).drop("fingerprint")
 
 
-def evaluate_models(records: DataFrame, models: Sequence[Model], by: Sequence[str] = ()) -> DataFrame:
+def evaluate_models(
+    records: DataFrame, models: Sequence[Model], by: Sequence[str] = ()
+) -> DataFrame:
     """The full report of each model on the same valid, labelled records, scored in one pass."""
     scored, columns = score_with_each(records, models)
     each_model = one_row_each(

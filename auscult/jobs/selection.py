@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from auscult.functions.metrics import CONFUSION_CELLS
 from auscult.functions.sql import string
 from auscult.jobs.scoring import evaluate_models
-from auscult.models.store import save_and_reload, save_model
+from auscult.models.store import load_model, save_and_reload, save_model
 from auscult.models.training import RECIPES, ForestSettings, MissingLabel, Recipe, fit_model
 from auscult.models.validation import converged_model, cross_validate
 from auscult.operators.confusion import confusion_counts
@@ -32,6 +32,7 @@ FOREST_TUNING_COLUMNS = """trees INT, max_depth INT, n_train BIGINT, n_validatio
     validation_auc DOUBLE, chosen BOOLEAN, test_auc DOUBLE"""
 LOGISTIC_TUNING_COLUMNS = """strength DOUBLE, fold INT, n_test BIGINT, log_loss DOUBLE,
     auc DOUBLE, chosen BOOLEAN"""
+CHALLENGE_COLUMNS = "role STRING, n_test BIGINT, accuracy DOUBLE, auc DOUBLE, serving BOOLEAN"
 
 
 @scratch_scope()
@@ -126,6 +127,26 @@ def tune_logistic(
     return small_table(records.sparkSession, rows, LOGISTIC_TUNING_COLUMNS)
 
 
+@scratch_scope()
+def challenge_model(
+    records: DataFrame, key: str, model_folder: str, recipe: Recipe, min_gain: float = 0.001
+) -> DataFrame:
+    """Fit a challenger on recent records, and let it serve if its test AUC is clearly higher."""
+    spark = records.sparkSession
+    incumbent = load_model(spark, model_folder)
+    inputs = dict.fromkeys([*incumbent.layout.features.names, *recipe.features.names])
+    sets, _ = _stored_sets(records, key, list(inputs), train=TRAIN_PERCENT, test=100)
+    rivals = {"incumbent": incumbent, "challenger": fit_model(sets["train"], recipe, [key])}
+    report = evaluate_models(sets["test"], [replace(rivals[role], name=role) for role in rivals])
+    results = report.select("model_name", "n", "accuracy", "auc").collect()
+    areas = {result.model_name: result.auc for result in results}
+    winner = "challenger" if areas["challenger"] >= areas["incumbent"] + min_gain else "incumbent"
+    if winner == "challenger":
+        save_model(spark, rivals[winner], model_folder, test_auc=areas[winner])
+    rows = [(*result, result.model_name == winner) for result in results]
+    return small_table(spark, rows, CHALLENGE_COLUMNS)
+
+
 def _stored_sets(
     records: DataFrame, key: str, columns: Sequence[str], **bucket_ends: int
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:

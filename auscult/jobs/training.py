@@ -37,12 +37,13 @@ class TrainingRun:
     rejected: DataFrame
 
     def summary(self) -> str:
-        """Some scored rows, the test crosstab and the metrics of both splits, as text."""
+        """Some scored rows, the test crosstab, the metrics and the rejections, as text."""
         test = self.scored.where("split = 'test'")
         sections = {
             "Scored test rows": preview(test, order_by=_LINE),
             "Test labels by prediction": crosstab(test).orderBy("label"),
             "Metrics": self.report,
+            "Lines set aside": self.rejected.groupBy("reason").count(),
         }
         return "\n\n".join(
             f"{title}\n{rows.toPandas().to_string(index=False)}" for title, rows in sections.items()
@@ -67,14 +68,18 @@ def train_from_csv(
     Raises ``MissingLabel``, and leaves the model folder alone, unless both labels train.
     """
     lines = records_by_position(read_csv_lines(spark, csv_folder))
-    screened = split_at_random(screen(lines, recipe.features, labelled=True), _LINE, train_percent, seed)
+    screened = split_at_random(
+        screen(lines, recipe.features, labelled=True), _LINE, train_percent, seed
+    )
     screened = extend(screened, line="IF(reason IS NULL, NULL, line)")
     records = replace_table(screened, f"{output}/records", partition_by=["status"])
 
-    fitted = fit_model(accepted(records).where("split = 'train'"), recipe)
+    fitted = fit_model(accepted(records).where("split = 'train'"), recipe, _LINE)
     model = save_and_reload(spark, fitted, model_folder)
 
-    scores = score(accepted(records), model).select(*_LINE, "label", "split", "probability", "prediction")
+    scores = score(accepted(records), model).select(
+        *_LINE, "label", "split", "probability", "prediction"
+    )
     scored = replace_table(scores, f"{output}/scores")
     report = replace_table(evaluation_report(scored, ["split"]), f"{output}/report")
     run = TrainingRun(model, scored, report, rejected(records).select(*_LINE, "line", "reason"))

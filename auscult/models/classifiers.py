@@ -96,7 +96,9 @@ class Forest:
         Trees are grown independently and from the top, so this is a forest with those settings.
         """
         nodes = [
-            node if depth < max_depth else Node(node.tree, node.node, None, None, None, None, node.share)
+            node if depth < max_depth else Node(
+                node.tree, node.node, None, None, None, None, node.share
+            )
             for depth, level in enumerate(self.levels()[: max_depth + 1])
             for node in level
             if node.tree < trees
@@ -112,7 +114,9 @@ class Forest:
         place = {(node.tree, node.node): index for index, node in enumerate(nodes)}
         # A leaf leads to itself, so all records can take the same number of steps.
         exits = [(n.node,) * 2 if n.slot is None else (n.left_node, n.right_node) for n in nodes]
-        children = np.array([place[n.tree, child] for n, pair in zip(nodes, exits) for child in pair])
+        children = np.array(
+            [place[n.tree, child] for n, pair in zip(nodes, exits) for child in pair]
+        )
         slot = np.array([node.slot or 0 for node in nodes])
         threshold = np.array([node.threshold or 0.0 for node in nodes])
         share = np.array([node.share or 0.0 for node in nodes])

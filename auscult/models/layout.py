@@ -67,5 +67,7 @@ class FeatureLayout:
         for name, (lo, hi) in self.ranges.items():
             values = columns[name]
             constant = lo == hi
-            slots.append(np.full(len(values), CONSTANT_SCALED) if constant else (values - lo) / (hi - lo))
+            slots.append(
+                np.full(len(values), CONSTANT_SCALED) if constant else (values - lo) / (hi - lo)
+            )
         return np.array(slots, dtype=np.float64)

@@ -1,4 +1,4 @@
-"""Take the parameters out of fitted MLlib stages.
+"""The bridge to MLlib: its feature stages, and the parameters inside its fitted models.
 
 MLlib does the fitting. Its models score through opaque per-row functions and cannot be built
 from stored numbers, so they are converted to the one form that every job here scores with.
@@ -7,14 +7,21 @@ from stored numbers, so they are converted to the one form that every job here s
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     RandomForestClassificationModel,
 )
-from pyspark.ml.feature import MinMaxScalerModel, OneHotEncoderModel, VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.ml.feature import (
+    MinMaxScaler,
+    MinMaxScalerModel,
+    OneHotEncoder,
+    OneHotEncoderModel,
+    VectorAssembler,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 
 from auscult.models.classifiers import Classifier, Forest, Layer, Logistic, Node, Perceptron
 from auscult.models.layout import FeatureLayout
@@ -23,6 +30,22 @@ from auscult.schema import FeatureSet
 from auscult.sources.workspace import scratch_folder
 
 
+def preparation_stages(features: FeatureSet) -> list[Estimator | Transformer]:
+    """MLlib stages that build the same ``features`` vector as a fitted ``FeatureLayout``."""
+    blocks = [f"{name}_indicators" for name in features.codes]
+    return [
+        *([OneHotEncoder(inputCols=list(features.codes), outputCols=blocks)] if blocks else []),
+        VectorAssembler(inputCols=list(features.numerics), outputCol="readings"),
+        MinMaxScaler(inputCol="readings", outputCol="unit_readings"),
+        VectorAssembler(inputCols=[*blocks, "unit_readings"], outputCol="features"),
+    ]
+
+
+def with_positive_score(transformed: DataFrame) -> DataFrame:
+    """Add ``score``, the entry for label 1 in an MLlib model's probability vector."""
+    return transformed.withColumn("score", vector_to_array("probability")[1])
+
+
 def classifier_from(spark: SparkSession, fitted: Transformer) -> Classifier:
     """The parameters of a fitted two-class logistic regression, random forest or perceptron."""
     if getattr(fitted, "numClasses", None) != 2:
@@ -110,10 +133,11 @@ def _forest(spark: SparkSession, fitted: RandomForestClassificationModel) -> For
         "left_node": f"IF({swapped}, rightChild, leftChild)",
         "right_node": f"IF({swapped}, leftChild, rightChild)",
     }
+    share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
     nodes = saved.selectExpr(
         "treeID AS tree",
         "id AS node",
         *(f"IF(leftChild < 0, NULL, {value}) AS {name}" for name, value in split.items()),
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share",
+        f"coalesce({share}, 0.5D) AS share",
     )
     return Forest(sorted(Node(**node) for node in nodes.toArrow().to_pylist()))

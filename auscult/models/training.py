@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.models.layout import FeatureLayout
-from auscult.models.mllib import classifier_from
+from auscult.models.mllib import classifier_from, preparation_stages
 from auscult.models.model import Model
 from auscult.operators.features import assemble_features, fit_layout
 from auscult.operators.relational import small_table
@@ -110,6 +110,15 @@ def fit_model(train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()) ->
     return Model(recipe.name, layout, classifier_from(train.sparkSession, fitted))
 
 
+def fit_mllib_model(train: DataFrame, recipe: Recipe) -> PipelineModel:
+    """Fit ``recipe`` with MLlib's own stages only, for programs that score without this library."""
+    _size_with_both_labels(train)
+    preparation = Pipeline(stages=preparation_stages(recipe.features)).fit(train)
+    vectors = preparation.transform(train)
+    slots = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    return PipelineModel([*preparation.stages, recipe.settings.estimator(slots).fit(vectors)])
+
+
 def impurity_importance(
     train: DataFrame, recipe: Recipe = RECIPES["forest"], identity: Sequence[str] = ()
 ) -> DataFrame:
@@ -125,9 +134,7 @@ def impurity_importance(
 def _fit(
     train: DataFrame, recipe: Recipe, identity: Sequence[str]
 ) -> tuple[FeatureLayout, Transformer]:
-    size, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
-    if not 0 < positives < size:
-        raise MissingLabel(f"{positives} of {size} training records have label 1")
+    size = _size_with_both_labels(train)
     columns = train.select(*identity, "label", *recipe.features.names)
     with _arranged_for_iteration(columns, size, identity) as rows:
         layout = fit_layout(rows, recipe.features)
@@ -138,6 +145,13 @@ def _fit(
         return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
 
 
+def _size_with_both_labels(train: DataFrame) -> int:
+    size, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
+    if not 0 < positives < size:
+        raise MissingLabel(f"{positives} of {size} training records have label 1")
+    return size
+
+
 def _arranged_for_iteration(
     rows: DataFrame, size: int, identity: Sequence[str]
 ) -> AbstractContextManager[DataFrame]:

@@ -11,7 +11,7 @@ from auscult.models.classifiers import Logistic
 from auscult.models.logistic_fits import Design
 from auscult.models.model import Model
 from auscult.models.newton import unpack
-from auscult.operators.relational import statistics
+from auscult.operators.relational import extend, statistics
 from auscult.operators.scoring import log_odds
 
 # The current model counts for as much as this many new labelled records.
@@ -30,20 +30,19 @@ def updated_model(model: Model, labelled: DataFrame, memory: int = MEMORY) -> Mo
     """
     if not isinstance(model.classifier, Logistic):
         raise ValueError("only a logistic model can be updated")
-    point = np.array([model.classifier.intercept, *model.classifier.weights])
-    [sums] = Design(labelled, model.layout.slots()).sums([([0], point)])
-    _, gradient, hessian = unpack(sums, len(point))
     n = labelled.count()
     if not n:
         return model
+    point = np.array([model.classifier.intercept, *model.classifier.weights])
+    [sums] = Design(labelled, model.layout.slots()).sums([([0], point)])
+    _, gradient, hessian = unpack(sums, len(point))
     step = -np.linalg.solve(hessian + _RIDGE * np.eye(len(point)), gradient) * n / (n + memory)
 
     def moved(fraction: float) -> Model:
         intercept, *weights = (point + fraction * step).tolist()
         return replace(model, classifier=Logistic(weights, intercept))
 
-    ends = labelled.selectExpr("label", f"{log_odds(model)} AS old", f"{log_odds(moved(1.0))} AS new")
-    losses = statistics(
-        ends, {f: f"sum({log_odds_loss(f'(old + {double(f)} * (new - old))')})" for f in _STEP_FRACTIONS}
-    )
+    ends = extend(labelled, old=log_odds(model), new=log_odds(moved(1.0)))
+    along = {f: log_odds_loss(f"(old + {double(f)} * (new - old))") for f in _STEP_FRACTIONS}
+    losses = statistics(ends, {fraction: f"sum({loss})" for fraction, loss in along.items()})
     return moved(min(losses, key=losses.get))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from auscult.functions.metrics import log_loss, log_odds_loss
 from auscult.functions.sql import double, over
 from auscult.models.logistic_fits import fit_per_group
+from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import UP_TO_THIS_ROW
 from auscult.operators.ranking import score_counts
-from auscult.operators.joins import join_lookup
 from auscult.operators.relational import aggregate, extend
 from auscult.sources.workspace import materialize
 
@@ -67,13 +67,13 @@ def isotonic_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     points = materialize(extend(score_counts(scored, by), n="positives + negatives"))
     blocks = points.selectExpr(*by, "score", "slice", "slice AS last_slice", "positives", "n")
-    blocks = _pool(_pool(blocks, [*by, "slice"]), by)
+    blocks = _pool(_pool(blocks, ["slice", *by]), by)
     steps = blocks.selectExpr(
         *by, "score", "positives / n AS calibrated", "explode(sequence(slice, last_slice)) AS slice"
     )
     # Each step sorts just before the first point that it covers, and is carried forward.
     merged = points.unionByName(steps, allowMissingColumns=True)
-    window = over([*by, "slice"], "score, n NULLS FIRST", UP_TO_THIS_ROW)
+    window = over(["slice", *by], "score, n NULLS FIRST", UP_TO_THIS_ROW)
     carried = f"last(calibrated, true) {window} AS calibrated"
     return merged.selectExpr(*by, "score", "n", carried).where("n IS NOT NULL")
 
@@ -105,8 +105,11 @@ def _pool_violators(blocks: pa.RecordBatch) -> pa.RecordBatch:
         kept = np.flatnonzero(opens[firsts] | rises)
         if len(kept) == len(firsts):
             break
-        firsts, positives, n = firsts[kept], np.add.reduceat(positives, kept), np.add.reduceat(n, kept)
+        firsts = firsts[kept]
+        positives, n = np.add.reduceat(positives, kept), np.add.reduceat(n, kept)
     lasts = np.append(firsts[1:], len(blocks)) - 1
     merged = {"positives": positives, "n": n, "last_slice": blocks["last_slice"].take(lasts)}
     heads = blocks.take(firsts)
-    return pa.record_batch([merged.get(name, heads[name]) for name in heads.column_names], schema=heads.schema)
+    return pa.record_batch(
+        [merged.get(name, heads[name]) for name in heads.column_names], schema=heads.schema
+    )

@@ -49,7 +49,9 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     return with_ratios(confusion_counts(scored, by))
 
 
-def metrics_by_threshold(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
+def metrics_by_threshold(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "score"
+) -> DataFrame:
     """The metrics if scores above ``threshold_pct`` / 100 predicted 1, for 0 to 100 percent.
 
     Rows are first counted by how many thresholds they exceed, so only those counts are repeated.
@@ -64,6 +66,22 @@ def metrics_by_threshold(scored: DataFrame, by: Sequence[str] = (), score: str =
     return with_ratios(aggregate(decisions, [*by, "threshold_pct"], **confusion_cells("n")))
 
 
+def net_benefit(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
+    """The decision curve of Vickers and Elkin (2006), for thresholds from 1 to 99 percent.
+
+    Acting at a threshold values a false alarm at the threshold's odds. The net benefit is the
+    cases found per row less the false alarms at that rate; ``treat_all`` is that of flagging all.
+    """
+    odds = "(threshold_pct / (100 - threshold_pct))"
+    counts = metrics_by_threshold(scored, by, score).where("threshold_pct BETWEEN 1 AND 99")
+    return counts.selectExpr(
+        *by,
+        "threshold_pct",
+        f"(tp - fp * {odds}) / n AS net_benefit",
+        f"(tp + fn - (fp + tn) * {odds}) / n AS treat_all",
+    )
+
+
 def trailing_metrics(scored: DataFrame, by: Sequence[str], time: str, days: int) -> DataFrame:
     """For each ``day`` with rows, the metrics pooled over the ``days`` calendar days up to it."""
     daily = confusion_counts(extend(scored, day=f"CAST({quote(time)} AS DATE)"), [*by, "day"])
@@ -108,7 +126,9 @@ def metrics_by_sex_and_age(scored: DataFrame, records: DataFrame, by: Sequence[s
     return with_ratios(cube.drop("sex", "age"))
 
 
-def compare_in_pairs(scored: DataFrame, record: str = "record_id", model: str = "model_name") -> DataFrame:
+def compare_in_pairs(
+    scored: DataFrame, record: str = "record_id", model: str = "model_name"
+) -> DataFrame:
     """McNemar's test for every two models, over the records that both scored.
 
     Records are first counted by which models were right and wrong on them. Pairs of models

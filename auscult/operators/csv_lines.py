@@ -26,7 +26,9 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr("file_id", f"{csv_cells('line')} AS names")
 
 
-def records_by_position(lines: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+def records_by_position(
+    lines: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES
+) -> DataFrame:
     """Add the typed fields to each data line, whatever the header says; the target as ``label``.
 
     A missing or unreadable cell gives null and leaves the other cells intact.

@@ -22,7 +22,9 @@ def leading_reasons(records: DataFrame, model: Model, key: str, reasons: int = 3
     """
     slots = model.layout.slots()
     # Clamping keeps the mean of a constant slot exact, so that its contribution is exactly zero.
-    means = statistics(records, {s: f"least(greatest(avg({s}), min({s})), max({s}))" for s in slots})
+    means = statistics(
+        records, {s: f"least(greatest(avg({s}), min({s})), max({s}))" for s in slots}
+    )
     terms = defaultdict(list)
     for name, slot, weight in zip(model.layout.slot_fields, slots, model.classifier.weights):
         terms[name].append(f"{double(weight)} * ({slot} - {double(means[slot])})")
@@ -45,7 +47,9 @@ def leading_reasons(records: DataFrame, model: Model, key: str, reasons: int = 3
     )
 
 
-def accuracy_lost_by_shuffling(records: DataFrame, model: Model, key: str, seed: int = SEED) -> DataFrame:
+def accuracy_lost_by_shuffling(
+    records: DataFrame, model: Model, key: str, seed: int = SEED
+) -> DataFrame:
     """Per feature, the accuracy on valid, labelled records before and after shuffling its values.
 
     One shuffle on a hash of the unique ``key`` puts the records in random order. Within each
@@ -68,7 +72,9 @@ def accuracy_lost_by_shuffling(records: DataFrame, model: Model, key: str, seed:
                 ]
             )
 
-    lots = records.selectExpr("label", *map(quote, names), f"xxhash64({seed}L, {quote(key)}) AS lot")
+    lots = records.selectExpr(
+        "label", *map(quote, names), f"xxhash64({seed}L, {quote(key)}) AS lot"
+    )
     counts = (
         lots.repartition("lot")
         .sortWithinPartitions("lot")

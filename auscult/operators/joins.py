@@ -1,15 +1,12 @@
 """Joins in which a few keys may hold most of the rows."""
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from auscult.functions.sql import listed
-from auscult.operators.relational import probe, small_table, statistics
+from auscult.operators.relational import PROBES_PER_PART, aggregate, probe, small_table, statistics
 from auscult.tuning import BROADCAST_BYTES, shuffle_width
 
 
@@ -38,14 +35,12 @@ def join_lookup(
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one task's share of the rows, and the ``salts`` each needs.
 
-    There are fewer of them than tasks, so the result is always small enough to broadcast.
+    There cannot be more of them than shares, so the result is always small enough to broadcast.
     """
     spark, columns = rows.sparkSession, rows.select(*keys)
-    tasks = shuffle_width(spark)
-    seen = Counter(probe(columns, columns.count(), tasks).collect())
-    salts = {key: math.ceil(tasks * count / seen.total()) for key, count in seen.items()}
-    schema = StructType(list(columns.schema)).add("salts", "integer")
-    return small_table(spark, [(*key, n) for key, n in salts.items() if n > 1], schema)
+    drawn = probe(columns, columns.count(), shuffle_width(spark))
+    shares = aggregate(drawn, keys, salts=f"CAST(ceil(count(*) / {PROBES_PER_PART}) AS INT)")
+    return small_table(spark, shares.where("salts > 1").collect(), shares.schema)
 
 
 def with_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:

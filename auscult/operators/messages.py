@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.parsing import is_blank, read_number
-from auscult.functions.sql import one_row_each, quote, string, struct
+from auscult.functions.sql import quote, string, struct
 from auscult.functions.validity import in_range, is_finite
 from auscult.operators.records import cast_fields, with_label
-from auscult.operators.relational import aggregate, compute_once, extend
+from auscult.operators.relational import aggregate_each, compute_once, extend
 from auscult.schema import CODES, FIELD_TYPES, FIELDS, TARGET
 
 _TEXT = "CAST(value AS STRING)"
@@ -55,23 +55,19 @@ def field_faults(messages: DataFrame) -> DataFrame:
         *(f"{is_blank(name)} AS {name}_blank" for name in FIELDS),
         *(f"{read_number(f, kind, 'plain')} AS {f}_number" for f, kind in FIELD_TYPES.items()),
     )
-    counts, report = {"n": "count(*)"}, []
-    for name in FIELDS:
+
+    def faults(name: str) -> dict[str, str]:
         number = f"{name}_number"
         good = in_range(number, tops[name]) if name in tops else is_finite(number)
-        counts[f"{name}_missing"] = f"count_if({name}_blank)"
-        counts[f"{name}_readable"] = f"count({number})"
-        counts[f"{name}_good"] = f"count_if({good})"
-        report.append(
-            {
-                "field": string(name),
-                "n_missing": f"{name}_missing",
-                "n_unreadable": f"n - {name}_missing - {name}_readable",
-                "n_out_of_range": f"{name}_readable - {name}_good",
-                "n_good": f"{name}_good",
-            }
-        )
-    return aggregate(cells, [], **counts).selectExpr(one_row_each(report))
+        return {
+            "field": string(name),
+            "n_missing": f"count_if({name}_blank)",
+            "n_unreadable": f"count_if({number} IS NULL AND NOT {name}_blank)",
+            "n_out_of_range": f"count_if(NOT {good})",
+            "n_good": f"count_if({good})",
+        }
+
+    return aggregate_each(cells, [], map(faults, FIELDS))
 
 
 def _parse(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

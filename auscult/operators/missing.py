@@ -14,11 +14,15 @@ def drop_incomplete(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the records with no null or NaN in ``columns``, by filters that reach the scan."""
     types = dict(records.dtypes)
     present = [f"{quote(name)} IS NOT NULL" for name in columns]
-    numbers = [f"NOT isnan({quote(name)})" for name in columns if types[name] in ("float", "double")]
+    numbers = [
+        f"NOT isnan({quote(name)})" for name in columns if types[name] in ("float", "double")
+    ]
     return records.where(all_of([*present, *numbers]))
 
 
-def fit_fill_values(train: DataFrame, features: FeatureSet = ALL_FEATURES) -> dict[str, float | None]:
+def fit_fill_values(
+    train: DataFrame, features: FeatureSet = ALL_FEATURES
+) -> dict[str, float | None]:
     """In one pass, each reading's finite mean and each code's most frequent value in range.
 
     Ties go to the smaller code. A field without a usable value has None.

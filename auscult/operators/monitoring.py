@@ -1,15 +1,17 @@
 """Compare live records with what a model was built on, and summarize what it flags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import double, one_row_each, quote, string
+from auscult.functions.sql import array, double, one_row_each, quote, string
 from auscult.models.layout import FeatureLayout
 from auscult.operators.confusion import UNKNOWN
 from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import running_totals
 from auscult.operators.profiling import holds_rank, value_counts
-from auscult.operators.relational import aggregate, extend, small_table, summarize
+from auscult.operators.relational import aggregate, aggregate_each, extend, summarize
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 DRIFT_BINS = 10
@@ -32,69 +34,41 @@ def population_stability(
     Codes are their own bins; readings are binned at the exact deciles of the valid baseline.
     Each input is read once.
     """
-    bins = _baseline_bins(baseline, features)
-    size = max([DRIFT_BINS, *(top + 1 for top in features.codes.values())])
+    known = value_counts(baseline, features.names)
+    edges = _decile_edges(known.where(F.col("field").isin(*features.numerics)))
+    bins = max([DRIFT_BINS, *(top + 1 for top in features.codes.values())])
 
-    def bin_of(name: str) -> str:
+    def bin_of(name: str, value: str) -> str:
         if name in features.codes:
-            return f"CAST({quote(name)} AS INT)"
-        return " + ".join(["0", *(f"int({quote(name)} > {double(edge)})" for edge, _ in bins[name])])
-
-    each_feature = one_row_each({"place": i, "bin": bin_of(f)} for i, f in enumerate(features.names))
-    counts = aggregate(live.selectExpr(period, each_feature), [period, "place", "bin"], n="count(*)")
-    histograms = aggregate(
-        counts, [period, "place"], n="sum(n)", counts="map_from_entries(collect_list((bin, n)))"
-    )
-    expected = small_table(
-        live.sparkSession,
-        [(i, f, _shares(bins[f], size)) for i, f in enumerate(features.names) if bins[f]],
-        "place INT, feature STRING, shares ARRAY<DOUBLE>",
-    )
-    a = f"greatest(coalesce(counts[bin], 0) / n, {double(SMALLEST_SHARE)})"
-    b = f"greatest(share, {double(SMALLEST_SHARE)})"
-    terms = f"transform(shares, (share, bin) -> ({a} - {b}) * ln({a} / {b}))"
-    return histograms.join(F.broadcast(expected), "place").selectExpr(
-        "feature", period, "n", f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi"
+            return f"int({value})"
+        return " + ".join(f"int({value} > {double(edge)})" for edge in edges.get(name, ())) or "0"
+
+    cases = (f"WHEN {string(name)} THEN {bin_of(name, 'value')}" for name in features.names)
+    expected = _bin_shares(extend(known, bin=f"CASE field {' '.join(cases)} END"), ["field"], bins)
+    each = one_row_each({"field": string(f), "bin": bin_of(f, quote(f))} for f in features.names)
+    actual = _bin_shares(live.selectExpr(period, "1 AS n", each), ["field", period], bins)
+    terms = "zip_with(shares, expected, (a, b) -> (a - b) * ln(a / b))"
+    return actual.join(expected.selectExpr("field", "shares AS expected"), "field").selectExpr(
+        "field AS feature", period, "n", f"aggregate({terms}, 0D, (sum, term) -> sum + term) AS psi"
     )
 
 
-def _baseline_bins(baseline: DataFrame, features: FeatureSet) -> dict[str, list[tuple[float, float]]]:
-    """Per feature, each bin's upper edge with the share of the baseline at or below it."""
-    totals = running_totals(value_counts(baseline, features.names), ["field"], "exact", ["n"])
-    is_code = f"field IN ({', '.join(map(string, [None, *features.codes]))})"
-    rank = f"(k * n_total + {DRIFT_BINS - 1}) DIV {DRIFT_BINS}"
-    deciles = f"filter(sequence(1, {DRIFT_BINS - 1}), k -> {holds_rank(rank)})"
-    edges = totals.selectExpr(
-        "field", "value", "(n_before + n) / n_total AS share", f"explode(IF({is_code}, array(0), {deciles}))"
-    )
-    bins = {name: [] for name in features.names}
-    for name, edge, share, _ in sorted(edges.collect()):
-        while name in features.codes and len(bins[name]) < edge:
-            bins[name].append((len(bins[name]), bins[name][-1][1] if bins[name] else 0.0))
-        bins[name].append((edge, share))
-    return bins
-
-
-def _shares(bins: list[tuple[float, float]], size: int) -> list[float]:
-    cumulative = [0.0, *(share for _, share in bins), *[1.0] * size]
-    return [cumulative[place + 1] - cumulative[place] for place in range(size)]
-
-
-def outside_fitted_range(records: DataFrame, layout: FeatureLayout, by: list[str]) -> DataFrame:
+def outside_fitted_range(records: DataFrame, layout: FeatureLayout, by: Sequence[str]) -> DataFrame:
     """Per reading, how often and how far valid records leave the range it was scaled on."""
-    wanted, report = {"n": "count(*)"}, []
-    for place, (name, (lo, hi)) in enumerate(layout.ranges.items()):
-        column = quote(name)
-        measures = {
-            "n_below": f"count_if({column} < {double(lo)})",
-            "n_above": f"count_if({column} > {double(hi)})",
-            "min_scaled": layout.scaled(name, f"min({column})"),
-            "max_scaled": layout.scaled(name, f"max({column})"),
+    summaries = (
+        {
+            "field": string(name),
+            "n": "count(*)",
+            "n_below": f"count_if({quote(name)} < {double(lo)})",
+            "n_above": f"count_if({quote(name)} > {double(hi)})",
+            "min_scaled": layout.scaled(name, f"min({quote(name)})"),
+            "max_scaled": layout.scaled(name, f"max({quote(name)})"),
         }
-        wanted |= {f"{measure}_{place}": value for measure, value in measures.items()}
-        row = {"field": string(name)} | {key: quote(key) for key in (*by, "n")}
-        report.append(row | {measure: f"{measure}_{place}" for measure in measures})
-    return aggregate(records, by, **wanted).selectExpr(one_row_each(report))
+        for name, (lo, hi) in layout.ranges.items()
+    )
+    return aggregate_each(records, by, summaries).select(
+        "field", *by, "n", "n_below", "n_above", "min_scaled", "max_scaled"
+    )
 
 
 def patients_by_region(messages: DataFrame, clinics: DataFrame, period: str) -> DataFrame:
@@ -119,3 +93,19 @@ def patients_by_region(messages: DataFrame, clinics: DataFrame, period: str) ->
         n_messages="sum(n)",
         patients="hll_sketch_estimate(hll_union_agg(sketch))",
     )
+
+
+def _decile_edges(counts: DataFrame) -> dict[str, list[float]]:
+    """Each field's nine values at the ranks that divide it into tenths."""
+    totals = running_totals(counts, ["field"], "exact", ["n"])
+    tenths = totals.selectExpr("*", f"explode({array(range(1, DRIFT_BINS))}) AS k")
+    edges = tenths.where(holds_rank(f"(k * n_total + {DRIFT_BINS - 1}) DIV {DRIFT_BINS}"))
+    return dict(aggregate(edges, ["field"], edges="collect_list(value)").collect())
+
+
+def _bin_shares(rows: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Each group's total ``n`` and the floored share of it that lies in each ``bin``."""
+    counts = aggregate(rows, [*keys, "bin"], n="sum(n)")
+    floor = double(SMALLEST_SHARE)
+    shares = array(f"greatest(sum(IF(bin = {k}, n, 0)) / sum(n), {floor})" for k in range(bins))
+    return aggregate(counts, keys, n="sum(n)", shares=shares)

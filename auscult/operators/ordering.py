@@ -36,7 +36,9 @@ def quantile_cuts(rows: DataFrame, value: str, slices: int | None = None) -> lis
     drawn = probe(rows, size, slices).selectExpr(f"double({value})").toArrow()[0].to_numpy()
     finite = np.sort(drawn[np.isfinite(drawn)])
     # Adding zero turns -0.0 into 0.0.
-    return sorted({float(part[-1]) + 0.0 for part in np.array_split(finite, slices)[:-1] if len(part)})
+    return sorted(
+        {float(part[-1]) + 0.0 for part in np.array_split(finite, slices)[:-1] if len(part)}
+    )
 
 
 def slice_at(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
@@ -76,7 +78,9 @@ def running_totals(
         *named({f"{name}_before": f"sum({name}) {across} - {name}" for name in amounts}),
         *named({f"{name}_total": f"sum({name}) {over(keys)}" for name in amounts}),
     )
-    before = {f"{name}_before": f"{name}_before + sum({name}) {within} - {name}" for name in amounts}
+    before = {
+        f"{name}_before": f"{name}_before + sum({name}) {within} - {name}" for name in amounts
+    }
     return extend(rows.join(offsets, "part"), **before).drop("part", "slice")
 
 

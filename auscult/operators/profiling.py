@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from auscult.functions.sql import array, double, one_row_each, over, quote, string
 from auscult.functions.validity import finite_or_null, is_finite
 from auscult.operators.ordering import running_totals, slice_by_sorting
-from auscult.operators.relational import aggregate, extend, small_table, statistics
+from auscult.operators.relational import aggregate, aggregate_each, extend, small_table
 
 
 def value_shares(rows: DataFrame, column: str = "label") -> DataFrame:
     """Each value of a column, null included, with its count ``n`` and its ``share`` of all rows."""
-    total = statistics(rows, {"n": "count(*)"})["n"]
-    return aggregate(rows, [column], n="count(*)", share=f"try_divide(count(*), {total})")
+    return aggregate(rows, [column], n="count(*)", share=f"try_divide(count(*), {rows.count()})")
 
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -32,9 +31,9 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         for place, name in enumerate(fields)
     )
     counts = aggregate(rows.selectExpr(cells), ["place", "value", "whole"], n="count(*)")
-    return slice_by_sorting(counts, ["place", "value", "whole"]).selectExpr(
-        f"{array(map(string, fields))}[place] AS field", "value", "(value, whole) AS exact", "n", "slice"
-    )
+    sliced = slice_by_sorting(counts, ["place", "value", "whole"])
+    field = f"{array(map(string, fields))}[place] AS field"
+    return sliced.selectExpr(field, "value", "(value, whole) AS exact", "n", "slice")
 
 
 def holds_rank(rank: str) -> str:
@@ -57,7 +56,8 @@ def profile_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         amount=f"IF({finite}, n * value, 0)",
         value=f"IF({finite}, value, NULL)",
     )
-    lower, upper = (f"max(value) FILTER (WHERE {holds_rank(f'(n_total + {k}) DIV 2')})" for k in (1, 2))
+    lower = f"max(value) FILTER (WHERE {holds_rank('(n_total + 1) DIV 2')})"
+    upper = f"max(value) FILTER (WHERE {holds_rank('(n_total + 2) DIV 2')})"
     squares = "sum(n * pow(value - try_divide(amount_total, n_total), 2))"
     profile = aggregate(
         running_totals(amounts, ["field"], "exact", ["n", "amount"]),
@@ -73,23 +73,29 @@ def profile_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         median=f"{lower} / 2 + {upper} / 2",
     )
     names = small_table(rows.sparkSession, zip(fields), "field STRING")
-    return names.join(profile, "field", "left").na.fill(0, [c for c in profile.columns if c.startswith("n_")])
+    zeros = dict.fromkeys(["n_null", "n_nonfinite", "n_finite", "n_distinct"], 0)
+    return names.join(profile, "field", "left").na.fill(zeros)
 
 
 def percentiles(
-    rows: DataFrame, fields: Sequence[str], by: Sequence[str], percents: Sequence[int], accuracy: int = 2000
+    rows: DataFrame,
+    fields: Sequence[str],
+    by: Sequence[str],
+    percents: Sequence[int],
+    accuracy: int = 2000,
 ) -> DataFrame:
     """Percentiles of each field's finite values, with a rank error of about 1 / ``accuracy``."""
     shares = array(double(percent / 100) for percent in percents)
-    sketches, report = {}, []
-    for place, name in enumerate(fields):
-        value = finite_or_null(quote(name))
-        sketches[f"n_{place}"] = f"count({value})"
-        sketches[f"estimates_{place}"] = f"percentile_approx({value}, {shares}, {accuracy})"
-        report.append({"field": string(name), "n": f"n_{place}", "estimates": f"estimates_{place}"})
+    sketches = (
+        {
+            "field": string(name),
+            "n": f"count({finite_or_null(quote(name))})",
+            "estimates": f"percentile_approx({finite_or_null(quote(name))}, {shares}, {accuracy})",
+        }
+        for name in fields
+    )
     return (
-        aggregate(rows, by, **sketches)
-        .selectExpr(*by, one_row_each(report))
+        aggregate_each(rows, by, sketches)
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr("field", *by, f"{array(percents)}[place] AS pct", "n", "estimate")
     )
@@ -97,23 +103,20 @@ def percentiles(
 
 def correlations(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two finite fields in one pass; null if either is constant."""
-    pairs = list(combinations(sorted(fields), 2))
-    moments = {"n": "count(*)"}
-    for name in fields:
-        column = quote(name)
-        moments[f"spread of {name}"] = f"IF(min({column}) < max({column}), stddev_pop({column}), NULL)"
-    for a, b in pairs:
-        moments[f"{a} with {b}"] = f"covar_pop({quote(a)}, {quote(b)})"
-    report = one_row_each(
+
+    def spread(name: str) -> str:
+        return f"IF(min({quote(name)}) < max({quote(name)}), stddev_pop({quote(name)}), NULL)"
+
+    pairs = (
         {
             "field_a": string(a),
             "field_b": string(b),
-            "n": "n",
-            "r": f"try_divide(`{a} with {b}`, `spread of {a}` * `spread of {b}`)",
+            "n": "count(*)",
+            "r": f"try_divide(covar_pop({quote(a)}, {quote(b)}), {spread(a)} * {spread(b)})",
         }
-        for a, b in pairs
+        for a, b in combinations(sorted(fields), 2)
     )
-    ratios = aggregate(rows, [], **moments).selectExpr(report)
+    ratios = aggregate_each(rows, [], pairs)
     return extend(ratios, correlation="IF(abs(r) > 1, sign(r), r)").drop("r")
 
 

@@ -25,7 +25,9 @@ _SUMMED_COUNTS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
 _AUC = "try_divide(ordered_pairs, double(positives) * negatives)"
 
 
-def score_counts(scored: DataFrame, by: Sequence[str], score: str = "score", **sums: str) -> DataFrame:
+def score_counts(
+    scored: DataFrame, by: Sequence[str], score: str = "score", **sums: str
+) -> DataFrame:
     """``positives`` and ``negatives`` at each distinct ``score``, with its ``slice``."""
     rows = extend(scored, score=quote(score))
     counts = aggregate(rows, [*by, "score"], **_LABEL_COUNTS, **sums)
@@ -40,11 +42,14 @@ def area_under_roc(
     A pair lies either within one slice or across two, and the same count serves for both.
     ``sums`` are further additive aggregates of the rows to compute on the way.
     """
-    per_slice = _ordered_pairs(score_counts(scored, by, score, **sums), [*by, "slice"], "score", sums)
+    counts = score_counts(scored, by, score, **sums)
+    per_slice = _ordered_pairs(counts, ["slice", *by], "score", sums)
     return extend(_ordered_pairs(per_slice, by, "slice", sums), auc=_AUC).drop("ordered_pairs")
 
 
-def evaluation_report(scored: DataFrame, by: Sequence[str] = (), score: str = "probability") -> DataFrame:
+def evaluation_report(
+    scored: DataFrame, by: Sequence[str] = (), score: str = "probability"
+) -> DataFrame:
     """The confusion counts, their five ratios and the ROC AUC, from one aggregation."""
     cells = {
         cell: f"count_if(label = {label} AND {is_flagged(quote(score))} = {bool(predicted)})"
@@ -140,7 +145,9 @@ def auc_with_interval(scored: DataFrame, by: Sequence[str] = (), score: str = "s
     ).where("auc IS NOT NULL")
 
 
-def decile_lift(scored: DataFrame, by: Sequence[str], tiebreak: str, score: str = "score") -> DataFrame:
+def decile_lift(
+    scored: DataFrame, by: Sequence[str], tiebreak: str, score: str = "score"
+) -> DataFrame:
     """Cut each group's ranking into tenths, ties going to the lower ``tiebreak``, and count them.
 
     Most scores lie within one tenth and are counted whole. Only the rows of the nine or fewer
@@ -158,21 +165,16 @@ def decile_lift(scored: DataFrame, by: Sequence[str], tiebreak: str, score: str
     runs = materialize(runs)
     straddles = "10 * start DIV size < 10 * (start + n - 1) DIV size"
     borders = runs.where(straddles).select("tie", "start", "size")
-    tied = join_lookup(rows.selectExpr(tie, tiebreak, "label"), borders, ["tie"])
-    tied = aggregate(
-        tied.where("size IS NOT NULL"),
-        [*borders.columns, tiebreak],
-        positives=_LABEL_COUNTS["positives"],
-        n="count(*)",
-    )
-    tied = materialize(tied)
+    marked = join_lookup(rows.selectExpr(tie, tiebreak, "label"), borders, ["tie"])
+    at_border, keys = marked.where("size IS NOT NULL"), [*borders.columns, tiebreak]
+    tied = materialize(aggregate(at_border, keys, positives="count_if(label = 1)", n="count(*)"))
     sliced = slice_at(tied, tiebreak, quantile_cuts(tied, tiebreak))
     ranked = extend(running_totals(sliced, ["tie"], tiebreak, ["n"]), start="start + n_before")
     return _count_tenths(runs.where(f"NOT ({straddles})").union(ranked.select(runs.columns)), by)
 
 
 def _count_tenths(runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum runs of ``n`` rows from position ``start``; a run of copies is shared out in proportion."""
+    """Sum runs of ``n`` rows from position ``start``, sharing out those that straddle."""
     tenths = "sequence(10 * start DIV size, 10 * (start + n - 1) DIV size)"
     first, end = "(tenth * size + 9) DIV 10", "((tenth + 1) * size + 9) DIV 10"
     shares = extend(
@@ -202,7 +204,9 @@ def _from_the_top(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame
     return extend(totals, tp="positives_before + positives", fp="negatives_before + negatives")
 
 
-def _ordered_pairs(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]) -> DataFrame:
+def _ordered_pairs(
+    counts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]
+) -> DataFrame:
     """Merge ordered bands of rows, adding up the pairs in which the positive ranks higher."""
     within = "ordered_pairs" if "ordered_pairs" in counts.columns else "positives / 2 * negatives"
     lower = f"(sum(negatives) {over(keys, order, UP_TO_THIS_ROW)} - negatives)"

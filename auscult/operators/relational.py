@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from auscult.functions.sql import listed, named, quote
+from auscult.functions.sql import array, listed, named, quote, struct
 
-_PROBES_PER_PART = 100
+PROBES_PER_PART = 100
 
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -28,6 +28,14 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return summarize(rows.groupBy(*keys), **aggregates)
 
 
+def aggregate_each(
+    rows: DataFrame, keys: Sequence[str], summaries: Iterable[Mapping[str, str]]
+) -> DataFrame:
+    """For each value of ``keys``, one row per mapping of aggregates, all in one pass."""
+    together = aggregate(rows, keys, each=array(map(struct, summaries)))
+    return together.selectExpr(*keys, "inline(each)")
+
+
 def statistics(rows: DataFrame, aggregates: Mapping[Hashable, str]) -> dict:
     """Compute aggregates over all rows in one pass and return their values."""
     return dict(zip(aggregates, rows.selectExpr(*aggregates.values()).first()))
@@ -49,7 +57,7 @@ def probe(rows: DataFrame, size: int, parts: int) -> DataFrame:
 
     Their number depends on ``parts`` alone. They steer partitioning and never enter a result.
     """
-    wanted = _PROBES_PER_PART * max(parts, 20)
+    wanted = PROBES_PER_PART * max(parts, 20)
     return rows.sample(min(1.0, wanted / max(size, 1)), seed=0)
 
 
@@ -57,7 +65,9 @@ def as_schema(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few rows, such as fitted parameters, whose size the planner knows."""
     schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

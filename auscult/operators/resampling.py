@@ -36,7 +36,8 @@ def bootstrap_intervals(
         for counts in cells.to_pylist():
             random = np.random.default_rng([seed, *counts])
             size = sum(counts)
-            draws.append([counts, *random.multinomial(size, np.divide(counts, size), resamples).tolist()])
+            resampled = random.multinomial(size, np.divide(counts, size), resamples)
+            draws.append([counts, *resampled.tolist()])
         return pa.array(draws, pa.list_(pa.list_(pa.int64())))
 
     counts = confusion_counts(scored, by).where("tp + fp + tn + fn > 0")
@@ -45,10 +46,10 @@ def bootstrap_intervals(
     each_metric = one_row_each(
         {"metric": string(name), "base": RATIOS[name][1], "value": ratio(name)} for name in metrics
     )
-    values = counts.select(*by, draws).selectExpr(*by, "draw", *cells).selectExpr(*by, "draw", each_metric)
+    matrices = counts.select(*by, draws).selectExpr(*by, "draw", *cells)
     tail = (1 - coverage) / 2
     return aggregate(
-        values,
+        matrices.selectExpr(*by, "draw", each_metric),
         [*by, "metric"],
         n="max(base) FILTER (WHERE draw = 0)",
         estimate="max(value) FILTER (WHERE draw = 0)",

@@ -54,7 +54,9 @@ def score_screened(screened: DataFrame, model: Model) -> DataFrame:
     return extend(screened.withColumn("probability", chance), prediction=prediction())
 
 
-def screen_and_score(records: DataFrame, model: Model, features: FeatureSet | None = None) -> DataFrame:
+def screen_and_score(
+    records: DataFrame, model: Model, features: FeatureSet | None = None
+) -> DataFrame:
     """Give every record a score or a reason. ``features`` defaults to those the model reads."""
     return score_screened(screen(records, features or model.layout.features), model)
 
@@ -64,7 +66,9 @@ def scored_exams(messages: DataFrame, model: Model) -> DataFrame:
     return score(valid(decode_messages(messages), model.layout.features), model)
 
 
-def score_messages(messages: DataFrame, model: Model, features: FeatureSet | None = None) -> DataFrame:
+def score_messages(
+    messages: DataFrame, model: Model, features: FeatureSet | None = None
+) -> DataFrame:
     """Every message's envelope with its score, or with its value and the reason it was rejected.
 
     ``features`` are those a message must have; by default, the ones that the model reads.
@@ -85,12 +89,15 @@ def score_messages(messages: DataFrame, model: Model, features: FeatureSet | Non
     )
 
 
-def score_with_each(records: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, Mapping[str, str]]:
+def score_with_each(
+    records: DataFrame, models: Sequence[Model]
+) -> tuple[DataFrame, Mapping[str, str]]:
     """Add one probability column per model in a single pass, and say which is whose."""
     columns = {model.name: f"probability_{place}" for place, model in enumerate(models)}
     if len(columns) < len(models):
         raise ValueError("models that are scored together need different names")
-    return records.withColumns({columns[model.name]: probability(model) for model in models}), columns
+    scored = records.withColumns({columns[model.name]: probability(model) for model in models})
+    return scored, columns
 
 
 def score_ensemble(records: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -22,6 +22,11 @@ def label_prediction_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.crosstab(logged_scores(spark, data_dir), _MODEL)
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's count of rows per label and prediction, one row for each cell."""
+    return confusion.confusion_matrix(logged_scores(spark, data_dir), _MODEL)
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and ratios of every logged model, even one without a usable row."""
     log = load_table(spark, data_dir, "score_log")
@@ -47,6 +52,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.metrics_by_threshold(logged_scores(spark, data_dir), _MODEL).drop("n")
 
 
+def decision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which risk thresholds acting on each model beats following up everybody or nobody."""
+    return confusion.net_benefit(logged_scores(spark, data_dir), _MODEL)
+
+
 def rolling_model_quality(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Each model's accuracy, sensitivity and specificity over a trailing span of days."""
     metrics = confusion.trailing_metrics(logged_scores(spark, data_dir), _MODEL, "scored_at", days)

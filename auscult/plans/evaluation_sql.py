@@ -20,6 +20,11 @@ SELECT model_name, label,
     count(*) FILTER (prediction = 0) AS predicted_0, count(*) FILTER (prediction = 1) AS predicted_1
 FROM usable GROUP BY model_name, label"""
 
+CONFUSION_MATRIX = f"""
+WITH {USABLE_SCORES}
+SELECT model_name, label, prediction::DOUBLE AS prediction, count(*) AS n
+FROM usable GROUP BY ALL"""
+
 CONFUSION_METRICS = f"""
 WITH {USABLE_SCORES}, counts AS (
     SELECT model_name, count(label) AS n, {CELLS}
@@ -52,10 +57,19 @@ FROM (SELECT *, unnest(age_groups) AS age_group FROM people) GROUP BY ALL"""
 
 THRESHOLD_SWEEP = f"""
 WITH {USABLE_SCORES}, decisions AS (
-    SELECT model_name, label, pct::INT AS threshold_pct, (score > pct::DOUBLE / 100)::INT AS prediction
+    SELECT model_name, label, pct::INT AS threshold_pct,
+        (score > pct::DOUBLE / 100)::INT AS prediction
     FROM usable, range(101) AS thresholds(pct))
 SELECT *, {RATIOS} FROM (SELECT model_name, threshold_pct, {CELLS} FROM decisions GROUP BY ALL)"""
 
+DECISION_CURVE = f"""
+WITH {USABLE_SCORES}, gains AS (
+    SELECT *, if(label = 1, 1, -pct / (100 - pct)) AS gain
+    FROM usable, range(1, 100) AS thresholds(pct))
+SELECT model_name, pct::INT AS threshold_pct,
+    avg(if(score > pct::DOUBLE / 100, gain, 0)) AS net_benefit, avg(gain) AS treat_all
+FROM gains GROUP BY ALL"""
+
 ROLLING_MODEL_QUALITY = f"""
 WITH {USABLE_SCORES}, days AS (SELECT DISTINCT model_name, scored_at::DATE AS day FROM usable)
 SELECT model_name, day, {_SHARES}
@@ -80,7 +94,8 @@ CLINIC_AUC = f"WITH {USABLE_SCORES}, {areas('usable', 'model_name, clinic_id', '
 
 # The exact value of what ``roc_auc_approx`` estimates.
 MONTHLY_ROC_AUC = f"""
-WITH {USABLE_SCORES}, monthly AS (SELECT *, date_trunc('month', scored_at)::DATE AS month FROM usable),
+WITH {USABLE_SCORES},
+monthly AS (SELECT *, date_trunc('month', scored_at)::DATE AS month FROM usable),
 {areas("monthly", "model_name, month", "score")} FROM areas"""
 
 AUC_CONFIDENCE_INTERVAL = f"""

@@ -54,7 +54,7 @@ def message_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_records_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Send every exam record as a message and decode the stream again in about ``batches`` parts."""
+    """Send every exam record as a message and decode that stream in about ``batches`` parts."""
     folder, schema = scratch_folder(spark), "record_id BIGINT, value BINARY"
     size = load_table(spark, data_dir, "exam_records").count()
     per_file = min(FolderTopic.messages_per_file, math.ceil(size / batches))

@@ -10,9 +10,16 @@ from auscult.functions.validity import is_labelled
 from auscult.models.model import Model
 from auscult.models.store import models_in_store, save_model
 from auscult.operators.ordering import consecutive_ranges
+from auscult.operators.outcomes import confirmed_exams
 from auscult.operators.records import with_label
 from auscult.operators.relational import extend
-from auscult.sources.catalog import SCHEMAS, leaves_cores_idle, load_for_parsing, load_table, table_path
+from auscult.sources.catalog import (
+    SCHEMAS,
+    leaves_cores_idle,
+    load_for_parsing,
+    load_table,
+    table_path,
+)
 from auscult.sources.csv_files import restore_csv_files
 from auscult.sources.filesystem import Location
 from auscult.sources.topics import FolderTopic
@@ -40,6 +47,12 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend(usable, prediction=prediction("score"))
 
 
+def diagnosed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exams in the messages for which a diagnosis was reported, labelled with it."""
+    messages = load_for_parsing(spark, data_dir, "topic_messages")
+    return confirmed_exams(messages, load_table(spark, data_dir, "outcome_reports"))
+
+
 def saved_models(spark: SparkSession, data_dir: str, *names: str) -> list[Model]:
     return models_in_store(load_table(spark, data_dir, "saved_models"), *names)
 
@@ -72,7 +85,9 @@ def with_archive_ids(rows: DataFrame) -> DataFrame:
     return extend(rows, file_id="CAST(file_id AS BIGINT)")
 
 
-def archived_topic(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> FolderTopic:
+def archived_topic(
+    spark: SparkSession, data_dir: str, table: str = "topic_messages"
+) -> FolderTopic:
     """A table as a stream, read where it lies and in no particular order."""
     path = table_path(data_dir, table)
     tasks = spark.sparkContext.defaultParallelism if leaves_cores_idle(spark, path) else None
@@ -82,7 +97,8 @@ def archived_topic(spark: SparkSession, data_dir: str, table: str = "topic_messa
 def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterator[FolderTopic]:
     """Replay the messages to a new topic in the order of their ids, yielding it after each part."""
     topic = FolderTopic(f"{scratch_folder(spark)}/topic", bytes_per_batch=None)
-    for delivery in consecutive_ranges(load_for_parsing(spark, data_dir, "topic_messages"), "message_id", count):
+    messages = load_for_parsing(spark, data_dir, "topic_messages")
+    for delivery in consecutive_ranges(messages, "message_id", count):
         topic.publish(delivery)
         yield topic
 

@@ -9,7 +9,7 @@ from auscult.schema import CODES, FEATURES, FIELDS, NUMERICS
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
-    """Fill in ``{f}`` with each name, ``{top}`` with its top code and ``{at}`` with its position."""
+    """Fill in each field's name for ``{f}``, top code for ``{top}`` and position for ``{at}``."""
     return separator.join(
         template.format(f=name, top=CODES.get(name, 1), at=FIELDS.index(name) + 1) for name in names
     )
@@ -62,6 +62,11 @@ MESSAGES = f"""bodies AS MATERIALIZED (
     SELECT *, output AS label, {VALID} AS is_valid
     FROM (SELECT *, {", ".join(f"{number(f, f + '_text')} AS {f}" for f in FIELDS)} FROM texts))"""
 
+REPORTED = """reported AS (
+    SELECT * FROM outcome_reports WHERE exam_id IS NOT NULL AND label IN (0, 1)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY exam_id ORDER BY reported_at DESC NULLS LAST, report_id DESC))"""
+
 
 def csv_lines(table: str) -> str:
     """``lines``: each line of the table with its cells and its fields by position."""
@@ -81,7 +86,8 @@ def scored(rows: str, *model_names: str) -> str:
     values = each("'{f}': {f}::DOUBLE", FEATURES)
 
     def units(layer: int, inputs: str) -> str:
-        return f"""[list_dot_product(layers[{layer}].weights[j], {inputs}) + layers[{layer}].biases[j]
+        return f"""[list_dot_product(layers[{layer}].weights[j], {inputs})
+            + layers[{layer}].biases[j]
             FOR j IN generate_series(1, len(layers[{layer}].biases))]"""
 
     return f"""models AS (
@@ -113,7 +119,8 @@ def scored(rows: str, *model_names: str) -> str:
                 AS probability
         FROM vectors JOIN models USING (model_name) WHERE kind = 'logistic'
         UNION ALL
-        SELECT row_id, model_name, avg(share ORDER BY tree) FROM walks WHERE slot IS NULL GROUP BY ALL
+        SELECT row_id, model_name, avg(share ORDER BY tree)
+        FROM walks WHERE slot IS NULL GROUP BY ALL
         UNION ALL
         SELECT row_id, model_name, 1 / (1 + exp(z[1] - z[2]))
         FROM (SELECT *, {units(3, "signal")} AS z FROM second_layer JOIN models USING (model_name))

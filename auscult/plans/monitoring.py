@@ -49,7 +49,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def inputs_outside_fitted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading and clinic, how often live values leave the serving model's ranges."""
     live = valid(decode_messages(load_for_parsing(spark, data_dir, "topic_messages")))
-    return monitoring.outside_fitted_range(live, serving_model(spark, data_dir).layout, ["clinic_id"])
+    return monitoring.outside_fitted_range(
+        live, serving_model(spark, data_dir).layout, ["clinic_id"]
+    )
 
 
 def flagged_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ SELECT output AS label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM exam_records GROUP BY output"""
 
 FIELD_PROFILE = f"""
-WITH cells AS (SELECT *, if(isfinite(amount), amount, NULL) AS x FROM {_long("exam_records", FIELDS)})
+WITH cells AS (
+    SELECT *, if(isfinite(amount), amount, NULL) AS x FROM {_long("exam_records", FIELDS)})
 SELECT field, count(record_id) - count(amount) AS n_null, count(amount) - count(x) AS n_nonfinite,
     count(x) AS n_finite, count(DISTINCT x) AS n_distinct, min(x) AS min_value, max(x) AS max_value,
     avg(x) AS mean, stddev_samp(x) AS std_dev, median(x) AS median

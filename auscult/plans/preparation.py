@@ -60,7 +60,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of each record that the preparation fitted on the train split can encode."""
-    return accepted(write_feature_vectors(exams(spark, data_dir), "record_id", scratch_folder(spark)))
+    return accepted(
+        write_feature_vectors(exams(spark, data_dir), "record_id", scratch_folder(spark))
+    )
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,10 @@ SELECT * FROM dictionary"""
 _FILLED = """if(isfinite({f}::DOUBLE), {f},
     (SELECT avg({f}) FROM forms WHERE isfinite({f}::DOUBLE))) AS {f}"""
 _INDEX = """coalesce(
-    (SELECT category_index FROM dictionary WHERE field = '{f}' AND category = lower(trim({f}, ' '))),
-    (SELECT category_index FROM dictionary WHERE field = '{f}' ORDER BY n_forms DESC, category LIMIT 1)
+    (SELECT category_index FROM dictionary
+        WHERE field = '{f}' AND category = lower(trim({f}, ' '))),
+    (SELECT category_index FROM dictionary
+        WHERE field = '{f}' ORDER BY n_forms DESC, category LIMIT 1)
 ) AS {f}"""
 _RANGE = """min({f}) FILTER (isfinite({f}::DOUBLE)) AS {f}_lo,
     max({f}) FILTER (isfinite({f}::DOUBLE)) AS {f}_hi"""

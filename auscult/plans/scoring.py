@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.jobs.scoring import merge_predictions, report_models, score_table
+from auscult.jobs.scoring import evaluate_models, merge_predictions, report_models, score_table
 from auscult.operators.explaining import accuracy_lost_by_shuffling, leading_reasons
 from auscult.operators.ordering import top_per_group
-from auscult.operators.records import accepted, trainable, valid
+from auscult.operators.records import accepted, preview, trainable, valid
 from auscult.operators.scoring import score, score_ensemble
-from auscult.plans.inputs import ALL_MODELS, exams, model_folder, saved_models, serving_model
+from auscult.plans.inputs import (
+    ALL_MODELS,
+    diagnosed_exams,
+    exams,
+    model_folder,
+    saved_models,
+    serving_model,
+)
 from auscult.sources.workspace import scratch_folder
 
 
@@ -26,6 +33,13 @@ def batch_score_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_score(spark, data_dir, "perceptron")
 
 
+def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model's scores for the 20 valid records with the lowest ids, to check by eye."""
+    first = preview(valid(exams(spark, data_dir)), order_by=["record_id"])
+    scored = score(first, serving_model(spark, data_dir))
+    return scored.select("record_id", "label", "probability", "prediction")
+
+
 def top_risk_per_clinic(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Each clinic's exams with the highest predicted risk, ties going to the lower record id."""
     scored = score(valid(exams(spark, data_dir)), serving_model(spark, data_dir))
@@ -42,7 +56,9 @@ def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged record, the three features that raise its risk most above the average."""
-    return leading_reasons(valid(exams(spark, data_dir)), serving_model(spark, data_dir), "record_id")
+    return leading_reasons(
+        valid(exams(spark, data_dir)), serving_model(spark, data_dir), "record_id"
+    )
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +67,9 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_lost_by_shuffling(trainable(exams(spark, data_dir)), model, "record_id")
 
 
-def rescore_and_merge(spark: SparkSession, data_dir: str, changed_on: str = "2024-10-01") -> DataFrame:
+def rescore_and_merge(
+    spark: SparkSession, data_dir: str, changed_on: str = "2024-10-01"
+) -> DataFrame:
     """The stored predictions after the full model takes over from the numeric one."""
     old, new = saved_models(spark, data_dir, "logistic_numeric", "logistic_full")
     records, table = valid(exams(spark, data_dir)), scratch_folder(spark)
@@ -63,7 +81,15 @@ def rescore_and_merge(spark: SparkSession, data_dir: str, changed_on: str = "202
 def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, ratios and ROC AUC of every saved model on the train and test splits."""
     models = saved_models(spark, data_dir, *ALL_MODELS)
-    return report_models(trainable(exams(spark, data_dir)), models, "record_id", scratch_folder(spark))
+    return report_models(
+        trainable(exams(spark, data_dir)), models, "record_id", scratch_folder(spark)
+    )
+
+
+def confirmed_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every saved model on the live exams, judged by their later diagnoses."""
+    models = saved_models(spark, data_dir, *ALL_MODELS)
+    return evaluate_models(diagnosed_exams(spark, data_dir), models)
 
 
 def _batch_score(spark: SparkSession, data_dir: str, model: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the scoring queries return, in DuckDB SQL."""
 
-from auscult.plans.inputs_sql import CELLS, EXAMS, FINITE, RATIOS, areas, scored
+from auscult.plans.inputs_sql import CELLS, EXAMS, FINITE, MESSAGES, RATIOS, REPORTED, areas, scored
 
 _SCORES = "SELECT record_id, label, probability, prediction FROM scored"
 
@@ -11,10 +11,14 @@ WITH RECURSIVE {EXAMS}, measured AS (SELECT * REPLACE ({FINITE} AS is_valid) FRO
 BATCH_SCORE_FOREST = f"WITH RECURSIVE {EXAMS}, {scored('exams', 'forest')} {_SCORES}"
 BATCH_SCORE_PERCEPTRON = f"WITH RECURSIVE {EXAMS}, {scored('exams', 'perceptron')} {_SCORES}"
 
+PREVIEW_SCORES = f"""
+WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")} {_SCORES} ORDER BY record_id LIMIT 20"""
+
 TOP_RISK_PER_CLINIC = f"""
 WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")}
 SELECT record_id, clinic_id,
-    row_number() OVER (PARTITION BY clinic_id ORDER BY probability DESC, record_id)::INT AS risk_rank,
+    row_number() OVER (PARTITION BY clinic_id ORDER BY probability DESC, record_id)::INT
+        AS risk_rank,
     patient_id, probability
 FROM scored QUALIFY risk_rank <= 20"""
 
@@ -37,7 +41,8 @@ WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")}, slots AS (
     FROM slots JOIN (SELECT slot, avg(value) AS mean FROM slots GROUP BY slot) USING (slot)
     WHERE prediction = 1 GROUP BY record_id, feature)
 SELECT record_id,
-    row_number() OVER (PARTITION BY record_id ORDER BY contribution DESC, feature)::INT AS reason_rank,
+    row_number() OVER (PARTITION BY record_id ORDER BY contribution DESC, feature)::INT
+        AS reason_rank,
     feature, contribution
 FROM contributions QUALIFY reason_rank <= 3"""
 
@@ -62,3 +67,12 @@ WITH RECURSIVE {EXAMS}, labelled AS (SELECT * FROM exams WHERE label IN (0, 1)),
     FROM (SELECT model_name, unnest(['train', 'test']) AS split FROM models)
     LEFT JOIN scored USING (model_name, split) GROUP BY model_name, split)
 SELECT counts.*, {RATIOS}, auc FROM counts LEFT JOIN areas USING (model_name, split)"""
+
+CONFIRMED_OUTCOME_REPORT = f"""
+WITH RECURSIVE {MESSAGES}, {REPORTED}, confirmed AS (
+    SELECT m.* REPLACE (r.label AS label) FROM messages m JOIN reported r USING (exam_id)
+    WHERE is_valid QUALIFY message_id = max(message_id) OVER (PARTITION BY exam_id)
+), {scored("confirmed", "logistic_numeric", "logistic_full", "forest", "perceptron")},
+{areas("scored", "model_name", "probability")},
+counts AS (SELECT model_name, count(*) AS n, {CELLS} FROM scored GROUP BY model_name)
+SELECT counts.*, {RATIOS}, auc FROM counts JOIN areas USING (model_name)"""

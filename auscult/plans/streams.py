@@ -1,5 +1,7 @@
 """Queries that replay the archives through the streaming jobs and return their final tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.labels import merge_reports, store_message_labels
@@ -27,7 +29,7 @@ from auscult.streaming import monitors, outcomes, patients, retraining, scoring
 
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's score, or whether it was malformed or invalid."""
-    status = "CASE WHEN malformed THEN 'malformed' WHEN reason IS NULL THEN 'scored' ELSE 'invalid' END"
+    status = "IF(malformed, 'malformed', IF(reason IS NULL, 'scored', 'invalid'))"
     return _replay(spark, data_dir, scoring.score_topic).selectExpr(
         "message_id", f"{status} AS status", "label", "probability", "prediction"
     )
@@ -45,11 +47,15 @@ def stream_restart_new_model(
     for model, arrived in zip(models, (before, f"NOT {before}")):
         save_model(spark, model, serving)
         topic.publish(messages.where(arrived))
-        scores = scoring.score_topic(spark, topic, serving, f"{folder}/output", features=ALL_FEATURES)
+        scores = scoring.score_topic(
+            spark, topic, serving, f"{folder}/output", features=ALL_FEATURES
+        )
     return accepted(scores).select("message_id", "model_name", "label", "probability", "prediction")
 
 
-def stream_score_once_per_exam(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_score_once_per_exam(
+    spark: SparkSession, data_dir: str, deliveries: int = 2
+) -> DataFrame:
     """The score of each exam's first valid message."""
     return _replay_in_order(spark, data_dir, scoring.score_each_exam_once, deliveries)
 
@@ -84,7 +90,9 @@ def stream_shadow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     others = [name for name in ALL_MODELS if name != SERVING_MODEL]
     serving, *shadows = model_folders(spark, data_dir, SERVING_MODEL, *others)
     topic, options = archived_topic(spark, data_dir), replay_options(spark, data_dir)
-    return monitors.track_shadow_models(spark, topic, serving, shadows, scratch_folder(spark), options)
+    return monitors.track_shadow_models(
+        spark, topic, serving, shadows, scratch_folder(spark), options
+    )
 
 
 def stream_latest_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +132,15 @@ def merge_outcome_labels(spark: SparkSession, data_dir: str, deliveries: int = 3
     return labels.drop("reported_at")
 
 
-def _replay(spark: SparkSession, data_dir: str, job) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
     """Run a job that does not care about order over the whole archive with the serving model."""
     topic, options = archived_topic(spark, data_dir), replay_options(spark, data_dir)
     return job(spark, topic, model_folder(spark, data_dir), scratch_folder(spark), options)
 
 
-def _replay_in_order(spark: SparkSession, data_dir: str, job, deliveries: int) -> DataFrame:
+def _replay_in_order(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], deliveries: int
+) -> DataFrame:
     """Deliver the archive in order, in several parts, and restart the job after each of them."""
     serving, output = model_folder(spark, data_dir), scratch_folder(spark)
     options = replay_options(spark, data_dir)

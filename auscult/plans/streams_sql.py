@@ -1,6 +1,6 @@
 """What the streaming queries end with once every message has arrived, in DuckDB SQL."""
 
-from auscult.plans.inputs_sql import MESSAGES, csv_lines, scored
+from auscult.plans.inputs_sql import MESSAGES, REPORTED, csv_lines, scored
 from auscult.schema import FEATURES
 
 _SERVED = f"RECURSIVE {MESSAGES}, {scored('messages', 'logistic_full')}"
@@ -8,7 +8,8 @@ _SERVED = f"RECURSIVE {MESSAGES}, {scored('messages', 'logistic_full')}"
 STREAM_SCORE_MESSAGES = f"""
 WITH {_SERVED}
 SELECT message_id,
-    CASE WHEN m.malformed THEN 'malformed' WHEN m.is_valid THEN 'scored' ELSE 'invalid' END AS status,
+    CASE WHEN m.malformed THEN 'malformed'
+        WHEN m.is_valid THEN 'scored' ELSE 'invalid' END AS status,
     m.label, probability, prediction
 FROM messages m LEFT JOIN scored USING (message_id)"""
 
@@ -86,10 +87,7 @@ MERGE_OUTCOME_LABELS = f"""
 WITH {MESSAGES}, sent AS (
     SELECT exam_id, arg_max(label, message_id) AS message_label
     FROM messages WHERE exam_id IS NOT NULL AND label IN (0, 1) GROUP BY exam_id
-), reported AS (
-    SELECT * FROM outcome_reports WHERE exam_id IS NOT NULL AND label IN (0, 1)
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY exam_id ORDER BY reported_at DESC NULLS LAST, report_id DESC))
+), {REPORTED}
 SELECT exam_id, coalesce(label, message_label) AS label,
     if(report_id IS NULL, 'message', 'report') AS source, report_id, message_label
 FROM sent FULL JOIN reported USING (exam_id)"""

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.loading import CSV_MESSAGE
+from auscult.jobs.migration import migrate_model
 from auscult.jobs.selection import (
+    CHALLENGE_COLUMNS,
     COMPARISON_COLUMNS,
     FOREST_TUNING_COLUMNS,
+    challenge_model,
     select_model,
     tune_forest,
     tune_logistic,
 )
 from auscult.jobs.training import train_and_serve, train_from_csv
-from auscult.models.training import RECIPES, MissingLabel, impurity_importance
+from auscult.models.training import (
+    IMPORTANCE_COLUMNS,
+    RECIPES,
+    MissingLabel,
+    fit_mllib_model,
+    impurity_importance,
+)
 from auscult.models.validation import (
     backtest_by_quarter,
     learning_curve_points,
@@ -20,13 +29,15 @@ from auscult.models.validation import (
 )
 from auscult.operators.records import accepted, trainable
 from auscult.operators.relational import small_table
-from auscult.plans.inputs import csv_folder, exams, with_archive_ids
+from auscult.plans.inputs import csv_folder, diagnosed_exams, exams, model_folder, with_archive_ids
 from auscult.schema import NUMERIC_FEATURES
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 
 _SCORED_LINE = """file_id BIGINT, line_no BIGINT, label BIGINT, split STRING,
     probability DOUBLE, prediction DOUBLE"""
+_BOTH_SCORES = """record_id BIGINT, label BIGINT, probability DOUBLE, prediction DOUBLE,
+    mllib_probability DOUBLE, mllib_prediction DOUBLE"""
 
 
 def train_numeric_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +99,9 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 features ranked by the impurity that their splits remove in a new forest."""
     try:
-        return impurity_importance(trainable(exams(spark, data_dir)))
+        return impurity_importance(trainable(exams(spark, data_dir)), identity=["record_id"])
     except MissingLabel:
-        return small_table(spark, [], "feature STRING, importance DOUBLE, importance_rank INT")
+        return small_table(spark, [], IMPORTANCE_COLUMNS)
 
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +130,27 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curve_points(trainable(exams(spark, data_dir)), "record_id", (10, 25, 50, 75))
 
 
+def migrate_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the full logistic model with plain MLlib, convert it and show both scores."""
+    folder, records = scratch_folder(spark), exams(spark, data_dir)
+    try:
+        fit_mllib_model(trainable(records), RECIPES["logistic_full"]).save(f"{folder}/mllib")
+    except MissingLabel:
+        return small_table(spark, [], _BOTH_SCORES)
+    return migrate_model(
+        records, "record_id", f"{folder}/mllib", f"{folder}/model", f"{folder}/scores"
+    )
+
+
+def challenge_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model refitted on the live exams' diagnoses should replace the serving one."""
+    records, folder = diagnosed_exams(spark, data_dir), model_folder(spark, data_dir)
+    try:
+        return challenge_model(records, "exam_id", folder, RECIPES["logistic_full"])
+    except MissingLabel:
+        return small_table(spark, [], CHALLENGE_COLUMNS)
+
+
 def _train(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
     files, folder = csv_folder(spark, data_dir, "training_lines"), scratch_folder(spark)
     try:

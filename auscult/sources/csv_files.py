@@ -4,6 +4,7 @@ Jobs that must point at the line they reject work on a *lines* frame: ``file_id`
 (from 1) and ``line``. Line 1 of each file is its header.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,7 @@ from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
 from auscult.tuning import shuffle_width
 
-LINES_PER_PIECE = 500_000
-
+_SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 3_000_000
 _BOM = string("\N{BYTE ORDER MARK}")
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATTERN = string(r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$")
@@ -62,7 +62,7 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     blocks = blocks.selectExpr(
         "path",
         "block",
-        f"{_file_id(Location(text.sparkSession, folder).depth())} AS file_id",
+        f"{_file_id(text.sparkSession, folder)} AS file_id",
         f"{first_line} + {earlier_lines} - first_serial AS shift",
     )
     return join_lookup(lines, blocks, ["path", "block"]).selectExpr(
@@ -72,35 +72,43 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines back out as CSV text that ``read_csv_lines`` reads unchanged.
 
-    A file is stored as pieces of bounded length in ``file_id=<id>/first_line=<n>``, so that
-    many tasks share a large one. Lines missing from the archive come back as blank lines.
+    A file is stored as pieces in ``file_id=<id>/first_line=<n>``, by default each well within
+    one task's share of the lines. Lines missing from the archive come back as blank lines.
     """
     Location(lines.sparkSession, folder).make_folder()
+    tasks = shuffle_width(lines.sparkSession)
+    if lines_per_piece is None:
+        lines_per_piece = min(max(lines.count() // (4 * tasks), _SHORTEST_PIECE), _LONGEST_PIECE)
     piece = over(["file_id", "piece"], "line_no")
     gap = f"coalesce(line_no - lag(line_no) {piece} - 1, 0)"
     # Readers drop one byte order mark from the start of a file.
     mark = f"IF(line_no = first_line AND startswith(line, {_BOM}), {_BOM}, '')"
     (
         lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece} AS piece")
-        .repartition(shuffle_width(lines.sparkSession), "file_id", "piece")
+        .repartition(tasks, "file_id", "piece")
         .selectExpr("*", f"min(line_no) {piece} AS first_line", f"CAST({gap} AS INT) AS gap")
         .sortWithinPartitions("file_id", "first_line", "line_no")
         .selectExpr("file_id", "first_line", rf"concat({mark}, repeat('\r\n', gap), line) AS text")
         .write.partitionBy("file_id", "first_line")
+        .option("maxRecordsPerFile", 0)
         .mode("append")
         .text(folder, lineSep="\r\n")
     )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value")
+    return text.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value"
+    )
 
 
-def _file_id(folder_depth: int) -> str:
+def _file_id(spark: SparkSession, folder: str) -> str:
     """The archive id of a restored file, else its path within the folder, else its name."""
+    before_any_wildcard = re.sub(r"[^/]*[*?\[{].*", "", folder)
+    folder_depth = Location(spark, before_any_wildcard or ".").depth()
     within_folder = string(rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/(.+)$")
     return f"""url_decode(replace(coalesce(
         nullif(regexp_extract(path, {_PIECE_PATTERN}, 1), ''),

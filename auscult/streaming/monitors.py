@@ -19,7 +19,12 @@ from auscult.operators.relational import aggregate, extend, small_table
 from auscult.operators.scoring import score_with_each, scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
-from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch, upsert_into_table
+from auscult.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    StreamOptions,
+    for_each_batch,
+    upsert_into_table,
+)
 
 LATE_AFTER_SECONDS = 3600
 

@@ -14,7 +14,12 @@ from auscult.operators.scoring import scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
 from auscult.sources.workspace import materialize
-from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch, upsert_into_table
+from auscult.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    StreamOptions,
+    for_each_batch,
+    upsert_into_table,
+)
 
 _ALERT = """message_id BIGINT, patient_id BIGINT, probability DOUBLE,
     previous_message_id BIGINT, previous_probability DOUBLE"""
@@ -58,7 +63,9 @@ def raise_risk_alerts(
     patient's last score from batch to batch. It is written after the alerts, so a batch that
     stops in between is not judged against its own scores.
     """
-    stream = _patient_scores(spark, topic, model_folder).select("patient_id", "message_id", "probability")
+    stream = _patient_scores(spark, topic, model_folder).select(
+        "patient_id", "message_id", "probability"
+    )
     alerts = StoredTable(spark, f"{output}/alerts").declare(_ALERT)
     memory = StoredTable(spark, f"{output}/last_scores").declare(stream.schema, ["patient_id"])
 

@@ -44,7 +44,9 @@ def score_and_retrain(
             return
         exams, model = materialize(rows), load_model(spark, current)
         table.add(extend(score(exams, model), batch=f"{batch}L"), batch=batch)
-        save_model(spark, updated_model(model, exams.where(is_labelled()), memory), current, batch=batch)
+        save_model(
+            spark, updated_model(model, exams.where(is_labelled()), memory), current, batch=batch
+        )
 
     for_each_batch(stream, handle, output, options)
     return table.read()
@@ -57,4 +59,6 @@ def quality_by_batch(predictions: DataFrame) -> DataFrame:
         column, labelled = f"{prefix}probability", f"FILTER (WHERE {is_labelled()})"
         quality[f"{prefix}accuracy"] = f"avg(int({prediction(column)} = label)) {labelled}"
         quality[f"{prefix}log_loss"] = f"avg({log_loss(column)}) {labelled}"
-    return aggregate(predictions, ["batch"], n="count(*)", labelled=f"count_if({is_labelled()})", **quality)
+    return aggregate(
+        predictions, ["batch"], n="count(*)", labelled=f"count_if({is_labelled()})", **quality
+    )

@@ -43,7 +43,11 @@ UNTIL_CAUGHT_UP = StreamOptions()
 
 
 def append_to_table(
-    stream: DataFrame, output: str, name: str, options: StreamOptions, partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    output: str,
+    name: str,
+    options: StreamOptions,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append the stream to the Parquet table ``name`` through Spark's exactly-once file sink."""
     spark, path = stream.sparkSession, f"{output}/{name}"
@@ -88,11 +92,14 @@ def for_each_batch(
     _run(stream.sparkSession, writer, output, options)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions) -> None:
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, output: str, options: StreamOptions
+) -> None:
     """Start the stream with its checkpoint below ``output`` and wait for it to end."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
     with _settings(spark, options.session_settings()):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

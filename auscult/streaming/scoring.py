@@ -52,7 +52,9 @@ def print_scores(
 ) -> None:
     """Print the first labels and predictions of each batch, for watching a feed by eye."""
     scored = scored_exams(topic.subscribe(spark), load_model(spark, model_folder))
-    for_each_batch(scored.select("label", "prediction"), lambda rows, _: rows.show(), output, options)
+    for_each_batch(
+        scored.select("label", "prediction"), lambda rows, _: rows.show(), output, options
+    )
 
 
 def score_each_exam_once(
@@ -101,7 +103,9 @@ def score_csv_folder(
     their usual order. Its lines, like all invalid ones, are kept as rejected with a reason.
     """
     model = load_model(spark, model_folder)
-    table = StoredTable(spark, f"{output}/predictions").declare(_SCORED_LINE, partition_by=["status"])
+    table = StoredTable(spark, f"{output}/predictions").declare(
+        _SCORED_LINE, partition_by=["status"]
+    )
     reason = f"IF(header_ok, {rejection_reason()}, 'file refused for its header')"
 
     def score_files(text: DataFrame, batch: int) -> None:
@@ -110,7 +114,9 @@ def score_csv_folder(
         scored = extend(score_screened(screened, model), line="IF(reason IS NULL, NULL, line)")
         table.add(scored, batch=batch)
 
-    for_each_batch(watch_csv_folder(spark, csv_folder, BYTES_PER_BATCH), score_files, output, options)
+    for_each_batch(
+        watch_csv_folder(spark, csv_folder, BYTES_PER_BATCH), score_files, output, options
+    )
     return table.read()
 
 

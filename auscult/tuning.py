@@ -1,4 +1,4 @@
-"""Limits that decide how work is spread. They change the speed of a job, never its result."""
+"""Settings that decide how work is spread. They change the speed of a job, never its result."""
 
 from dataclasses import dataclass
 
@@ -22,6 +22,17 @@ BROADCAST_BYTES = Limit("spark.auscult.broadcastBytes", 128 << 20)
 UNSPLIT_ROWS = Limit("spark.auscult.unsplitRows", 100_000)
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with settings that suit these jobs, which run many small, similar plans."""
+    return (
+        SparkSession.builder.appName(name)
+        # Together these let stream batches and repeated passes reuse their generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a shuffle over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

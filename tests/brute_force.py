@@ -58,7 +58,9 @@ def members(value: bytes | None) -> dict[str, str | None] | None:
         raise ValueError(constant)
 
     try:
-        parsed = json.loads((value or b"").decode(), parse_constant=refuse, parse_float=str, parse_int=str)
+        parsed = json.loads(
+            (value or b"").decode(), parse_constant=refuse, parse_float=str, parse_int=str
+        )
     except ValueError:
         return None
     if not isinstance(parsed, dict):

@@ -1,17 +1,22 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from auscult.plans.inputs import ALL_MODELS, saved_models
-from auscult.tuning import BROADCAST_BYTES, UNSPLIT_ROWS
+from auscult.tuning import BROADCAST_BYTES, UNSPLIT_ROWS, session_builder
 from tests import datasets
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
+        # Thousands of tiny jobs end sooner if the JVM does not try to optimize them.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

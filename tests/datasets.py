@@ -60,7 +60,12 @@ def _spoil_lines(rows, chance):
         3: {1: "\N{BYTE ORDER MARK}" + HEADER, 2: csv_line()},
         4: {1: HEADER + ",age,,note", 2: csv_line(), 3: csv_line() + ',70,x,"a ""b"", c",extra'},
         5: {1: "", 2: csv_line(), 3: "\t", 4: ",", 5: csv_line(age="\t50"), 6: csv_line() + "\r"},
-        6: {1: HEADER, 2: csv_line(oldpeak="1d"), 3: csv_line(oldpeak=".5e1"), 4: csv_line(age=2**63)},
+        6: {
+            1: HEADER,
+            2: csv_line(oldpeak="1d"),
+            3: csv_line(oldpeak=".5e1"),
+            4: csv_line(age=2**63),
+        },
     }
     for file_id, lines in files.items():
         rows += [{"file_id": file_id, "line_no": at, "line": line} for at, line in lines.items()]
@@ -82,7 +87,16 @@ def _spoil_exams(rows, chance):
 
 
 def _spoil_forms(rows, chance):
-    spellings = ["\tmale", "Ünïcode ", "😀", "\N{HALFWIDTH WHITE CIRCLE}", "it's", "${env:HOME}", "a  b", "\N{NO-BREAK SPACE}"]
+    spellings = [
+        "\tmale",
+        "Ünïcode ",
+        "😀",
+        "\N{HALFWIDTH WHITE CIRCLE}",
+        "it's",
+        "${env:HOME}",
+        "a  b",
+        "\N{NO-BREAK SPACE}",
+    ]
     for form_id, text in enumerate(spellings):
         rows.append(rows[0] | dict.fromkeys(CODES, text) | {"form_id": form_id, "output": 1})
     for row in rows:
@@ -121,7 +135,9 @@ def _spoil_scores(rows, chance):
     for name, log in logs.items():
         for row, (label, score) in zip(rows, log):
             record_id = row["record_id"] if name == "separated" else -len(rows)
-            rows.append(row | {"model_name": name, "record_id": record_id, "label": label, "score": score})
+            rows.append(
+                row | {"model_name": name, "record_id": record_id, "label": label, "score": score}
+            )
     rows[:] = {(row["model_name"], row["record_id"]): row for row in rows}.values()
     copied = next(row for row in rows if row["label"] == 1 and 0.3 < (row["score"] or 0) < 0.7)
     rows += [copied] * (len(rows) // 2)

@@ -14,7 +14,9 @@ from tests.comparing import assert_same_rows, duck
 def run(spark, tiny_dir, tmp_path):
     """Run a command line in which ``@`` stands for a folder that holds ``csv/exams.csv``."""
     (tmp_path / "csv").mkdir()
-    duck(tiny_dir, f"SELECT {', '.join(FIELDS)} FROM exam_records").write_csv(f"{tmp_path}/csv/exams.csv")
+    duck(tiny_dir, f"SELECT {', '.join(FIELDS)} FROM exam_records").write_csv(
+        f"{tmp_path}/csv/exams.csv"
+    )
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
@@ -28,7 +30,9 @@ def test_all_ways_of_scoring_agree_with_training(spark, run, tmp_path, caplog):
 
     trained = read_table(spark, f"{tmp_path}/training/scores").select("line_no", "probability")
     for table in ("batch", "stream/predictions", "folder/predictions"):
-        scores = accepted(read_table(spark, f"{tmp_path}/{table}")).join(trained, "line_no", "left_semi")
+        scores = accepted(read_table(spark, f"{tmp_path}/{table}")).join(
+            trained, "line_no", "left_semi"
+        )
         assert_same_rows(scores.select(*trained.columns).collect(), trained.collect(), tolerance=0)
     assert len(load_model(spark, f"{tmp_path}/model").classifier.levels()[0]) == 3
     assert all(word in caplog.text for word in ("probability", "predicted_1", "sensitivity", "auc"))

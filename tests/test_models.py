@@ -4,18 +4,21 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from auscult.jobs.migration import migrate_model
+from auscult.jobs.selection import challenge_model, tune_logistic
 from auscult.models.layout import FeatureLayout
 from auscult.models.logistic_fits import fit_per_group
-from auscult.models.mllib import model_from_stages
+from auscult.models.mllib import model_from_stages, preparation_stages
 from auscult.models.store import load_model, models_in_store, save_and_reload
 from auscult.models.training import (
     RECIPES,
     ForestSettings,
     MissingLabel,
     Recipe,
+    fit_mllib_model,
     fit_model,
     impurity_importance,
 )
@@ -26,7 +29,7 @@ from auscult.operators.records import trainable
 from auscult.operators.relational import extend, small_table
 from auscult.operators.scoring import score, screen_and_score
 from auscult.plans.inputs import exams
-from auscult.schema import NUMERIC_FEATURES, NUMERICS, FeatureSet
+from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, NUMERICS, FeatureSet
 from auscult.sources.catalog import load_table
 from auscult.tuning import UNSPLIT_ROWS
 from tests.comparing import assert_same_rows
@@ -37,17 +40,6 @@ def records(spark, tiny_dir):
     return trainable(exams(spark, tiny_dir))
 
 
-def mllib_preparation(features):
-    encoded = [f"{name}_bits" for name in features.codes]
-    encoder = [OneHotEncoder(inputCols=list(features.codes), outputCols=encoded)] if encoded else []
-    return [
-        *encoder,
-        VectorAssembler(inputCols=list(features.numerics), outputCol="readings"),
-        MinMaxScaler(inputCol="readings", outputCol="unit_readings"),
-        VectorAssembler(inputCols=[*encoded, "unit_readings"], outputCol="features"),
-    ]
-
-
 def scores(records, model):
     return score(records, model).select("record_id", "probability", "prediction").collect()
 
@@ -60,8 +52,7 @@ def mllib_scores(records, fitted):
 @pytest.mark.parametrize("recipe", RECIPES.values(), ids=RECIPES)
 def test_a_model_saved_by_mllib_loads_and_scores_alike(spark, records, tmp_path, recipe):
     layout = fit_layout(records, recipe.features, observed_widths=True)
-    classifier = recipe.settings.estimator(len(layout.slot_names))
-    fitted = Pipeline(stages=[*mllib_preparation(recipe.features), classifier]).fit(records)
+    fitted = fit_mllib_model(records, recipe)
     fitted.save(str(tmp_path / "model"))
     model = load_model(spark, str(tmp_path / "model"))
 
@@ -73,6 +64,41 @@ def test_a_model_saved_by_mllib_loads_and_scores_alike(spark, records, tmp_path,
     )
 
 
+def test_a_conversion_that_changes_decisions_is_not_served(records, tmp_path):
+    fitted = fit_mllib_model(records, RECIPES["logistic_numeric"])
+    fitted.stages[-1].setThreshold(0.2)
+    fitted.save(f"{tmp_path}/mllib")
+    with pytest.raises(ValueError, match="changes"):
+        migrate_model(
+            records, "record_id", f"{tmp_path}/mllib", f"{tmp_path}/model", f"{tmp_path}/out"
+        )
+
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_challenger_serves_only_if_it_is_better(spark, records, models, tmp_path):
+    save_and_reload(spark, models["logistic_numeric"], str(tmp_path))
+    for name, winner in (("logistic_full", "challenger"), ("logistic_numeric", "incumbent")):
+        results = challenge_model(records, "record_id", str(tmp_path), RECIPES[name])
+        assert results.where("serving").first().role == winner
+
+    assert load_model(spark, str(tmp_path)).name == "logistic_full"
+
+
+def test_cross_validation_saves_the_chosen_strength_refitted(spark, records, tmp_path):
+    chosen = tune_logistic(records, "record_id", str(tmp_path)).where("chosen").first()
+    refitted = converged_model(records, "expected", strength=chosen.strength)
+
+    assert_same_rows(scores(records, load_model(spark, str(tmp_path))), scores(records, refitted))
+
+
+def test_a_forest_does_not_depend_on_how_its_records_are_stored(records):
+    recipe = Recipe("forest", ALL_FEATURES, ForestSettings(trees=3, max_depth=3))
+    rearranged = records.repartition(5).sortWithinPartitions("chol")
+
+    assert fit_model(records, recipe, ["record_id"]) == fit_model(rearranged, recipe, ["record_id"])
+
+
 def test_stages_that_have_no_equivalent_are_refused(spark, records):
     stages = [
         VectorAssembler(inputCols=list(NUMERICS), outputCol="readings"),
@@ -85,7 +111,7 @@ def test_stages_that_have_no_equivalent_are_refused(spark, records):
 
 def test_newton_fit_equals_mllib_run_to_convergence(records):
     patient = LogisticRegression(regParam=0.01, maxIter=500, tol=1e-14)
-    fitted = Pipeline(stages=[*mllib_preparation(RECIPES["forest"].features), patient]).fit(records)
+    fitted = Pipeline(stages=[*preparation_stages(ALL_FEATURES), patient]).fit(records)
     model = converged_model(records.repartition(40), "converged")
 
     assert_same_rows(scores(records, model), mllib_scores(records, fitted), 1e-6)
@@ -122,7 +148,7 @@ def test_scaling_does_not_clip_and_puts_constants_in_the_middle(spark):
     layout = fit_layout(train, FeatureSet(("x", "c")))
 
     assert scale_numerics(others, layout).collect() == [(2.0, 0.5), (-0.5, 0.5)]
-    assert layout.encode({"x": np.array([5, 0]), "c": np.array([9, 4])}).tolist() == [[2, -0.5], [0.5, 0.5]]
+    assert layout.encode(others.toPandas()).tolist() == [[2, -0.5], [0.5, 0.5]]
 
 
 def test_the_top_code_is_all_zeros_and_others_cannot_be_encoded(spark):
@@ -136,7 +162,9 @@ def test_the_top_code_is_all_zeros_and_others_cannot_be_encoded(spark):
 @pytest.mark.parametrize("name", ["logistic_full", "forest", "perceptron"])
 def test_unscorable_records_get_a_reason_and_equal_records_equal_scores(records, models, name):
     copies = records.limit(1).selectExpr("*", "explode(sequence(0, 1002)) AS copy")
-    spoiled = extend(copies, oldpeak="IF(copy = 0, double('NaN'), oldpeak)", caa="IF(copy = 1, 5, caa)")
+    spoiled = extend(
+        copies, oldpeak="IF(copy = 0, double('NaN'), oldpeak)", caa="IF(copy = 1, 5, caa)"
+    )
     spoiled = extend(spoiled, sex="IF(copy = 2, NULL, sex)")
     rows = screen_and_score(spoiled, models[name]).orderBy("copy").collect()
 
@@ -151,7 +179,9 @@ def test_unscorable_records_get_a_reason_and_equal_records_equal_scores(records,
 def test_a_forest_cut_short_equals_one_grown_short(records):
     # With one feature and one tree there is nothing random about growing a forest.
     def grown(depth):
-        return fit_model(records, Recipe("tree", FeatureSet(("thalachh",)), ForestSettings(1, depth)))
+        return fit_model(
+            records, Recipe("tree", FeatureSet(("thalachh",)), ForestSettings(1, depth))
+        )
 
     assert grown(6).classifier.cut_to(1, 1).kernel()(np.linspace(0, 1, 99)[None]) == pytest.approx(
         grown(1).classifier.kernel()(np.linspace(0, 1, 99)[None])

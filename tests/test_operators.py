@@ -1,4 +1,4 @@
-"""Ordered computations, lookup joins, splits, metrics and form preparation on small made-up rows."""
+"""Ordered computations, lookup joins, splits, metrics and form preparation on made-up rows."""
 
 import random
 from collections import Counter
@@ -47,7 +47,9 @@ def groups():
 @pytest.fixture(params=[[], [500.0], [float(cut) for cut in range(0, 1000, 7)]], ids=len)
 def sliced(spark, groups, request):
     rows = [(key, at, at % 9) for key, positions in groups.items() for at in positions]
-    return slice_at(small_table(spark, rows, "key STRING, at BIGINT, n BIGINT"), "at", request.param)
+    return slice_at(
+        small_table(spark, rows, "key STRING, at BIGINT, n BIGINT"), "at", request.param
+    )
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -58,11 +60,15 @@ def test_running_totals_do_not_depend_on_the_cuts(groups, sliced, descending):
         sums = list(accumulate((at % 9 for at in ordered), initial=0))
         expected += [(key, at, at % 9, before, sums[-1]) for at, before in zip(ordered, sums)]
 
-    assert_same_rows(running_totals(sliced, ["key"], "at", ["n"], descending=descending).collect(), expected)
+    assert_same_rows(
+        running_totals(sliced, ["key"], "at", ["n"], descending=descending).collect(), expected
+    )
 
 
 def test_previous_rows_do_not_depend_on_the_cuts(groups, sliced):
-    expected = [(key, *pair) for key, order in groups.items() for pair in zip(order, [None, *order])]
+    expected = [
+        (key, *pair) for key, order in groups.items() for pair in zip(order, [None, *order])
+    ]
     actual = with_previous(sliced, ["key"], "at", ["at"]).select("key", "at", "previous.at")
 
     assert_same_rows(actual.collect(), expected)
@@ -90,7 +96,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, settings):
     lookup = spark.range(3500).selectExpr("id AS key", "-id AS found")
     by_broadcast = join_lookup(rows, lookup, ["key"]).collect()
     settings(BROADCAST_BYTES.setting, "100")
-    salted = join_lookup(rows, lookup, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    joined = join_lookup(rows, lookup, ["key"])
+    salted = joined.selectExpr("*", "spark_partition_id() AS task").collect()
 
     assert_same_rows((row[:-1] for row in salted), by_broadcast)
     assert max(Counter(row.task for row in salted).values()) < 3000 / 8 + 1000 / 8
@@ -141,17 +148,23 @@ def test_metrics_equal_those_of_mllib(spark, tiny_dir):
 
 @pytest.mark.parametrize("score", ["x", "0.5 + x * 1e-12D", "round(x, 1)", "IF(x < 0.9, 0.3D, x)"])
 def test_approximate_auc_holds_once_the_sketches_are_full(spark, score):
-    rows = spark.range(200_000, numPartitions=16).selectExpr("id % 2 AS side", "rand(1) AS x", "rand(2) AS u")
+    rows = spark.range(200_000, numPartitions=16).selectExpr(
+        "id % 2 AS side", "rand(1) AS x", "rand(2) AS u"
+    )
     rows = rows.selectExpr("side", f"{score} AS score", "int(u < pow(x, 1 + 20 * side)) AS label")
 
-    assert_same_rows(approximate_auc(rows, ["side"]).collect(), area_under_roc(rows, ["side"]).collect(), 0.005)
+    assert_same_rows(
+        approximate_auc(rows, ["side"]).collect(), area_under_roc(rows, ["side"]).collect(), 0.005
+    )
 
 
 def test_isotonic_pooling_crosses_batches_and_slices(spark, settings, large_data_paths):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(8)
     labels = [int(chance.random() < at / 600) for at in range(500)] + [0] * 150
-    rows = small_table(spark, [(at / 1000, label) for at, label in enumerate(labels)], "score DOUBLE, label INT")
+    rows = small_table(
+        spark, [(at / 1000, label) for at, label in enumerate(labels)], "score DOUBLE, label INT"
+    )
     curve = [row.calibrated for row in isotonic_curve(rows).orderBy("score").collect()]
 
     assert curve == brute_force.isotonic(labels, [1] * len(labels))

@@ -37,7 +37,9 @@ ODD_MESSAGES = [
 def test_numbers_are_read_strictly(spark):
     texts = small_table(spark, zip(NUMBER_LIKE), "text STRING")
     read = texts.selectExpr("text", read_number("text", "BIGINT"), read_number("text", "DOUBLE"))
-    expected = [(t, brute_force.number("age", t), brute_force.number("oldpeak", t)) for t in NUMBER_LIKE]
+    expected = [
+        (t, brute_force.number("age", t), brute_force.number("oldpeak", t)) for t in NUMBER_LIKE
+    ]
 
     assert_same_rows(read.collect(), expected, tolerance=0)
 
@@ -65,7 +67,9 @@ def damaged_messages(count):
         value = bytearray(message(**{chance.choice(FIELDS): chance.choice(NUMBER_LIKE)}))
         for _ in range(chance.randrange(3)):
             at = chance.randrange(len(value))
-            value[at : at + chance.randrange(3)] = chance.choices(b'"{}[],: \\\t07.e\xc3', k=chance.randrange(2))
+            value[at : at + chance.randrange(3)] = chance.choices(
+                b'"{}[],: \\\t07.e\xc3', k=chance.randrange(2)
+            )
         yield bytes(value)
 
 
@@ -77,7 +81,9 @@ def test_decoding_agrees_with_a_strict_json_parser(spark):
         expected.append((place, texts is None, *numbers))
     decoded = decode_messages(small_table(spark, enumerate(values), "place INT, value BINARY"))
 
-    assert_same_rows(decoded.select("place", "malformed", *FEATURES, "label").collect(), expected, 0)
+    assert_same_rows(
+        decoded.select("place", "malformed", *FEATURES, "label").collect(), expected, 0
+    )
 
 
 def test_any_fields_can_be_encoded_and_decoded(spark):

@@ -47,7 +47,9 @@ def test_isotonic_recalibration(spark, any_dir):
 
 
 def test_logistic_recalibration(spark, any_dir):
-    actual = {row.model_name: row for row in evaluation.logistic_recalibration(spark, any_dir).collect()}
+    actual = {
+        row.model_name: row for row in evaluation.logistic_recalibration(spark, any_dir).collect()
+    }
     for name, rows in usable_scores(any_dir).groupby("model_name"):
         chance = rows.score.clip(0.000001, 0.999999).to_numpy()
         x, sick = np.log(chance / (1 - chance))[:, None], rows.label.to_numpy() == 1
@@ -70,7 +72,10 @@ def test_approximate_auc_keeps_its_error_bound(spark, any_dir):
 
 
 def test_flagged_patients_keep_their_error_bound(spark, any_dir):
-    estimates = {row[:3]: row.patients for row in monitoring.flagged_patients_approx(spark, any_dir).collect()}
+    estimates = {
+        row[:3]: row.patients
+        for row in monitoring.flagged_patients_approx(spark, any_dir).collect()
+    }
     exact = {row[:3]: row[3] for row in duck(any_dir, FLAGGED_PATIENTS).fetchall()}
 
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
@@ -93,7 +98,9 @@ def test_percentiles_keep_their_rank_error(spark, any_dir):
 
 
 def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, any_dir):
-    intervals = {row[:2]: row for row in evaluation.bootstrap_metric_intervals(spark, any_dir).collect()}
+    intervals = {
+        row[:2]: row for row in evaluation.bootstrap_metric_intervals(spark, any_dir).collect()
+    }
     for name, rows in usable_scores(any_dir).groupby("model_name"):
         hits = rows.label == rows.prediction
         bases = {

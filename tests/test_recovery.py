@@ -70,14 +70,18 @@ def test_every_batch_may_run_twice(spark, hostile_dir, serving, tmp_path, job, s
 )
 def test_messages_may_arrive_newest_first(spark, hostile_dir, serving, tmp_path, job, sql):
     topic = FolderTopic(f"{tmp_path}/topic", files_per_batch=1)
-    for part in reversed(consecutive_ranges(load_table(spark, hostile_dir, "topic_messages"), "message_id", 4)):
+    for part in reversed(
+        consecutive_ranges(load_table(spark, hostile_dir, "topic_messages"), "message_id", 4)
+    ):
         topic.publish(part)
 
     assert_matches_sql(job(spark, topic, serving, f"{tmp_path}/out", ON_DISK), hostile_dir, sql)
 
 
 def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, serving, tmp_path):
-    topics = FolderTopic(f"{tmp_path}/exams"), FolderTopic(f"{tmp_path}/reports", SCHEMAS["outcome_reports"])
+    topics = FolderTopic(f"{tmp_path}/exams"), FolderTopic(
+        f"{tmp_path}/reports", SCHEMAS["outcome_reports"]
+    )
     messages = consecutive_ranges(load_table(spark, hostile_dir, "topic_messages"), "message_id", 2)
     reports = load_table(spark, hostile_dir, "outcome_reports")
     for deliveries in zip(messages, (reports.where("month(received_at) > 6"), reports)):
@@ -95,7 +99,9 @@ def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, se
     ("job", "second_write"),
     [(patients.raise_risk_alerts, "last_scores"), (retraining.score_and_retrain, "model")],
 )
-def test_a_stop_between_the_two_writes_of_a_batch(spark, tiny_dir, serving, tmp_path, monkeypatch, job, second_write):
+def test_a_stop_between_the_two_writes_of_a_batch(
+    spark, tiny_dir, serving, tmp_path, monkeypatch, job, second_write
+):
     write = Document.write
 
     def fail_second_write(document, content):
@@ -107,7 +113,9 @@ def test_a_stop_between_the_two_writes_of_a_batch(spark, tiny_dir, serving, tmp_
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
             patch.setattr(Document, "write", fail_second_write)
             job(spark, topic, serving, f"{tmp_path}/stopped")
-        stopped, steady = (job(spark, topic, serving, f"{tmp_path}/{run}") for run in ("stopped", "steady"))
+        stopped, steady = (
+            job(spark, topic, serving, f"{tmp_path}/{run}") for run in ("stopped", "steady")
+        )
 
     assert_same_rows(stopped.collect(), steady.collect())
 
@@ -125,7 +133,9 @@ def test_retraining_leaves_the_starting_model_alone(spark, tiny_dir, models, ser
     for topic in ordered_deliveries(spark, tiny_dir, 1):
         retraining.score_and_retrain(spark, topic, serving, str(tmp_path))
 
-    assert load_model(spark, serving) == models["logistic_full"] != load_model(spark, f"{tmp_path}/model")
+    assert load_model(spark, serving) == models["logistic_full"] != load_model(
+        spark, f"{tmp_path}/model"
+    )
 
 
 def test_bad_messages_are_quarantined_once_with_value_and_reason(spark, serving, tmp_path):
@@ -147,8 +157,11 @@ def test_bad_messages_are_quarantined_once_with_value_and_reason(spark, serving,
 
 
 def test_a_continuous_stream_prints_messages_until_it_is_stopped(spark, serving, tmp_path, capsys):
-    topic, options = FolderTopic(f"{tmp_path}/topic", "value BINARY"), StreamOptions("100 milliseconds")
-    job = threading.Thread(target=scoring.print_scores, args=(spark, topic, serving, f"{tmp_path}/out", options))
+    topic = FolderTopic(f"{tmp_path}/topic", "value BINARY")
+    options = StreamOptions("100 milliseconds")
+    job = threading.Thread(
+        target=scoring.print_scores, args=(spark, topic, serving, f"{tmp_path}/out", options)
+    )
     job.start()
     topic.publish(small_table(spark, [(message(output=77),)], topic.schema))
     deadline = time.monotonic() + 60
@@ -177,7 +190,9 @@ def test_a_later_run_scores_only_the_new_files(spark, serving, tmp_path):
 
 
 def test_deliveries_of_reports_may_repeat_and_come_in_any_order(spark, hostile_dir, tmp_path):
-    first, second = consecutive_ranges(load_table(spark, hostile_dir, "outcome_reports"), "report_id", 2)
+    first, second = consecutive_ranges(
+        load_table(spark, hostile_dir, "outcome_reports"), "report_id", 2
+    )
     store_message_labels(load_table(spark, hostile_dir, "topic_messages"), str(tmp_path))
     for delivery in (second, first, second, first):
         labels = merge_reports(delivery, str(tmp_path))

@@ -48,6 +48,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_pat
     assert_same_rows(read_csv_lines(spark, str(tmp_path)).collect(), expected)
 
 
+def test_files_of_one_name_stay_apart_under_a_wildcard(spark, tmp_path):
+    for day in ("mon", "tue"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "exams.csv").write_text(day)
+    lines = read_csv_lines(spark, f"{tmp_path}/*/exams.csv").collect()
+
+    assert sorted(lines) == [("mon/exams.csv", 1, "mon"), ("tue/exams.csv", 1, "tue")]
+
+
 def test_restored_files_read_back_unchanged_from_several_pieces(spark, tmp_path):
     rows = [("1", at, f'"{at}", x') for at in range(1, 40) if at % 7]
     rows += [("2", 1, "\N{BYTE ORDER MARK}age"), ("2", 2, "ends with\r"), ("3", 10**12, "far")]
@@ -65,7 +74,9 @@ def test_both_csv_readers_give_the_same_records(spark, tmp_path):
     numbered = records_by_position(read_csv_lines(spark, str(file)))
 
     assert {row.file_id for row in numbered.collect()} == {"exams.csv"}
-    assert_same_rows(read_csv(spark, str(file)).collect(), numbered.select(*FEATURES, "label").collect())
+    assert_same_rows(
+        read_csv(spark, str(file)).collect(), numbered.select(*FEATURES, "label").collect()
+    )
 
 
 def test_replacing_a_table_hides_the_old_rows_and_deletes_nothing(spark, tmp_path):
@@ -154,16 +165,18 @@ def test_an_address_names_a_broker_topic_or_a_folder():
 
 def test_the_envelope_travels_in_kafka_headers(spark):
     sent_at, received_at = datetime(2025, 9, 28, 2, 30, 0, 5), datetime(2025, 9, 28, 2, 45, 1, 7)
-    messages = small_table(
-        spark, [(11, None, sent_at, b"{}")], "exam_id BIGINT, clinic_id BIGINT, sent_at TIMESTAMP_NTZ, value BINARY"
-    )
+    envelope = "exam_id BIGINT, clinic_id BIGINT, sent_at TIMESTAMP_NTZ"
+    messages = small_table(spark, [(11, None, sent_at, b"{}")], f"{envelope}, value BINARY")
     micros = int(received_at.replace(tzinfo=UTC).timestamp()) * 10**6 + received_at.microsecond
     records = to_kafka_records(messages)
     delivered = records.selectExpr(
         "*", "5L AS offset", "2 AS partition", f"timestamp_micros({micros}) AS timestamp"
     )
 
-    assert records.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    assert records.dtypes == [
+        ("value", "binary"),
+        ("headers", "array<struct<key:string,value:binary>>"),
+    ]
     assert from_kafka_records(delivered, EXAM_MESSAGE).collect() == [
         (5 * 2**16 + 2, 11, None, None, sent_at, received_at, b"{}")
     ]

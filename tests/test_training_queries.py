@@ -26,7 +26,9 @@ def held_out(train, test, strength=0.01):
 
 
 def assert_linear_log_odds(x, probability):
-    design, log_odds = np.column_stack([np.ones(len(x)), x]), np.log(probability / (1 - probability))
+    design, log_odds = np.column_stack([np.ones(len(x)), x]), np.log(
+        probability / (1 - probability)
+    )
     assert np.allclose(design @ np.linalg.lstsq(design, log_odds)[0], log_odds, atol=1e-7)
 
 
@@ -39,7 +41,9 @@ def assert_linear_log_odds(x, probability):
         (training.train_perceptron, True, False, 0.05),
     ],
 )
-def test_training_from_csv_scores_every_usable_line(spark, regular_dir, query, with_codes, linear, slack):
+def test_training_from_csv_scores_every_usable_line(
+    spark, regular_dir, query, with_codes, linear, slack
+):
     lines = brute_force.labelled_lines(regular_dir)
     usable = lines[lines.is_valid if with_codes else np.isfinite(slots(lines, False)).all(axis=1)]
     scores = query(spark, regular_dir).toPandas()
@@ -57,7 +61,9 @@ def test_training_from_csv_scores_every_usable_line(spark, regular_dir, query, w
 
 def test_the_whole_system_scores_each_valid_held_back_line(spark, regular_dir):
     sent = pd.DataFrame(
-        {"file_id": file_id, "line_no": line_no} | {f: brute_force.number(f, texts.get(f)) for f in FIELDS}
+        {"file_id": file_id, "line_no": line_no} | {
+            f: brute_force.number(f, texts.get(f)) for f in FIELDS
+        }
         for (file_id, line_no), texts in brute_force.published_messages(regular_dir).items()
     )
     in_range = np.all([sent[name].between(0, top) for name, top in CODES.items()], axis=0)
@@ -116,9 +122,13 @@ def test_forest_importance_ranks_all_features(spark, tiny_dir):
         training.model_selection,
         training.forest_tuning,
         training.forest_feature_importance,
+        training.migrate_mllib_model,
+        training.challenge_serving_model,
     ],
 )
-def test_nothing_to_learn_from_gives_no_rows_and_the_same_columns(spark, empty_dir, hostile_dir, query):
+def test_nothing_to_learn_from_gives_no_rows_and_the_same_columns(
+    spark, empty_dir, hostile_dir, query
+):
     nothing, something = query(spark, empty_dir), query(spark, hostile_dir)
 
     assert nothing.dtypes == something.dtypes
@@ -129,7 +139,9 @@ def test_odds_ratios(spark, any_dir):
     exams, expected = trainable_exams(any_dir), []
     if has_both_labels(exams):
         names = [f"{name}={code}" for name, top in CODES.items() for code in range(top)]
-        expected = zip([*names, *NUMERICS], ConvergedLogistic(slots(exams), exams.label).odds_ratios())
+        expected = zip(
+            [*names, *NUMERICS], ConvergedLogistic(slots(exams), exams.label).odds_ratios()
+        )
 
     assert_same_rows(training.logistic_odds_ratios(spark, any_dir).collect(), expected, 1e-7)
 
@@ -151,7 +163,9 @@ def test_cross_validation(spark, any_dir):
     for fold, test in exams.groupby(exams.bucket % 4):
         if has_both_labels(train := exams.drop(test.index)):
             for strength in (0.1, 0.01, 0.001):
-                folds.setdefault(strength, []).append((fold, len(test), *held_out(train, test, strength)))
+                folds.setdefault(strength, []).append(
+                    (fold, len(test), *held_out(train, test, strength))
+                )
     best = min(folds, key=lambda strength: sum(row[2] for row in folds[strength]), default=None)
     expected = [(strength, *row, strength == best) for strength in folds for row in folds[strength]]
 
