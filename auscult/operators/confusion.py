@@ -131,8 +131,8 @@ def compare_in_pairs(
 ) -> DataFrame:
     """McNemar's test for every two models, over the records that both scored.
 
-    Records are first counted by which models were right and wrong on them. Pairs of models
-    are then formed for each such pattern and not for each record.
+    A record has at most one verdict per model, however often it is repeated. Records are counted
+    by their pattern of verdicts, and pairs of models are formed per pattern, not per record.
     """
     verdict = f"named_struct('name', {quote(model)}, 'hit', prediction = label)"
     per_record = aggregate(scored, [record], verdicts=f"sort_array(collect_set({verdict}))")

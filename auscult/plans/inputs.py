@@ -25,13 +25,14 @@ from auscult.sources.filesystem import Location
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 from auscult.streaming.runner import StreamOptions
+from auscult.tuning import shuffle_width
 
 SERVING_MODEL = "logistic_full"
 ALL_MODELS = ("logistic_numeric", "logistic_full", "forest", "perceptron")
 
 IS_USABLE_SCORE = f"({is_labelled()} AND score >= 0 AND score <= 1)"
 
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 2 << 30
+_ARCHIVE_BYTES_PER_STATE_PARTITION = 64 << 20
 # The state of a smaller archive is sure to fit in memory.
 _ARCHIVE_BYTES_IN_MEMORY = 16 << 20
 
@@ -96,7 +97,7 @@ def archived_topic(
 
 def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterator[FolderTopic]:
     """Replay the messages to a new topic in the order of their ids, yielding it after each part."""
-    topic = FolderTopic(f"{scratch_folder(spark)}/topic", bytes_per_batch=None)
+    topic = FolderTopic(f"{scratch_folder(spark)}/topic", whole_deliveries=True)
     messages = load_for_parsing(spark, data_dir, "topic_messages")
     for delivery in consecutive_ranges(messages, "message_id", count):
         topic.publish(delivery)
@@ -106,7 +107,7 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterat
 def replay_options(spark: SparkSession, data_dir: str) -> StreamOptions:
     """Stream options whose state is sized for the whole message archive."""
     size = Location(spark, table_path(data_dir, "topic_messages")).size()
-    partitions = math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION)
+    partitions = min(math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION), shuffle_width(spark))
     return StreamOptions(
         state_partitions=max(partitions, spark.sparkContext.defaultParallelism),
         state_on_disk=size > _ARCHIVE_BYTES_IN_MEMORY,

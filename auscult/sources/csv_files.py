@@ -16,7 +16,7 @@ from auscult.operators.relational import aggregate
 from auscult.schema import FIELD_TYPES
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
-from auscult.tuning import shuffle_width
+from auscult.tuning import batch_bytes, shuffle_width
 
 _SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 3_000_000
 _BOM = string("\N{BYTE ORDER MARK}")
@@ -40,9 +40,9 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
 
 
-def watch_csv_folder(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
+def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the text of newly landed files. Give each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes(spark))
     # Files keep their old modification times when they are moved in, and must still be read.
     return _with_origin(reader.option("maxFileAge", "36500d").text(folder))
 

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from auscult.functions.sql import array, named, quote, string, struct
 from auscult.sources.catalog import SCHEMAS
 from auscult.sources.filesystem import Location
+from auscult.tuning import batch_bytes
 
 EXAM_MESSAGE = SCHEMAS["topic_messages"]
-BYTES_PER_BATCH = 64 << 30
 
 # Parsing a message costs much more than reading it, so files must divide into small pieces.
 _SPLITTABLE_PARQUET = {"parquet.block.size": 2 << 20, "parquet.enable.dictionary": "false"}
@@ -30,14 +30,16 @@ _BROKER_DEFAULTS = {
 class FolderTopic:
     """Messages as Parquet files in a folder, delivered in the order in which the files arrive.
 
-    A batch is bounded by ``files_per_batch`` if that is given, else by ``bytes_per_batch``.
+    A batch is bounded by ``files_per_batch`` if that is given, else by the cluster's size.
+    The files of one ``publish`` have no order among them, so a job that needs its messages in
+    order takes ``whole_deliveries``: everything published so far as one batch.
     ``tasks`` deals each batch out to that many tasks, for feeds that come as very few files.
     """
 
     folder: str
     schema: str = EXAM_MESSAGE
     files_per_batch: int | None = None
-    bytes_per_batch: int | None = BYTES_PER_BATCH
+    whole_deliveries: bool = False
     messages_per_file: int = 5_000_000
     tasks: int | None = None
 
@@ -60,8 +62,8 @@ class FolderTopic:
             reader = reader.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif self.bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        elif not self.whole_deliveries:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         messages = reader.parquet(self.folder)
         return messages.repartition(self.tasks) if self.tasks else messages
 

@@ -13,7 +13,7 @@ from auscult.operators.scoring import score_messages, score_screened, scored_exa
 from auscult.schema import FEATURES, FeatureSet
 from auscult.sources.csv_files import number_lines, watch_csv_folder
 from auscult.sources.stored import StoredTable
-from auscult.sources.topics import BYTES_PER_BATCH, Topic
+from auscult.sources.topics import Topic
 from auscult.streaming.runner import (
     UNTIL_CAUGHT_UP,
     StreamOptions,
@@ -114,9 +114,7 @@ def score_csv_folder(
         scored = extend(score_screened(screened, model), line="IF(reason IS NULL, NULL, line)")
         table.add(scored, batch=batch)
 
-    for_each_batch(
-        watch_csv_folder(spark, csv_folder, BYTES_PER_BATCH), score_files, output, options
-    )
+    for_each_batch(watch_csv_folder(spark, csv_folder), score_files, output, options)
     return table.read()
 
 

@@ -20,6 +20,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.auscult.broadcastBytes", 128 << 20)
 # The most rows of one group that are sorted or fitted in a single task without being split up.
 UNSPLIT_ROWS = Limit("spark.auscult.unsplitRows", 100_000)
+# How much of a folder one stream batch reads for each task that the session can run.
+BATCH_BYTES_PER_TASK = Limit("spark.auscult.batchBytesPerTask", 256 << 20)
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -37,3 +39,8 @@ def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a shuffle over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a stream batch, which grows with the cluster so that each batch fills it."""
+    return BATCH_BYTES_PER_TASK.of(spark) * shuffle_width(spark)

@@ -3,19 +3,15 @@ import os
 import pytest
 
 from auscult.plans.inputs import ALL_MODELS, saved_models
-from auscult.tuning import BROADCAST_BYTES, UNSPLIT_ROWS, session_builder
+from auscult.tuning import session_builder
 from tests import datasets
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
-        # Thousands of tiny jobs end sooner if the JVM does not try to optimize them.
-        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -52,9 +48,8 @@ def hostile_dir(hostile_tables, large_data_paths):
 
 @pytest.fixture
 def large_data_paths(settings):
-    """Lower the limits so that a few rows are sliced, salted and fitted as many would be."""
-    settings(UNSPLIT_ROWS.setting, "20")
-    settings(BROADCAST_BYTES.setting, "0")
+    for name, value in datasets.LOW_LIMITS.items():
+        settings(name, value)
 
 
 @pytest.fixture(scope="session")

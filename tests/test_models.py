@@ -1,6 +1,7 @@
 """Feature preparation and scoring agree with MLlib, and models survive saving."""
 
-import numpy as np
+from dataclasses import replace
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -177,15 +178,14 @@ def test_unscorable_records_get_a_reason_and_equal_records_equal_scores(records,
 
 
 def test_a_forest_cut_short_equals_one_grown_short(records):
-    # With one feature and one tree there is nothing random about growing a forest.
+    # A single tree sees all records and features, so there is nothing random about it.
     def grown(depth):
-        return fit_model(
-            records, Recipe("tree", FeatureSet(("thalachh",)), ForestSettings(1, depth))
-        )
+        return fit_model(records, Recipe("tree", ALL_FEATURES, ForestSettings(1, depth)))
 
-    assert grown(6).classifier.cut_to(1, 1).kernel()(np.linspace(0, 1, 99)[None]) == pytest.approx(
-        grown(1).classifier.kernel()(np.linspace(0, 1, 99)[None])
-    )
+    deep = grown(7)
+    cut = replace(deep, classifier=deep.classifier.cut_to(1, 3))
+
+    assert_same_rows(scores(records, cut), scores(records, grown(3)))
 
 
 def test_the_deciding_feature_is_the_most_important(records):

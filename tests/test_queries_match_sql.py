@@ -1,10 +1,12 @@
 """Every query whose result can be stated in SQL returns that result, on plain and on odd data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.datasets import LOW_LIMITS
 
 
 def stated_queries():
@@ -16,6 +18,29 @@ def stated_queries():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+def compare(spark, query, sql, data_dir, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    assert_matches_sql(query(session, data_dir), data_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected cases side by side, since a small query keeps only one core busy."""
+    started = {}
+    with ThreadPoolExecutor(5) as pool:
+        for item in request.session.items:
+            if item.module is request.module:
+                query, sql, tables = map(item.callspec.params.get, ("query", "sql", "tables"))
+                settings = LOW_LIMITS if tables == "hostile_tables" else {}
+                data_dir = request.getfixturevalue(tables)
+                started[query, tables] = pool.submit(compare, spark, query, sql, data_dir, settings)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), any_dir, sql)
+@pytest.mark.parametrize("tables", ["regular_dir", "hostile_tables", "sparse_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, query, sql, tables):
+    comparisons[query, tables].result()
