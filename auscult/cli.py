@@ -1,29 +1,36 @@
 """The command line: ``python -m auscult <command>``, or the same through ``spark-submit``."""
 
-import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.loading import CSV_MESSAGE, load_csv, publish_csv
+from auscult.jobs.migration import migrate_model
 from auscult.jobs.scoring import score_table
+from auscult.jobs.selection import challenge_model, select_model, tune_forest, tune_logistic
 from auscult.jobs.training import train_and_serve, train_from_csv
 from auscult.models.training import RECIPES, MissingLabel, Recipe
-from auscult.operators.records import with_label
+from auscult.operators.records import trainable, with_label
 from auscult.operators.splitting import SEED, TRAIN_PERCENT
 from auscult.plans import evaluation, ingestion, monitoring, preparation, scoring, streams, training
+from auscult.sources.catalog import SCHEMAS
 from auscult.sources.stored import read_table, replace_table
 from auscult.sources.topics import EXAM_MESSAGE, open_topic
+from auscult.streaming import monitors, outcomes, patients, retraining
 from auscult.streaming.runner import StreamOptions
-from auscult.streaming.scoring import print_scores, score_csv_folder, score_topic
+from auscult.streaming.scoring import (
+    print_scores,
+    score_csv_folder,
+    score_each_exam_once,
+    score_topic,
+)
 from auscult.tuning import session_builder
 
-ENVELOPES = {"csv": CSV_MESSAGE, "exam": EXAM_MESSAGE}
-
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for area in (ingestion, preparation, training, scoring, evaluation, monitoring, streams)
@@ -31,12 +38,32 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == area.__name__ and name[0] != "_"
 }
 
+_TRACKERS = {
+    "first-scores": score_each_exam_once,
+    "latest-risk": patients.track_latest_risk,
+    "alerts": patients.raise_risk_alerts,
+    "daily-risk": monitors.track_daily_risk,
+    "confusion": monitors.track_confusion,
+    "feed-health": monitors.track_feed_health,
+    "shadows": monitors.track_shadow_models,
+    "outcomes": outcomes.match_outcomes,
+    "retraining": retraining.score_and_retrain,
+}
+_CHOICES = {
+    "kind": select_model,
+    "forest": tune_forest,
+    "strength": tune_logistic,
+    "challenger": challenge_model,
+}
+_ENVELOPES = {"csv": CSV_MESSAGE, "exam": EXAM_MESSAGE}
+
 _PATHS = {
     "csv": "folder of headed CSV files, or one such file",
     "held_back": "folder of the CSV files to publish and score",
     "records": "Parquet table of typed exam records",
     "topic": "a folder, or kafka://host:port/name",
     "model": "model folder",
+    "mllib": "folder of a saved MLlib PipelineModel",
     "output": "folder for the job's tables and checkpoint",
     "data": "folder that holds the input tables",
 }
@@ -50,109 +77,141 @@ _SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("auscult").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder("auscult").getOrCreate()
     try:
-        options.run(spark, options)
+        args.run(spark, args)
     except (AnalysisException, FileNotFoundError, MissingLabel) as problem:
-        raise SystemExit(f"auscult {options.command}: {problem}") from problem
+        raise SystemExit(f"auscult {args.command}: {problem}") from problem
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into a typed table."""
-    print(f"{load_csv(spark, options.csv, options.output).count()} records in {options.output}")
+    print(f"{load_csv(spark, args.csv, args.output).count()} records in {args.output}")
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on CSV files, report on it and save it."""
-    folders = options.csv, options.model, options.output
-    train_from_csv(spark, *folders, _recipe(options), **_split(options))
+    train_from_csv(spark, args.csv, args.model, args.output, _recipe(args), **_split(args))
+
+
+def _choose(spark: SparkSession, args: Namespace) -> None:
+    """Compare kinds of model or their settings on a table of records, and save the best."""
+    records = trainable(_records(spark, args))
+    _CHOICES[args.name](records, args.key, args.model, args.output).show()
+
 
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Take over a model saved by MLlib, after checking that it scores a table alike."""
+    scores = migrate_model(_records(spark, args), args.key, args.mllib, args.model, args.output)
+    print(f"{scores.count()} scores are unchanged; the model is in {args.model}")
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send the lines of CSV files to a topic as JSON messages."""
-    publish_csv(spark, options.csv, open_topic(options.topic, CSV_MESSAGE))
+    publish_csv(spark, args.csv, open_topic(args.topic, CSV_MESSAGE))
 
 
-def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a table of records with a saved model."""
-    records = with_label(read_table(spark, options.records))
-    _show_outcome(
-        score_table(records, options.model, options.output, options.keep or records.columns)
-    )
+    records = _records(spark, args)
+    _show_outcome(score_table(records, args.model, args.output, args.keep or records.columns))
 
 
-def _score_topic(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score_topic(spark: SparkSession, args: Namespace) -> None:
     """Score the messages of a topic with a saved model."""
-    topic = open_topic(options.topic, ENVELOPES[options.envelope])
-    pace = StreamOptions(options.every)
-    if options.console:
-        print_scores(spark, topic, options.model, options.output, pace)
+    topic, options = open_topic(args.topic, _ENVELOPES[args.envelope]), StreamOptions(args.every)
+    if args.console:
+        print_scores(spark, topic, args.model, args.output, options)
     else:
-        _show_outcome(score_topic(spark, topic, options.model, options.output, pace))
+        _show_outcome(score_topic(spark, topic, args.model, args.output, options))
 
 
-def _score_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+def _score_folder(spark: SparkSession, args: Namespace) -> None:
     """Score the CSV files that have landed in a folder since the last run."""
-    pace = StreamOptions(options.every)
-    _show_outcome(score_csv_folder(spark, options.csv, options.model, options.output, pace))
-
-
-def _train_and_serve(spark: SparkSession, options: argparse.Namespace) -> None:
+    options = StreamOptions(args.every)
+    _show_outcome(score_csv_folder(spark, args.csv, args.model, args.output, options))
+
+
+def _track(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from a topic of exam messages."""
+    job = _TRACKERS[args.name]
+    reports = args.reports and open_topic(args.reports, SCHEMAS["outcome_reports"])
+    optional = {
+        "model_folder": ("--model", args.model),
+        "shadow_folders": ("--shadows", args.shadows),
+        "reports_topic": ("--reports", reports),
+    }
+    inputs = {}
+    for name in optional.keys() & inspect.signature(job).parameters:
+        flag, inputs[name] = optional[name]
+        if not inputs[name]:
+            raise SystemExit(f"auscult track: {args.name} needs {flag}")
+    options = StreamOptions(args.every)
+    job(spark, open_topic(args.topic), output=args.output, options=options, **inputs).show()
+
+
+def _train_and_serve(spark: SparkSession, args: Namespace) -> None:
     """Train a model, publish held-back files and score their stream."""
-    topic = open_topic(options.topic, CSV_MESSAGE)
-    places = options.csv, options.held_back, topic, options.model, options.output
-    _show_outcome(train_and_serve(spark, *places, _recipe(options), **_split(options)))
+    places = args.csv, args.held_back, open_topic(args.topic, CSV_MESSAGE), args.model, args.output
+    _show_outcome(train_and_serve(spark, *places, _recipe(args), **_split(args)))
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the input tables."""
-    result = QUERIES[options.name](spark, options.data)
-    (replace_table(result, options.output) if options.output else result).show(truncate=40)
+    result = QUERIES[args.name](spark, args.data)
+    (replace_table(result, args.output) if args.output else result).show(truncate=40)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return with_label(read_table(spark, args.records))
 
 
 def _show_outcome(screened: DataFrame) -> None:
-    screened.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    counts = screened.groupBy("status", "reason").count()
+    counts.orderBy("status", "reason").show(truncate=False)
 
 
-def _split(options: argparse.Namespace) -> dict[str, float]:
-    return {"train_percent": options.train_percent, "seed": options.seed}
+def _split(args: Namespace) -> dict[str, float]:
+    return {"train_percent": args.train_percent, "seed": args.seed}
 
 
-def _recipe(options: argparse.Namespace) -> Recipe:
-    recipe = RECIPES[options.kind]
+def _recipe(args: Namespace) -> Recipe:
+    recipe = RECIPES[args.kind]
     known = {field.name for field in dataclasses.fields(recipe.settings)}
-    given = {name: value for name in _SETTINGS if (value := getattr(options, name)) is not None}
+    given = {name: value for name in _SETTINGS if (value := getattr(args, name)) is not None}
     if foreign := sorted(set(given) - known):
         raise SystemExit(f"{recipe.name} has no setting {', '.join(foreign)}")
     if "seed" in known:
-        given["seed"] = options.seed
+        given["seed"] = args.seed
     return dataclasses.replace(recipe, settings=dataclasses.replace(recipe.settings, **given))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="auscult", description="Cardiac risk models on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="auscult", description="Cardiac risk models on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *paths: str) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(_flag(path), required=True, help=_PATHS[path])
         return added
 
+    served = "model", "output"
     command("load", _load, "csv", "output")
-    train = command("train", _train, "csv", "model", "output")
+    train = command("train", _train, "csv", *served)
+    choose = _with_menu(command("choose", _choose, "records", *served), _CHOICES)
+    migrate = command("migrate", _migrate, "records", "mllib", *served)
     command("publish", _publish, "csv", "topic")
-    score = command("score", _score, "records", "model", "output")
-    topic = command("score-topic", _score_topic, "topic", "model", "output")
-    folder = command("score-folder", _score_folder, "csv", "model", "output")
-    whole = command(
-        "train-and-serve", _train_and_serve, "csv", "held_back", "topic", "model", "output"
-    )
-    query = command("query", _query, "data")
+    score = command("score", _score, "records", *served)
+    topic = command("score-topic", _score_topic, "topic", *served)
+    folder = command("score-folder", _score_folder, "csv", *served)
+    track = _with_menu(command("track", _track, "topic", "output"), _TRACKERS)
+    whole = command("train-and-serve", _train_and_serve, "csv", "held_back", "topic", *served)
+    query = _with_menu(command("query", _query, "data"), QUERIES)
 
     for trainer in (train, whole):
         trainer.add_argument("--kind", choices=RECIPES, default="logistic_full")
@@ -160,17 +219,29 @@ def _parser() -> argparse.ArgumentParser:
         trainer.add_argument("--seed", type=int, default=SEED)
         for name, details in _SETTINGS.items():
             trainer.add_argument(_flag(name), **details)
-    for stream in (topic, folder):
+    for keyed in (choose, migrate):
+        keyed.add_argument("--key", default="record_id", help="column that identifies a record")
+    for stream in (topic, folder, track):
         stream.add_argument("--every", help="keep running, with a batch this often: '10 seconds'")
     score.add_argument("--keep", nargs="+", help="columns to store beside the score; default all")
-    topic.add_argument(
-        "--envelope", choices=ENVELOPES, default="csv", help="what identifies a message"
-    )
+    topic.add_argument("--envelope", choices=_ENVELOPES, default="csv", help="a message's ids")
     topic.add_argument("--console", action="store_true", help="print predictions and store none")
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    track.add_argument("--model", help="folder of the serving model")
+    track.add_argument("--shadows", nargs="+", help="folders of the models to run beside it")
+    track.add_argument("--reports", help="topic of the diagnoses")
     query.add_argument("--output", help="store the whole result as a table in this folder")
     return parser
 
 
+def _with_menu(command: ArgumentParser, menu: Mapping[str, Callable]) -> ArgumentParser:
+    """Let a command take the name of a function, and explain each name in its help."""
+    command.add_argument("name", choices=menu, metavar="NAME", help="one of those below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in menu.items()}
+    entries = "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
+    command.epilog = entries.replace("``", "'")
+    return command
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")

@@ -1,6 +1,7 @@
 """Choose among models or settings, and save the winner for serving.
 
 Inputs are valid records with a label of 0 or 1 and a unique key that fixes their split.
+Each job stores the figures behind its choice as the table ``output``.
 """
 
 from collections import Counter
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from auscult.functions.metrics import CONFUSION_CELLS
 from auscult.functions.sql import string
 from auscult.jobs.scoring import evaluate_models
+from auscult.models.model import Model
 from auscult.models.store import load_model, save_and_reload, save_model
 from auscult.models.training import RECIPES, ForestSettings, MissingLabel, Recipe, fit_model
 from auscult.models.validation import converged_model, cross_validate
@@ -68,6 +70,7 @@ def tune_forest(
     records: DataFrame,
     key: str,
     model_folder: str,
+    output: str,
     trees: Sequence[int] = (20, 40),
     depths: Sequence[int] = (4, 8),
     features: FeatureSet = ALL_FEATURES,
@@ -80,7 +83,7 @@ def tune_forest(
     sets, sizes = _stored_sets(records, key, features.names, train=50, validation=75, test=100)
     grid = {str(setting): setting for setting in product(sorted(trees), sorted(depths))}
 
-    def fit(rows: DataFrame, setting: tuple[int, int]):
+    def fit(rows: DataFrame, setting: tuple[int, int]) -> Model:
         return fit_model(rows, Recipe("forest", features, ForestSettings(*setting)), [key])
 
     largest = fit(sets["train"], max(grid.values()))
@@ -99,7 +102,7 @@ def tune_forest(
         (*setting, sizes["train"], sizes["validation"], areas[name], name == best, tested.get(name))
         for name, setting in grid.items()
     ]
-    return small_table(records.sparkSession, rows, FOREST_TUNING_COLUMNS)
+    return replace_table(small_table(records.sparkSession, rows, FOREST_TUNING_COLUMNS), output)
 
 
 @scratch_scope()
@@ -107,6 +110,7 @@ def tune_logistic(
     records: DataFrame,
     key: str,
     model_folder: str,
+    output: str,
     strengths: Sequence[float] = (0.001, 0.01, 0.1),
     folds: int = 4,
     features: FeatureSet = ALL_FEATURES,
@@ -124,12 +128,17 @@ def tune_logistic(
         model = converged_model(records, "logistic_tuned", features, best)
         save_model(records.sparkSession, model, model_folder, strength=best)
     rows = [(*result, result.strength == best) for result in results]
-    return small_table(records.sparkSession, rows, LOGISTIC_TUNING_COLUMNS)
+    return replace_table(small_table(records.sparkSession, rows, LOGISTIC_TUNING_COLUMNS), output)
 
 
 @scratch_scope()
 def challenge_model(
-    records: DataFrame, key: str, model_folder: str, recipe: Recipe, min_gain: float = 0.001
+    records: DataFrame,
+    key: str,
+    model_folder: str,
+    output: str,
+    recipe: Recipe = RECIPES["logistic_full"],
+    min_gain: float = 0.001,
 ) -> DataFrame:
     """Fit a challenger on recent records, and let it serve if its test AUC is clearly higher."""
     spark = records.sparkSession
@@ -144,7 +153,7 @@ def challenge_model(
     if winner == "challenger":
         save_model(spark, rivals[winner], model_folder, test_auc=areas[winner])
     rows = [(*result, result.model_name == winner) for result in results]
-    return small_table(spark, rows, CHALLENGE_COLUMNS)
+    return replace_table(small_table(spark, rows, CHALLENGE_COLUMNS), output)
 
 
 def _stored_sets(

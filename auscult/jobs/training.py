@@ -68,19 +68,16 @@ def train_from_csv(
     Raises ``MissingLabel``, and leaves the model folder alone, unless both labels train.
     """
     lines = records_by_position(read_csv_lines(spark, csv_folder))
-    screened = split_at_random(
-        screen(lines, recipe.features, labelled=True), _LINE, train_percent, seed
-    )
+    split = split_at_random(lines, _LINE, train_percent, seed)
+    screened = screen(split, recipe.features, labelled=True)
     screened = extend(screened, line="IF(reason IS NULL, NULL, line)")
     records = replace_table(screened, f"{output}/records", partition_by=["status"])
 
     fitted = fit_model(accepted(records).where("split = 'train'"), recipe, _LINE)
     model = save_and_reload(spark, fitted, model_folder)
 
-    scores = score(accepted(records), model).select(
-        *_LINE, "label", "split", "probability", "prediction"
-    )
-    scored = replace_table(scores, f"{output}/scores")
+    columns = *_LINE, "label", "split", "probability", "prediction"
+    scored = replace_table(score(accepted(records), model).select(*columns), f"{output}/scores")
     report = replace_table(evaluation_report(scored, ["split"]), f"{output}/report")
     run = TrainingRun(model, scored, report, rejected(records).select(*_LINE, "line", "reason"))
     log.info("Saved %s in %s\n\n%s", model.name, model_folder, run.summary())

@@ -65,9 +65,8 @@ class FeatureLayout:
         """The vectors of a batch of records, as a matrix with one row per slot."""
         slots = [columns[name] == code for name, top in self.widths.items() for code in range(top)]
         for name, (lo, hi) in self.ranges.items():
-            values = columns[name]
-            constant = lo == hi
-            slots.append(
-                np.full(len(values), CONSTANT_SCALED) if constant else (values - lo) / (hi - lo)
-            )
+            if lo == hi:
+                slots.append(np.full(len(columns[name]), CONSTANT_SCALED))
+            else:
+                slots.append((columns[name] - lo) / (hi - lo))
         return np.array(slots, dtype=np.float64)

@@ -48,10 +48,10 @@ def apply_dictionary(
         entries = dictionary.where(f"field = {string(name)}").selectExpr(
             f"category AS {quote(name)}", f"category_index AS {quote(name + '_index')}"
         )
-        # A salted join reads its rows more than once, and must not repeat the joins before it.
-        indexed = join_lookup(
-            indexed if small else materialize(indexed), entries, [name], small=small
-        )
+        if not small:
+            # A salted join reads its rows more than once, and must not repeat earlier joins.
+            indexed = materialize(indexed)
+        indexed = join_lookup(indexed, entries, [name], small=small)
     numbers = {
         name: f"coalesce({quote(name + '_index')}, {bigint(fallback)})"
         for name, fallback in fallbacks.items()

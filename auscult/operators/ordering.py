@@ -94,8 +94,8 @@ def with_previous(
     row = f"struct({listed(columns)})"
     within = over([*keys, "slice"], quote(order))
     is_inner = f"lag({row}) {within} IS NOT NULL AND lead({row}) {within} IS NOT NULL"
-    local = extend(sliced, previous=f"lag({row}) {within}", lane=f"IF({is_inner}, slice, -1)")
-    across = over([*keys, "lane"], quote(order))
+    local = extend(sliced, previous=f"lag({row}) {within}", lane=f"IF({is_inner}, slice, NULL)")
+    across = over([*keys, "lane"], f"slice, {quote(order)}")
     return extend(local, previous=f"coalesce(previous, lag({row}) {across})").drop("lane", "slice")
 
 

@@ -15,7 +15,8 @@ PROBES_PER_PART = 100
 
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns, or replace them in place, in one projection."""
-    return rows.selectExpr(*named({name: quote(name) for name in rows.columns} | columns))
+    kept = {name: quote(name) for name in rows.columns}
+    return rows.selectExpr(*(kept | dict(zip(columns, named(columns)))).values())
 
 
 def summarize(groups: GroupedData, /, **aggregates: str) -> DataFrame:

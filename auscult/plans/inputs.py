@@ -97,7 +97,7 @@ def archived_topic(
 
 def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterator[FolderTopic]:
     """Replay the messages to a new topic in the order of their ids, yielding it after each part."""
-    topic = FolderTopic(f"{scratch_folder(spark)}/topic", whole_deliveries=True)
+    topic = FolderTopic(f"{scratch_folder(spark)}/topic")
     messages = load_for_parsing(spark, data_dir, "topic_messages")
     for delivery in consecutive_ranges(messages, "message_id", count):
         topic.publish(delivery)

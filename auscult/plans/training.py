@@ -1,5 +1,7 @@
 """Queries that train, compare and study models. Without both labels to learn from, no rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.loading import CSV_MESSAGE
@@ -81,9 +83,8 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of all four kinds of model on one split, with the best one marked."""
-    folder, records = scratch_folder(spark), trainable(exams(spark, data_dir))
     try:
-        return select_model(records, "record_id", f"{folder}/model", f"{folder}/comparison")
+        return _choose(spark, data_dir, select_model)
     except MissingLabel:
         return small_table(spark, [], COMPARISON_COLUMNS)
 
@@ -91,7 +92,7 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation AUC of forests of two sizes and two depths, and the winner's test AUC."""
     try:
-        return tune_forest(trainable(exams(spark, data_dir)), "record_id", scratch_folder(spark))
+        return _choose(spark, data_dir, tune_forest)
     except MissingLabel:
         return small_table(spark, [], FOREST_TUNING_COLUMNS)
 
@@ -106,7 +107,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and AUC of three L2 strengths on four folds, with the best strength marked."""
-    return tune_logistic(trainable(exams(spark, data_dir)), "record_id", scratch_folder(spark))
+    return _choose(spark, data_dir, tune_logistic)
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,24 +134,28 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_mllib_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the full logistic model with plain MLlib, convert it and show both scores."""
     folder, records = scratch_folder(spark), exams(spark, data_dir)
+    original = f"{folder}/mllib"
     try:
-        fit_mllib_model(trainable(records), RECIPES["logistic_full"]).save(f"{folder}/mllib")
+        fit_mllib_model(trainable(records), RECIPES["logistic_full"]).save(original)
     except MissingLabel:
         return small_table(spark, [], _BOTH_SCORES)
-    return migrate_model(
-        records, "record_id", f"{folder}/mllib", f"{folder}/model", f"{folder}/scores"
-    )
+    return migrate_model(records, "record_id", original, f"{folder}/model", f"{folder}/scores")
 
 
 def challenge_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model refitted on the live exams' diagnoses should replace the serving one."""
     records, folder = diagnosed_exams(spark, data_dir), model_folder(spark, data_dir)
     try:
-        return challenge_model(records, "exam_id", folder, RECIPES["logistic_full"])
+        return challenge_model(records, "exam_id", folder, scratch_folder(spark))
     except MissingLabel:
         return small_table(spark, [], CHALLENGE_COLUMNS)
 
 
+def _choose(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
+    folder, records = scratch_folder(spark), trainable(exams(spark, data_dir))
+    return job(records, "record_id", f"{folder}/model", f"{folder}/comparison")
+
+
 def _train(spark: SparkSession, data_dir: str, recipe: str) -> DataFrame:
     files, folder = csv_folder(spark, data_dir, "training_lines"), scratch_folder(spark)
     try:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.functions.sql import over, quote, string
 from auscult.operators.joins import join_lookup
 from auscult.operators.records import cast_fields
-from auscult.operators.relational import aggregate
+from auscult.operators.relational import aggregate, extend
 from auscult.schema import FIELD_TYPES
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
@@ -55,17 +55,17 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     the sizes of the blocks before it. The lines themselves are not shuffled. They are stored
     first, because two scans of the same files need not be cut into the same blocks.
     """
-    lines = materialize(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
-    blocks = aggregate(lines, ["path", "block"], size="count(*)", first_serial="min(serial)")
+    key = {"task": "spark_partition_id()", "origin": "xxhash64(path, block)"}
+    lines = materialize(extend(text, **key, serial="monotonically_increasing_id()"))
+    blocks = aggregate(lines, [*key, "path", "block"], size="count(*)", first_serial="min(serial)")
     first_line = f"coalesce(try_cast(regexp_extract(path, {_PIECE_PATTERN}, 2) AS BIGINT), 1)"
     earlier_lines = f"sum(size) {over(['path'], 'block')} - size"
-    blocks = blocks.selectExpr(
-        "path",
-        "block",
+    shifts = blocks.selectExpr(
+        *key,
         f"{_file_id(text.sparkSession, folder)} AS file_id",
         f"{first_line} + {earlier_lines} - first_serial AS shift",
     )
-    return join_lookup(lines, blocks, ["path", "block"]).selectExpr(
+    return join_lookup(lines, materialize(shifts), list(key)).selectExpr(
         "file_id",
         "serial + shift AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",

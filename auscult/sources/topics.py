@@ -31,15 +31,12 @@ class FolderTopic:
     """Messages as Parquet files in a folder, delivered in the order in which the files arrive.
 
     A batch is bounded by ``files_per_batch`` if that is given, else by the cluster's size.
-    The files of one ``publish`` have no order among them, so a job that needs its messages in
-    order takes ``whole_deliveries``: everything published so far as one batch.
     ``tasks`` deals each batch out to that many tasks, for feeds that come as very few files.
     """
 
     folder: str
     schema: str = EXAM_MESSAGE
     files_per_batch: int | None = None
-    whole_deliveries: bool = False
     messages_per_file: int = 5_000_000
     tasks: int | None = None
 
@@ -51,7 +48,12 @@ class FolderTopic:
         """Everything published so far."""
         return spark.read.schema(self.schema).parquet(self.folder)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
+        """The messages as a stream.
+
+        The files of one ``publish`` have no order among them. To keep batches ``in_order``,
+        each takes everything that has been published so far.
+        """
         location = Location(spark, self.folder)
         if not location.exists():
             location.make_folder()
@@ -60,9 +62,9 @@ class FolderTopic:
         if location.is_file():
             # Spark streams a single file only if it need not look for partition folders.
             reader = reader.option("recursiveFileLookup", True)
-        if self.files_per_batch:
+        if self.files_per_batch and not in_order:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif not self.whole_deliveries:
+        elif not in_order:
             reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         messages = reader.parquet(self.folder)
         return messages.repartition(self.tasks) if self.tasks else messages
@@ -90,7 +92,8 @@ class KafkaTopic:
         """Everything the broker still holds."""
         return self._load(spark.read)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
+        """The messages as a stream, whose batches always follow each partition's order."""
         return self._load(
             spark.readStream.options(
                 startingOffsets=self.starting_offsets,

@@ -35,7 +35,7 @@ def track_latest_risk(
     """Keep the table ``patients``: the score of each patient's most recently sent message."""
     sent = "coalesce(sent_at, received_at) AS sent"
     patients = aggregate(
-        _patient_scores(spark, topic, model_folder),
+        _patient_scores(topic.subscribe(spark), model_folder),
         ["patient_id"],
         latest=f"max(struct({sent}, message_id, clinic_id, probability))",
         n_messages="count(*)",
@@ -59,24 +59,19 @@ def raise_risk_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each message with which a patient's prediction turns positive.
 
-    Messages must arrive in the order of their ids. The table ``last_scores`` carries each
+    Within a batch, messages are ordered by their ids. The table ``last_scores`` carries each
     patient's last score from batch to batch. It is written after the alerts, so a batch that
     stops in between is not judged against its own scores.
     """
-    stream = _patient_scores(spark, topic, model_folder).select(
-        "patient_id", "message_id", "probability"
-    )
+    scored = _patient_scores(topic.subscribe(spark, in_order=True), model_folder)
+    stream = scored.select("patient_id", "message_id", "probability")
     alerts = StoredTable(spark, f"{output}/alerts").declare(_ALERT)
     memory = StoredTable(spark, f"{output}/last_scores").declare(stream.schema, ["patient_id"])
 
     def handle(rows: DataFrame, batch: int) -> None:
         scores = materialize(rows)
-        last = aggregate(
-            scores,
-            ["patient_id"],
-            message_id="max(message_id)",
-            probability="max_by(probability, message_id)",
-        )
+        newest = {"message_id": "max(message_id)", "probability": "max_by(probability, message_id)"}
+        last = materialize(aggregate(scores, ["patient_id"], **newest))
         earlier = memory.read(matching=last.select("patient_id"))
         alerts.add(turns_positive(scores, earlier), batch=batch)
         memory.add(last, batch=batch)
@@ -87,10 +82,10 @@ def raise_risk_alerts(
 
 def turns_positive(scores: DataFrame, earlier: DataFrame) -> DataFrame:
     """The flagged ``scores`` whose patient's previous score, here or in ``earlier``, was not."""
-    history = extend(scores, is_new="true").unionByName(extend(earlier, is_new="false"))
-    sliced = slice_at(history, "message_id", quantile_cuts(scores, "message_id"))
+    sliced = slice_at(scores, "message_id", quantile_cuts(scores, "message_id"))
+    history = extend(sliced, is_new="true").unionByName(extend(earlier, slice="-1", is_new="false"))
     return (
-        with_previous(sliced, ["patient_id"], "message_id", ["message_id", "probability"])
+        with_previous(history, ["patient_id"], "message_id", ["message_id", "probability"])
         .where(f"is_new AND {is_flagged()} AND {is_flagged('previous.probability')} IS NOT TRUE")
         .selectExpr(
             "message_id",
@@ -102,6 +97,6 @@ def turns_positive(scores: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _patient_scores(spark: SparkSession, topic: Topic, model_folder: str) -> DataFrame:
-    messages = topic.subscribe(spark).where("patient_id IS NOT NULL")
-    return scored_exams(messages, load_model(spark, model_folder))
+def _patient_scores(messages: DataFrame, model_folder: str) -> DataFrame:
+    model = load_model(messages.sparkSession, model_folder)
+    return scored_exams(messages.where("patient_id IS NOT NULL"), model)

@@ -31,22 +31,22 @@ def score_and_retrain(
     message a ``frozen_probability`` for comparison. A saved model notes the last batch it
     learned from, so a batch that comes again after a stop is not learned twice.
     """
-    frozen, current = load_model(spark, model_folder), f"{output}/model"
-    if not model_notes(spark, current):
-        save_model(spark, frozen, current, batch=-1)
+    frozen, folder = load_model(spark, model_folder), f"{output}/model"
+    learned_up_to = model_notes(spark, folder).get("batch", -1)
+    model = load_model(spark, folder) if learned_up_to >= 0 else frozen
     table = StoredTable(spark, f"{output}/predictions").declare(_PREDICTION)
     stream = scored_exams(topic.subscribe(spark), frozen).selectExpr(
         "message_id", "label", "probability AS frozen_probability", *frozen.layout.features.names
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if model_notes(spark, current)["batch"] >= batch:
+        nonlocal model
+        if batch <= learned_up_to:
             return
-        exams, model = materialize(rows), load_model(spark, current)
+        exams = materialize(rows)
         table.add(extend(score(exams, model), batch=f"{batch}L"), batch=batch)
-        save_model(
-            spark, updated_model(model, exams.where(is_labelled()), memory), current, batch=batch
-        )
+        model = updated_model(model, exams.where(is_labelled()), memory)
+        save_model(spark, model, folder, batch=batch)
 
     for_each_batch(stream, handle, output, options)
     return table.read()
@@ -54,11 +54,9 @@ def score_and_retrain(
 
 def quality_by_batch(predictions: DataFrame) -> DataFrame:
     """Per batch, how the learning and the frozen model did on labels neither had yet seen."""
-    quality = {}
+    quality = {"n": "count(*)", "labelled": f"count_if({is_labelled()})"}
     for prefix in ("", "frozen_"):
         column, labelled = f"{prefix}probability", f"FILTER (WHERE {is_labelled()})"
         quality[f"{prefix}accuracy"] = f"avg(int({prediction(column)} = label)) {labelled}"
         quality[f"{prefix}log_loss"] = f"avg({log_loss(column)}) {labelled}"
-    return aggregate(
-        predictions, ["batch"], n="count(*)", labelled=f"count_if({is_labelled()})", **quality
-    )
+    return aggregate(predictions, ["batch"], **quality)

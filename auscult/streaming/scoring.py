@@ -52,9 +52,8 @@ def print_scores(
 ) -> None:
     """Print the first labels and predictions of each batch, for watching a feed by eye."""
     scored = scored_exams(topic.subscribe(spark), load_model(spark, model_folder))
-    for_each_batch(
-        scored.select("label", "prediction"), lambda rows, _: rows.show(), output, options
-    )
+    decisions = scored.select("label", "prediction")
+    for_each_batch(decisions, lambda rows, _: rows.show(), output, options)
 
 
 def score_each_exam_once(
@@ -71,7 +70,7 @@ def score_each_exam_once(
     seen, told by their timestamps; the exam is new exactly when the two are the same.
     """
     exams = extend(
-        scored_exams(topic.subscribe(spark), load_model(spark, model_folder)),
+        scored_exams(topic.subscribe(spark, in_order=True), load_model(spark, model_folder)),
         lone_message="IF(exam_id IS NULL, message_id, NULL)",
         batch_time="current_timestamp()",
     )
@@ -103,10 +102,10 @@ def score_csv_folder(
     their usual order. Its lines, like all invalid ones, are kept as rejected with a reason.
     """
     model = load_model(spark, model_folder)
-    table = StoredTable(spark, f"{output}/predictions").declare(
-        _SCORED_LINE, partition_by=["status"]
-    )
-    reason = f"IF(header_ok, {rejection_reason()}, 'file refused for its header')"
+    table = StoredTable(spark, f"{output}/predictions")
+    table.declare(_SCORED_LINE, partition_by=["status"])
+    fault = rejection_reason(model.layout.features)
+    reason = f"IF(header_ok, {fault}, 'file refused for its header')"
 
     def score_files(text: DataFrame, batch: int) -> None:
         lines = with_header_check(number_lines(text, csv_folder), FEATURES)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from auscult.cli import main
+from auscult.cli import QUERIES, main
 from auscult.models.store import load_model
 from auscult.operators.records import accepted
 from auscult.schema import FIELDS
@@ -51,8 +51,31 @@ def test_a_query_can_be_stored(spark, run, tiny_dir, tmp_path, capsys):
     assert read_table(spark, f"{tmp_path}/areas").count() == 4
 
 
+def test_a_chosen_model_can_be_tracked(spark, run, tiny_dir, tmp_path):
+    run(f"choose strength --records {tiny_dir}/exam_records.parquet --model @model --output @folds")
+    topic, reports = (
+        f"{tiny_dir}/{name}.parquet" for name in ("topic_messages", "outcome_reports")
+    )
+    run(f"track outcomes --topic {topic} --reports {reports} --model @model --output @live")
+    matches = read_table(spark, f"{tmp_path}/live/matches")
+
+    assert read_table(spark, f"{tmp_path}/folds").count() == 12
+    assert matches.selectExpr("avg(int(correct))").first()[0] > 0.6
+
+
+def test_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    text = capsys.readouterr().out
+
+    for name, query in QUERIES.items():
+        assert f"{name}\n    {query.__doc__}".replace("``", "'") in text
+
+
 def test_mistakes_end_with_a_message(run):
     with pytest.raises(SystemExit, match="no setting trees"):
         run("train --csv @csv --model @model --output @out --trees 3")
+    with pytest.raises(SystemExit, match="needs --shadows"):
+        run("track shadows --topic @topic --model @model --output @out")
     with pytest.raises(SystemExit, match="no model has been saved"):
         run("score-topic --topic @topic --model @model --output @out")

@@ -80,14 +80,17 @@ def test_a_conversion_that_changes_decisions_is_not_served(records, tmp_path):
 def test_a_challenger_serves_only_if_it_is_better(spark, records, models, tmp_path):
     save_and_reload(spark, models["logistic_numeric"], str(tmp_path))
     for name, winner in (("logistic_full", "challenger"), ("logistic_numeric", "incumbent")):
-        results = challenge_model(records, "record_id", str(tmp_path), RECIPES[name])
+        results = challenge_model(
+            records, "record_id", str(tmp_path), f"{tmp_path}/out", RECIPES[name]
+        )
         assert results.where("serving").first().role == winner
 
     assert load_model(spark, str(tmp_path)).name == "logistic_full"
 
 
 def test_cross_validation_saves_the_chosen_strength_refitted(spark, records, tmp_path):
-    chosen = tune_logistic(records, "record_id", str(tmp_path)).where("chosen").first()
+    results = tune_logistic(records, "record_id", str(tmp_path), f"{tmp_path}/out")
+    chosen = results.where("chosen").first()
     refitted = converged_model(records, "expected", strength=chosen.strength)
 
     assert_same_rows(scores(records, load_model(spark, str(tmp_path))), scores(records, refitted))
