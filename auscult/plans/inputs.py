@@ -1,6 +1,5 @@
 """The inputs that queries share: tables, saved models, restored files and replayed topics."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from auscult.sources.filesystem import Location
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 from auscult.streaming.runner import StreamOptions
-from auscult.tuning import shuffle_width
+from auscult.tuning import task_count
 
 SERVING_MODEL = "logistic_full"
 ALL_MODELS = ("logistic_numeric", "logistic_full", "forest", "perceptron")
@@ -107,8 +106,7 @@ def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterat
 def replay_options(spark: SparkSession, data_dir: str) -> StreamOptions:
     """Stream options whose state is sized for the whole message archive."""
     size = Location(spark, table_path(data_dir, "topic_messages")).size()
-    partitions = min(math.ceil(size / _ARCHIVE_BYTES_PER_STATE_PARTITION), shuffle_width(spark))
     return StreamOptions(
-        state_partitions=max(partitions, spark.sparkContext.defaultParallelism),
+        state_partitions=task_count(spark, size / _ARCHIVE_BYTES_PER_STATE_PARTITION),
         state_on_disk=size > _ARCHIVE_BYTES_IN_MEMORY,
     )

@@ -16,7 +16,7 @@ from auscult.operators.relational import aggregate, extend
 from auscult.schema import FIELD_TYPES
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
-from auscult.tuning import batch_bytes, shuffle_width
+from auscult.tuning import batch_bytes, task_count
 
 _SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 3_000_000
 _BOM = string("\N{BYTE ORDER MARK}")
@@ -78,10 +78,11 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int | None
     A file is stored as pieces in ``file_id=<id>/first_line=<n>``, by default each well within
     one task's share of the lines. Lines missing from the archive come back as blank lines.
     """
-    Location(lines.sparkSession, folder).make_folder()
-    tasks = shuffle_width(lines.sparkSession)
+    spark, size = lines.sparkSession, lines.count()
+    Location(spark, folder).make_folder()
+    tasks = task_count(spark, size / _LONGEST_PIECE)
     if lines_per_piece is None:
-        lines_per_piece = min(max(lines.count() // (4 * tasks), _SHORTEST_PIECE), _LONGEST_PIECE)
+        lines_per_piece = min(max(size // (4 * tasks), _SHORTEST_PIECE), _LONGEST_PIECE)
     piece = over(["file_id", "piece"], "line_no")
     gap = f"coalesce(line_no - lag(line_no) {piece} - 1, 0)"
     # Readers drop one byte order mark from the start of a file.

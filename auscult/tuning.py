@@ -1,5 +1,6 @@
 """Settings that decide how work is spread. They change the speed of a job, never its result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, needed: float) -> int:
+    """The ``needed`` number of tasks, but enough for all cores and at most the shuffle width."""
+    return min(max(math.ceil(needed), spark.sparkContext.defaultParallelism), shuffle_width(spark))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """The size of a stream batch, which grows with the cluster so that each batch fills it."""
     return BATCH_BYTES_PER_TASK.of(spark) * shuffle_width(spark)
