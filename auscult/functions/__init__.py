@@ -1,5 +1,5 @@
-"""Row-level expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
+"""Column expressions: parsing, validity, metrics and small building blocks.
 
-Most expressions here span every field of a record. As text they reach the JVM in one call,
+Those that span every field of a record are SQL text inside. Text reaches the JVM in one call,
 whereas the same tree of ``Column`` objects costs several calls for each of its nodes.
 """

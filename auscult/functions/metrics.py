@@ -1,8 +1,10 @@
 """Decisions, losses and the ratios of a confusion matrix. The positive class is label 1."""
 
-from auscult.functions.sql import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DECISION_THRESHOLD = 0.5
+SMALLEST_CHANCE = 1e-15
 
 # Each cell of the confusion matrix as its (label, prediction).
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -17,43 +19,50 @@ RATIOS = {
 }
 
 
-def sigmoid(log_odds: str) -> str:
-    return f"(1D / (1D + exp(-({log_odds}))))"
+def sigmoid(log_odds: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-log_odds))
 
 
-def is_flagged(probability: str = "probability") -> str:
-    return f"({probability} > {double(DECISION_THRESHOLD)})"
+def is_flagged(probability: str = "probability") -> Column:
+    return F.col(probability) > DECISION_THRESHOLD
 
 
-def prediction(probability: str = "probability") -> str:
+def prediction(probability: str = "probability") -> Column:
     """1.0 when the probability exceeds the decision threshold, else 0.0."""
-    return f"CAST({is_flagged(probability)} AS DOUBLE)"
+    return is_flagged(probability).cast("double")
 
 
-def log_loss(probability: str) -> str:
+def is_correct() -> Column:
+    return F.col("prediction") == F.col("label")
+
+
+def log_loss(probability: str) -> Column:
     """The loss of a stated probability, floored so that a confident miss stays finite."""
-    return f"-ln(greatest(IF(label = 1, {probability}, 1D - {probability}), 1e-15D))"
+    stated = F.col(probability)
+    of_own_label = F.when(F.col("label") == 1, stated).otherwise(1.0 - stated)
+    return -F.ln(F.greatest(of_own_label, F.lit(SMALLEST_CHANCE)))
 
 
-def log_odds_loss(log_odds: str) -> str:
+def log_odds_loss(log_odds: Column) -> Column:
     """The loss of stated log-odds, which needs no floor however large they are."""
-    return f"(log1p(exp(-abs({log_odds}))) + greatest({log_odds}, 0D) - label * {log_odds})"
+    if_healthy = F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds, F.lit(0.0))
+    return if_healthy - F.col("label") * log_odds
 
 
-def confusion_cells(weight: str = "1") -> dict[str, str]:
+def confusion_cells(weight: Column | int = 1) -> list[Column]:
     """Aggregates that count each cell over rows with ``label`` and ``prediction``."""
-    return {
-        cell: f"coalesce(sum(IF(label = {label} AND prediction = {predicted}, {weight}, 0)), 0)"
-        for cell, (label, predicted) in CONFUSION_CELLS.items()
-    }
+    counts = []
+    for cell, (label, predicted) in CONFUSION_CELLS.items():
+        in_cell = F.expr(f"label = {label} AND prediction = {predicted}")
+        counts.append(F.coalesce(F.sum(F.when(in_cell, weight)), F.lit(0)).alias(cell))
+    return counts
 
 
-def summed_cells(window: str = "") -> dict[str, str]:
-    """Aggregates that add up cells which were already counted for smaller groups."""
-    return {cell: f"sum({cell}) {window}" for cell in CONFUSION_CELLS}
+def ratio_base(name: str) -> Column:
+    """The denominator of one of ``RATIOS``: the number of rows that it is a share of."""
+    return F.expr(RATIOS[name][1])
 
 
-def ratio(name: str) -> str:
+def ratio(name: str) -> Column:
     """One of ``RATIOS`` over the four cell columns, null where its denominator is 0."""
-    numerator, denominator = RATIOS[name]
-    return f"try_divide({numerator}, {denominator})"
+    return F.try_divide(F.expr(RATIOS[name][0]), ratio_base(name))

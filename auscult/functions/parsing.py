@@ -1,6 +1,15 @@
-"""Turn raw text into CSV cells and numbers."""
+"""Turn raw text into CSV cells, message members and numbers.
 
-from auscult.functions.sql import string
+Nearly all lines and messages are *plain*: their values are only digits and points. One pattern
+proves that for a whole row, which is then cut up and cast without further checks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from auscult.functions.sql import quote, string
 
 # Spark's casts also accept tabs, "1d" or "inf". These patterns say what counts as a number.
 _NUMBER_PATTERNS = {
@@ -11,32 +20,50 @@ _NUMBER_PATTERNS = {
 _CELL_PATTERN = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*+))'
 
 
-def read_number(text: str, sql_type: str, plain: str = "false") -> str:
-    """The BIGINT or DOUBLE that ``text`` spells, spaces aside, or null if it spells none.
+def read_number(name: str, sql_type: str, plain: str | None = None) -> Column:
+    """The BIGINT or DOUBLE that a text column spells, spaces aside, or null if it spells none.
 
-    Where ``plain`` holds, the text is known to be only digits and points and needs no pattern.
+    ``plain`` may name a column that marks the plain rows.
     """
-    pattern = string(rf"\A *+{_NUMBER_PATTERNS[sql_type]} *+\z")
-    worth_casting = f"IF({plain}, {text} != '', {text} RLIKE {pattern})"
-    return f"CASE WHEN {worth_casting} THEN try_cast({text} AS {sql_type}) END"
+    text, pattern = quote(name), string(rf"\A *+{_NUMBER_PATTERNS[sql_type]} *+\z")
+    worth_casting = f"{text} RLIKE {pattern}"
+    if plain:
+        worth_casting = f"IF({quote(plain)}, {text} != '', {worth_casting})"
+    return F.expr(f"CASE WHEN {worth_casting} THEN try_cast({text} AS {sql_type}) END")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column | str) -> Column:
     """Whether ``text`` is null, empty or only spaces."""
-    return f"(coalesce(trim({text}), '') = '')"
+    return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
-def is_plain_csv(line: str) -> str:
-    """Whether every cell of a line is only digits and points, as nearly all are."""
-    return rf"({line} RLIKE '\\A[0-9.,]*+\\z')"
+def is_plain_csv(line: str) -> Column:
+    return F.col(line).rlike(r"\A[0-9.,]*\z")
 
 
-def csv_cells(line: str) -> str:
+def csv_cells(line: str) -> Column:
     """All cells of a CSV line without their quoting, as an array.
 
     Unlike ``from_csv`` this needs no column count, so short and overlong lines keep their
     length. In a line with quotes, the commas that separate cells become line breaks first.
     """
-    broken = rf"substr(regexp_replace(concat(',', {line}), {string(_CELL_PATTERN)}, '\n$1$2'), 2)"
-    quoted = rf"""split(replace({broken}, '""', '"'), '\n')"""
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    broken = F.regexp_replace(F.concat(F.lit(","), line), _CELL_PATTERN, "\n$1$2")
+    unquoted = F.replace(F.substr(broken, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(F.col(line).contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+
+
+def is_plain_message(text: Column, fields: Sequence[str]) -> Column:
+    """Whether a JSON text is plain and holds just ``fields``, in order, one comma between each."""
+    if any(mark in name for name in fields for mark in ',"\\'):
+        return F.lit(False)
+    layouts = (
+        f",{space}".join(rf'"\Q{name}\E":{space}"[0-9.]*"' for name in fields)
+        for space in (" ", "")
+    )
+    return F.coalesce(text.rlike(rf"\A\{{(?:{'|'.join(layouts)})\}}\z"), F.lit(False))
+
+
+def plain_member(pieces: str, place: int) -> Column:
+    """The value of one member of a plain message that was split at its commas into ``pieces``."""
+    from_value_on = f"""substring_index(get({quote(pieces)}, {place}), '"', -2)"""
+    return F.expr(f"""substring_index({from_value_on}, '"', 1)""")

@@ -1,7 +1,6 @@
-"""Literals and small combinators for Spark SQL text."""
+"""Names and literals for the expressions that are written as Spark SQL text."""
 
 import math
-from collections.abc import Iterable, Mapping
 
 
 def quote(name: str) -> str:
@@ -9,11 +8,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def listed(names: Iterable[str]) -> str:
-    """Column names separated by commas."""
-    return ", ".join(map(quote, names))
-
-
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of ``value``."""
     if value is None:
@@ -21,11 +15,6 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
-def bigint(value: int | None) -> str:
-    """A 64-bit integer literal."""
-    return "CAST(NULL AS BIGINT)" if value is None else f"({value:d}L)"
-
-
 def string(value: str | None) -> str:
     """A string literal."""
     if value is None:
@@ -33,36 +22,3 @@ def string(value: str | None) -> str:
     # A dollar sign is escaped because the parser would otherwise expand ``${name}``.
     escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
-
-
-def array(items: Iterable[object]) -> str:
-    return f"array({', '.join(map(str, items))})"
-
-
-def struct(members: Mapping[str, object]) -> str:
-    pairs = (f"{string(name)}, {value}" for name, value in members.items())
-    return f"named_struct({', '.join(pairs)})"
-
-
-def all_of(conditions: Iterable[str]) -> str:
-    return f"({' AND '.join(conditions) or 'true'})"
-
-
-def any_of(conditions: Iterable[str]) -> str:
-    return f"({' OR '.join(conditions) or 'false'})"
-
-
-def named(columns: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{value} AS {quote(name)}" for name, value in columns.items()]
-
-
-def one_row_each(rows: Iterable[Mapping[str, object]]) -> str:
-    """A generator that turns an input row into one row for each mapping of column expressions."""
-    return f"inline({array(map(struct, rows))})"
-
-
-def over(partition: Iterable[str], order: str = "", frame: str = "") -> str:
-    """A window clause. Without partition columns it suits only a frame of bounded size."""
-    ordering = f" ORDER BY {order}" if order else ""
-    return f"OVER (PARTITION BY {listed(partition) or 'true'}{ordering} {frame})"

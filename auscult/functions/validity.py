@@ -1,50 +1,68 @@
 """Conditions that decide whether a record can be trained on or scored.
 
-A condition is null where its input is null, which ``where``, ``IF`` and ``count_if`` all
+A condition is null where its input is null, which ``where``, ``when`` and ``count_if`` all
 treat as false.
 """
 
 import math
 
-from auscult.functions.sql import all_of, double, quote, string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from auscult.functions.sql import double, quote, string
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 
-def is_finite(value: str) -> str:
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return f"(abs(CAST({value} AS DOUBLE)) < {double(math.inf)})"
+def is_finite(name: str) -> Column:
+    return F.expr(_finite(name))
+
 
+def finite_or_null(name: str) -> Column:
+    """A reading as a double, or null if it is NaN or infinite."""
+    return F.expr(f"IF({_finite(name)}, double({quote(name)}), NULL)")
 
-def finite_or_null(value: str) -> str:
-    return f"IF({is_finite(value)}, CAST({value} AS DOUBLE), NULL)"
 
+def in_range(name: str, top: int) -> Column:
+    return F.expr(_in_range(name, top))
 
-def in_range(code: str, top: int) -> str:
-    return f"({code} >= 0 AND {code} <= {top})"
 
+def in_range_or_null(name: str, top: int) -> Column:
+    return F.expr(f"IF({_in_range(name, top)}, {quote(name)}, NULL)")
 
-def is_labelled(label: str = "label") -> str:
-    return f"({label} IN (0, 1))"
 
+def is_labelled(label: str = "label") -> Column:
+    return F.expr(_labelled(label))
 
-def is_valid(features: FeatureSet = ALL_FEATURES) -> str:
+
+def is_valid(features: FeatureSet = ALL_FEATURES) -> Column:
     """Whether every reading is finite and every code is in its range."""
-    return all_of(_checks(features).values())
+    return F.expr(" AND ".join(_checks(features).values()) or "true")
 
 
-def rejection_reason(features: FeatureSet = ALL_FEATURES, *, labelled: bool = False) -> str:
+def rejection_reason(features: FeatureSet = ALL_FEATURES, *, labelled: bool = False) -> Column:
     """The first thing wrong with a record, in words, or null if it is usable."""
     checks = _checks(features)
     if labelled:
-        checks["label is not 0 or 1"] = is_labelled()
+        checks["label is not 0 or 1"] = _labelled("label")
     cases = (f"WHEN {check} IS NOT TRUE THEN {string(fault)}" for fault, check in checks.items())
-    return f"CASE {' '.join(cases)} END"
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _checks(features: FeatureSet) -> dict[str, str]:
-    checks = {}
-    for name in features.numerics:
-        checks[f"{name} is missing or not finite"] = is_finite(quote(name))
+    checks = {f"{name} is missing or not finite": _finite(name) for name in features.numerics}
     for name, top in features.codes.items():
-        checks[f"{name} is missing or outside 0-{top}"] = in_range(quote(name), top)
+        checks[f"{name} is missing or outside 0-{top}"] = _in_range(name, top)
     return checks
+
+
+def _finite(name: str) -> str:
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    return f"(abs(double({quote(name)})) < {double(math.inf)})"
+
+
+def _in_range(name: str, top: int) -> str:
+    return f"({quote(name)} >= 0 AND {quote(name)} <= {top})"
+
+
+def _labelled(name: str) -> str:
+    return f"({quote(name)} IN (0, 1))"

@@ -1,8 +1,9 @@
 """Keep the best known label for each exam as diagnoses arrive and are revised."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auscult.operators.outcomes import REPORT_RANK, message_labels, winning_reports
+from auscult.operators.outcomes import message_labels, report_rank, winning_reports
 from auscult.sources.stored import StoredTable
 from auscult.sources.workspace import materialize, scratch_scope
 
@@ -31,7 +32,7 @@ def merge_reports(reports: DataFrame, output: str) -> DataFrame:
     winners = materialize(winning_reports(reports))
     changes = (
         winners.join(table.read(matching=winners.select("exam_id")), "exam_id", "left")
-        .where(f"report_id IS NULL OR report > {REPORT_RANK}")
-        .selectExpr("exam_id", "report.*", "'report' AS source", "message_label")
+        .where(F.isnull("report_id") | (F.col("report") > report_rank()))
+        .select("exam_id", "report.*", F.lit("report").alias("source"), "message_label")
     )
     return table.add(changes).read()

@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from auscult.models.mllib import model_from_stages, with_positive_score
 from auscult.models.store import save_model
@@ -26,8 +27,9 @@ def migrate_model(
     both = score(theirs.withColumnsRenamed(renamed), model)
     columns = key, "label", "probability", "prediction", *renamed.values()
     scores = replace_table(both.select(*columns), output)
-    drifts = f"abs(probability - mllib_probability) > {MAX_DIFFERENCE}"
-    if changed := scores.where(f"{drifts} OR prediction != mllib_prediction").count():
+    drifts = F.abs(F.col("probability") - F.col("mllib_probability")) > MAX_DIFFERENCE
+    flips = F.col("prediction") != F.col("mllib_prediction")
+    if changed := scores.where(drifts | flips).count():
         raise ValueError(f"converting {mllib_folder} changes {changed} scores; see {output}")
     save_model(spark, model, model_folder, converted_from=mllib_folder)
     return scores

@@ -3,18 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import double
-from auscult.functions.validity import finite_or_null, is_labelled
+from auscult.functions.validity import finite_or_null
 from auscult.models.layout import FeatureLayout
 from auscult.operators.categories import (
     apply_dictionary,
     category_dictionary,
     most_frequent_indexes,
 )
-from auscult.operators.features import assemble_features, fit_layout
+from auscult.operators.features import assemble_features, fit_layout, scale_numerics
 from auscult.operators.records import accepted, screen, valid, with_status
-from auscult.operators.relational import extend, statistics
+from auscult.operators.relational import statistics
 from auscult.operators.splitting import split_by_key
 from auscult.schema import ALL_FEATURES, FeatureSet
 from auscult.sources.filesystem import Document
@@ -37,9 +37,11 @@ def write_feature_vectors(
         screened = screen(rows, layout.features)
     else:
         layout = FeatureLayout({}, {})
-        screened = with_status(extend(rows, reason="'there is no valid train record'"))
-    vectors = assemble_features(screened, layout).selectExpr(
-        key, "split", "label", "IF(reason IS NULL, features, NULL) AS features", "reason", "status"
+        screened = with_status(rows, F.lit("there is no valid train record"))
+    vectors = (
+        assemble_features(screened, layout)
+        .withColumn("features", F.when(F.isnull("reason"), F.col("features")))
+        .select(key, "split", "label", "features", "reason", "status")
     )
     return replace_table(vectors, output, partition_by=["status"])
 
@@ -62,7 +64,7 @@ class FormPreparation:
         summaries = {}
         for name in features.numerics:
             x = finite_or_null(name)
-            summaries[name] = f"IF(count({x}) > 0, array(avg({x}), min({x}), max({x})), NULL)"
+            summaries[name] = F.when(F.count(x) > 0, F.array(F.avg(x), F.min(x), F.max(x)))
         readings = statistics(forms, summaries)
         entries = category_dictionary(forms, list(features.codes))
         dictionary = replace_table(entries, f"{folder}/categories")
@@ -77,13 +79,13 @@ class FormPreparation:
 
     def apply(self, forms: DataFrame) -> DataFrame:
         """Fill and scale the readings, and number the categories."""
-        scaled = dict.fromkeys(self.readings, double(None))
+        filled, ranges = dict.fromkeys(self.readings, F.lit(None).cast("double")), {}
         for name, summary in self.readings.items():
             if summary:
                 mean, lo, hi = summary
-                filled = f"coalesce({finite_or_null(name)}, {double(mean)})"
-                scaled[name] = FeatureLayout({}, {name: (lo, hi)}).scaled(name, filled)
-        return apply_dictionary(extend(forms, **scaled), self.dictionary, self.modes)
+                filled[name], ranges[name] = F.coalesce(finite_or_null(name), F.lit(mean)), (lo, hi)
+        scaled = scale_numerics(forms.withColumns(filled), FeatureLayout({}, ranges))
+        return apply_dictionary(scaled, self.dictionary, self.modes)
 
 
 @scratch_scope()
@@ -96,8 +98,7 @@ def prepare_forms(
     ``preparation`` (for ``FormPreparation.load``) and the result, ``prepared``.
     """
     distinct = forms.select(key, *features.names, "label").distinct()
-    reason = f"IF({is_labelled()}, NULL, 'label is not 0 or 1')"
-    screened = with_status(extend(distinct, reason=reason))
+    screened = screen(distinct, FeatureSet(), labelled=True)
     usable = accepted(replace_table(screened, f"{output}/forms", partition_by=["status"]))
     preparation = FormPreparation.fit(usable, features, f"{output}/preparation")
     return replace_table(preparation.apply(usable), f"{output}/prepared")

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import name_at
 from auscult.functions.metrics import CONFUSION_CELLS
-from auscult.functions.sql import one_row_each, quote, string
 from auscult.models.model import Model
 from auscult.models.store import load_model
 from auscult.operators.ranking import evaluation_report
-from auscult.operators.relational import extend, small_table
+from auscult.operators.relational import small_table
 from auscult.operators.scoring import score, score_with_each, screen_and_score
 from auscult.operators.splitting import split_by_key
 from auscult.sources.stored import StoredTable, replace_table
@@ -36,21 +37,24 @@ def merge_predictions(records: DataFrame, model: Model, key: str, output: str) -
     'inserted', 'updated' or 'kept'. The merge takes effect whole or not at all, and a repeat
     finds nothing to change.
     """
-    fingerprint = string(model.fingerprint())
-    fresh = score(records, model).selectExpr(
-        quote(key),
-        "'inserted' AS action",
-        f"{string(model.name)} AS model_name",
+    fingerprint = model.fingerprint()
+    fresh = score(records, model).select(
+        key,
+        F.lit("inserted").alias("action"),
+        F.lit(model.name).alias("model_name"),
         "probability",
         "prediction",
-        f"{fingerprint} AS fingerprint",
+        F.lit(fingerprint).alias("fingerprint"),
     )
     table = StoredTable(records.sparkSession, output).declare(fresh.schema, keys=[key])
-    stored = table.read().selectExpr(quote(key), "prediction AS stored")
-    changes = fresh.join(stored, key, "left").where("stored IS DISTINCT FROM prediction")
-    table.add(extend(changes, action="IF(stored IS NULL, action, 'updated')").drop("stored"))
-    action = f"IF(fingerprint = {fingerprint}, action, 'kept')"
-    return extend(table.read(), action=action).drop("fingerprint")
+    stored = table.read().select(key, F.col("prediction").alias("stored"))
+    table.add(
+        fresh.join(stored, key, "left")
+        .where("stored IS DISTINCT FROM prediction")
+        .withColumn("action", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
+    )
+    action = F.when(F.col("fingerprint") == fingerprint, F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", action).drop("fingerprint")
 
 
 def evaluate_models(
@@ -58,11 +62,10 @@ def evaluate_models(
 ) -> DataFrame:
     """The full report of each model on the same valid, labelled records, scored in one pass."""
     scored, columns = score_with_each(records, models)
-    each_model = one_row_each(
-        {"model_name": string(name), "probability": column} for name, column in columns.items()
-    )
     stored = materialize(scored.select(*by, "label", *columns.values()))
-    return evaluation_report(stored.selectExpr(*by, "label", each_model), ["model_name", *by])
+    each_model = F.posexplode(F.array(*columns.values())).alias("place", "probability")
+    report = evaluation_report(stored.select(*by, "label", each_model), ["place", *by])
+    return report.select(name_at(columns, "place").alias("model_name"), "*").drop("place")
 
 
 @scratch_scope()

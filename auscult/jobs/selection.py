@@ -12,16 +12,17 @@ from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.metrics import CONFUSION_CELLS
-from auscult.functions.sql import string
 from auscult.jobs.scoring import evaluate_models
 from auscult.models.model import Model
 from auscult.models.store import load_model, save_and_reload, save_model
 from auscult.models.training import RECIPES, ForestSettings, MissingLabel, Recipe, fit_model
-from auscult.models.validation import converged_model, cross_validate
+from auscult.models.validation import cross_validate, scaled_model
 from auscult.operators.confusion import confusion_counts
-from auscult.operators.relational import aggregate, extend, small_table
+from auscult.operators.features import fit_layout
+from auscult.operators.relational import small_table
 from auscult.operators.scoring import score
 from auscult.operators.splitting import TRAIN_PERCENT, with_bucket
 from auscult.schema import ALL_FEATURES, FeatureSet
@@ -119,13 +120,13 @@ def tune_logistic(
 
     The lowest mean loss over the folds wins, and ties go to the larger strength.
     """
-    results = cross_validate(records, key, strengths, folds, features).collect()
-    losses = Counter()
+    held_out, refits = cross_validate(records, key, strengths, folds, features)
+    results, losses = held_out.collect(), Counter()
     for result in sorted(results, key=lambda result: result.fold):
         losses[result.strength] += result.log_loss
     best = min(sorted(losses, reverse=True), key=losses.get, default=None)
     if best is not None:
-        model = converged_model(records, "logistic_tuned", features, best)
+        model = scaled_model(refits[best], fit_layout(records, features), "logistic_tuned")
         save_model(records.sparkSession, model, model_folder, strength=best)
     rows = [(*result, result.strength == best) for result in results]
     return replace_table(small_table(records.sparkSession, rows, LOGISTIC_TUNING_COLUMNS), output)
@@ -160,11 +161,11 @@ def _stored_sets(
     records: DataFrame, key: str, columns: Sequence[str], **bucket_ends: int
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Cut the records into named bucket ranges, each with both labels, and give their sizes."""
-    cases = (f"WHEN bucket < {end} THEN {string(name)}" for name, end in bucket_ends.items())
-    named = extend(with_bucket(records, key), split=f"CASE {' '.join(cases)} END")
-    rows = materialize(named.select("split", key, "label", *columns))
-    counts = aggregate(rows, ["split"], n="count(*)", mixed="min(label) < max(label)")
-    sizes = dict(counts.where("mixed").drop("mixed").collect())
+    split = F.coalesce(*(F.when(F.col("bucket") < end, name) for name, end in bucket_ends.items()))
+    named = with_bucket(records, key).select(split.alias("split"), key, "label", *columns)
+    rows = materialize(named)
+    counts = rows.groupBy("split").agg(F.count("*"), F.min("label") < F.max("label"))
+    sizes = {name: size for name, size, has_both_labels in counts.collect() if has_both_labels}
     if lacking := [name for name in bucket_ends if name not in sizes]:
         raise MissingLabel(f"one of the labels is missing from: {', '.join(lacking)}")
-    return {name: rows.where(f"split = {string(name)}") for name in bucket_ends}, sizes
+    return {name: rows.where(F.col("split") == name) for name in bucket_ends}, sizes

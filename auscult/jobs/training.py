@@ -9,11 +9,9 @@ from auscult.jobs.loading import publish_csv
 from auscult.models.model import Model
 from auscult.models.store import save_and_reload
 from auscult.models.training import Recipe, fit_model
-from auscult.operators.confusion import crosstab
 from auscult.operators.csv_lines import records_by_position
 from auscult.operators.ranking import evaluation_report
-from auscult.operators.records import accepted, preview, rejected, screen
-from auscult.operators.relational import extend
+from auscult.operators.records import accepted, only_if_rejected, preview, rejected, screen
 from auscult.operators.scoring import score
 from auscult.operators.splitting import SEED, TRAIN_PERCENT, split_at_random
 from auscult.sources.csv_files import read_csv_lines
@@ -36,12 +34,18 @@ class TrainingRun:
     report: DataFrame
     rejected: DataFrame
 
+    def test_crosstab(self) -> DataFrame:
+        """The test split's labels against its predictions, taken from the report."""
+        return self.report.where("split = 'test'").selectExpr(
+            "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_0, predicted_1)"
+        )
+
     def summary(self) -> str:
         """Some scored rows, the test crosstab, the metrics and the rejections, as text."""
         test = self.scored.where("split = 'test'")
         sections = {
             "Scored test rows": preview(test, order_by=_LINE),
-            "Test labels by prediction": crosstab(test).orderBy("label"),
+            "Test labels by prediction": self.test_crosstab(),
             "Metrics": self.report,
             "Lines set aside": self.rejected.groupBy("reason").count(),
         }
@@ -70,7 +74,7 @@ def train_from_csv(
     lines = records_by_position(read_csv_lines(spark, csv_folder))
     split = split_at_random(lines, _LINE, train_percent, seed)
     screened = screen(split, recipe.features, labelled=True)
-    screened = extend(screened, line="IF(reason IS NULL, NULL, line)")
+    screened = screened.withColumn("line", only_if_rejected("line"))
     records = replace_table(screened, f"{output}/records", partition_by=["status"])
 
     fitted = fit_model(accepted(records).where("split = 'train'"), recipe, _LINE)

@@ -131,8 +131,9 @@ class Forest:
             for root in range(trees):
                 at = np.full(size, root)
                 for _ in range(depth):
-                    at = children[2 * at + (values[starts[at] + records] > threshold[at])]
-                total += share[at]
+                    goes_right = values.take(starts.take(at) + records) > threshold.take(at)
+                    at = children.take(2 * at + goes_right)
+                total += share.take(at)
             return total / trees
 
         return probabilities

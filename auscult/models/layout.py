@@ -1,9 +1,11 @@
 """Fitted feature preparation: how a record becomes the vector that a classifier takes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from auscult.functions.sql import double, quote
 from auscult.schema import FeatureSet
@@ -40,26 +42,35 @@ class FeatureLayout:
     @property
     def slot_fields(self) -> list[str]:
         """The field that each slot comes from."""
-        return [name for name, block in self.blocks().items() for _ in block]
-
-    def scaled(self, name: str, value: str | None = None) -> str:
-        """SQL for a reading, or any other ``value``, on that reading's scale."""
-        lo, hi = self.ranges[name]
-        if lo == hi:
-            return double(CONSTANT_SCALED)
-        return f"(({value or quote(name)} - {double(lo)}) / {double(hi - lo)})"
-
-    def blocks(self) -> dict[str, list[str]]:
-        """SQL for the slots of each field, in vector order."""
-        codes = {
-            name: [f"IF({quote(name)} = {code}, 1D, 0D)" for code in range(width)]
-            for name, width in self.widths.items()
-        }
-        return codes | {name: [self.scaled(name)] for name in self.ranges}
+        codes = [name for name, width in self.widths.items() for _ in range(width)]
+        return [*codes, *self.ranges]
 
-    def slots(self) -> list[str]:
-        """SQL for every slot."""
-        return [slot for block in self.blocks().values() for slot in block]
+    def only(self, name: str) -> "FeatureLayout":
+        """The layout of one field's own slots."""
+        if name in self.widths:
+            return FeatureLayout({name: self.widths[name]}, {})
+        return FeatureLayout({}, {name: self.ranges[name]})
+
+    def scaled(self, name: str) -> Column:
+        """A reading on the scale on which its fitted range runs from 0 to 1."""
+        return F.expr(self._scaled_sql(name))
+
+    def slots(self) -> list[Column]:
+        return [F.expr(slot) for slot in self._slots_sql()]
+
+    def vector(self) -> Column:
+        """All slots as one array."""
+        return F.expr(f"CAST(array({', '.join(self._slots_sql())}) AS ARRAY<DOUBLE>)")
+
+    def weighted_sum(self, weights: Sequence[float] | str) -> Column:
+        """The slots times ``weights``: fixed numbers, or the name of a column that holds them."""
+        slots = self._slots_sql()
+        if isinstance(weights, str):
+            factors = [f"{quote(weights)}[{place}]" for place in range(len(slots))]
+        else:
+            factors = map(double, weights)
+        terms = (f"{factor} * {slot}" for factor, slot in zip(factors, slots, strict=True))
+        return F.expr(" + ".join(terms))
 
     def encode(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
         """The vectors of a batch of records, as a matrix with one row per slot."""
@@ -70,3 +81,17 @@ class FeatureLayout:
             else:
                 slots.append((columns[name] - lo) / (hi - lo))
         return np.array(slots, dtype=np.float64)
+
+    def _slots_sql(self) -> list[str]:
+        indicators = [
+            f"IF({quote(name)} = {code}, 1D, 0D)"
+            for name, width in self.widths.items()
+            for code in range(width)
+        ]
+        return [*indicators, *map(self._scaled_sql, self.ranges)]
+
+    def _scaled_sql(self, name: str) -> str:
+        lo, hi = self.ranges[name]
+        if lo == hi:
+            return double(CONSTANT_SCALED)
+        return f"(({quote(name)} - {double(lo)}) / {double(hi - lo)})"

@@ -22,6 +22,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.models.classifiers import Classifier, Forest, Layer, Logistic, Node, Perceptron
 from auscult.models.layout import FeatureLayout
@@ -126,18 +127,19 @@ def _forest(spark: SparkSession, fitted: RandomForestClassificationModel) -> For
     fitted.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
     # MLlib may treat a one-hot slot as two categories, and then lists the one that goes left.
-    swapped = "numCategories > 0 AND get(leftCategoriesOrThreshold, 0) = 1"
+    by_category, boundary = F.col("numCategories") > 0, F.get("leftCategoriesOrThreshold", 0)
+    swapped, left, right = by_category & (boundary == 1), F.col("leftChild"), F.col("rightChild")
     split = {
-        "slot": "featureIndex",
-        "threshold": "IF(numCategories > 0, 0.5D, get(leftCategoriesOrThreshold, 0))",
-        "left_node": f"IF({swapped}, rightChild, leftChild)",
-        "right_node": f"IF({swapped}, leftChild, rightChild)",
+        "slot": F.col("featureIndex"),
+        "threshold": F.when(by_category, 0.5).otherwise(boundary),
+        "left_node": F.when(swapped, right).otherwise(left),
+        "right_node": F.when(swapped, left).otherwise(right),
     }
-    share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
-    nodes = saved.selectExpr(
-        "treeID AS tree",
-        "id AS node",
-        *(f"IF(leftChild < 0, NULL, {value}) AS {name}" for name, value in split.items()),
-        f"coalesce({share}, 0.5D) AS share",
+    healthy, diseased = F.get("impurityStats", 0), F.get("impurityStats", 1)
+    nodes = saved.select(
+        F.col("treeID").alias("tree"),
+        F.col("id").alias("node"),
+        *(F.when(left >= 0, value).alias(name) for name, value in split.items()),
+        F.coalesce(F.try_divide(diseased, healthy + diseased), F.lit(0.5)).alias("share"),
     )
     return Forest(sorted(Node(**node) for node in nodes.toArrow().to_pylist()))

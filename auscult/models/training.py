@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 from auscult.models.layout import FeatureLayout
 from auscult.models.mllib import classifier_from, preparation_stages
 from auscult.models.model import Model
-from auscult.operators.features import assemble_features, fit_layout
-from auscult.operators.relational import small_table
+from auscult.operators.features import layout_aggregates, layout_from
+from auscult.operators.relational import small_table, statistics
 from auscult.operators.splitting import SEED
 from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, FeatureSet
-from auscult.sources.workspace import cached
 
 IMPORTANCE_COLUMNS = "feature STRING, importance DOUBLE, importance_rank INT"
 
@@ -112,7 +110,7 @@ def fit_model(train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()) ->
 
 def fit_mllib_model(train: DataFrame, recipe: Recipe) -> PipelineModel:
     """Fit ``recipe`` with MLlib's own stages only, for programs that score without this library."""
-    _size_with_both_labels(train)
+    _size_and_layout(train, FeatureSet())
     preparation = Pipeline(stages=preparation_stages(recipe.features)).fit(train)
     vectors = preparation.transform(train)
     slots = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
@@ -134,30 +132,32 @@ def impurity_importance(
 def _fit(
     train: DataFrame, recipe: Recipe, identity: Sequence[str]
 ) -> tuple[FeatureLayout, Transformer]:
-    size = _size_with_both_labels(train)
-    columns = train.select(*identity, "label", *recipe.features.names)
-    with _arranged_for_iteration(columns, size, identity) as rows:
-        layout = fit_layout(rows, recipe.features)
-        vectors = assemble_features(rows, layout).select(
-            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-            array_to_vector("features").alias("features"),
-        )
-        return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
+    size, layout = _size_and_layout(train, recipe.features)
+    if not isinstance(recipe.settings, LogisticSettings):
+        train = _arranged_for_iteration(train, size, identity)
+    vectors = train.select(
+        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+        array_to_vector(layout.vector()).alias("features"),
+    )
+    return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
 
 
-def _size_with_both_labels(train: DataFrame) -> int:
-    size, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
-    if not 0 < positives < size:
-        raise MissingLabel(f"{positives} of {size} training records have label 1")
-    return size
+def _size_and_layout(train: DataFrame, features: FeatureSet) -> tuple[int, FeatureLayout]:
+    """In one pass, count the records, check that they have both labels and find their ranges."""
+    counts = {"rows": F.count("*"), "positives": F.count_if(F.col("label") == 1)}
+    found = statistics(train, counts | layout_aggregates(features))
+    if not 0 < found["positives"] < found["rows"]:
+        raise MissingLabel(f"{found['positives']} of {found['rows']} training records have label 1")
+    return found["rows"], layout_from(found, features)
 
 
-def _arranged_for_iteration(
-    rows: DataFrame, size: int, identity: Sequence[str]
-) -> AbstractContextManager[DataFrame]:
+def _arranged_for_iteration(rows: DataFrame, size: int, identity: Sequence[str]) -> DataFrame:
     """Give a small training set as many tasks as pay off. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size > cores * _FEW_ROWS_PER_CORE:
-        return nullcontext(rows)
-    dealt = rows.repartition(min(cores, math.ceil(size / _ROWS_PER_SMALL_TASK)), *identity)
-    return cached(dealt.sortWithinPartitions(*identity) if identity else dealt)
+        return rows
+    tasks = min(cores, math.ceil(size / _ROWS_PER_SMALL_TASK))
+    if not identity:
+        return rows.repartition(tasks)
+    placed = rows.withColumn("place", F.xxhash64(*identity))
+    return placed.repartition(tasks, "place").sortWithinPartitions("place")

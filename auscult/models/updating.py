@@ -4,14 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.metrics import log_odds_loss
-from auscult.functions.sql import double
 from auscult.models.classifiers import Logistic
 from auscult.models.logistic_fits import Design
 from auscult.models.model import Model
 from auscult.models.newton import unpack
-from auscult.operators.relational import extend, statistics
+from auscult.operators.relational import statistics
 from auscult.operators.scoring import log_odds
 
 # The current model counts for as much as this many new labelled records.
@@ -34,7 +34,7 @@ def updated_model(model: Model, labelled: DataFrame, memory: int = MEMORY) -> Mo
     if not n:
         return model
     point = np.array([model.classifier.intercept, *model.classifier.weights])
-    [sums] = Design(labelled, model.layout.slots()).sums([([0], point)])
+    [sums] = Design(labelled, model.layout.slots(), F.lit(0)).sums([([0], point)])
     _, gradient, hessian = unpack(sums, len(point))
     step = -np.linalg.solve(hessian + _RIDGE * np.eye(len(point)), gradient) * n / (n + memory)
 
@@ -42,7 +42,7 @@ def updated_model(model: Model, labelled: DataFrame, memory: int = MEMORY) -> Mo
         intercept, *weights = (point + fraction * step).tolist()
         return replace(model, classifier=Logistic(weights, intercept))
 
-    ends = extend(labelled, old=log_odds(model), new=log_odds(moved(1.0)))
-    along = {f: log_odds_loss(f"(old + {double(f)} * (new - old))") for f in _STEP_FRACTIONS}
-    losses = statistics(ends, {fraction: f"sum({loss})" for fraction, loss in along.items()})
+    ends = labelled.withColumns({"old": log_odds(model), "new": log_odds(moved(1.0))})
+    old, change = F.col("old"), F.col("new") - F.col("old")
+    losses = statistics(ends, {f: F.sum(log_odds_loss(old + f * change)) for f in _STEP_FRACTIONS})
     return moved(min(losses, key=losses.get))

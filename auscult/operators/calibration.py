@@ -5,14 +5,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import up_to_this_row
 from auscult.functions.metrics import log_loss, log_odds_loss
-from auscult.functions.sql import double, over
 from auscult.models.logistic_fits import fit_per_group
 from auscult.operators.joins import join_lookup
-from auscult.operators.ordering import UP_TO_THIS_ROW
 from auscult.operators.ranking import score_counts
-from auscult.operators.relational import aggregate, extend
 from auscult.sources.workspace import materialize
 
 # Scores are clipped to this range so that their log-odds are finite.
@@ -21,14 +20,13 @@ LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
 def reliability_bins(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Stated and observed risk, squared error and log loss in score bands of equal width."""
-    return aggregate(
-        extend(scored, bin=f"CAST(least(floor({bins} * score), {bins - 1}) AS INT)"),
-        [*by, "bin"],
-        n="count(*)",
-        mean_score="avg(score)",
-        positive_rate="avg(label)",
-        brier="avg(pow(score - label, 2))",
-        log_loss=f"avg({log_loss('score')})",
+    band = F.least(F.floor(bins * F.col("score")), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(*by, band.alias("bin")).agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("positive_rate"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"),
+        F.avg(log_loss("score")).alias("log_loss"),
     )
 
 
@@ -37,22 +35,26 @@ def platt_scaling(scored: DataFrame, key: str) -> DataFrame:
 
     Groups whose labels are separated by their scores have no best fit and give no row.
     """
-    clipped = f"least(greatest(score, {double(LOWEST_SCORE)}), {double(HIGHEST_SCORE)})"
-    rows = scored.selectExpr(key, "label", f"ln({clipped} / (1 - {clipped})) AS x")
-    overlap = """max(IF(label = 1, x, NULL)) > min(IF(label = 0, x, NULL))
-        AND max(IF(label = 0, x, NULL)) > min(IF(label = 1, x, NULL))"""
-    groups = aggregate(rows, [key], loss_before=f"avg({log_odds_loss('x')})", overlap=overlap)
-    groups = materialize(groups.where("overlap"))
+    clipped = F.least(F.greatest("score", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    rows = scored.select(key, "label", F.ln(clipped / (1 - clipped)).alias("log_odds"))
+    log_odds = F.col("log_odds")
+    healthy, diseased = (F.when(F.col("label") == label, log_odds) for label in (0, 1))
+    overlap = (F.max(diseased) > F.min(healthy)) & (F.max(healthy) > F.min(diseased))
+    groups = materialize(
+        rows.groupBy(key)
+        .agg(F.avg(log_odds_loss(log_odds)).alias("loss_before"), overlap.alias("overlap"))
+        .where("overlap")
+    )
     fittable = join_lookup(rows, groups.select(key, "overlap"), [key]).where("overlap")
     return (
-        fit_per_group(fittable, key, ["x"], strength=0.0)
+        fit_per_group(fittable, key, ["log_odds"], strength=0.0)
         .join(groups, key)
-        .selectExpr(
+        .select(
             key,
             "n",
             "loss_before",
-            "least(log_loss, loss_before) AS loss_after",
-            "weights[0] AS slope",
+            F.least("log_loss", "loss_before").alias("loss_after"),
+            F.get("weights", 0).alias("slope"),
             "intercept",
         )
     )
@@ -65,22 +67,27 @@ def isotonic_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     own first, which leaves few blocks (their rates are distinct fractions, so at most about
     n^(2/3) for n rows), and only those are pooled across the group.
     """
-    points = materialize(extend(score_counts(scored, by), n="positives + negatives"))
+    points = materialize(score_counts(scored, by).withColumn("n", F.expr("positives + negatives")))
     blocks = points.selectExpr(*by, "score", "slice", "slice AS last_slice", "positives", "n")
-    blocks = _pool(_pool(blocks, ["slice", *by]), by)
-    steps = blocks.selectExpr(
-        *by, "score", "positives / n AS calibrated", "explode(sequence(slice, last_slice)) AS slice"
+    steps = _pool(_pool(blocks, ["slice", *by]), by).select(
+        *by,
+        "score",
+        F.try_divide("positives", "n").alias("calibrated"),
+        F.explode(F.sequence("slice", "last_slice")).alias("slice"),
     )
     # Each step sorts just before the first point that it covers, and is carried forward.
-    merged = points.unionByName(steps, allowMissingColumns=True)
-    window = over(["slice", *by], "score, n NULLS FIRST", UP_TO_THIS_ROW)
-    carried = f"last(calibrated, true) {window} AS calibrated"
-    return merged.selectExpr(*by, "score", "n", carried).where("n IS NOT NULL")
+    so_far = up_to_this_row(["slice", *by], "score", F.asc_nulls_first("n"))
+    carried = F.last("calibrated", ignorenulls=True).over(so_far)
+    return (
+        points.unionByName(steps, allowMissingColumns=True)
+        .select(*by, "score", "n", carried.alias("calibrated"))
+        .where(F.isnotnull("n"))
+    )
 
 
 def _pool(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    marked = extend(blocks, opens=f"row_number() {over(keys, 'score')} = 1")
-    ordered = marked.sortWithinPartitions(*keys, "score")
+    opens_group = F.row_number().over(up_to_this_row(keys, "score")) == 1
+    ordered = blocks.withColumn("opens", opens_group).sortWithinPartitions(*keys, "score")
     return ordered.mapInArrow(_pool_batches, ordered.schema).drop("opens")
 
 

@@ -6,54 +6,63 @@ end and is never gathered in one place.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import bigint, one_row_each, quote, string
 from auscult.operators.joins import fits_in_broadcast, join_lookup
 from auscult.operators.ordering import running_totals, slice_by_sorting
-from auscult.operators.relational import aggregate, extend
 from auscult.sources.workspace import materialize
 
 
-def normalized(text: str) -> str:
-    """SQL for a category without surrounding spaces and in lower case; null if it is empty."""
-    return f"lower(nullif(trim({text}), ''))"
+def normalized(name: str) -> Column:
+    """A category without surrounding spaces and in lower case; null if it is empty."""
+    return F.lower(F.nullif(F.trim(name), F.lit("")))
 
 
 def category_dictionary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each ``field`` and ``category`` with its count ``n`` and its place in code point order."""
-    texts = rows.selectExpr(one_row_each({"field": string(f), "text": quote(f)} for f in fields))
-    spellings = aggregate(texts, ["field", "text"], n="count(*)")
-    categories = extend(spellings, category=normalized("text")).where("trim(text) != ''")
-    counts = aggregate(categories, ["field", "category"], n="sum(n)", entries="1L")
+    """Each ``field`` and ``category`` with its count ``n`` and its place in code point order.
+
+    Spellings are counted first, so that each is normalized only once.
+    """
+    counts = (
+        rows.unpivot([], list(fields), "field", "text")
+        .where(F.trim("text") != "")
+        .groupBy("field", "text")
+        .count()
+        .groupBy("field", normalized("text").alias("category"))
+        .agg(F.sum("count").alias("n"), F.lit(1).alias("entries"))
+    )
     sliced = slice_by_sorting(counts, ["field", "category"])
-    return running_totals(sliced, ["field"], "category", ["entries"]).selectExpr(
-        "field", "category", "entries_before AS category_index", "n"
+    return running_totals(sliced, ["field"], "category", ["entries"]).select(
+        "field", "category", F.col("entries_before").alias("category_index"), "n"
     )
 
 
 def most_frequent_indexes(dictionary: DataFrame) -> dict[str, int]:
     """For each field, the index of its most frequent category, the first one on ties."""
-    modes = aggregate(dictionary, ["field"], mode="max_by(category_index, (n, -category_index))")
-    return dict(modes.collect())
+    mode = F.min_by("category_index", F.struct(-F.col("n"), "category_index"))
+    return dict(dictionary.groupBy("field").agg(mode).collect())
 
 
 def apply_dictionary(
     rows: DataFrame, dictionary: DataFrame, fallbacks: Mapping[str, int | None]
 ) -> DataFrame:
-    """Replace each category by its index, and a missing or unknown one by its field's fallback."""
-    fields, small = list(fallbacks), fits_in_broadcast(dictionary)
-    indexed = extend(rows, **{name: normalized(quote(name)) for name in fields})
-    for name in fields:
-        entries = dictionary.where(f"field = {string(name)}").selectExpr(
-            f"category AS {quote(name)}", f"category_index AS {quote(name + '_index')}"
-        )
+    """Replace each category by its index, and a missing or unknown one by its field's fallback.
+
+    Every field looks into the whole dictionary, so that one broadcast of it serves them all.
+    """
+    entries, indexed = dictionary.select("field", "category", "category_index"), rows
+    small = fits_in_broadcast(entries)
+    lookup = entries.select(F.struct("field", "category").alias("entry"), "category_index")
+    for name, fallback in fallbacks.items():
+        entry = F.struct(F.lit(name).alias("field"), normalized(name).alias("category"))
+        keyed = indexed.withColumn("entry", entry)
         if not small:
             # A salted join reads its rows more than once, and must not repeat earlier joins.
-            indexed = materialize(indexed)
-        indexed = join_lookup(indexed, entries, [name], small=small)
-    numbers = {
-        name: f"coalesce({quote(name + '_index')}, {bigint(fallback)})"
-        for name, fallback in fallbacks.items()
-    }
-    return extend(indexed, **numbers).select(*rows.columns)
+            keyed = materialize(keyed)
+        indexed = (
+            join_lookup(keyed, lookup, ["entry"], small=small)
+            .withColumn(name, F.coalesce("category_index", F.lit(fallback)))
+            .drop("entry", "category_index")
+        )
+    return indexed

@@ -2,46 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import or_unknown, summed
 from auscult.functions.metrics import (
     CONFUSION_CELLS,
     RATIOS,
     confusion_cells,
+    is_correct,
     ratio,
-    summed_cells,
+    ratio_base,
 )
-from auscult.functions.sql import over, quote
-from auscult.operators.relational import aggregate, extend, summarize
-
-UNKNOWN = "'unknown'"
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number ``n`` of rows for each label and prediction that occur together."""
-    return aggregate(scored, [*by, "label", "prediction"], n="count(*)")
+    return scored.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
 
 
 def crosstab(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per label with a zero-filled count for each prediction."""
-    return aggregate(
-        scored,
-        [*by, "label"],
-        predicted_0="count_if(prediction = 0)",
-        predicted_1="count_if(prediction = 1)",
+    return scored.groupBy(*by, "label").agg(
+        F.count_if(F.col("prediction") == 0).alias("predicted_0"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_1"),
     )
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp``, ``tn`` and ``fn``. Rows without a label or prediction count in none."""
-    return aggregate(scored, by, **confusion_cells())
+    return scored.groupBy(*by).agg(*confusion_cells())
 
 
 def with_ratios(counts: DataFrame, names: Sequence[str] = tuple(RATIOS)) -> DataFrame:
     """Add ``n`` before the four counts and the named ratios after them."""
-    others = [quote(name) for name in counts.columns if name not in CONFUSION_CELLS]
-    ratios = [f"{ratio(name)} AS {name}" for name in names]
-    return counts.selectExpr(*others, "tp + fp + tn + fn AS n", *CONFUSION_CELLS, *ratios)
+    return counts.select(
+        *(name for name in counts.columns if name not in CONFUSION_CELLS),
+        ratio_base("accuracy").alias("n"),
+        *CONFUSION_CELLS,
+        *(ratio(name).alias(name) for name in names),
+    )
 
 
 def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,14 +56,16 @@ def metrics_by_threshold(
 
     Rows are first counted by how many thresholds they exceed, so only those counts are repeated.
     """
-    nearest = f"rint({score} * 100)"
-    exceeded = f"CAST({nearest} AS INT) + IF({score} > {nearest} / 100, 1, 0)"
-    bands = aggregate(extend(scored, exceeded=exceeded), [*by, "label", "exceeded"], n="count(*)")
-    decisions = extend(
-        bands.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct"),
-        prediction="IF(threshold_pct < exceeded, 1, 0)",
+    nearest = F.rint(F.col(score) * 100)
+    exceeded = nearest.cast("int") + (F.col(score) > nearest / 100).cast("int")
+    return with_ratios(
+        scored.groupBy(*by, "label", exceeded.alias("exceeded"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+        .withColumn("prediction", (F.col("threshold_pct") < F.col("exceeded")).cast("int"))
+        .groupBy(*by, "threshold_pct")
+        .agg(*confusion_cells(F.col("n")))
     )
-    return with_ratios(aggregate(decisions, [*by, "threshold_pct"], **confusion_cells("n")))
 
 
 def net_benefit(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
@@ -72,37 +74,44 @@ def net_benefit(scored: DataFrame, by: Sequence[str] = (), score: str = "score")
     Acting at a threshold values a false alarm at the threshold's odds. The net benefit is the
     cases found per row less the false alarms at that rate; ``treat_all`` is that of flagging all.
     """
-    odds = "(threshold_pct / (100 - threshold_pct))"
-    counts = metrics_by_threshold(scored, by, score).where("threshold_pct BETWEEN 1 AND 99")
-    return counts.selectExpr(
-        *by,
-        "threshold_pct",
-        f"(tp - fp * {odds}) / n AS net_benefit",
-        f"(tp + fn - (fp + tn) * {odds}) / n AS treat_all",
+    return (
+        metrics_by_threshold(scored, by, score)
+        .where("threshold_pct BETWEEN 1 AND 99")
+        .withColumn("odds", F.expr("threshold_pct / (100 - threshold_pct)"))
+        .selectExpr(
+            *by,
+            "threshold_pct",
+            "(tp - fp * odds) / n AS net_benefit",
+            "(tp + fn - (fp + tn) * odds) / n AS treat_all",
+        )
     )
 
 
 def trailing_metrics(scored: DataFrame, by: Sequence[str], time: str, days: int) -> DataFrame:
     """For each ``day`` with rows, the metrics pooled over the ``days`` calendar days up to it."""
-    daily = confusion_counts(extend(scored, day=f"CAST({quote(time)} AS DATE)"), [*by, "day"])
-    window = over(by, "unix_date(day)", f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
-    return with_ratios(extend(daily, **summed_cells(window)))
+    daily = confusion_counts(scored.withColumn("day", F.col(time).cast("date")), [*by, "day"])
+    span = Window.partitionBy(*by).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    pooled = {cell: F.sum(cell).over(span) for cell in CONFUSION_CELLS}
+    return with_ratios(daily.withColumns(pooled))
 
 
 def accuracy_by_place(scored: DataFrame, clinics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Accuracy per clinic, per region and overall; ``level`` says which a row is."""
-    per_clinic = aggregate(
-        scored, [*by, "clinic_id"], n="count(*)", correct="count_if(prediction = label)"
-    )
-    placed = per_clinic.join(clinics.select("clinic_id", "region_name"), "clinic_id", "left")
     keys = [*by, "region_name", "clinic_id"]
-    levels = extend(placed, region_name=f"coalesce(region_name, {UNKNOWN})").groupingSets(
-        [keys, keys[:-1], keys[:-2]], *keys
+    level = (
+        F.when(F.grouping("clinic_id") == 0, "clinic")
+        .when(F.grouping("region_name") == 0, "region")
+        .otherwise("model")
     )
-    level = """CASE WHEN grouping(clinic_id) = 0 THEN 'clinic'
-        WHEN grouping(region_name) = 0 THEN 'region' ELSE 'model' END"""
-    return summarize(levels, level=level, n="sum(n)", correct="sum(correct)").selectExpr(
-        *by, "level", "region_name", "clinic_id", "n", "correct", "correct / n AS accuracy"
+    return (
+        scored.groupBy(*by, "clinic_id")
+        .agg(F.count("*").alias("n"), F.count_if(is_correct()).alias("correct"))
+        .join(clinics.select("clinic_id", "region_name"), "clinic_id", "left")
+        .withColumn("region_name", or_unknown("region_name"))
+        .groupingSets([keys, keys[:-1], keys[:-2]], *keys)
+        .agg(level.alias("level"), *summed(["n", "correct"]))
+        .select(*by, "level", "region_name", "clinic_id", "n", "correct")
+        .withColumn("accuracy", F.try_divide("correct", "n"))
     )
 
 
@@ -111,19 +120,26 @@ def metrics_by_sex_and_age(scored: DataFrame, records: DataFrame, by: Sequence[s
 
     Scores are counted per record before the join, so a much-repeated record cannot skew it.
     """
-    people = records.select("record_id", "sex", "age")
-    joined = confusion_counts(scored, [*by, "record_id"]).join(people, "record_id", "left")
-    groups = extend(
-        joined, sex="IF(sex IN (0, 1), sex, NULL)", age="IF(age >= 0, age - age % 10, NULL)"
+    sex, age = F.col("sex"), F.col("age")
+    people = records.select(
+        "record_id",
+        F.when(sex.isin(0, 1), sex).alias("sex"),
+        F.when(age >= 0, age - age % 10).alias("age"),
     )
-    pairs = aggregate(groups, [*by, "sex", "age"], **summed_cells())
-    sets = [[*by, "sex", "age"], [*by, "sex"], [*by, "age"], list(by)]
-    names = {
-        f"{name}_group": f"IF(grouping({name}) = 1, 'all', coalesce(string({name}), {UNKNOWN}))"
+    groups = (
+        F.when(F.grouping(name) == 1, "all").otherwise(or_unknown(name)).alias(f"{name}_group")
         for name in ("sex", "age")
-    }
-    cube = summarize(pairs.groupingSets(sets, *sets[0]), **names, **summed_cells())
-    return with_ratios(cube.drop("sex", "age"))
+    )
+    pair = [*by, "sex", "age"]
+    return with_ratios(
+        confusion_counts(scored, [*by, "record_id"])
+        .join(people, "record_id", "left")
+        .groupBy(*pair)
+        .agg(*summed(CONFUSION_CELLS))
+        .groupingSets([pair, [*by, "sex"], [*by, "age"], list(by)], *pair)
+        .agg(*groups, *summed(CONFUSION_CELLS))
+        .drop("sex", "age")
+    )
 
 
 def compare_in_pairs(
@@ -134,21 +150,27 @@ def compare_in_pairs(
     A record has at most one verdict per model, however often it is repeated. Records are counted
     by their pattern of verdicts, and pairs of models are formed per pattern, not per record.
     """
-    verdict = f"named_struct('name', {quote(model)}, 'hit', prediction = label)"
-    per_record = aggregate(scored, [record], verdicts=f"sort_array(collect_set({verdict}))")
-    pairs = (
-        aggregate(per_record, ["verdicts"], n="count(*)")
-        .selectExpr("*", "posexplode(verdicts) AS (place, a)")
-        .selectExpr("n", "a", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
-        .selectExpr("a.name AS model_a", "b.name AS model_b", "a.hit AS a", "b.hit AS b", "n")
-    )
-    counts = aggregate(
-        pairs,
-        ["model_a", "model_b"],
-        n="sum(n)",
-        both_right="sum(IF(a AND b, n, 0))",
-        only_a="sum(IF(a AND NOT b, n, 0))",
-        only_b="sum(IF(b AND NOT a, n, 0))",
-        both_wrong="sum(IF(a OR b, 0, n))",
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("records")).otherwise(0))
+
+    verdict = F.struct(F.col(model).alias("name"), is_correct().alias("hit"))
+    later_verdicts = F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))
+    a, b = F.col("a.hit"), F.col("b.hit")
+    return (
+        scored.groupBy(record)
+        .agg(F.sort_array(F.collect_set(verdict)).alias("verdicts"))
+        .groupBy("verdicts")
+        .agg(F.count("*").alias("records"))
+        .select("*", F.posexplode("verdicts").alias("place", "a"))
+        .select("records", "a", F.explode(later_verdicts).alias("b"))
+        .groupBy(F.col("a.name").alias("model_a"), F.col("b.name").alias("model_b"))
+        .agg(
+            F.sum("records").alias("n"),
+            records_where(a & b).alias("both_right"),
+            records_where(a & ~b).alias("only_a"),
+            records_where(b & ~a).alias("only_b"),
+            records_where(~a & ~b).alias("both_wrong"),
+        )
+        .withColumn("statistic", F.expr("try_divide(pow(only_a - only_b, 2), only_a + only_b)"))
     )
-    return extend(counts, statistic="try_divide(pow(only_a - only_b, 2), only_a + only_b)")

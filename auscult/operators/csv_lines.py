@@ -1,29 +1,28 @@
 """Interpret numbered CSV lines (``file_id``, ``line_no``, ``line``) by position or by header."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.parsing import csv_cells, is_blank, is_plain_csv
-from auscult.functions.sql import any_of, array, string
 from auscult.functions.validity import is_labelled, is_valid
 from auscult.operators.joins import join_lookup
 from auscult.operators.records import cast_fields, with_label
-from auscult.operators.relational import aggregate, extend
 from auscult.schema import FIELD_TYPES, FIELDS, TARGET
 from auscult.sources.workspace import materialize
 
-_IS_DATA_LINE = f"(line_no > 1 AND NOT {is_blank('line')})"
-
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header that holds more than spaces."""
-    return lines.where(_IS_DATA_LINE)
+    return lines.where(_is_data_line())
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """The ``names`` in line 1 of each file."""
-    return lines.where("line_no = 1").selectExpr("file_id", f"{csv_cells('line')} AS names")
+    return lines.where("line_no = 1").select("file_id", csv_cells("line").alias("names"))
 
 
 def records_by_position(
@@ -42,55 +41,63 @@ def cells_by_header(lines: DataFrame) -> DataFrame:
     Cells without a name and names without a cell are dropped. Of repeated names, the last
     one that has a cell counts.
     """
-    repeat_distance = "nullif(array_position(slice(names, place + 2, size(names)), name), 0)"
-    columns = f"""filter(
-        transform(names, (name, place) -> named_struct(
-            'name', name, 'place', place, 'repeated_at', place + {repeat_distance})),
-        c -> c.name != '')"""
-    layouts = materialize(headers(lines).selectExpr("file_id", f"{columns} AS columns"))
-    filled = """filter(coalesce(columns, array()),
-        c -> c.place < size(cells) AND (c.repeated_at < size(cells)) IS NOT TRUE)"""
-    members = f"map_from_entries(transform({filled}, c -> struct(c.name, cells[c.place])))"
-    cells = data_lines(lines).selectExpr("file_id", "line_no", f"{csv_cells('line')} AS cells")
-    return join_lookup(cells, layouts, ["file_id"]).selectExpr(
-        "file_id", "line_no", f"{members} AS members"
+    all_distinct = F.size(F.array_except("names", F.lit([""]))) == F.size("names")
+    layouts = materialize(headers(lines).withColumn("all_distinct", all_distinct))
+    cells = data_lines(lines).select("file_id", "line_no", csv_cells("line").alias("cells"))
+    names = F.coalesce("names", F.array())
+    paired = join_lookup(cells, layouts, ["file_id"]).withColumns(
+        {"names": F.slice(names, 1, F.size("cells")), "cells": F.slice("cells", 1, F.size(names))}
+    )
+
+    def counts(pair: Column, place: Column) -> Column:
+        later_names = F.slice("names", place + 2, F.size("names"))
+        return (pair["names"] != "") & ~F.array_contains(later_names, pair["names"])
+
+    members = F.when(F.col("all_distinct"), F.map_from_arrays("names", "cells")).otherwise(
+        F.map_from_entries(F.filter(F.arrays_zip("names", "cells"), counts))
     )
+    return paired.select("file_id", "line_no", members.alias("members"))
 
 
 def messages_by_header(lines: DataFrame) -> DataFrame:
     """One JSON message per data line, its cells named by the file's header and not validated."""
-    return cells_by_header(lines).selectExpr(
-        "file_id", "line_no", "CAST(to_json(members) AS BINARY) AS value"
-    )
+    value = F.to_json("members").cast("binary")
+    return cells_by_header(lines).select("file_id", "line_no", value.alias("value"))
 
 
 def with_header_check(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Add ``header_ok``: whether the header of the line's file starts with the expected names."""
-    matches = f"slice(names, 1, {len(expected)}) = {array(map(string, expected))}"
-    verdicts = materialize(headers(lines).selectExpr("file_id", f"{matches} AS header_ok"))
-    return extend(join_lookup(lines, verdicts, ["file_id"]), header_ok="header_ok IS TRUE")
+    matches = F.slice("names", 1, len(expected)) == F.lit(list(expected))
+    verdicts = materialize(headers(lines).select("file_id", matches.alias("header_ok")))
+    return join_lookup(lines, verdicts, ["file_id"]).na.fill({"header_ok": False})
 
 
 def audit_files(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Per file: whether the header is the expected one, and counts of broken and usable lines."""
-    unreadable = any_of(
-        f"{name} IS NULL AND NOT {is_blank(f'get(cells, {place})')}"
-        for place, name in enumerate(FIELDS)
+    is_data, width = F.col("is_data"), F.size("cells")
+    is_expected_header = (F.col("line_no") == 1) & (F.col("cells") == F.lit(list(FIELDS)))
+    unreadable_cells = (
+        F.isnull(name) & (F.trim(F.get("cells", place)) != "") for place, name in enumerate(FIELDS)
     )
-    cells = _bind_by_position(extend(lines, is_data=_IS_DATA_LINE), FIELD_TYPES)
-    return aggregate(
-        cells,
-        keys,
-        header_ok=f"bool_or(line_no = 1 AND cells = {array(map(string, FIELDS))})",
-        data_lines="count_if(is_data)",
-        short_lines=f"count_if(is_data AND size(cells) < {len(FIELDS)})",
-        long_lines=f"count_if(is_data AND size(cells) > {len(FIELDS)})",
-        unreadable_lines=f"count_if(is_data AND {unreadable})",
-        usable_lines=f"count_if(is_data AND {is_valid()} AND {is_labelled(TARGET)})",
+    return (
+        _bind_by_position(lines.withColumn("is_data", _is_data_line()), FIELD_TYPES)
+        .groupBy(*keys)
+        .agg(
+            F.bool_or(is_expected_header).alias("header_ok"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & (width < len(FIELDS))).alias("short_lines"),
+            F.count_if(is_data & (width > len(FIELDS))).alias("long_lines"),
+            F.count_if(is_data & reduce(operator.or_, unreadable_cells)).alias("unreadable_lines"),
+            F.count_if(is_data & is_valid() & is_labelled(TARGET)).alias("usable_lines"),
+        )
     )
 
 
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & ~is_blank("line")
+
+
 def _bind_by_position(lines: DataFrame, field_types: Mapping[str, str]) -> DataFrame:
-    texts = {name: f"get(cells, {place})" for place, name in enumerate(field_types)}
-    cells = extend(lines, cells=csv_cells("line"), plain=is_plain_csv("line"))
-    return cast_fields(extend(cells, **texts), field_types, "plain").drop("plain")
+    cells = lines.withColumns({"cells": csv_cells("line"), "plain": is_plain_csv("line")})
+    texts = {name: F.get("cells", place) for place, name in enumerate(field_types)}
+    return cast_fields(cells.withColumns(texts), field_types, "plain").drop("plain")

@@ -5,14 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.metrics import DECISION_THRESHOLD
-from auscult.functions.sql import array, double, quote, string, struct
+from auscult.functions.columns import name_at
+from auscult.functions.metrics import DECISION_THRESHOLD, sigmoid
 from auscult.models.model import Model
-from auscult.operators.relational import aggregate, extend, statistics
-from auscult.operators.scoring import score
-from auscult.operators.splitting import SEED
+from auscult.operators.relational import small_table, statistics
+from auscult.operators.scoring import log_odds, score
+from auscult.operators.splitting import SEED, lot
 
 
 def leading_reasons(records: DataFrame, model: Model, key: str, reasons: int = 3) -> DataFrame:
@@ -20,33 +21,58 @@ def leading_reasons(records: DataFrame, model: Model, key: str, reasons: int = 3
 
     A feature's ``contribution`` is how far it moves the log-odds from those of the mean record.
     """
-    slots = model.layout.slots()
-    # Clamping keeps the mean of a constant slot exact, so that its contribution is exactly zero.
-    means = statistics(
-        records, {s: f"least(greatest(avg({s}), min({s})), max({s}))" for s in slots}
+    terms = dict(sorted(_terms(model).items()))
+    # Clamping keeps the mean of a constant term exact, so that its contribution is exactly zero.
+    clamped_means = {
+        name: F.least(F.greatest(F.avg(term), F.min(term)), F.max(term))
+        for name, term in terms.items()
+    }
+    means = statistics(records, clamped_means)
+    candidates = (
+        F.struct((F.lit(means[name]) - term).alias("negated"), F.lit(place).alias("place"))
+        for place, (name, term) in enumerate(terms.items())
     )
-    terms = defaultdict(list)
-    for name, slot, weight in zip(model.layout.slot_fields, slots, model.classifier.weights):
-        terms[name].append(f"{double(weight)} * ({slot} - {double(means[slot])})")
-    names = sorted(terms)
-    candidates = array(
-        struct({"negated": f"-({' + '.join(terms[name])})", "place": place})
-        for place, name in enumerate(names)
-    )
-    leading = f"posexplode(slice(sort_array({candidates}), 1, {reasons})) AS (position, reason)"
+    leading = F.slice(F.sort_array(F.array(*candidates)), 1, reasons)
     return (
         score(records, model)
         .where("prediction = 1")
-        .selectExpr(quote(key), leading)
-        .selectExpr(
-            quote(key),
-            "position + 1 AS reason_rank",
-            f"{array(map(string, names))}[reason.place] AS feature",
-            "0D - reason.negated AS contribution",
+        .select(key, F.posexplode(leading).alias("position", "reason"))
+        .select(
+            key,
+            (F.col("position") + 1).alias("reason_rank"),
+            name_at(terms, "reason.place").alias("feature"),
+            (0.0 - F.col("reason.negated")).alias("contribution"),
         )
     )
 
 
+def risk_along_each_feature(records: DataFrame, model: Model, steps: int = 4) -> DataFrame:
+    """A logistic model's mean probability if all valid records had one ``value`` of a feature.
+
+    A code takes each of its values. A reading crosses its fitted range in ``steps`` equal steps.
+    The grid of values depends on the model alone, so it is always small.
+    """
+    weights, grid = _weights(model), []
+    for place, name in enumerate(weights):
+        if name in model.layout.widths:
+            points = enumerate([*weights[name], 0.0])
+        else:
+            (lo, hi), [weight] = model.layout.ranges[name], weights[name]
+            shares = [step / steps for step in range(steps + 1)]
+            points = ((lo + share * (hi - lo), share * weight) for share in shares)
+        grid += [(place, float(value), term) for value, term in points]
+    values = small_table(records.sparkSession, grid, "place INT, value DOUBLE, new_term DOUBLE")
+    each_term = F.posexplode(F.array(*_terms(model).values())).alias("place", "own_term")
+    return (
+        records.withColumn("log_odds", log_odds(model))
+        .select("log_odds", each_term)
+        .join(F.broadcast(values), "place")
+        .groupBy("place", "value")
+        .agg(F.avg(sigmoid(F.expr("log_odds - own_term + new_term"))).alias("mean_probability"))
+        .select(name_at(weights, "place").alias("feature"), "value", "mean_probability")
+    )
+
+
 def accuracy_lost_by_shuffling(
     records: DataFrame, model: Model, key: str, seed: int = SEED
 ) -> DataFrame:
@@ -72,19 +98,30 @@ def accuracy_lost_by_shuffling(
                 ]
             )
 
-    lots = records.selectExpr(
-        "label", *map(quote, names), f"xxhash64({seed}L, {quote(key)}) AS lot"
-    )
-    counts = (
-        lots.repartition("lot")
+    return (
+        records.select("label", *names, lot([key], seed).alias("lot"))
+        .repartition("lot")
         .sortWithinPartitions("lot")
         .mapInArrow(count_correct, "feature STRING, n BIGINT, base BIGINT, shuffled BIGINT")
+        .groupBy("feature")
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("base") / F.sum("n")).alias("base_accuracy"),
+            (F.sum("shuffled") / F.sum("n")).alias("shuffled_accuracy"),
+        )
+        .withColumn("importance", F.col("base_accuracy") - F.col("shuffled_accuracy"))
     )
-    accuracies = aggregate(
-        counts,
-        ["feature"],
-        n="sum(n)",
-        base_accuracy="sum(base) / sum(n)",
-        shuffled_accuracy="sum(shuffled) / sum(n)",
-    )
-    return extend(accuracies, importance="base_accuracy - shuffled_accuracy")
+
+
+def _weights(model: Model) -> dict[str, list[float]]:
+    """A logistic model's weights by feature: one for a reading, a block of them for a code."""
+    weights = defaultdict(list)
+    for name, weight in zip(model.layout.slot_fields, model.classifier.weights, strict=True):
+        weights[name].append(weight)
+    return weights
+
+
+def _terms(model: Model) -> dict[str, Column]:
+    """What each feature adds to the log-odds of a logistic model."""
+    weights = _weights(model)
+    return {name: model.layout.only(name).weighted_sum(weights[name]) for name in weights}

@@ -1,11 +1,13 @@
 """Fit feature preparation on training records and apply it to any records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import array, quote
 from auscult.functions.validity import in_range
 from auscult.models.layout import FeatureLayout
-from auscult.operators.relational import extend, statistics
+from auscult.operators.relational import statistics
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 
@@ -17,40 +19,40 @@ def fit_layout(
     A code's width is the top of its declared range, so every valid record can be encoded later.
     With ``observed_widths`` it is the largest code in training, as in MLlib's encoder.
     """
-    wanted = {"rows": "count(*)"}
-    for name in features.numerics:
-        wanted[name, "lo"] = f"CAST(min({quote(name)}) AS DOUBLE)"
-        wanted[name, "hi"] = f"CAST(max({quote(name)}) AS DOUBLE)"
+    wanted = {"rows": F.count("*"), **layout_aggregates(features)}
     if observed_widths:
-        wanted |= {(name, "top"): f"max({quote(name)})" for name in features.codes}
+        wanted |= {(name, "top"): F.max(name) for name in features.codes}
     found = statistics(train, wanted)
-    if not found["rows"]:
-        return None
+    return layout_from(found, features) if found["rows"] else None
+
+
+def layout_aggregates(features: FeatureSet) -> dict[tuple[str, str], Column]:
+    """The aggregates that ``layout_from`` needs, for a pass that computes others too."""
+    lows = {(name, "lo"): F.min(name) for name in features.numerics}
+    return lows | {(name, "hi"): F.max(name) for name in features.numerics}
+
+
+def layout_from(found: Mapping, features: FeatureSet) -> FeatureLayout:
     return FeatureLayout(
         {name: found.get((name, "top"), top) for name, top in features.codes.items()},
-        {name: (found[name, "lo"], found[name, "hi"]) for name in features.numerics},
+        {name: (float(found[name, "lo"]), float(found[name, "hi"])) for name in features.numerics},
     )
 
 
 def scale_numerics(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Replace each reading by its min-max scaled value."""
-    return extend(records, **{name: layout.scaled(name) for name in layout.ranges})
+    return records.withColumns({name: layout.scaled(name) for name in layout.ranges})
 
 
 def one_hot(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Add a ``<code>_ohe`` array for each code, which is null if the code cannot be encoded."""
-    blocks = layout.blocks()
-    columns = {
-        f"{name}_ohe": f"IF({in_range(quote(name), width)}, {_doubles(blocks[name])}, NULL)"
+    blocks = {
+        f"{name}_ohe": F.when(in_range(name, width), layout.only(name).vector())
         for name, width in layout.widths.items()
     }
-    return extend(records, **columns)
+    return records.withColumns(blocks)
 
 
 def assemble_features(records: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Add ``features``, the whole vector, to records that are valid for the layout."""
-    return extend(records, features=_doubles(layout.slots()))
-
-
-def _doubles(slots: list[str]) -> str:
-    return f"CAST({array(slots)} AS ARRAY<DOUBLE>)"
+    return records.withColumn("features", layout.vector())

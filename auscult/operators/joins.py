@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import listed
-from auscult.operators.relational import PROBES_PER_PART, aggregate, probe, small_table, statistics
+from auscult.functions.sql import quote
+from auscult.operators.relational import PROBES_PER_PART, probe, small_table
 from auscult.tuning import BROADCAST_BYTES, shuffle_width
 
 
 def fits_in_broadcast(lookup: DataFrame) -> bool:
     """Measure ``lookup``, uncompressed, against the broadcast limit."""
-    size = f"coalesce(sum(octet_length(to_json(struct({listed(lookup.columns)})))), 0)"
-    return statistics(lookup, {"bytes": size})["bytes"] <= BROADCAST_BYTES.of(lookup.sparkSession)
+    [size] = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_BYTES.of(lookup.sparkSession)
 
 
 def join_lookup(
@@ -38,25 +38,36 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     There cannot be more of them than shares, so the result is always small enough to broadcast.
     """
     spark, columns = rows.sparkSession, rows.select(*keys)
-    drawn = probe(columns, columns.count(), shuffle_width(spark))
-    shares = aggregate(drawn, keys, salts=f"CAST(ceil(count(*) / {PROBES_PER_PART}) AS INT)")
-    return small_table(spark, shares.where("salts > 1").collect(), shares.schema)
+    crowded = (
+        probe(columns, columns.count(), shuffle_width(spark))
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / PROBES_PER_PART).cast("int").alias("salts"))
+        .where("salts > 1")
+    )
+    return small_table(spark, crowded.collect(), crowded.schema)
 
 
 def with_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Add a ``salt`` that splits crowded keys. It hashes the row, so a retry gives the same one."""
-    salt = f"pmod(hash({listed(rows.columns)}), coalesce(salts, 1)) AS salt"
-    return _with_salts(rows, crowded).selectExpr("*", salt).drop("salts")
+    """Add a ``salt`` that splits crowded keys.
+
+    It hashes the row and its partition, so exact copies spread too and a retry salts alike.
+    """
+    spread = F.hash(F.spark_partition_id(), *map(quote, rows.columns))
+    return _with_salts(rows, crowded).withColumn("salt", F.pmod(spread, "salts")).drop("salts")
 
 
 def with_every_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """The other side of a salted join: only the rows of crowded keys are repeated."""
-    salt = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
-    return _with_salts(rows, crowded).selectExpr("*", salt).drop("salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return _with_salts(rows, crowded).withColumn("salt", every_salt).drop("salts")
 
 
 def _with_salts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     # Keys are compared as structs, so that a null key can be crowded too.
-    key = f"struct({listed(crowded.columns[:-1])})"
-    salts = F.broadcast(crowded.selectExpr(f"{key} AS crowded_key", "salts"))
-    return rows.join(salts, F.expr(f"{key} = crowded_key"), "left").drop("crowded_key")
+    key = F.struct(*crowded.columns[:-1])
+    salts = crowded.select(key.alias("crowded_key"), "salts")
+    return (
+        rows.join(F.broadcast(salts), key == F.col("crowded_key"), "left")
+        .withColumn("salts", F.coalesce("salts", F.lit(1)))
+        .drop("crowded_key")
+    )

@@ -3,17 +3,16 @@
 import secrets
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.parsing import is_blank, read_number
-from auscult.functions.sql import quote, string, struct
+from auscult.functions.parsing import is_blank, is_plain_message, plain_member, read_number
+from auscult.functions.sql import quote
 from auscult.functions.validity import in_range, is_finite
 from auscult.operators.records import cast_fields, with_label
-from auscult.operators.relational import aggregate_each, compute_once, extend
+from auscult.operators.relational import aggregate_each, compute_once
 from auscult.schema import CODES, FIELD_TYPES, FIELDS, TARGET
 
-_TEXT = "CAST(value AS STRING)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,9 +28,9 @@ def encode_messages(
     records: DataFrame, envelope: Sequence[str] = (), fields: Sequence[str] = FIELDS
 ) -> DataFrame:
     """One message per record: the ``envelope`` columns and a ``value`` without null fields."""
-    members = struct({name: f"CAST({quote(name)} AS STRING)" for name in fields})
-    value = f"CAST(to_json({members}, map('ignoreNullFields', 'true')) AS BINARY) AS value"
-    return records.selectExpr(*map(quote, envelope), value)
+    members = F.struct(*map(quote, fields)).cast(_texts_type(fields))
+    value = F.to_json(members, {"ignoreNullFields": "true"}).cast("binary")
+    return records.select(*envelope, value.alias("value"))
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -50,57 +49,70 @@ def decode_messages(
 def field_faults(messages: DataFrame) -> DataFrame:
     """Per field, in how many well-formed messages it is missing, unreadable, odd or good."""
     tops = {**CODES, TARGET: 1}
-    texts = _parse(messages.select("value"), FIELDS).where("NOT malformed")
-    cells = texts.selectExpr(
-        *(f"{is_blank(name)} AS {name}_blank" for name in FIELDS),
-        *(f"{read_number(f, kind, 'plain')} AS {f}_number" for f, kind in FIELD_TYPES.items()),
-    )
-
-    def faults(name: str) -> dict[str, str]:
-        number = f"{name}_number"
-        good = in_range(number, tops[name]) if name in tops else is_finite(number)
-        return {
-            "field": string(name),
-            "n_missing": f"count_if({name}_blank)",
-            "n_unreadable": f"count_if({number} IS NULL AND NOT {name}_blank)",
-            "n_out_of_range": f"count_if(NOT {good})",
-            "n_good": f"count_if({good})",
+    numbers = {f"{f}_number": read_number(f, kind, "plain") for f, kind in FIELD_TYPES.items()}
+    cells = _parse(messages.select("value"), FIELDS).where("NOT malformed").withColumns(numbers)
+    counts = (
+        {
+            "field": name,
+            "n": F.count("*"),
+            "blank": F.count_if(is_blank(name)),
+            "readable": F.count(number),
+            "good": F.count_if(in_range(number, tops[name]) if name in tops else is_finite(number)),
         }
-
-    return aggregate_each(cells, [], map(faults, FIELDS))
+        for name, number in zip(FIELDS, numbers)
+    )
+    return aggregate_each(cells, [], counts).selectExpr(
+        "field",
+        "blank AS n_missing",
+        "n - blank - readable AS n_unreadable",
+        "readable - good AS n_out_of_range",
+        "good AS n_good",
+    )
 
 
 def _parse(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``plain``, ``malformed`` and the fields' texts.
 
-    Most messages are *plain*: just the fields, in order, each a string of digits and points.
-    One pattern proves that, and a split at the quotes then costs half of a JSON parse.
+    A plain message is split at its commas, at a fraction of the cost of parsing it as JSON.
     """
-    layout = ", ?".join(rf'"\Q{name}\E": ?"[0-9.]*+"' for name in fields)
-    pattern = string(r"\A\{" + layout + r"\}\z")
-    is_plain = f"({_TEXT} RLIKE {pattern}) IS TRUE"
-    parsed = _with_members(extend(messages, plain=is_plain), fields, f"IF(plain, NULL, {_TEXT})")
+    text, plain = F.col("value").cast("string"), F.col("plain")
     texts = {
-        name: f"IF(plain, pieces[{4 * place + 3}], members.{quote(name)})"
+        name: F.coalesce(plain_member("pieces", place), f"members.{quote(name)}")
         for place, name in enumerate(fields)
     }
-    split = extend(parsed, pieces=f"""IF(plain, split({_TEXT}, '"'), NULL)""")
-    flat = extend(split, malformed="NOT plain AND members IS NULL", **texts)
-    return flat.drop("pieces", "members")
+    marked = messages.withColumn("plain", is_plain_message(text, fields))
+    return (
+        _with_members(marked, fields, F.when(~plain, text))
+        .withColumn("pieces", F.when(plain, F.split(text, ",")))
+        .withColumns({"malformed": ~plain & F.isnull("members"), **texts})
+        .drop("pieces", "members")
+    )
 
 
-def _with_members(messages: DataFrame, fields: Sequence[str], text: str) -> DataFrame:
+def _with_members(messages: DataFrame, fields: Sequence[str], text: Column) -> DataFrame:
     """Add the struct ``members``, which is null unless ``text`` is one JSON object in UTF-8.
 
     ``from_json`` stops at the end of the first JSON value and ignores what follows. The text is
     therefore parsed as the first of two array elements: it is exactly one object only if the
     parser finds the mark in second place.
     """
-    members = ", ".join(f"{quote(name)}: STRING" for name in (*fields, _MARK))
-    framed = F.expr(f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":""}}]}}')""")
-    frame = F.from_json(framed, f"{_MARK} ARRAY<STRUCT<{members}>>, unparsed STRING", _STRICT_JSON)
-    items = f"frame.{_MARK}"
-    whole = f"""get({items}, 1).{_MARK} IS NOT NULL AND size({items}) = 2
-        AND frame.unparsed IS NULL AND is_valid_utf8({text})"""
-    parsed = extend(messages.withColumn("frame", frame), members=f"IF({whole}, {items}[0], NULL)")
-    return compute_once(parsed.drop("frame"), ["members"])
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    schema = f"{_MARK} ARRAY<{_texts_type([*fields, _MARK])}>, unparsed STRING"
+    items = F.col(f"frame.{_MARK}")
+    is_one_object = (
+        F.isnotnull(F.get(items, 1)[_MARK])
+        & (F.size(items) == 2)
+        & F.isnull("frame.unparsed")
+        & F.is_valid_utf8(text)
+    )
+    parsed = (
+        messages.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
+        .withColumn("members", F.when(is_one_object, F.get(items, 0)))
+        .drop("frame")
+    )
+    return compute_once(parsed, ["members"])
+
+
+def _texts_type(names: Sequence[str]) -> str:
+    members = ", ".join(f"{quote(name)}: STRING" for name in names)
+    return f"STRUCT<{members}>"

@@ -3,21 +3,23 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import all_of, bigint, double, quote
-from auscult.functions.validity import finite_or_null, in_range
-from auscult.operators.relational import extend, statistics
+from auscult.functions.sql import quote
+from auscult.functions.validity import finite_or_null, in_range_or_null
+from auscult.operators.relational import statistics
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 
 def drop_incomplete(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the records with no null or NaN in ``columns``, by filters that reach the scan."""
-    types = dict(records.dtypes)
-    present = [f"{quote(name)} IS NOT NULL" for name in columns]
-    numbers = [
-        f"NOT isnan({quote(name)})" for name in columns if types[name] in ("float", "double")
-    ]
-    return records.where(all_of([*present, *numbers]))
+    """Keep the records with no null or NaN in ``columns``.
+
+    Unlike the single check that ``dropna`` makes, these filters reach a Parquet scan.
+    """
+    floats = [name for name, kind in records.dtypes if kind in ("float", "double")]
+    checks = [f"{quote(name)} IS NOT NULL" for name in columns]
+    checks += [f"NOT isnan({quote(name)})" for name in columns if name in floats]
+    return records.where(" AND ".join(checks) or "true")
 
 
 def fit_fill_values(
@@ -27,13 +29,13 @@ def fit_fill_values(
 
     Ties go to the smaller code. A field without a usable value has None.
     """
-    wanted = {name: f"avg({finite_or_null(quote(name))})" for name in features.numerics}
+    wanted = {name: F.avg(finite_or_null(name)) for name in features.numerics}
     for name, top in features.codes.items():
-        wanted |= {(name, code): f"count_if({quote(name)} = {code})" for code in range(top + 1)}
-    found = statistics(train, wanted)
-    fills = {name: found[name] for name in features.numerics}
-    for name, top in features.codes.items():
-        counts = [found[name, code] for code in range(top + 1)]
+        column = F.col(name)
+        wanted[name] = F.array(*(F.count_if(column == code) for code in range(top + 1)))
+    fills = statistics(train, wanted)
+    for name in features.codes:
+        counts = fills[name]
         fills[name] = counts.index(max(counts)) if any(counts) else None
     return fills
 
@@ -42,10 +44,8 @@ def fill_missing(
     records: DataFrame, fills: Mapping[str, float | None], features: FeatureSet = ALL_FEATURES
 ) -> DataFrame:
     """Replace non-finite readings and out-of-range codes, and count them in ``n_missing``."""
-    usable = {name: finite_or_null(quote(name)) for name in features.numerics}
-    filled = {name: f"coalesce({usable[name]}, {double(fills[name])})" for name in usable}
-    for name, top in features.codes.items():
-        usable[name] = f"IF({in_range(quote(name), top)}, {quote(name)}, NULL)"
-        filled[name] = f"coalesce({usable[name]}, {bigint(fills[name])})"
-    gaps = " + ".join(f"CAST({value} IS NULL AS INT)" for value in usable.values())
-    return extend(records, **filled, n_missing=gaps)
+    usable = {name: finite_or_null(name) for name in features.numerics}
+    usable |= {name: in_range_or_null(name, top) for name, top in features.codes.items()}
+    filled = {name: F.coalesce(value, F.lit(fills[name])) for name, value in usable.items()}
+    gaps = sum((F.isnull(value).cast("int") for value in usable.values()), F.lit(0))
+    return records.withColumns({**filled, "n_missing": gaps})

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sql import array, double, one_row_each, quote, string
+from auscult.functions.columns import edges_below, name_at, or_unknown
 from auscult.models.layout import FeatureLayout
-from auscult.operators.confusion import UNKNOWN
 from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import running_totals
 from auscult.operators.profiling import holds_rank, value_counts
-from auscult.operators.relational import aggregate, aggregate_each, extend, summarize
+from auscult.operators.relational import aggregate_each
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 DRIFT_BINS = 10
@@ -21,11 +20,6 @@ SMALLEST_SHARE = 0.0001
 SKETCH_PRECISION = 14
 
 
-def month_of(time: str) -> str:
-    """SQL for the first day of a timestamp's month."""
-    return f"trunc(CAST({quote(time)} AS DATE), 'month')"
-
-
 def population_stability(
     baseline: DataFrame, live: DataFrame, period: str, features: FeatureSet = ALL_FEATURES
 ) -> DataFrame:
@@ -34,22 +28,31 @@ def population_stability(
     Codes are their own bins; readings are binned at the exact deciles of the valid baseline.
     Each input is read once.
     """
-    known = value_counts(baseline, features.names)
-    edges = _decile_edges(known.where(F.col("field").isin(*features.numerics)))
+    names, field = features.names, F.col("field")
+    known = value_counts(baseline, names)
+    edges = _decile_edges(known.where(field.isin(*features.numerics)))
     bins = max([DRIFT_BINS, *(top + 1 for top in features.codes.values())])
 
-    def bin_of(name: str, value: str) -> str:
+    def bin_of(name: str, column: str) -> Column:
         if name in features.codes:
-            return f"int({value})"
-        return " + ".join(f"int({value} > {double(edge)})" for edge in edges.get(name, ())) or "0"
-
-    cases = (f"WHEN {string(name)} THEN {bin_of(name, 'value')}" for name in features.names)
-    expected = _bin_shares(extend(known, bin=f"CASE field {' '.join(cases)} END"), ["field"], bins)
-    each = one_row_each({"field": string(f), "bin": bin_of(f, quote(f))} for f in features.names)
-    actual = _bin_shares(live.selectExpr(period, "1 AS n", each), ["field", period], bins)
-    terms = "zip_with(shares, expected, (a, b) -> (a - b) * ln(a / b))"
-    return actual.join(expected.selectExpr("field", "shares AS expected"), "field").selectExpr(
-        "field AS feature", period, "n", f"aggregate({terms}, 0D, (sum, term) -> sum + term) AS psi"
+            return edges_below(column, range(features.codes[name]))
+        return edges_below(column, edges.get(name, ()))
+
+    known_bin = F.coalesce(*(F.when(field == name, bin_of(name, "value")) for name in names))
+    expected = _bin_shares(known.withColumn("bin", known_bin), ["field"], bins)
+    each_bin = F.posexplode(F.array(*(bin_of(name, name) for name in names)))
+    live_counts = (
+        live.select(period, each_bin.alias("place", "bin"))
+        .groupBy("place", period, "bin")
+        .agg(F.count("*").alias("n"))
+        .withColumn("field", name_at(names, "place"))
+    )
+    terms = F.zip_with("shares", "expected", lambda a, b: (a - b) * F.ln(a / b))
+    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return (
+        _bin_shares(live_counts, ["field", period], bins)
+        .join(expected.select(field, F.col("shares").alias("expected")), "field")
+        .select(field.alias("feature"), period, "n", psi.alias("psi"))
     )
 
 
@@ -57,12 +60,12 @@ def outside_fitted_range(records: DataFrame, layout: FeatureLayout, by: Sequence
     """Per reading, how often and how far valid records leave the range it was scaled on."""
     summaries = (
         {
-            "field": string(name),
-            "n": "count(*)",
-            "n_below": f"count_if({quote(name)} < {double(lo)})",
-            "n_above": f"count_if({quote(name)} > {double(hi)})",
-            "min_scaled": layout.scaled(name, f"min({quote(name)})"),
-            "max_scaled": layout.scaled(name, f"max({quote(name)})"),
+            "field": name,
+            "n": F.count("*"),
+            "n_below": F.count_if(F.col(name) < lo),
+            "n_above": F.count_if(F.col(name) > hi),
+            "min_scaled": F.min(layout.scaled(name)),
+            "max_scaled": F.max(layout.scaled(name)),
         }
         for name, (lo, hi) in layout.ranges.items()
     )
@@ -81,31 +84,35 @@ def patients_by_region(messages: DataFrame, clinics: DataFrame, period: str) ->
         clinics.select("clinic_id", "region_name"),
         ["clinic_id"],
     )
-    keys = ["region_name", period]
-    sketches = aggregate(
-        extend(placed, region_name=f"coalesce(region_name, {UNKNOWN})"),
-        keys,
-        n="count(*)",
-        sketch=f"hll_sketch_agg(patient_id, {SKETCH_PRECISION})",
-    )
-    return summarize(
-        sketches.groupingSets([keys, keys[:1]], *keys),
-        n_messages="sum(n)",
-        patients="hll_sketch_estimate(hll_union_agg(sketch))",
+    return (
+        placed.groupBy(or_unknown("region_name").alias("region_name"), period)
+        .agg(
+            F.count("*").alias("n"),
+            F.hll_sketch_agg("patient_id", SKETCH_PRECISION).alias("sketch"),
+        )
+        .groupingSets([["region_name", period], ["region_name"]], "region_name", period)
+        .agg(
+            F.sum("n").alias("n_messages"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
+        )
     )
 
 
 def _decile_edges(counts: DataFrame) -> dict[str, list[float]]:
     """Each field's nine values at the ranks that divide it into tenths."""
-    totals = running_totals(counts, ["field"], "exact", ["n"])
-    tenths = totals.selectExpr("*", f"explode({array(range(1, DRIFT_BINS))}) AS k")
-    edges = tenths.where(holds_rank(f"(k * n_total + {DRIFT_BINS - 1}) DIV {DRIFT_BINS}"))
-    return dict(aggregate(edges, ["field"], edges="collect_list(value)").collect())
+    rank_rounded_up = F.expr(f"(edge * n_total + {DRIFT_BINS - 1}) DIV {DRIFT_BINS}")
+    return dict(
+        running_totals(counts, ["field"], "exact", ["n"])
+        .withColumn("edge", F.explode(F.lit(list(range(1, DRIFT_BINS)))))
+        .where(holds_rank(rank_rounded_up))
+        .groupBy("field")
+        .agg(F.collect_list("value"))
+        .collect()
+    )
 
 
-def _bin_shares(rows: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+def _bin_shares(counts: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Each group's total ``n`` and the floored share of it that lies in each ``bin``."""
-    counts = aggregate(rows, [*keys, "bin"], n="sum(n)")
-    floor = double(SMALLEST_SHARE)
-    shares = array(f"greatest(sum(IF(bin = {k}, n, 0)) / sum(n), {floor})" for k in range(bins))
-    return aggregate(counts, keys, n="sum(n)", shares=shares)
+    n, own_bin, floor = F.col("n"), F.col("bin"), F.lit(SMALLEST_SHARE)
+    shares = (F.greatest(F.sum(F.when(own_bin == k, n)) / F.sum(n), floor) for k in range(bins))
+    return counts.groupBy(*keys).agg(F.sum(n).alias("n"), F.array(*shares).alias("shares"))

@@ -8,50 +8,51 @@ affects the balance of the work and never the result.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import listed, named, over, quote
-from auscult.operators.relational import aggregate, extend, probe
+from auscult.functions.columns import summed, up_to_this_row
+from auscult.operators.relational import probe
 from auscult.sources.workspace import materialize
 from auscult.tuning import UNSPLIT_ROWS, shuffle_width
 
 SLICES_PER_TASK = 8
-UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def quantile_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
-    """Rising numbers that cut a numeric expression into at most ``slices`` similar shares.
+def quantile_cuts(rows: DataFrame, column: str, slices: int | None = None) -> list[float]:
+    """Rising numbers that cut a numeric column into at most ``slices`` similar shares.
 
     By default there are several slices for each task, or fewer if there are few rows.
     """
-    spark, size = rows.sparkSession, rows.count()
+    spark, values = rows.sparkSession, rows.select(F.col(column).cast("double"))
+    size = values.count()
     if slices is None:
         needed = math.ceil(size / UNSPLIT_ROWS.of(spark))
         slices = SLICES_PER_TASK * min(needed, shuffle_width(spark)) if needed > 1 else 1
     if slices < 2:
         return []
-    drawn = probe(rows, size, slices).selectExpr(f"double({value})").toArrow()[0].to_numpy()
-    finite = np.sort(drawn[np.isfinite(drawn)])
+    drawn = probe(values, size, slices).toArrow()[0].to_numpy()
+    shares = np.array_split(np.sort(drawn[np.isfinite(drawn)]), slices)
     # Adding zero turns -0.0 into 0.0.
-    return sorted(
-        {float(part[-1]) + 0.0 for part in np.array_split(finite, slices)[:-1] if len(part)}
-    )
+    return sorted({float(share[-1]) + 0.0 for share in shares[:-1] if len(share)})
 
 
 def slice_at(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
     """Add ``slice`` for a numeric column without nulls or NaN."""
     if not cuts:
-        return extend(rows, slice="0")
+        return rows.withColumn("slice", F.lit(0))
     finder = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="slice")
-    return extend(finder.transform(rows), slice="CAST(slice AS INT)")
+    return finder.transform(rows).withColumn("slice", F.col("slice").cast("int"))
 
 
 def slice_by_sorting(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``slice`` for columns of any type. The cuts are sampled, so the result is stored."""
-    return materialize(extend(rows.repartitionByRange(*columns), slice="spark_partition_id()"))
+    ranges = rows.repartitionByRange(*columns)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def running_totals(
@@ -67,21 +68,25 @@ def running_totals(
     ``order`` must be unique within a group; aggregate ties first, which also keeps a heavily
     repeated value from filling a slice.
     """
-    direction = "DESC" if descending else "ASC"
+    sort = F.desc if descending else F.asc
+    across_slices = up_to_this_row(keys, sort("slice"))
+    within_slice = up_to_this_row(["part"], sort(order))
+    offsets, before = [], {}
+    for name in amounts:
+        total, own, earlier = F.sum(name), F.col(name), f"{name}_before"
+        offsets.append((total.over(across_slices) - own).alias(earlier))
+        offsets.append(total.over(Window.partitionBy(*keys)).alias(f"{name}_total"))
+        before[earlier] = F.col(earlier) + total.over(within_slice) - own
+
     # One struct serves as window and join key: nulls match in it, and one shuffle does for both.
-    rows = extend(sliced, part=f"struct({listed([*keys, 'slice'])})")
-    parts = aggregate(sliced, [*keys, "slice"], **{name: f"sum({name})" for name in amounts})
-    across = over(keys, f"slice {direction}", UP_TO_THIS_ROW)
-    within = over(["part"], f"{quote(order)} {direction}", UP_TO_THIS_ROW)
-    offsets = parts.selectExpr(
-        f"struct({listed([*keys, 'slice'])}) AS part",
-        *named({f"{name}_before": f"sum({name}) {across} - {name}" for name in amounts}),
-        *named({f"{name}_total": f"sum({name}) {over(keys)}" for name in amounts}),
+    part = F.struct(*keys, "slice")
+    summaries = sliced.groupBy(*keys, "slice").agg(*summed(amounts))
+    return (
+        sliced.withColumn("part", part)
+        .join(summaries.select(part.alias("part"), *offsets), "part")
+        .withColumns(before)
+        .drop("part", "slice")
     )
-    before = {
-        f"{name}_before": f"{name}_before + sum({name}) {within} - {name}" for name in amounts
-    }
-    return extend(rows.join(offsets, "part"), **before).drop("part", "slice")
 
 
 def with_previous(
@@ -89,29 +94,42 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the group's preceding row, or null.
 
-    Only the first and last row of each slice meet in a window that spans the group.
+    Only the first and last row of each slice meet in a window that spans the group. The inner
+    rows already have their answer and stay in their slice's own lane.
     """
-    row = f"struct({listed(columns)})"
-    within = over([*keys, "slice"], quote(order))
-    is_inner = f"lag({row}) {within} IS NOT NULL AND lead({row}) {within} IS NOT NULL"
-    local = extend(sliced, previous=f"lag({row}) {within}", lane=f"IF({is_inner}, slice, NULL)")
-    across = over([*keys, "lane"], f"slice, {quote(order)}")
-    return extend(local, previous=f"coalesce(previous, lag({row}) {across})").drop("lane", "slice")
+    row = F.struct(*columns)
+    within_slice = Window.partitionBy(*keys, "slice").orderBy(order)
+    within_lane = Window.partitionBy(*keys, "lane").orderBy("slice", order)
+    preceding, following = F.lag(row).over(within_slice), F.lead(row).over(within_slice)
+    lane = F.when(F.isnotnull(preceding) & F.isnotnull(following), F.col("slice"))
+    return (
+        sliced.withColumns({"previous": preceding, "lane": lane})
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(within_lane)))
+        .drop("lane", "slice")
+    )
 
 
-def consecutive_ranges(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """All rows, as up to ``count`` frames of similar size in the order of a numeric expression.
+def consecutive_ranges(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """All rows, as up to ``count`` frames of similar size in the order of a whole-number column.
 
-    Rows without a position go with the first frame.
+    Rows in which it is null go with the first frame.
     """
-    bounds = sorted({math.floor(cut) for cut in quantile_cuts(rows, position, count)})
-    starts = ["true", *(f"{position} > {bound}" for bound in bounds)]
-    ends = [*(f"({position} <= {bound} OR {position} IS NULL)" for bound in bounds), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    cuts = quantile_cuts(rows, column, count)
+    bounds = sorted({math.floor(cut) for cut in cuts if cut < 2**63})
+    if not bounds:
+        return [rows]
+    position = F.col(column)
+    ranges = [
+        position.isNull() | (position <= bounds[0]),
+        *((position > start) & (position <= end) for start, end in pairwise(bounds)),
+        position > bounds[-1],
+    ]
+    return [rows.where(in_range) for in_range in ranges]
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str = "rank"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
 ) -> DataFrame:
     """The first ``n`` rows of each group. Spark keeps ``n`` per task before it shuffles."""
-    return extend(rows, **{rank: f"row_number() {over(keys, order)}"}).where(f"{rank} <= {n}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= n)

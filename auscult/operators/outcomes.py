@@ -1,36 +1,65 @@
-"""Relate exams to the diagnoses that are reported for them later."""
+"""Relate exams to the diagnoses that are reported for them later.
 
-from pyspark.sql import DataFrame
+Messages and reports are each reduced to one row per exam before they are joined.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.validity import is_labelled
 from auscult.operators.messages import decode_messages
 from auscult.operators.records import valid
-from auscult.operators.relational import aggregate
 from auscult.schema import FEATURES
 
-# Of two reports the greater wins: the later one, an undated one being earliest, then the higher id.
-REPORT_RANK = "struct(reported_at, report_id, label)"
 
-_LABELS_AN_EXAM = f"exam_id IS NOT NULL AND {is_labelled()}"
+def report_rank() -> Column:
+    """Of two reports the greater wins: the later, an undated one being earliest, then by id."""
+    return F.struct("reported_at", "report_id", "label")
 
 
 def message_labels(messages: DataFrame) -> DataFrame:
     """Per exam, the ``label`` of its last message that carried a usable one, valid or not."""
-    labelled = decode_messages(messages).where(_LABELS_AN_EXAM)
-    return aggregate(labelled, ["exam_id"], label="max_by(label, message_id)")
+    return _last_message(decode_messages(messages).where(is_labelled()), ["label"])
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
     """Per exam, its highest ranked usable ``report``, as a struct."""
-    return aggregate(reports.where(_LABELS_AN_EXAM), ["exam_id"], report=f"max({REPORT_RANK})")
+    usable = reports.where(F.isnotnull("exam_id") & is_labelled())
+    return usable.groupBy("exam_id").agg(F.max(report_rank()).alias("report"))
 
 
 def confirmed_exams(messages: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each exam that has a diagnosis: the features of its last valid message, and that label.
+    """Each exam that has a diagnosis: the features of its last valid message, and that label."""
+    exams = _last_message(valid(decode_messages(messages)), FEATURES)
+    return exams.join(_diagnoses(reports), "exam_id")
+
+
+def follow_up_rates(scored: DataFrame, reports: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and prediction, how many exams got a diagnosis and how many of those were ill.
 
-    Both sides are reduced to one row per exam before they are joined.
+    Where flagged exams are followed up more often than the others, metrics that are based on
+    diagnoses overstate sensitivity. An exam counts with its last scored message.
     """
-    exams = valid(decode_messages(messages.where("exam_id IS NOT NULL")))
-    latest = {name: f"max_by({name}, message_id)" for name in FEATURES}
-    labels = winning_reports(reports).select("exam_id", "report.label")
-    return aggregate(exams, ["exam_id"], **latest).join(labels, "exam_id")
+    keys = [*by, "prediction"]
+    return (
+        _last_message(scored, keys)
+        .join(_diagnoses(reports), "exam_id", "left")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("exams"),
+            F.count("label").alias("diagnosed"),
+            (F.count("label") / F.count("*")).alias("follow_up_rate"),
+            F.avg("label").alias("disease_rate"),
+        )
+    )
+
+
+def _last_message(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    latest = (F.max_by(name, "message_id").alias(name) for name in columns)
+    return messages.where(F.isnotnull("exam_id")).groupBy("exam_id").agg(*latest)
+
+
+def _diagnoses(reports: DataFrame) -> DataFrame:
+    return winning_reports(reports).select("exam_id", "report.label")

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import array, double, one_row_each, over, quote, string
+from auscult.functions.columns import name_at, one_row_each, summed, up_to_this_row
 from auscult.functions.validity import finite_or_null, is_finite
 from auscult.operators.ordering import running_totals, slice_by_sorting
-from auscult.operators.relational import aggregate, aggregate_each, extend, small_table
+from auscult.operators.relational import aggregate_each, small_table
+from auscult.operators.sketches import quantile_summary
 
 
 def value_shares(rows: DataFrame, column: str = "label") -> DataFrame:
     """Each value of a column, null included, with its count ``n`` and its ``share`` of all rows."""
-    return aggregate(rows, [column], n="count(*)", share=f"try_divide(count(*), {rows.count()})")
+    counts = rows.groupBy(column).agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.try_divide("n", F.lit(rows.count())))
 
 
 def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -21,24 +24,28 @@ def value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Large whole numbers can share a double, so ``exact`` keeps them apart and in order.
     """
-    types = dict(rows.dtypes)
+    types, keys = dict(rows.dtypes), ["place", "value", "whole"]
     cells = one_row_each(
         {
             "place": place,
-            "value": f"CAST({quote(name)} AS DOUBLE)",
-            "whole": quote(name) if types[name] == "bigint" else "0L",
+            "value": rows[name].cast("double"),
+            "whole": rows[name] if types[name] == "bigint" else 0,
         }
         for place, name in enumerate(fields)
     )
-    counts = aggregate(rows.selectExpr(cells), ["place", "value", "whole"], n="count(*)")
-    sliced = slice_by_sorting(counts, ["place", "value", "whole"])
-    field = f"{array(map(string, fields))}[place] AS field"
-    return sliced.selectExpr(field, "value", "(value, whole) AS exact", "n", "slice")
+    counts = rows.select(cells).groupBy(*keys).agg(F.count("*").alias("n"))
+    return slice_by_sorting(counts, keys).select(
+        name_at(fields, "place").alias("field"),
+        "value",
+        F.struct("value", "whole").alias("exact"),
+        "n",
+        "slice",
+    )
 
 
-def holds_rank(rank: str) -> str:
-    """SQL for whether a counted value, with running totals, is the one at ``rank`` from 1."""
-    return f"(n_before < {rank} AND {rank} <= n_before + n)"
+def holds_rank(rank: Column) -> Column:
+    """Whether a counted value, with running totals, is the one at ``rank`` from 1."""
+    return rank.between(F.expr("n_before + 1"), F.expr("n_before + n"))
 
 
 def profile_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -46,35 +53,36 @@ def profile_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     The rows are read once; everything else follows from the counts per value.
     """
-    counts = value_counts(rows, fields)
-    finite = is_finite("value")
-    amounts = extend(
-        counts,
-        n_null="IF(value IS NULL, n, 0)",
-        n_nonfinite=f"IF(NOT {finite}, n, 0)",
-        n=f"IF({finite}, n, 0)",
-        amount=f"IF({finite}, n * value, 0)",
-        value=f"IF({finite}, value, NULL)",
+    n, value, finite = F.col("n"), F.col("value"), is_finite("value")
+    amounts = value_counts(rows, fields).withColumns(
+        {
+            "n_null": F.when(F.isnull(value), n),
+            "n_nonfinite": F.when(~finite, n),
+            "n": F.when(finite, n).otherwise(0),
+            "amount": F.when(finite, n * value).otherwise(0),
+            "value": F.when(finite, value),
+        }
     )
-    lower = f"max(value) FILTER (WHERE {holds_rank('(n_total + 1) DIV 2')})"
-    upper = f"max(value) FILTER (WHERE {holds_rank('(n_total + 2) DIV 2')})"
-    squares = "sum(n * pow(value - try_divide(amount_total, n_total), 2))"
-    profile = aggregate(
-        running_totals(amounts, ["field"], "exact", ["n", "amount"]),
-        ["field"],
-        n_null="sum(n_null)",
-        n_nonfinite="sum(n_nonfinite)",
-        n_finite="sum(n)",
-        n_distinct="count(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-        mean="try_divide(sum(amount), sum(n))",
-        std_dev=f"sqrt(try_divide({squares}, sum(n) - 1))",
-        median=f"{lower} / 2 + {upper} / 2",
+    lower_middle = F.max(F.when(holds_rank(F.expr("(n_total + 1) DIV 2")), value))
+    upper_middle = F.max(F.when(holds_rank(F.expr("(n_total + 2) DIV 2")), value))
+    squares = F.sum(n * (value - F.try_divide("amount_total", "n_total")) ** 2)
+    profile = (
+        running_totals(amounts, ["field"], "exact", ["n", "amount"])
+        .groupBy("field")
+        .agg(
+            *summed(["n_null", "n_nonfinite"]),
+            F.sum(n).alias("n_finite"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.try_divide(F.sum("amount"), F.sum(n)).alias("mean"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std_dev"),
+            (lower_middle / 2 + upper_middle / 2).alias("median"),
+        )
     )
     names = small_table(rows.sparkSession, zip(fields), "field STRING")
-    zeros = dict.fromkeys(["n_null", "n_nonfinite", "n_finite", "n_distinct"], 0)
-    return names.join(profile, "field", "left").na.fill(zeros)
+    counts = ["n_null", "n_nonfinite", "n_finite", "n_distinct"]
+    return names.join(profile, "field", "left").na.fill(0, counts)
 
 
 def percentiles(
@@ -82,62 +90,57 @@ def percentiles(
     fields: Sequence[str],
     by: Sequence[str],
     percents: Sequence[int],
-    accuracy: int = 2000,
+    error: float = 0.001,
 ) -> DataFrame:
-    """Percentiles of each field's finite values, with a rank error of about 1 / ``accuracy``."""
-    shares = array(double(percent / 100) for percent in percents)
-    sketches = (
-        {
-            "field": string(name),
-            "n": f"count({finite_or_null(quote(name))})",
-            "estimates": f"percentile_approx({finite_or_null(quote(name))}, {shares}, {accuracy})",
-        }
-        for name in fields
-    )
+    """Percentiles of each field's finite values, whose ranks are off by at most ``error`` × n."""
+    finite = rows.withColumns({name: finite_or_null(name) for name in fields})
+    keys, weight = ["field", *by], F.sum("weight")
+    share = weight.over(up_to_this_row(keys, "value")) / weight.over(Window.partitionBy(*keys))
+    reached = F.when(100 * F.col("share") >= F.col("pct"), F.col("value"))
     return (
-        aggregate_each(rows, by, sketches)
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr("field", *by, f"{array(percents)}[place] AS pct", "n", "estimate")
+        quantile_summary(finite, by, fields, error)
+        .withColumn("share", share)
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .groupBy(*keys, "pct")
+        .agg(F.sum("n").alias("n"), F.coalesce(F.min(reached), F.max("value")).alias("estimate"))
     )
 
 
 def correlations(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two finite fields in one pass; null if either is constant."""
-
-    def spread(name: str) -> str:
-        return f"IF(min({quote(name)}) < max({quote(name)}), stddev_pop({quote(name)}), NULL)"
-
+    spreads = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in fields}
     pairs = (
         {
-            "field_a": string(a),
-            "field_b": string(b),
-            "n": "count(*)",
-            "r": f"try_divide(covar_pop({quote(a)}, {quote(b)}), {spread(a)} * {spread(b)})",
+            "field_a": a,
+            "field_b": b,
+            "n": F.count("*"),
+            "correlation": F.try_divide(F.covar_pop(a, b), spreads[a] * spreads[b]),
         }
         for a, b in combinations(sorted(fields), 2)
     )
-    ratios = aggregate_each(rows, [], pairs)
-    return extend(ratios, correlation="IF(abs(r) > 1, sign(r), r)").drop("r")
+    raw = F.col("correlation")
+    clipped = F.when(F.abs(raw) > 1, F.signum(raw)).otherwise(raw)
+    return aggregate_each(rows, [], pairs).withColumn("correlation", clipped)
 
 
 def label_association(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Pearson's chi-square and Cramér's V between a 0/1 label and each code of small range."""
-    combos = aggregate(rows, codes, n="count(*)", positives="sum(label)")
-    each_code = one_row_each({"field": string(name), "code": quote(name)} for name in codes)
-    cells = aggregate(
-        combos.selectExpr("n", "positives", each_code),
-        ["field", "code"],
-        n="sum(n)",
-        positives="sum(positives)",
-    )
-    rates = extend(cells, rate=f"sum(positives) {over(['field'])} / sum(n) {over(['field'])}")
+    n, positives, field = F.sum("n"), F.sum("positives"), Window.partitionBy("field")
     # With two labels, the two cells of a code differ from their expectations by the same amount.
-    term = "try_divide(pow(positives - n * rate, 2), n * rate * (1 - rate))"
-    tests = aggregate(
-        rates,
-        ["field"],
-        n="sum(n)",
-        chi_square=f"coalesce(sum({term}), 0)",
-        dof="CAST(IF(sum(positives) IN (0, sum(n)), 0, count(*) - 1) AS INT)",
+    term = F.expr("try_divide(pow(positives - n * rate, 2), n * rate * (1 - rate))")
+    has_both_labels = positives.between(1, n - 1)
+    return (
+        rows.groupBy(*codes)
+        .agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
+        .unpivot(["n", "positives"], list(codes), "field", "code")
+        .groupBy("field", "code")
+        .agg(*summed(["n", "positives"]))
+        .withColumn("rate", positives.over(field) / n.over(field))
+        .groupBy("field")
+        .agg(
+            n.alias("n"),
+            F.coalesce(F.sum(term), F.lit(0.0)).alias("chi_square"),
+            F.when(has_both_labels, F.count("*") - 1).otherwise(0).cast("int").alias("dof"),
+        )
+        .withColumn("cramers_v", F.when(F.col("dof") > 0, F.sqrt(F.try_divide("chi_square", "n"))))
     )
-    return extend(tests, cramers_v="IF(dof > 0, sqrt(chi_square / n), NULL)")

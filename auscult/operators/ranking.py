@@ -5,59 +5,59 @@ Inputs have a ``label`` of 0 or 1 and a finite score; ``by`` names grouping colu
 slice by slice, so neither a huge group nor a much-repeated score lands in one task.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.metrics import CONFUSION_CELLS, is_flagged
-from auscult.functions.sql import array, double, listed, over, quote
+from auscult.functions.columns import summed, up_to_this_row
+from auscult.functions.metrics import CONFUSION_CELLS, RATIOS, is_flagged
 from auscult.operators.confusion import with_ratios
 from auscult.operators.joins import join_lookup
-from auscult.operators.ordering import UP_TO_THIS_ROW, quantile_cuts, running_totals, slice_at
-from auscult.operators.relational import aggregate, extend
+from auscult.operators.ordering import quantile_cuts, running_totals, slice_at
+from auscult.operators.sketches import quantile_summary
 from auscult.sources.workspace import materialize
 
 Z_95 = 1.96
 
-_LABEL_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
-_SUMMED_COUNTS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
-_AUC = "try_divide(ordered_pairs, double(positives) * negatives)"
+_LABELS = {"positives": 1, "negatives": 0}
 
 
 def score_counts(
-    scored: DataFrame, by: Sequence[str], score: str = "score", **sums: str
+    scored: DataFrame, by: Sequence[str], score: str = "score", totals: Sequence[str] = ()
 ) -> DataFrame:
     """``positives`` and ``negatives`` at each distinct ``score``, with its ``slice``."""
-    rows = extend(scored, score=quote(score))
-    counts = aggregate(rows, [*by, "score"], **_LABEL_COUNTS, **sums)
-    return slice_at(counts, "score", quantile_cuts(rows, "score"))
+    labels = (F.count_if(F.col("label") == label).alias(name) for name, label in _LABELS.items())
+    counts = scored.groupBy(*by, F.col(score).alias("score")).agg(*labels, *summed(totals))
+    return slice_at(counts, "score", quantile_cuts(scored, score))
 
 
 def area_under_roc(
-    scored: DataFrame, by: Sequence[str] = (), score: str = "score", **sums: str
+    scored: DataFrame, by: Sequence[str] = (), score: str = "score", totals: Sequence[str] = ()
 ) -> DataFrame:
     """``positives``, ``negatives`` and ``auc``, ties counting half; null with a single label.
 
-    A pair lies either within one slice or across two, and the same count serves for both.
-    ``sums`` are further additive aggregates of the rows to compute on the way.
+    ``totals`` names further columns to add up on the way.
     """
-    counts = score_counts(scored, by, score, **sums)
-    per_slice = _ordered_pairs(counts, ["slice", *by], "score", sums)
-    return extend(_ordered_pairs(per_slice, by, "slice", sums), auc=_AUC).drop("ordered_pairs")
+    counts = score_counts(scored, by, score, totals)
+    return _area(counts, by, **{name: F.sum(name) for name in totals})
 
 
 def evaluation_report(
     scored: DataFrame, by: Sequence[str] = (), score: str = "probability"
 ) -> DataFrame:
-    """The confusion counts, their five ratios and the ROC AUC, from one aggregation."""
-    cells = {
-        cell: f"count_if(label = {label} AND {is_flagged(quote(score))} = {bool(predicted)})"
-        for cell, (label, predicted) in CONFUSION_CELLS.items()
-    }
-    areas = area_under_roc(scored, by, score, **cells).na.fill(0, list(cells))
-    report = with_ratios(areas.drop(*_LABEL_COUNTS))
-    return report.select(*(name for name in report.columns if name != "auc"), "auc")
+    """The confusion counts, their five ratios and the ROC AUC, all from the counts per score."""
+    flagged = is_flagged("score")
+    areas = _area(
+        score_counts(scored, by, score),
+        by,
+        tp=_sum_where(flagged, "positives"),
+        fp=_sum_where(flagged, "negatives"),
+        tn=_sum_where(~flagged, "negatives"),
+        fn=_sum_where(~flagged, "positives"),
+    )
+    report = with_ratios(areas.na.fill(0, list(CONFUSION_CELLS)))
+    return report.select(*by, "n", *CONFUSION_CELLS, *RATIOS, "auc")
 
 
 def approximate_auc(
@@ -65,41 +65,47 @@ def approximate_auc(
 ) -> DataFrame:
     """``area_under_roc`` to within ``error``, in one pass that shuffles only quantile sketches.
 
-    Each label's scores are replaced by k evenly spaced quantiles. That moves their distribution
-    function, and so the area, by at most 1 / 2k plus the sketch's rank error, whatever the ties.
+    Each label's scores are replaced by a summary. That moves their distribution function, and so
+    the area, by at most half of ``error``, whatever the ties.
     """
-    points = math.ceil(2 / error)
-    shares = array(double((k + 0.5) / points) for k in range(points))
-    quantiles = f"percentile_approx({quote(score)}, {shares}, {math.ceil(5 / error)})"
-    sketches = aggregate(scored, [*by, "label"], n="count(*)", quantiles=quantiles)
-    samples = sketches.selectExpr(*by, "label", "n", "posexplode(quantiles) AS (place, score)")
-    exact = {f"label_{label}": f"sum(IF(label = {label} AND place = 0, n, 0))" for label in (0, 1)}
-    counts = aggregate(samples, [*by, "score"], **_LABEL_COUNTS, **exact)
-    return _ordered_pairs(counts, by, "score", exact).selectExpr(
-        *by, "label_1 AS positives", "label_0 AS negatives", f"{_AUC} AS auc"
+    sums = []
+    for name, label in _LABELS.items():
+        has_label = F.col("label") == label
+        sums.append(_sum_where(has_label, "weight").alias(name))
+        sums.append(_sum_where(has_label, "n").alias(f"exact_{name}"))
+    summary = quantile_summary(scored, [*by, "label"], [score], error / 2)
+    weights = summary.groupBy(*by, "value").agg(*sums)
+    areas = _merge_bands(weights, by, "value", summed(f"exact_{name}" for name in _LABELS))
+    return areas.select(
+        *by, *(F.col(f"exact_{name}").alias(name) for name in _LABELS), _auc().alias("auc")
     )
 
 
 def roc_points(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """For each distinct score as ``threshold``, the rows and rates at or above it."""
-    return _from_the_top(scored, by, score).selectExpr(
+    return _from_the_top(scored, by, score).select(
         *by,
-        "score AS threshold",
+        F.col("score").alias("threshold"),
         "tp",
         "fp",
-        "try_divide(tp, positives_total) AS tpr",
-        "try_divide(fp, negatives_total) AS fpr",
+        F.try_divide("tp", "positives_total").alias("tpr"),
+        F.try_divide("fp", "negatives_total").alias("fpr"),
     )
 
 
 def mean_precision(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """``average_precision``: the mean, over the positives, of the precision at their score."""
-    return aggregate(
-        _from_the_top(scored, by, score),
-        by,
-        n="sum(positives + negatives)",
-        prevalence="sum(positives) / sum(positives + negatives)",
-        average_precision="try_divide(sum(positives * (tp / (tp + fp))), sum(positives))",
+    positives = F.sum("positives")
+    n = positives + F.sum("negatives")
+    precisions = F.expr("sum(positives * (tp / (tp + fp)))")
+    return (
+        _from_the_top(scored, by, score)
+        .groupBy(*by)
+        .agg(
+            n.alias("n"),
+            (positives / n).alias("prevalence"),
+            F.try_divide(precisions, positives).alias("average_precision"),
+        )
     )
 
 
@@ -107,11 +113,11 @@ def thresholds_reaching(
     scored: DataFrame, by: Sequence[str], target_percents: Sequence[int], score: str = "score"
 ) -> DataFrame:
     """For each target sensitivity, the highest score that reaches it, and its false alarms."""
-    needed = "target_pct * positives_total"
-    points = _from_the_top(scored, by, score)
+    needed = F.col("target_pct") * F.col("positives_total")
     return (
-        points.selectExpr("*", f"explode({array(target_percents)}) AS target_pct")
-        .where(f"100 * tp >= {needed} AND 100 * positives_before < {needed}")
+        _from_the_top(scored, by, score)
+        .withColumn("target_pct", F.explode(F.lit(list(target_percents))))
+        .where((100 * F.col("positives_before") < needed) & (needed <= 100 * F.col("tp")))
         .selectExpr(
             *by,
             "target_pct",
@@ -126,23 +132,33 @@ def thresholds_reaching(
 
 
 def auc_with_interval(scored: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
-    """ROC AUC with DeLong's standard error and 95% interval, given two rows of each label."""
-    points = _from_the_top(scored, by, score).where("least(positives_total, negatives_total) > 1")
-    placements = extend(
-        points,
-        positives_place="(negatives_total - fp + negatives / 2) / negatives_total",
-        negatives_place="(tp - positives / 2) / positives_total",
+    """ROC AUC with DeLong's standard error and 95% interval, given two rows of each label.
+
+    A row's placement is the share of the other label's rows that it is correctly ordered with.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    positive_placement = F.expr("(negatives_total - fp + negatives / 2) / negatives_total")
+    negative_placement = F.expr("(tp - positives / 2) / positives_total")
+    auc = F.sum(positives * positive_placement) / F.sum(positives)
+
+    def variance_of_mean(rows: Column, placement: Column) -> Column:
+        spread = F.sum(rows * placement**2) / F.sum(rows) - auc**2
+        return F.greatest(spread, F.lit(0.0)) / (F.sum(rows) - 1)
+
+    std_error = F.sqrt(
+        variance_of_mean(positives, positive_placement)
+        + variance_of_mean(negatives, negative_placement)
     )
-    auc = "(sum(positives * positives_place) / sum(positives))"
-    variances = (
-        f"greatest(sum({n} * pow({n}_place, 2)) / sum({n}) - pow({auc}, 2), 0) / (sum({n}) - 1)"
-        for n in _LABEL_COUNTS
+    margin = Z_95 * F.col("std_error")
+    return (
+        _from_the_top(scored, by, score)
+        .where(F.least("positives_total", "negatives_total") > 1)
+        .groupBy(*by)
+        .agg(auc.alias("auc"), std_error.alias("std_error"))
+        .where(F.isnotnull("auc"))
+        .withColumn("ci_low", F.greatest(F.col("auc") - margin, F.lit(0.0)))
+        .withColumn("ci_high", F.least(F.col("auc") + margin, F.lit(1.0)))
     )
-    return extend(
-        aggregate(placements, by, auc=auc, std_error=f"sqrt({' + '.join(variances)})"),
-        ci_low=f"greatest(auc - {double(Z_95)} * std_error, 0)",
-        ci_high=f"least(auc + {double(Z_95)} * std_error, 1)",
-    ).where("auc IS NOT NULL")
 
 
 def decile_lift(
@@ -153,63 +169,107 @@ def decile_lift(
     Most scores lie within one tenth and are counted whole. Only the rows of the nine or fewer
     scores that straddle a border are ranked one by one.
     """
-    rows = extend(scored, score=quote(score))
-    tie = f"struct({listed([*by, 'score'])}) AS tie"
-    runs = _from_the_top(rows, by, "score").selectExpr(
-        tie,
-        "positives",
-        "positives + negatives AS n",
-        "positives_before + negatives_before AS start",
-        "positives_total + negatives_total AS size",
+    rows = scored.select(*by, F.col(score).alias("score"), tiebreak, "label")
+    tie = F.struct(*by, "score")
+    runs = materialize(
+        _from_the_top(rows, by, "score")
+        .withColumn("tie", tie)
+        .selectExpr(
+            "tie",
+            "positives",
+            "positives + negatives AS n",
+            "positives_before + negatives_before AS start",
+            "positives_total + negatives_total AS size",
+        )
     )
-    runs = materialize(runs)
-    straddles = "10 * start DIV size < 10 * (start + n - 1) DIV size"
+    straddles = F.size(_tenths_of_run()) > 1
     borders = runs.where(straddles).select("tie", "start", "size")
-    marked = join_lookup(rows.selectExpr(tie, tiebreak, "label"), borders, ["tie"])
-    at_border, keys = marked.where("size IS NOT NULL"), [*borders.columns, tiebreak]
-    tied = materialize(aggregate(at_border, keys, positives="count_if(label = 1)", n="count(*)"))
+    tied = materialize(
+        join_lookup(rows.select(tie.alias("tie"), tiebreak, "label"), borders, ["tie"])
+        .where(F.isnotnull("size"))
+        .groupBy(*borders.columns, tiebreak)
+        .agg(F.count_if(F.col("label") == 1).alias("positives"), F.count("*").alias("n"))
+    )
     sliced = slice_at(tied, tiebreak, quantile_cuts(tied, tiebreak))
-    ranked = extend(running_totals(sliced, ["tie"], tiebreak, ["n"]), start="start + n_before")
-    return _count_tenths(runs.where(f"NOT ({straddles})").union(ranked.select(runs.columns)), by)
+    ranked = (
+        running_totals(sliced, ["tie"], tiebreak, ["n"])
+        .withColumn("start", F.col("start") + F.col("n_before"))
+        .select(runs.columns)
+    )
+    return _count_tenths(runs.where(~straddles).union(ranked), by)
+
+
+def _tenths_of_run() -> Column:
+    """The tenths, from 0, that ``n`` rows from position ``start`` of ``size`` rows fall into."""
+    return F.expr("sequence(10 * start DIV size, 10 * (start + n - 1) DIV size)")
 
 
 def _count_tenths(runs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum runs of ``n`` rows from position ``start``, sharing out those that straddle."""
-    tenths = "sequence(10 * start DIV size, 10 * (start + n - 1) DIV size)"
-    first, end = "(tenth * size + 9) DIV 10", "((tenth + 1) * size + 9) DIV 10"
-    shares = extend(
-        runs.selectExpr("tie.*", "positives", "n", "start", "size", f"explode({tenths}) AS tenth"),
-        decile="CAST(tenth + 1 AS INT)",
-        inside=f"least(start + n, {end}) - greatest(start, {first})",
-    )
-    deciles = aggregate(
-        shares,
-        [*by, "decile"],
-        n="sum(inside)",
-        positives="sum(CAST(rint(positives * (inside / n)) AS BIGINT))",
-        min_score="min(score)",
+    """Sum runs of rows by tenth. A run that straddles consists of copies, and is shared out."""
+    first, end = F.expr("(tenth * size + 9) DIV 10"), F.expr("((tenth + 1) * size + 9) DIV 10")
+    n, positives = F.col("n"), F.col("positives")
+    inside = F.least(F.col("start") + n, end) - F.greatest("start", first)
+    deciles = (
+        runs.select("tie.*", n, positives, "start", "size")
+        .withColumn("tenth", F.explode(_tenths_of_run()))
+        .groupBy(*by, (F.col("tenth") + 1).cast("int").alias("decile"))
+        .agg(
+            F.sum(inside).alias("n"),
+            F.sum(F.rint(positives * (inside / n)).cast("bigint")).alias("positives"),
+            F.min("score").alias("min_score"),
+        )
     )
-    all_positives = f"sum(positives) {over(by)}"
-    return extend(
-        deciles,
-        lift=f"try_divide(positives / n, {all_positives} / sum(n) {over(by)})",
-        captured=f"try_divide(sum(positives) {over(by, 'decile')}, {all_positives})",
+    group = Window.partitionBy(*by)
+    all_positives = F.sum(positives).over(group)
+    so_far = F.sum(positives).over(up_to_this_row(by, "decile"))
+    return deciles.select(
+        "*",
+        F.try_divide(positives / n, all_positives / F.sum(n).over(group)).alias("lift"),
+        F.try_divide(so_far, all_positives).alias("captured"),
     )
 
 
 def _from_the_top(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """The counts per score with running totals from the highest score down."""
     counts = score_counts(scored, by, score)
-    totals = running_totals(counts, by, "score", list(_LABEL_COUNTS), descending=True)
-    return extend(totals, tp="positives_before + positives", fp="negatives_before + negatives")
+    return running_totals(counts, by, "score", list(_LABELS), descending=True).selectExpr(
+        "*", "positives_before + positives AS tp", "negatives_before + negatives AS fp"
+    )
+
 
+def _area(counts: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
+    """The area from counts per score. A pair lies either within one slice or across two."""
+    named_sums = [total.alias(name) for name, total in sums.items()]
+    slices = _merge_bands(counts, ["slice", *by], "score", named_sums)
+    groups = _merge_bands(slices, by, "slice", summed(sums), F.col("ordered_pairs"))
+    return groups.select(*by, *_LABELS, *sums, _auc().alias("auc"))
 
-def _ordered_pairs(
-    counts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str]
+
+def _merge_bands(
+    bands: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    sums: Sequence[Column],
+    pairs_within: Column | None = None,
 ) -> DataFrame:
-    """Merge ordered bands of rows, adding up the pairs in which the positive ranks higher."""
-    within = "ordered_pairs" if "ordered_pairs" in counts.columns else "positives / 2 * negatives"
-    lower = f"(sum(negatives) {over(keys, order, UP_TO_THIS_ROW)} - negatives)"
-    bands = extend(counts, ordered_pairs=f"{within} + double(positives) * {lower}")
-    carried = {name: f"sum({name})" for name in (*sums, "ordered_pairs")}
-    return aggregate(bands, keys, **_SUMMED_COUNTS, **carried)
+    """Merge ordered bands of rows, adding up the ``ordered_pairs`` whose positive ranks higher.
+
+    Unless ``pairs_within`` counts those inside a band, its rows are tied and count half.
+    """
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+    if pairs_within is None:
+        pairs_within = positives * negatives / 2
+    lower_negatives = F.sum(negatives).over(up_to_this_row(keys, order)) - negatives
+    return (
+        bands.withColumn("ordered_pairs", pairs_within + positives * lower_negatives)
+        .groupBy(*keys)
+        .agg(*summed([*_LABELS, "ordered_pairs"]), *sums)
+    )
+
+
+def _auc() -> Column:
+    return F.expr("try_divide(ordered_pairs, double(positives) * negatives)")
+
+
+def _sum_where(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))

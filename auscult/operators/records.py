@@ -2,24 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from auscult.functions.parsing import read_number
-from auscult.functions.sql import quote
 from auscult.functions.validity import is_labelled, is_valid, rejection_reason
-from auscult.operators.relational import compute_once, extend
+from auscult.operators.relational import compute_once
 from auscult.schema import ALL_FEATURES, FIELD_TYPES, TARGET, FeatureSet
 
 
 def cast_fields(
-    texts: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES, plain: str = "false"
+    texts: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES, plain: str | None = None
 ) -> DataFrame:
     """Read text columns as numbers. Text that is not a number becomes null and never raises.
 
     ``plain`` may name a column that marks the rows whose texts are only digits and points.
     """
-    numbers = {name: read_number(quote(name), kind, plain) for name, kind in field_types.items()}
-    return compute_once(extend(texts, **numbers), list(field_types))
+    numbers = {name: read_number(name, kind, plain) for name, kind in field_types.items()}
+    return compute_once(texts.withColumns(numbers), list(field_types))
 
 
 def with_label(records: DataFrame, target: str = TARGET) -> DataFrame:
@@ -34,18 +34,25 @@ def valid(records: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
 
 def trainable(records: DataFrame, features: FeatureSet = ALL_FEATURES) -> DataFrame:
     """The valid records whose label is 0 or 1."""
-    return valid(records, features).where(is_labelled())
+    return records.where(is_valid(features) & is_labelled())
 
 
 def screen(
     records: DataFrame, features: FeatureSet = ALL_FEATURES, *, labelled: bool = False
 ) -> DataFrame:
-    """Keep every record, adding its ``status``, 'accepted' or 'rejected', and the ``reason``."""
-    return with_status(extend(records, reason=rejection_reason(features, labelled=labelled)))
+    """Keep every record, adding its ``status`` and the ``reason`` why it cannot be used."""
+    return with_status(records, rejection_reason(features, labelled=labelled))
 
 
-def with_status(records: DataFrame) -> DataFrame:
-    return extend(records, status="IF(reason IS NULL, 'accepted', 'rejected')")
+def with_status(records: DataFrame, reason: Column) -> DataFrame:
+    """Add ``reason`` and ``status``, which is 'rejected' if there is a reason, else 'accepted'."""
+    status = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    return records.withColumn("reason", reason).withColumn("status", status)
+
+
+def only_if_rejected(name: str) -> Column:
+    """A column of raw input, kept only where someone will need it to find the fault."""
+    return F.when(F.isnotnull("reason"), F.col(name))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

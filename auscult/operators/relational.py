@@ -1,45 +1,30 @@
-"""Shorthands for projecting and grouping with SQL text."""
+"""General table operations that the other operators share."""
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from auscult.functions.sql import array, listed, named, quote, struct
+from auscult.functions.columns import one_row_each
+from auscult.functions.sql import quote
 
 PROBES_PER_PART = 100
 
 
-def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add columns, or replace them in place, in one projection."""
-    kept = {name: quote(name) for name in rows.columns}
-    return rows.selectExpr(*(kept | dict(zip(columns, named(columns)))).values())
-
-
-def summarize(groups: GroupedData, /, **aggregates: str) -> DataFrame:
-    """Compute named aggregates for groups, rollups or cubes."""
-    return groups.agg(*map(F.expr, named(aggregates)))
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row for each value of ``keys``, or one in all without keys."""
-    return summarize(rows.groupBy(*keys), **aggregates)
-
-
 def aggregate_each(
-    rows: DataFrame, keys: Sequence[str], summaries: Iterable[Mapping[str, str]]
+    rows: DataFrame, keys: Sequence[str], summaries: Iterable[Mapping[str, object]]
 ) -> DataFrame:
     """For each value of ``keys``, one row per mapping of aggregates, all in one pass."""
-    together = aggregate(rows, keys, each=array(map(struct, summaries)))
-    return together.selectExpr(*keys, "inline(each)")
+    return rows.groupBy(*keys).agg(one_row_each(summaries))
 
 
-def statistics(rows: DataFrame, aggregates: Mapping[Hashable, str]) -> dict:
+def statistics(rows: DataFrame, aggregates: Mapping[Hashable, Column]) -> dict:
     """Compute aggregates over all rows in one pass and return their values."""
-    return dict(zip(aggregates, rows.selectExpr(*aggregates.values()).first()))
+    [[values]] = rows.select(F.struct(*aggregates.values()).alias("values")).collect()
+    return dict(zip(aggregates, values))
 
 
 def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +35,22 @@ def compute_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It never pushes a filter below the generator that produces its input.
     """
     others = [quote(name) for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({listed(columns)})))")
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quote, columns))})))")
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle or state.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Called before
+    it, this leaves that task one copy per batch, however often the row is repeated.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def probe(rows: DataFrame, size: int, parts: int) -> DataFrame:

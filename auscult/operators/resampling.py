@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.metrics import CONFUSION_CELLS, RATIOS, ratio
-from auscult.functions.sql import double, one_row_each, string
+from auscult.functions.columns import one_row_each
+from auscult.functions.metrics import CONFUSION_CELLS, RATIOS, ratio, ratio_base
 from auscult.operators.confusion import confusion_counts
-from auscult.operators.relational import aggregate
 from auscult.operators.splitting import SEED
 
 
@@ -40,19 +39,23 @@ def bootstrap_intervals(
             draws.append([counts, *resampled.tolist()])
         return pa.array(draws, pa.list_(pa.list_(pa.int64())))
 
-    counts = confusion_counts(scored, by).where("tp + fp + tn + fn > 0")
-    draws = F.posexplode(observed_and_resampled(F.array(*CONFUSION_CELLS))).alias("draw", "cells")
-    cells = (f"cells[{place}] AS {cell}" for place, cell in enumerate(CONFUSION_CELLS))
+    draws = observed_and_resampled(F.array(*CONFUSION_CELLS))
     each_metric = one_row_each(
-        {"metric": string(name), "base": RATIOS[name][1], "value": ratio(name)} for name in metrics
+        {"metric": name, "base": ratio_base(name), "value": ratio(name)} for name in metrics
+    )
+    resampled_value, tail = F.when(F.col("draw") > 0, F.col("value")), (1 - coverage) / 2
+    return (
+        confusion_counts(scored, by)
+        .where("tp + fp + tn + fn > 0")
+        .select(*by, F.posexplode(draws).alias("draw", "cells"))
+        .withColumns({cell: F.get("cells", place) for place, cell in enumerate(CONFUSION_CELLS)})
+        .select(*by, "draw", each_metric)
+        .groupBy(*by, "metric")
+        .agg(
+            F.min_by("base", "draw").alias("n"),
+            F.min_by("value", "draw").alias("estimate"),
+            F.percentile(resampled_value, tail).alias("ci_low"),
+            F.percentile(resampled_value, 1 - tail).alias("ci_high"),
+        )
+        .where("n > 0")
     )
-    matrices = counts.select(*by, draws).selectExpr(*by, "draw", *cells)
-    tail = (1 - coverage) / 2
-    return aggregate(
-        matrices.selectExpr(*by, "draw", each_metric),
-        [*by, "metric"],
-        n="max(base) FILTER (WHERE draw = 0)",
-        estimate="max(value) FILTER (WHERE draw = 0)",
-        ci_low=f"percentile(value, {double(tail)}) FILTER (WHERE draw > 0)",
-        ci_high=f"percentile(value, {double(1 - tail)}) FILTER (WHERE draw > 0)",
-    ).where("n > 0")

@@ -4,7 +4,9 @@ A logistic model is a column expression and runs in generated code. Forests and
 would make methods too long for the JVM to compile well, so they run on Arrow batches.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,27 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from auscult.functions.metrics import is_flagged, prediction, sigmoid
-from auscult.functions.sql import array, double, quote, string
 from auscult.functions.validity import rejection_reason
 from auscult.models.classifiers import Logistic
 from auscult.models.model import Model
 from auscult.operators.messages import decode_messages
-from auscult.operators.records import screen, valid, with_status
-from auscult.operators.relational import extend
+from auscult.operators.missing import fill_missing
+from auscult.operators.records import only_if_rejected, screen, valid, with_status
 from auscult.schema import FeatureSet
 
 
-def log_odds(model: Model) -> str:
-    """SQL for the log-odds of a logistic model."""
-    pairs = zip(model.classifier.weights, model.layout.slots(), strict=True)
-    terms = [f"{double(weight)} * {slot}" for weight, slot in pairs]
-    return f"({' + '.join([*terms, double(model.classifier.intercept)])})"
+def log_odds(model: Model) -> Column:
+    """The log-odds of a logistic model."""
+    return model.layout.weighted_sum(model.classifier.weights) + model.classifier.intercept
 
 
 def probability(model: Model) -> Column:
     """The model's probability of label 1 for a valid record."""
     if isinstance(model.classifier, Logistic):
-        return F.expr(sigmoid(log_odds(model)))
+        return sigmoid(log_odds(model))
     names, scorer = model.layout.features.names, model.scorer()
 
     @F.arrow_udf(DoubleType())
@@ -40,18 +39,17 @@ def probability(model: Model) -> Column:
         arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
         return pa.array(scorer(dict(zip(names, arrays))))
 
-    return model_probability(*map(quote, names))
+    return model_probability(*names)
 
 
 def score(records: DataFrame, model: Model) -> DataFrame:
     """Add ``probability`` and ``prediction`` to valid records."""
-    return extend(records.withColumn("probability", probability(model)), prediction=prediction())
+    return _with_scores(records, probability(model))
 
 
 def score_screened(screened: DataFrame, model: Model) -> DataFrame:
     """Score the accepted records; the rejected ones stay, with null scores."""
-    chance = F.when(F.expr("reason IS NULL"), probability(model))
-    return extend(screened.withColumn("probability", chance), prediction=prediction())
+    return _with_scores(screened, F.when(F.isnull("reason"), probability(model)))
 
 
 def screen_and_score(
@@ -74,21 +72,33 @@ def score_messages(
     ``features`` are those a message must have; by default, the ones that the model reads.
     """
     fault = rejection_reason(features or model.layout.features)
-    reason = f"IF(malformed, 'value is not a JSON object', {fault})"
-    screened = with_status(extend(decode_messages(messages), reason=reason))
-    return score_screened(screened, model).selectExpr(
-        *(quote(name) for name in messages.columns if name != "value"),
-        f"{string(model.name)} AS model_name",
+    reason = F.when(F.col("malformed"), "value is not a JSON object").otherwise(fault)
+    return score_screened(with_status(decode_messages(messages), reason), model).select(
+        *(name for name in messages.columns if name != "value"),
+        F.lit(model.name).alias("model_name"),
         "label",
         "probability",
         "prediction",
         "malformed",
-        "IF(reason IS NULL, NULL, value) AS value",
+        only_if_rejected("value").alias("value"),
         "reason",
         "status",
     )
 
 
+def score_provisionally(
+    messages: DataFrame, model: Model, fills: Mapping[str, float | None]
+) -> DataFrame:
+    """Score the well-formed messages that are not valid, with ``fills`` in place of their gaps.
+
+    ``n_missing`` says how many features were filled in, and so how far to trust the score.
+    """
+    features = model.layout.features
+    has_gaps = ~F.col("malformed") & F.isnotnull(rejection_reason(features))
+    filled = fill_missing(decode_messages(messages).where(has_gaps), fills, features)
+    return score(valid(filled, features), model)
+
+
 def score_with_each(
     records: DataFrame, models: Sequence[Model]
 ) -> tuple[DataFrame, Mapping[str, str]]:
@@ -104,12 +114,14 @@ def score_ensemble(records: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score valid records with the mean of several models, and show how far they disagree."""
     scored, columns = score_with_each(records, models)
     members = list(columns.values())
-    mean = f"(({' + '.join(members)}) / {len(members)})"
-    return extend(
-        scored,
-        probability=mean,
-        prediction=prediction(mean),
-        votes=" + ".join(f"CAST({is_flagged(member)} AS INT)" for member in members),
-        lowest=f"array_min({array(members)})",
-        highest=f"array_max({array(members)})",
-    ).drop(*members)
+    spread = {
+        "votes": reduce(operator.add, (is_flagged(member).cast("int") for member in members)),
+        "lowest": F.array_min(F.array(*members)),
+        "highest": F.array_max(F.array(*members)),
+    }
+    mean = reduce(operator.add, map(F.col, members)) / len(members)
+    return _with_scores(scored, mean).withColumns(spread).drop(*members)
+
+
+def _with_scores(records: DataFrame, chance: Column) -> DataFrame:
+    return records.withColumn("probability", chance).withColumn("prediction", prediction())

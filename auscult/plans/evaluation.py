@@ -4,11 +4,11 @@ They use the log's rows with a label of 0 or 1 and a score from 0 to 1.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import month_of
 from auscult.functions.metrics import prediction
 from auscult.operators import calibration, confusion, ranking
-from auscult.operators.monitoring import month_of
-from auscult.operators.relational import extend
 from auscult.operators.resampling import bootstrap_intervals
 from auscult.plans.inputs import IS_USABLE_SCORE, logged_scores
 from auscult.sources.catalog import load_table
@@ -30,7 +30,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and ratios of every logged model, even one without a usable row."""
     log = load_table(spark, data_dir, "score_log")
-    judged = extend(log, prediction=f"IF({IS_USABLE_SCORE}, {prediction('score')}, NULL)")
+    judged = log.withColumn("prediction", F.when(F.expr(IS_USABLE_SCORE), prediction("score")))
     return confusion.classification_metrics(judged, _MODEL)
 
 
@@ -85,7 +85,7 @@ def clinic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC AUC per month to within 0.005, from one pass over the log."""
-    scores = extend(logged_scores(spark, data_dir), month=month_of("scored_at"))
+    scores = logged_scores(spark, data_dir).withColumn("month", month_of("scored_at"))
     return ranking.approximate_auc(scores, [*_MODEL, "month"])
 
 

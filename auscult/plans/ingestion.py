@@ -3,20 +3,18 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.jobs.loading import CSV_MESSAGE, load_csv, load_messages, publish_csv, publish_records
 from auscult.operators.csv_lines import audit_files
 from auscult.operators.messages import field_faults, parse_messages
-from auscult.operators.relational import extend
-from auscult.plans.inputs import csv_folder, with_archive_ids
+from auscult.plans.inputs import archived_messages, csv_folder, with_archive_ids
 from auscult.schema import FEATURES, FIELDS
 from auscult.sources.catalog import load_for_parsing, load_table
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 from auscult.streaming.scoring import decode_topic
 
-_VALUE_AS_TEXT = "CAST(value AS STRING) AS value"
-
 
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training files as a typed table, with cells bound by position."""
@@ -27,7 +25,7 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training and replay file, whether its header is right and how many lines are."""
     training, replay = (
-        extend(load_for_parsing(spark, data_dir, table), source=f"'{table}'")
+        load_for_parsing(spark, data_dir, table).withColumn("source", F.lit(table))
         for table in ("training_lines", "replay_lines")
     )
     return audit_files(training.union(replay), ["source", "file_id"])
@@ -37,20 +35,20 @@ def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the held-back files, and show each message with its fields as read back."""
     topic = FolderTopic(f"{scratch_folder(spark)}/topic", CSV_MESSAGE)
     publish_csv(spark, csv_folder(spark, data_dir, "replay_lines"), topic)
-    texts = (f"nullif({name}, '') AS {name}" for name in FIELDS)
+    texts = (F.nullif(name, F.lit("")).alias(name) for name in FIELDS)
     messages = parse_messages(with_archive_ids(topic.read(spark)))
-    return messages.selectExpr("file_id", "line_no", *texts, _VALUE_AS_TEXT)
+    return messages.select("file_id", "line_no", *texts, F.col("value").cast("string"))
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived messages as a flat, typed table."""
-    messages = load_for_parsing(spark, data_dir, "topic_messages").select("message_id", "value")
+    messages = archived_messages(spark, data_dir).select("message_id", "value")
     return load_messages(messages, scratch_folder(spark))
 
 
 def message_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the messages is missing, unreadable or out of range."""
-    return field_faults(load_for_parsing(spark, data_dir, "topic_messages"))
+    return field_faults(archived_messages(spark, data_dir))
 
 
 def replay_records_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -64,4 +62,4 @@ def replay_records_stream(spark: SparkSession, data_dir: str, batches: int = 3)
     files = len(sending.read(spark).inputFiles())
     receiving = FolderTopic(sending.folder, schema, files_per_batch=math.ceil(files / batches))
     records = decode_topic(spark, receiving, f"{folder}/output")
-    return records.selectExpr("record_id", *FEATURES, "label", _VALUE_AS_TEXT)
+    return records.select("record_id", *FEATURES, "label", F.col("value").cast("string"))

@@ -3,15 +3,14 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.functions.metrics import prediction
-from auscult.functions.validity import is_labelled
 from auscult.models.model import Model
 from auscult.models.store import models_in_store, save_model
 from auscult.operators.ordering import consecutive_ranges
 from auscult.operators.outcomes import confirmed_exams
 from auscult.operators.records import with_label
-from auscult.operators.relational import extend
 from auscult.sources.catalog import (
     SCHEMAS,
     leaves_cores_idle,
@@ -29,7 +28,7 @@ from auscult.tuning import task_count
 SERVING_MODEL = "logistic_full"
 ALL_MODELS = ("logistic_numeric", "logistic_full", "forest", "perceptron")
 
-IS_USABLE_SCORE = f"({is_labelled()} AND score >= 0 AND score <= 1)"
+IS_USABLE_SCORE = "label IN (0, 1) AND score >= 0 AND score <= 1"
 
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 64 << 20
 # The state of a smaller archive is sure to fit in memory.
@@ -41,16 +40,21 @@ def exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(load_table(spark, data_dir, "exam_records"))
 
 
+def archived_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the topic, not yet decoded."""
+    return load_for_parsing(spark, data_dir, "topic_messages")
+
+
 def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scores that can be judged, each with its ``prediction``."""
     usable = load_table(spark, data_dir, "score_log").where(IS_USABLE_SCORE)
-    return extend(usable, prediction=prediction("score"))
+    return usable.withColumn("prediction", prediction("score"))
 
 
 def diagnosed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams in the messages for which a diagnosis was reported, labelled with it."""
-    messages = load_for_parsing(spark, data_dir, "topic_messages")
-    return confirmed_exams(messages, load_table(spark, data_dir, "outcome_reports"))
+    reports = load_table(spark, data_dir, "outcome_reports")
+    return confirmed_exams(archived_messages(spark, data_dir), reports)
 
 
 def saved_models(spark: SparkSession, data_dir: str, *names: str) -> list[Model]:
@@ -82,7 +86,7 @@ def csv_folder(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def with_archive_ids(rows: DataFrame) -> DataFrame:
     """Give rows read from restored files the numeric ``file_id`` that they have in the archive."""
-    return extend(rows, file_id="CAST(file_id AS BIGINT)")
+    return rows.withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def archived_topic(
@@ -97,8 +101,7 @@ def archived_topic(
 def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterator[FolderTopic]:
     """Replay the messages to a new topic in the order of their ids, yielding it after each part."""
     topic = FolderTopic(f"{scratch_folder(spark)}/topic")
-    messages = load_for_parsing(spark, data_dir, "topic_messages")
-    for delivery in consecutive_ranges(messages, "message_id", count):
+    for delivery in consecutive_ranges(archived_messages(spark, data_dir), "message_id", count):
         topic.publish(delivery)
         yield topic
 

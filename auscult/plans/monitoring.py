@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.functions.columns import month_of
 from auscult.functions.validity import is_labelled
 from auscult.operators import monitoring, profiling
 from auscult.operators.messages import decode_messages
+from auscult.operators.outcomes import follow_up_rates
 from auscult.operators.records import trainable, valid
-from auscult.operators.relational import extend
-from auscult.operators.scoring import scored_exams
-from auscult.plans.inputs import exams, serving_model
-from auscult.schema import CODES, FIELDS, NUMERICS, TARGET
-from auscult.sources.catalog import load_for_parsing, load_table
+from auscult.operators.scoring import score, scored_exams
+from auscult.plans.inputs import archived_messages, exams, serving_model
+from auscult.schema import CODES, FIELDS, NUMERICS, TARGET, FeatureSet
+from auscult.sources.catalog import load_table
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,18 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.population_stability(valid(exams(spark, data_dir)), live, "month")
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the serving model's live scores are from those of the records."""
+    model = serving_model(spark, data_dir)
+    baseline = score(valid(exams(spark, data_dir)), model)
+    live = scored_exams(_monthly_messages(spark, data_dir), model)
+    drift = monitoring.population_stability(baseline, live, "month", FeatureSet(("probability",)))
+    return drift.drop("feature")
+
+
 def inputs_outside_fitted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading and clinic, how often live values leave the serving model's ranges."""
-    live = valid(decode_messages(load_for_parsing(spark, data_dir, "topic_messages")))
+    live = valid(decode_messages(archived_messages(spark, data_dir)))
     return monitoring.outside_fitted_range(
         live, serving_model(spark, data_dir).layout, ["clinic_id"]
     )
@@ -61,6 +71,11 @@ def flagged_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.patients_by_region(flagged, load_table(spark, data_dir, "clinics"), "month")
 
 
+def diagnosis_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinic, how many of the flagged and of the other exams ever got a diagnosis."""
+    scored = scored_exams(archived_messages(spark, data_dir), serving_model(spark, data_dir))
+    return follow_up_rates(scored, load_table(spark, data_dir, "outcome_reports"), ["clinic_id"])
+
+
 def _monthly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = load_for_parsing(spark, data_dir, "topic_messages")
-    return extend(messages, month=monitoring.month_of("received_at"))
+    return archived_messages(spark, data_dir).withColumn("month", month_of("received_at"))

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from auscult.plans.inputs_sql import EXAMS, MESSAGES, each, scored
+from auscult.plans.inputs_sql import EXAMS, MESSAGES, REPORTED, each, scored
 from auscult.schema import CODES, FEATURES, FIELDS, NUMERICS, TARGET
 
 
@@ -69,6 +69,32 @@ SELECT field AS feature, a.month, a.n, sum((a.share - b.share) * ln(a.share / b.
 FROM shares a JOIN shares b USING (field, bin) WHERE a.month IS NOT NULL AND b.month IS NULL
 GROUP BY ALL"""
 
+SCORE_DRIFT = f"""
+WITH RECURSIVE {EXAMS}, {MESSAGES}, dated AS (
+    SELECT NULL::DATE AS month, is_valid, {each("{f}", FEATURES)} FROM exams
+    UNION ALL SELECT {_MONTH}, is_valid, {each("{f}", FEATURES)} FROM messages
+), {scored("dated", "logistic_full")}, edges AS MATERIALIZED (
+    SELECT [sorted[ceil(k * len(sorted) / 10)::INT] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT list(probability ORDER BY probability) AS sorted FROM scored WHERE month IS NULL)
+), binned AS (
+    SELECT month, list(len([c FOR c IN cuts IF c < probability])) AS bins
+    FROM scored, edges GROUP BY month
+), shares AS (
+    SELECT month, len(bins) AS n, bin,
+        greatest(len([b FOR b IN bins IF b = bin]) / len(bins), 0.0001) AS share
+    FROM binned, range(10) AS numbers(bin))
+SELECT a.month, a.n, sum((a.share - b.share) * ln(a.share / b.share)) AS psi
+FROM shares a JOIN shares b USING (bin) WHERE a.month IS NOT NULL AND b.month IS NULL
+GROUP BY ALL"""
+
+DIAGNOSIS_FOLLOW_UP = f"""
+WITH RECURSIVE {MESSAGES}, {REPORTED}, {scored("messages", "logistic_full")}, latest AS (
+    SELECT exam_id, clinic_id, prediction FROM scored WHERE exam_id IS NOT NULL
+    QUALIFY message_id = max(message_id) OVER (PARTITION BY exam_id))
+SELECT clinic_id, prediction, count(*) AS exams, count(label) AS diagnosed,
+    count(label) / count(*) AS follow_up_rate, avg(label) AS disease_rate
+FROM latest LEFT JOIN reported USING (exam_id) GROUP BY clinic_id, prediction"""
+
 INPUTS_OUTSIDE_FITTED_RANGE = f"""
 WITH {MESSAGES}, fitted AS (
     SELECT unnest(ranges, recursive := true) FROM saved_models WHERE model_name = 'logistic_full')

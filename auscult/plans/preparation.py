@@ -1,6 +1,7 @@
 """Queries that split, clean and encode records for training."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.jobs.preparation import prepare_forms, write_feature_vectors, write_splits
 from auscult.models.layout import FeatureLayout
@@ -8,7 +9,6 @@ from auscult.operators.categories import category_dictionary
 from auscult.operators.features import fit_layout, one_hot, scale_numerics
 from auscult.operators.missing import drop_incomplete, fill_missing, fit_fill_values
 from auscult.operators.records import accepted, valid, with_label
-from auscult.operators.relational import extend
 from auscult.operators.splitting import split_by_key
 from auscult.plans.inputs import exams
 from auscult.schema import ALL_FEATURES, CODES, FEATURES, NUMERIC_FEATURES, NUMERICS, FeatureSet
@@ -54,7 +54,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     if layout := fit_layout(train, FeatureSet(codes=CODES), observed_widths=True):
         encoded = one_hot(records, layout)
     else:
-        encoded = extend(records, **dict.fromkeys(columns, "CAST(NULL AS ARRAY<DOUBLE>)"))
+        encoded = records.withColumns(dict.fromkeys(columns, F.lit(None).cast("array<double>")))
     return encoded.select("record_id", "split", *columns)
 
 

@@ -1,14 +1,22 @@
 """Queries that score the exam records with the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.jobs.scoring import evaluate_models, merge_predictions, report_models, score_table
-from auscult.operators.explaining import accuracy_lost_by_shuffling, leading_reasons
+from auscult.operators.explaining import (
+    accuracy_lost_by_shuffling,
+    leading_reasons,
+    risk_along_each_feature,
+)
+from auscult.operators.histories import changes_between_visits, reversed_by_correction
+from auscult.operators.missing import fit_fill_values
 from auscult.operators.ordering import top_per_group
 from auscult.operators.records import accepted, preview, trainable, valid
-from auscult.operators.scoring import score, score_ensemble
+from auscult.operators.scoring import score, score_ensemble, score_provisionally, scored_exams
 from auscult.plans.inputs import (
     ALL_MODELS,
+    archived_messages,
     diagnosed_exams,
     exams,
     model_folder,
@@ -43,7 +51,8 @@ def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_per_clinic(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Each clinic's exams with the highest predicted risk, ties going to the lower record id."""
     scored = score(valid(exams(spark, data_dir)), serving_model(spark, data_dir))
-    top = top_per_group(scored, ["clinic_id"], "probability DESC, record_id", places, "risk_rank")
+    riskiest_first = [F.desc("probability"), "record_id"]
+    top = top_per_group(scored, ["clinic_id"], riskiest_first, places, "risk_rank")
     return top.select("record_id", "clinic_id", "risk_rank", "patient_id", "probability")
 
 
@@ -61,19 +70,43 @@ def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model's mean risk if every record had a given value of one feature."""
+    return risk_along_each_feature(valid(exams(spark, data_dir)), serving_model(spark, data_dir))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy the saved perceptron loses when each feature is shuffled."""
     [model] = saved_models(spark, data_dir, "perceptron")
     return accuracy_lost_by_shuffling(trainable(exams(spark, data_dir)), model, "record_id")
 
 
+def score_incomplete_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provisional scores for the messages that are set aside, gaps filled from the records."""
+    model, fills = serving_model(spark, data_dir), fit_fill_values(exams(spark, data_dir))
+    scored = score_provisionally(archived_messages(spark, data_dir), model, fills)
+    return scored.select("message_id", "n_missing", "probability", "prediction")
+
+
+def corrected_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exams whose prediction was reversed by a later message that corrected their values."""
+    model = serving_model(spark, data_dir)
+    return reversed_by_correction(scored_exams(archived_messages(spark, data_dir), model))
+
+
+def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How patients' predictions change from one visit to the next."""
+    model = serving_model(spark, data_dir)
+    return changes_between_visits(score(valid(exams(spark, data_dir)), model))
+
+
 def rescore_and_merge(
     spark: SparkSession, data_dir: str, changed_on: str = "2024-10-01"
 ) -> DataFrame:
     """The stored predictions after the full model takes over from the numeric one."""
     old, new = saved_models(spark, data_dir, "logistic_numeric", "logistic_full")
     records, table = valid(exams(spark, data_dir)), scratch_folder(spark)
-    earlier = records.where(f"loaded_at < TIMESTAMP_NTZ '{changed_on}'")
+    earlier = records.where(F.col("loaded_at") < F.to_timestamp_ntz(F.lit(changed_on)))
     merge_predictions(earlier, old, "record_id", table)
     return merge_predictions(records, new, "record_id", table)
 

@@ -1,6 +1,18 @@
 """What the scoring queries return, in DuckDB SQL."""
 
-from auscult.plans.inputs_sql import CELLS, EXAMS, FINITE, MESSAGES, RATIOS, REPORTED, areas, scored
+from auscult.plans.inputs_sql import (
+    CELLS,
+    EXAMS,
+    FINITE,
+    MESSAGES,
+    RATIOS,
+    REPORTED,
+    VALID,
+    areas,
+    each,
+    scored,
+)
+from auscult.schema import CODES, FEATURES, NUMERICS
 
 _SCORES = "SELECT record_id, label, probability, prediction FROM scored"
 
@@ -76,3 +88,63 @@ WITH RECURSIVE {MESSAGES}, {REPORTED}, confirmed AS (
 {areas("scored", "model_name", "probability")},
 counts AS (SELECT model_name, count(*) AS n, {CELLS} FROM scored GROUP BY model_name)
 SELECT counts.*, {RATIOS}, auc FROM counts JOIN areas USING (model_name)"""
+
+PARTIAL_DEPENDENCE = f"""
+WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")}, grid AS (
+    SELECT c.field AS feature, unnest(range(c.width + 1))::DOUBLE AS value
+    FROM (SELECT unnest(code_widths) AS c FROM models)
+    UNION ALL
+    SELECT r.field, r.lo + unnest(range(5)) / 4 * (r.hi - r.lo)
+    FROM (SELECT unnest(ranges) AS r FROM models)
+), overrides AS MATERIALIZED (
+    SELECT feature, value, weights, intercept,
+        flatten([[if(c.field = feature, (value = i)::DOUBLE, NULL) FOR i IN range(c.width)]
+            FOR c IN code_widths])
+        || [if(r.field = feature, (value - r.lo) / (r.hi - r.lo), NULL) FOR r IN ranges] AS forced
+    FROM grid, models)
+SELECT feature, value,
+    avg(1 / (1 + exp(-intercept - list_sum(
+        [p[1] * coalesce(p[2], p[3]) FOR p IN list_zip(weights, forced, vector)]))))
+        AS mean_probability
+FROM vectors, overrides GROUP BY feature, value"""
+
+_MEAN = "(SELECT avg({f}) FROM exam_records WHERE isfinite({f}::DOUBLE))"
+_MODE = """(SELECT {f} FROM exam_records WHERE {f} BETWEEN 0 AND {top}
+    GROUP BY {f} ORDER BY count(*) DESC, {f} LIMIT 1)"""
+
+SCORE_INCOMPLETE_MESSAGES = f"""
+WITH RECURSIVE {MESSAGES}, usual AS (
+    SELECT {each(_MEAN + " AS {f}", NUMERICS)}, {each(_MODE + " AS {f}", CODES)}
+), gaps AS (
+    SELECT message_id, {each("if(isfinite({f}::DOUBLE), {f}, NULL) AS {f}", NUMERICS)},
+        {each("if({f} BETWEEN 0 AND {top}, {f}, NULL) AS {f}", CODES)}
+    FROM messages WHERE NOT malformed AND NOT is_valid
+), filled AS (
+    SELECT *, {VALID} AS is_valid FROM (
+        SELECT message_id, {each("(gaps.{f} IS NULL)::INT", FEATURES, " + ")} AS n_missing,
+            {each("coalesce(gaps.{f}, usual.{f}) AS {f}", FEATURES)}
+        FROM gaps, usual)
+), {scored("filled", "logistic_full")}
+SELECT message_id, n_missing, probability, prediction FROM scored"""
+
+CORRECTED_PREDICTIONS = f"""
+WITH RECURSIVE {MESSAGES}, {scored("messages", "logistic_full")}, histories AS (
+    SELECT exam_id,
+        list(message_id ORDER BY coalesce(sent_at, received_at), message_id) AS ids,
+        list(probability ORDER BY coalesce(sent_at, received_at), message_id) AS risks
+    FROM scored WHERE exam_id IS NOT NULL GROUP BY exam_id)
+SELECT exam_id, ids[1] AS first_message_id, risks[1] AS first_probability,
+    ids[-1] AS last_message_id, risks[-1] AS last_probability
+FROM histories WHERE (risks[1] > 0.5) != (risks[-1] > 0.5)"""
+
+RISK_TRANSITIONS = f"""
+WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")}, visits AS (
+    SELECT *, dense_rank() OVER (PARTITION BY patient_id ORDER BY examined_at::DATE) AS visit
+    FROM scored WHERE patient_id IS NOT NULL AND examined_at IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY patient_id, examined_at::DATE ORDER BY examined_at DESC, record_id DESC))
+SELECT a.prediction AS previous_prediction, b.prediction, count(*) AS n,
+    avg(b.examined_at::DATE - a.examined_at::DATE) AS mean_days,
+    avg(b.probability - a.probability) AS mean_change
+FROM visits a JOIN visits b ON a.patient_id = b.patient_id AND a.visit + 1 = b.visit
+GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.jobs.labels import merge_reports, store_message_labels
 from auscult.models.store import save_model
@@ -11,6 +12,7 @@ from auscult.operators.records import accepted
 from auscult.plans.inputs import (
     ALL_MODELS,
     SERVING_MODEL,
+    archived_messages,
     archived_topic,
     model_folder,
     model_folders,
@@ -20,7 +22,7 @@ from auscult.plans.inputs import (
     with_archive_ids,
 )
 from auscult.schema import ALL_FEATURES
-from auscult.sources.catalog import load_for_parsing, load_table
+from auscult.sources.catalog import load_table
 from auscult.sources.csv_files import restore_csv_files
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
@@ -29,10 +31,13 @@ from auscult.streaming import monitors, outcomes, patients, retraining, scoring
 
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's score, or whether it was malformed or invalid."""
-    status = "IF(malformed, 'malformed', IF(reason IS NULL, 'scored', 'invalid'))"
-    return _replay(spark, data_dir, scoring.score_topic).selectExpr(
-        "message_id", f"{status} AS status", "label", "probability", "prediction"
+    status = (
+        F.when(F.col("malformed"), "malformed")
+        .when(F.isnotnull("reason"), "invalid")
+        .otherwise("scored")
     )
+    scores = _replay(spark, data_dir, scoring.score_topic).withColumn("status", status)
+    return scores.select("message_id", "status", "label", "probability", "prediction")
 
 
 def stream_restart_new_model(
@@ -41,10 +46,10 @@ def stream_restart_new_model(
     """The scores of a stream that is stopped on a date and restarted with the full model."""
     folder = scratch_folder(spark)
     topic, serving = FolderTopic(f"{folder}/topic"), f"{folder}/model"
-    messages = load_for_parsing(spark, data_dir, "topic_messages")
-    before = f"received_at < TIMESTAMP_NTZ '{changed_on}'"
+    messages = archived_messages(spark, data_dir)
+    before = F.col("received_at") < F.to_timestamp_ntz(F.lit(changed_on))
     models = saved_models(spark, data_dir, "logistic_numeric", "logistic_full")
-    for model, arrived in zip(models, (before, f"NOT {before}")):
+    for model, arrived in zip(models, (before, ~before)):
         save_model(spark, model, serving)
         topic.publish(messages.where(arrived))
         scores = scoring.score_topic(
@@ -126,8 +131,9 @@ def stream_retraining(spark: SparkSession, data_dir: str, deliveries: int = 4) -
 def merge_outcome_labels(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Each exam's best known label once all diagnoses are merged into the messages' labels."""
     table, reports = scratch_folder(spark), load_table(spark, data_dir, "outcome_reports")
-    labels = store_message_labels(load_for_parsing(spark, data_dir, "topic_messages"), table)
-    for delivery in consecutive_ranges(reports, "unix_date(CAST(received_at AS DATE))", deliveries):
+    labels = store_message_labels(archived_messages(spark, data_dir), table)
+    dated = reports.withColumn("day", F.unix_date(F.col("received_at").cast("date")))
+    for delivery in consecutive_ranges(dated, "day", deliveries):
         labels = merge_reports(delivery, table)
     return labels.drop("reported_at")
 

@@ -7,21 +7,23 @@ Jobs that must point at the line they reject work on a *lines* frame: ``file_id`
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from auscult.functions.sql import over, quote, string
+from auscult.functions.columns import up_to_this_row
+from auscult.functions.sql import quote
 from auscult.operators.joins import join_lookup
 from auscult.operators.records import cast_fields
-from auscult.operators.relational import aggregate, extend
 from auscult.schema import FIELD_TYPES
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
-from auscult.tuning import batch_bytes, task_count
+from auscult.tuning import batch_bytes, overridden, shuffle_width, task_count
 
 _SHORTEST_PIECE, _LONGEST_PIECE = 5_000, 3_000_000
-_BOM = string("\N{BYTE ORDER MARK}")
+_BOM = "\N{BYTE ORDER MARK}"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_PIECE_PATTERN = string(r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$")
+_PIECE_PATTERN = r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_csv(
@@ -37,7 +39,10 @@ def read_csv(
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all files below ``folder``; ``file_id`` is the path within it."""
-    return number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
+    # Left alone, Spark starts one task for each subfolder that it lists.
+    with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))}):
+        text = spark.read.options(**_TEXT_OPTIONS).text(folder)
+    return number_lines(_with_origin(text), folder)
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,17 +60,17 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     the sizes of the blocks before it. The lines themselves are not shuffled. They are stored
     first, because two scans of the same files need not be cut into the same blocks.
     """
-    key = {"task": "spark_partition_id()", "origin": "xxhash64(path, block)"}
-    lines = materialize(extend(text, **key, serial="monotonically_increasing_id()"))
-    blocks = aggregate(lines, [*key, "path", "block"], size="count(*)", first_serial="min(serial)")
-    first_line = f"coalesce(try_cast(regexp_extract(path, {_PIECE_PATTERN}, 2) AS BIGINT), 1)"
-    earlier_lines = f"sum(size) {over(['path'], 'block')} - size"
-    shifts = blocks.selectExpr(
-        *key,
-        f"{_file_id(text.sparkSession, folder)} AS file_id",
-        f"{first_line} + {earlier_lines} - first_serial AS shift",
+    key = {"task": F.spark_partition_id(), "origin": F.xxhash64("path", "block")}
+    lines = materialize(text.withColumns({**key, "serial": F.monotonically_increasing_id()}))
+    start_of_piece = F.regexp_extract("path", _PIECE_PATTERN, 2).try_cast("bigint")
+    earlier_lines = F.sum("size").over(up_to_this_row(["path"], "block")) - F.col("size")
+    shift = F.coalesce(start_of_piece, F.lit(1)) + earlier_lines - F.col("first_serial")
+    shifts = materialize(
+        lines.groupBy(*key, "path", "block")
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+        .select(*key, _file_id(text.sparkSession, folder).alias("file_id"), shift.alias("shift"))
     )
-    return join_lookup(lines, materialize(shifts), list(key)).selectExpr(
+    return join_lookup(lines, shifts, list(key)).selectExpr(
         "file_id",
         "serial + shift AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
@@ -83,16 +88,17 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int | None
     tasks = task_count(spark, size / _LONGEST_PIECE)
     if lines_per_piece is None:
         lines_per_piece = min(max(size // (4 * tasks), _SHORTEST_PIECE), _LONGEST_PIECE)
-    piece = over(["file_id", "piece"], "line_no")
-    gap = f"coalesce(line_no - lag(line_no) {piece} - 1, 0)"
+    line_no, piece = F.col("line_no"), Window.partitionBy("file_id", "piece").orderBy("line_no")
+    gap = F.coalesce(line_no - F.lag(line_no).over(piece) - 1, F.lit(0)).cast("int")
     # Readers drop one byte order mark from the start of a file.
-    mark = f"IF(line_no = first_line AND startswith(line, {_BOM}), {_BOM}, '')"
+    loses_mark = (line_no == F.col("first_line")) & F.col("line").startswith(_BOM)
+    text = F.concat(F.when(loses_mark, _BOM).otherwise(""), F.repeat(F.lit("\r\n"), "gap"), "line")
     (
-        lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece} AS piece")
+        lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece}"))
         .repartition(tasks, "file_id", "piece")
-        .selectExpr("*", f"min(line_no) {piece} AS first_line", f"CAST({gap} AS INT) AS gap")
+        .withColumns({"first_line": F.min(line_no).over(piece), "gap": gap})
         .sortWithinPartitions("file_id", "first_line", "line_no")
-        .selectExpr("file_id", "first_line", rf"concat({mark}, repeat('\r\n', gap), line) AS text")
+        .select("file_id", "first_line", text.alias("text"))
         .write.partitionBy("file_id", "first_line")
         .option("maxRecordsPerFile", 0)
         .mode("append")
@@ -106,12 +112,13 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_id(spark: SparkSession, folder: str) -> str:
+def _file_id(spark: SparkSession, folder: str) -> Column:
     """The archive id of a restored file, else its path within the folder, else its name."""
     before_any_wildcard = re.sub(r"[^/]*[*?\[{].*", "", folder)
     folder_depth = Location(spark, before_any_wildcard or ".").depth()
-    within_folder = string(rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/(.+)$")
-    return f"""url_decode(replace(coalesce(
-        nullif(regexp_extract(path, {_PIECE_PATTERN}, 1), ''),
-        nullif(regexp_extract(path, {within_folder}, 1), ''),
-        substring_index(path, '/', -1)), '+', '%2B'))"""
+    within_folder = rf"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/(.+)$"
+    candidates = (
+        F.nullif(F.regexp_extract("path", pattern, 1), F.lit(""))
+        for pattern in (_PIECE_PATTERN, within_folder, "([^/]+)$")
+    )
+    return F.url_decode(F.replace(F.coalesce(*candidates), F.lit("+"), F.lit("%2B")))

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auscult.functions.sql import listed, quote
-from auscult.operators.relational import aggregate, as_schema, small_table
+from auscult.functions.sql import quote
+from auscult.operators.relational import as_schema, small_table
 from auscult.sources.filesystem import Document, Location
+from auscult.tuning import FEW_PARTITIONS, overridden
 
 # Once a table consists of more versions than this, its small recent ones are folded into one.
 MAX_LIVE_VERSIONS = 32
@@ -107,18 +109,24 @@ class StoredTable:
         self, manifest: _Manifest, versions: Sequence[int], matching: DataFrame | None = None
     ) -> DataFrame:
         schema, keys = StructType.fromJson(manifest.schema), list(manifest.keys)
-        columns = schema.fieldNames()
         if not versions:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema.add("version", "long"))
-        rows = reader.option("basePath", self.folder).parquet(*map(self._path, versions))
         if matching is not None:
-            rows = rows.join(matching, keys, "left_semi")
-        if keys and len(versions) > 1:
-            values = listed(name for name in columns if name not in keys)
-            newest = aggregate(rows, keys, newest=f"max_by(struct({values}), version)")
-            rows = newest.select(*keys, "newest.*")
-        return rows.selectExpr(*map(quote, columns))
+            rows = _newest(self._scan(manifest, versions).join(matching, keys, "left_semi"), keys)
+        elif keys and len(versions) > 1:
+            # The first version is by far the largest, so it is only checked against later keys.
+            base, changes = self._scan(manifest, versions[:1]), self._scan(manifest, versions[1:])
+            same_key = [base[key].eqNullSafe(changes[key]) for key in keys]
+            unchanged = base.join(changes, same_key, "left_anti").drop("version")
+            latest = _newest(changes, keys) if len(versions) > 2 else changes.drop("version")
+            rows = unchanged.unionByName(latest)
+        else:
+            rows = self._scan(manifest, versions)
+        return rows.selectExpr(*map(quote, schema.names))
+
+    def _scan(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema).add("version", "long"))
+        return reader.option("basePath", self.folder).parquet(*map(self._path, versions))
 
     def _write(self, manifest: _Manifest, rows: DataFrame) -> int:
         columns = StructType.fromJson(manifest.schema).names
@@ -128,7 +136,8 @@ class StoredTable:
         while Location(self.spark, self._path(version)).exists():
             version += 1
         writer = rows.selectExpr(*map(quote, columns)).write.partitionBy(*manifest.partition_by)
-        writer.parquet(self._path(version))
+        with overridden(self.spark, FEW_PARTITIONS if manifest.partition_by else {}):
+            writer.parquet(self._path(version))
         return version
 
     def _commit(self, manifest: _Manifest, batch: int | None = None) -> None:
@@ -152,3 +161,10 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """Read any job's output, or any other Parquet file or folder."""
     table = StoredTable(spark, folder)
     return table.read() if table.exists() else spark.read.parquet(folder)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the highest version that holds it."""
+    values = [name for name in rows.columns if name not in keys]
+    latest = (F.max_by(quote(name), "version").alias(name) for name in values)
+    return rows.groupBy(*keys).agg(*latest).drop("version")

@@ -6,10 +6,10 @@ Jobs take either kind of topic and see the same columns.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auscult.functions.sql import array, named, quote, string, struct
 from auscult.sources.catalog import SCHEMAS
 from auscult.sources.filesystem import Location
 from auscult.tuning import batch_bytes
@@ -124,23 +124,25 @@ def open_topic(address: str, schema: str = EXAM_MESSAGE) -> Topic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """The ``value`` and ``headers`` columns that Spark's Kafka writer takes."""
-    columns = {"value": "CAST(value AS BINARY)" if "value" in messages.columns else "X''"}
     headers = [
-        struct({"key": string(name), "value": f"CAST(CAST({quote(name)} AS STRING) AS BINARY)"})
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.columns
         if name != "value"
     ]
-    if headers:
-        columns["headers"] = array(headers)
-    return messages.selectExpr(*named(columns))
+    value = F.col("value").cast("binary")
+    return messages.select(value, *([F.array(*headers).alias("headers")] if headers else []))
 
 
 def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` from what Spark's Kafka reader returns."""
-    columns = {}
+    columns = []
     for field in StructType.fromDDL(schema):
-        header = f"try_element_at(filter(headers, h -> h.key = {string(field.name)}), -1).value"
-        sent = f"try_cast(CAST({header} AS STRING) AS {field.dataType.simpleString()})"
-        envelope = f"coalesce({sent}, {_BROKER_DEFAULTS.get(field.name, 'NULL')})"
-        columns[field.name] = "value" if field.name == "value" else envelope
-    return records.selectExpr(*named(columns))
+        sent = _last_header(field.name).cast("string").try_cast(field.dataType)
+        envelope = F.coalesce(sent, F.expr(_BROKER_DEFAULTS.get(field.name, "NULL")))
+        columns.append("value" if field.name == "value" else envelope.alias(field.name))
+    return records.select(*columns)
+
+
+def _last_header(name: str) -> Column:
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]

@@ -53,12 +53,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a few uses. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -7,15 +7,16 @@ state has one row per result row, and each task adds up its messages before anyt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.functions.metrics import prediction
-from auscult.functions.sql import one_row_each, string
+from auscult.functions.columns import one_row_each, sending_time
+from auscult.functions.metrics import is_correct, is_flagged, prediction
 from auscult.functions.validity import is_labelled, is_valid
 from auscult.models.store import load_model
 from auscult.operators.confusion import confusion_matrix
 from auscult.operators.messages import decode_messages
 from auscult.operators.records import valid
-from auscult.operators.relational import aggregate, extend, small_table
+from auscult.operators.relational import small_table
 from auscult.operators.scoring import score_with_each, scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
@@ -49,7 +50,7 @@ def track_confusion(
         table.replace(shares, batch=batch)
 
     counts = confusion_matrix(scored.where(is_labelled()))
-    for_each_batch(counts, publish, output, options, "complete")
+    for_each_batch(counts, publish, output, options.for_few_keys(), "complete")
     return table.read()
 
 
@@ -62,37 +63,33 @@ def track_daily_risk(
 ) -> DataFrame:
     """Keep the table ``daily_risk``: scored and flagged exams per clinic and day of sending."""
     scored = scored_exams(topic.subscribe(spark), load_model(spark, model_folder))
-    keys = ["clinic_id", "day"]
-    totals = aggregate(
-        extend(scored, day="CAST(coalesce(sent_at, received_at) AS DATE)"),
-        keys,
-        n="count(*)",
-        flagged="count_if(prediction = 1)",
-        mean_probability="avg(probability)",
+    totals = scored.groupBy("clinic_id", sending_time().cast("date").alias("day")).agg(
+        F.count("*").alias("n"),
+        F.count_if(is_flagged()).alias("flagged"),
+        F.avg("probability").alias("mean_probability"),
     )
-    return upsert_into_table(totals, keys, output, "daily_risk", options)
+    return upsert_into_table(totals, ["clinic_id", "day"], output, "daily_risk", options)
 
 
 def track_feed_health(
     spark: SparkSession, topic: Topic, output: str, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the table ``feed_health``: bad and late messages per clinic and day of arrival."""
-    messages = extend(
-        decode_messages(topic.subscribe(spark)),
-        day="CAST(received_at AS DATE)",
-        delay="CAST(CAST(received_at - sent_at AS DECIMAL(19, 6)) AS DOUBLE)",
+    # An interval cast to a number gives its seconds.
+    delay = (F.col("received_at") - F.col("sent_at")).cast("decimal(19, 6)").cast("double")
+    well_formed = F.count_if(~F.col("malformed"))
+    totals = (
+        decode_messages(topic.subscribe(spark))
+        .groupBy("clinic_id", F.col("received_at").cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("malformed").alias("n_malformed"),
+            (well_formed - F.count_if(is_valid())).alias("n_invalid"),
+            F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
     )
-    keys = ["clinic_id", "day"]
-    totals = aggregate(
-        messages,
-        keys,
-        n="count(*)",
-        n_malformed="count_if(malformed)",
-        n_invalid=f"count_if(NOT malformed AND {is_valid()} IS NOT TRUE)",
-        n_late=f"count_if(delay > {LATE_AFTER_SECONDS})",
-        max_delay_seconds="max(delay)",
-    )
-    return upsert_into_table(totals, keys, output, "feed_health", options)
+    return upsert_into_table(totals, ["clinic_id", "day"], output, "feed_health", options)
 
 
 def track_shadow_models(
@@ -110,17 +107,18 @@ def track_shadow_models(
     models = [load_model(spark, folder) for folder in (model_folder, *shadow_folders)]
     scored, columns = score_with_each(valid(decode_messages(topic.subscribe(spark))), models)
     each_model = one_row_each(
-        {"model_name": string(name), "prediction": prediction(column)}
-        for name, column in columns.items()
+        {"model_name": name, "prediction": prediction(column)} for name, column in columns.items()
     )
-    serving = prediction(columns[models[0].name])
-    totals = aggregate(
-        scored.selectExpr("label", f"{serving} AS served", each_model),
-        ["model_name"],
-        n="count(*)",
-        flagged="count_if(prediction = 1)",
-        disagreements="count_if(prediction != served)",
-        labelled=f"count_if({is_labelled()})",
-        accuracy=f"try_divide(count_if(prediction = label), count_if({is_labelled()}))",
+    served, labelled = prediction(columns[models[0].name]), F.count_if(is_labelled())
+    totals = (
+        scored.select("label", served.alias("served"), each_model)
+        .groupBy("model_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("prediction") == 1).alias("flagged"),
+            F.count_if(F.col("prediction") != F.col("served")).alias("disagreements"),
+            labelled.alias("labelled"),
+            F.try_divide(F.count_if(is_correct()), labelled).alias("accuracy"),
+        )
     )
-    return upsert_into_table(totals, ["model_name"], output, "tallies", options)
+    return upsert_into_table(totals, ["model_name"], output, "tallies", options.for_few_keys())

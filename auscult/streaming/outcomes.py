@@ -1,12 +1,13 @@
 """Join streamed predictions with the diagnoses that follow them on a second stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auscult.functions.metrics import prediction
+from auscult.functions.metrics import is_correct, prediction
 from auscult.functions.validity import is_labelled
 from auscult.models.store import load_model
 from auscult.operators.joins import crowded_keys, with_every_salt, with_salt
-from auscult.operators.relational import small_table
+from auscult.operators.relational import drop_nearby_copies, small_table
 from auscult.operators.scoring import scored_exams
 from auscult.sources.filesystem import Document
 from auscult.sources.topics import Topic
@@ -31,26 +32,21 @@ def match_outcomes(
     """
     scored = scored_exams(topic.subscribe(spark).where(_CAN_MATCH), load_model(spark, model_folder))
     predictions = scored.select("exam_id", "message_id", "sent_at", "probability")
-    reports = (
+    usable_reports = (
         reports_topic.subscribe(spark)
-        .where(f"exam_id IS NOT NULL AND reported_at IS NOT NULL AND {is_labelled()}")
+        .where(F.isnotnull("exam_id") & F.isnotnull("reported_at") & is_labelled())
         .select("exam_id", "report_id", "reported_at", "label")
-        .dropDuplicates(["report_id"])
     )
+    reports = drop_nearby_copies(usable_reports).dropDuplicates(["report_id"])
     crowded = _crowded_exams(spark, topic, output)
+    sent_at, span = F.col("sent_at"), F.make_dt_interval(F.lit(within_days))
     matches = (
         with_salt(predictions, crowded)
         .join(with_every_salt(reports, crowded), ["exam_id", "salt"])
-        .where(f"reported_at >= sent_at AND reported_at <= sent_at + INTERVAL {within_days} DAYS")
-        .selectExpr(
-            "message_id",
-            "report_id",
-            "exam_id",
-            "label",
-            "probability",
-            f"{prediction()} AS prediction",
-            f"{prediction()} = label AS correct",
-        )
+        .where(F.col("reported_at").between(sent_at, sent_at + span))
+        .select("message_id", "report_id", "exam_id", "label", "probability")
+        .withColumn("prediction", prediction())
+        .withColumn("correct", is_correct())
     )
     return append_to_table(matches, output, "matches", options)
 

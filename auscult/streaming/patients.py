@@ -5,11 +5,12 @@ Neither job ever brings all of a patient's messages together in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auscult.functions.columns import sending_time
 from auscult.functions.metrics import is_flagged, prediction
 from auscult.models.store import load_model
 from auscult.operators.ordering import quantile_cuts, slice_at, with_previous
-from auscult.operators.relational import aggregate, extend
 from auscult.operators.scoring import scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
@@ -33,19 +34,19 @@ def track_latest_risk(
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep the table ``patients``: the score of each patient's most recently sent message."""
-    sent = "coalesce(sent_at, received_at) AS sent"
-    patients = aggregate(
-        _patient_scores(topic.subscribe(spark), model_folder),
-        ["patient_id"],
-        latest=f"max(struct({sent}, message_id, clinic_id, probability))",
-        n_messages="count(*)",
-    ).selectExpr(
-        "patient_id",
-        "latest.message_id",
-        "latest.clinic_id",
-        "latest.probability",
-        f"{prediction('latest.probability')} AS prediction",
-        "n_messages",
+    message = F.struct(sending_time().alias("sent"), "message_id", "clinic_id", "probability")
+    patients = (
+        _patient_scores(topic.subscribe(spark), model_folder)
+        .groupBy("patient_id")
+        .agg(F.max(message).alias("latest"), F.count("*").alias("n_messages"))
+        .select(
+            "patient_id",
+            "latest.message_id",
+            "latest.clinic_id",
+            "latest.probability",
+            prediction("latest.probability").alias("prediction"),
+            "n_messages",
+        )
     )
     return upsert_into_table(patients, ["patient_id"], output, "patients", options)
 
@@ -70,8 +71,12 @@ def raise_risk_alerts(
 
     def handle(rows: DataFrame, batch: int) -> None:
         scores = materialize(rows)
-        newest = {"message_id": "max(message_id)", "probability": "max_by(probability, message_id)"}
-        last = materialize(aggregate(scores, ["patient_id"], **newest))
+        last = materialize(
+            scores.groupBy("patient_id").agg(
+                F.max("message_id").alias("message_id"),
+                F.max_by("probability", "message_id").alias("probability"),
+            )
+        )
         earlier = memory.read(matching=last.select("patient_id"))
         alerts.add(turns_positive(scores, earlier), batch=batch)
         memory.add(last, batch=batch)
@@ -83,10 +88,12 @@ def raise_risk_alerts(
 def turns_positive(scores: DataFrame, earlier: DataFrame) -> DataFrame:
     """The flagged ``scores`` whose patient's previous score, here or in ``earlier``, was not."""
     sliced = slice_at(scores, "message_id", quantile_cuts(scores, "message_id"))
-    history = extend(sliced, is_new="true").unionByName(extend(earlier, slice="-1", is_new="false"))
+    history = sliced.unionByName(earlier.withColumn("slice", F.lit(-1)))
+    history = history.withColumn("is_new", F.col("slice") >= 0)
+    was_flagged = F.coalesce(is_flagged("previous.probability"), F.lit(False))
     return (
         with_previous(history, ["patient_id"], "message_id", ["message_id", "probability"])
-        .where(f"is_new AND {is_flagged()} AND {is_flagged('previous.probability')} IS NOT TRUE")
+        .where(F.col("is_new") & is_flagged() & ~was_flagged)
         .selectExpr(
             "message_id",
             "patient_id",

@@ -1,12 +1,12 @@
 """Keep a logistic model current on a drifting stream: score each batch, then learn from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.functions.metrics import log_loss, prediction
 from auscult.functions.validity import is_labelled
 from auscult.models.store import load_model, model_notes, save_model
 from auscult.models.updating import MEMORY, updated_model
-from auscult.operators.relational import aggregate, extend
 from auscult.operators.scoring import score, scored_exams
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
@@ -44,7 +44,8 @@ def score_and_retrain(
         if batch <= learned_up_to:
             return
         exams = materialize(rows)
-        table.add(extend(score(exams, model), batch=f"{batch}L"), batch=batch)
+        scores = score(exams, model).withColumn("batch", F.lit(batch).cast("bigint"))
+        table.add(scores, batch=batch)
         model = updated_model(model, exams.where(is_labelled()), memory)
         save_model(spark, model, folder, batch=batch)
 
@@ -54,9 +55,11 @@ def score_and_retrain(
 
 def quality_by_batch(predictions: DataFrame) -> DataFrame:
     """Per batch, how the learning and the frozen model did on labels neither had yet seen."""
-    quality = {"n": "count(*)", "labelled": f"count_if({is_labelled()})"}
+    labelled = is_labelled()
+    quality = [F.count("*").alias("n"), F.count_if(labelled).alias("labelled")]
     for prefix in ("", "frozen_"):
-        column, labelled = f"{prefix}probability", f"FILTER (WHERE {is_labelled()})"
-        quality[f"{prefix}accuracy"] = f"avg(int({prediction(column)} = label)) {labelled}"
-        quality[f"{prefix}log_loss"] = f"avg({log_loss(column)}) {labelled}"
-    return aggregate(predictions, ["batch"], **quality)
+        column = f"{prefix}probability"
+        is_right = (prediction(column) == F.col("label")).cast("int")
+        quality.append(F.avg(F.when(labelled, is_right)).alias(f"{prefix}accuracy"))
+        quality.append(F.avg(F.when(labelled, log_loss(column))).alias(f"{prefix}log_loss"))
+    return predictions.groupBy("batch").agg(*quality)

@@ -1,14 +1,14 @@
 """Run a stream into a table, either until it has caught up or continuously."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from auscult.sources.stored import StoredTable
 from auscult.sources.workspace import scratch_scope
+from auscult.tuning import FEW_PARTITIONS, overridden
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +32,12 @@ class StreamOptions:
     state_partitions: int | None = None
     state_on_disk: bool = True
 
+    def for_few_keys(self) -> "StreamOptions":
+        """For a handful of totals, which would otherwise commit an empty store per partition."""
+        return replace(self, state_partitions=1, state_on_disk=False)
+
     def session_settings(self) -> dict[str, str]:
-        settings = dict(_STATE_ON_DISK) if self.state_on_disk else {}
+        settings = FEW_PARTITIONS | (_STATE_ON_DISK if self.state_on_disk else {})
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
@@ -98,25 +102,10 @@ def _run(
     """Start the stream with its checkpoint below ``output`` and wait for it to end."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
-    with _settings(spark, options.session_settings()):
+    # A stream copies the session's settings as it starts.
+    with overridden(spark, options.session_settings()):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for as long as it takes a starting stream to copy them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,14 +1,14 @@
 """Score exams as they arrive, from a topic or from a folder of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.functions.metrics import prediction
 from auscult.functions.validity import rejection_reason
 from auscult.models.store import load_model
 from auscult.operators.csv_lines import records_by_position, with_header_check
 from auscult.operators.messages import decode_messages
-from auscult.operators.records import with_status
-from auscult.operators.relational import aggregate, extend
+from auscult.operators.records import only_if_rejected, with_status
 from auscult.operators.scoring import score_messages, score_screened, scored_exams
 from auscult.schema import FEATURES, FeatureSet
 from auscult.sources.csv_files import number_lines, watch_csv_folder
@@ -69,21 +69,19 @@ def score_each_exam_once(
     keeps the lowest id. Its state also holds the first and last batch in which the exam was
     seen, told by their timestamps; the exam is new exactly when the two are the same.
     """
-    exams = extend(
-        scored_exams(topic.subscribe(spark, in_order=True), load_model(spark, model_folder)),
-        lone_message="IF(exam_id IS NULL, message_id, NULL)",
-        batch_time="current_timestamp()",
-    )
-    firsts = aggregate(
-        exams,
-        ["exam_id", "lone_message"],
-        message_id="min(message_id)",
-        label="min_by(label, message_id)",
-        probability="min_by(probability, message_id)",
-        is_new="min(batch_time) = max(batch_time)",
-    )
-    new = firsts.where("is_new").selectExpr(
-        "message_id", "exam_id", "label", "probability", f"{prediction()} AS prediction"
+    lone_message = F.when(F.isnull("exam_id"), F.col("message_id"))
+    new = (
+        scored_exams(topic.subscribe(spark, in_order=True), load_model(spark, model_folder))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("exam_id", lone_message.alias("lone_message"))
+        .agg(
+            F.min("message_id").alias("message_id"),
+            F.min_by("label", "message_id").alias("label"),
+            F.min_by("probability", "message_id").alias("probability"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select("message_id", "exam_id", "label", "probability", prediction().alias("prediction"))
     )
     table = StoredTable(spark, f"{output}/predictions").declare(new.schema)
     return add_changes(new, table, output, options)
@@ -105,13 +103,12 @@ def score_csv_folder(
     table = StoredTable(spark, f"{output}/predictions")
     table.declare(_SCORED_LINE, partition_by=["status"])
     fault = rejection_reason(model.layout.features)
-    reason = f"IF(header_ok, {fault}, 'file refused for its header')"
+    reason = F.when(F.col("header_ok"), fault).otherwise("file refused for its header")
 
     def score_files(text: DataFrame, batch: int) -> None:
         lines = with_header_check(number_lines(text, csv_folder), FEATURES)
-        screened = with_status(extend(records_by_position(lines), reason=reason))
-        scored = extend(score_screened(screened, model), line="IF(reason IS NULL, NULL, line)")
-        table.add(scored, batch=batch)
+        scored = score_screened(with_status(records_by_position(lines), reason), model)
+        table.add(scored.withColumn("line", only_if_rejected("line")), batch=batch)
 
     for_each_batch(watch_csv_folder(spark, csv_folder), score_files, output, options)
     return table.read()

@@ -1,6 +1,8 @@
 """Settings that decide how work is spread. They change the speed of a job, never its result."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,12 +25,18 @@ BROADCAST_BYTES = Limit("spark.auscult.broadcastBytes", 128 << 20)
 UNSPLIT_ROWS = Limit("spark.auscult.unsplitRows", 100_000)
 # How much of a folder one stream batch reads for each task that the session can run.
 BATCH_BYTES_PER_TASK = Limit("spark.auscult.batchBytesPerTask", 256 << 20)
+# The most tasks whose quantile sketches of one group are merged by a single reducer.
+TASKS_PER_SKETCH = Limit("spark.auscult.tasksPerSketch", 1000)
+
+# A task that writes only a few partitions keeps a file open for each, and need not sort its rows.
+FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with settings that suit these jobs, which run many small, similar plans."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
         # Together these let stream batches and repeated passes reuse their generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
@@ -36,6 +44,22 @@ def session_builder(name: str) -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings within a ``with`` block, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a shuffle over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

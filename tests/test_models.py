@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from auscult.jobs.migration import migrate_model
 from auscult.jobs.selection import challenge_model, tune_logistic
@@ -27,7 +28,7 @@ from auscult.models.updating import updated_model
 from auscult.models.validation import converged_model
 from auscult.operators.features import assemble_features, fit_layout, one_hot, scale_numerics
 from auscult.operators.records import trainable
-from auscult.operators.relational import extend, small_table
+from auscult.operators.relational import small_table
 from auscult.operators.scoring import score, screen_and_score
 from auscult.plans.inputs import exams
 from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, NUMERICS, FeatureSet
@@ -122,8 +123,8 @@ def test_newton_fit_equals_mllib_run_to_convergence(records):
 
 
 def test_large_groups_get_the_fit_that_small_ones_would(records, settings):
-    rows = extend(records, ward="IF(cp = 3, NULL, concat('ward ', cp))")
-    rows = rows.union(extend(rows.where("label = 1"), ward="'all diseased'"))
+    rows = records.withColumn("ward", F.expr("IF(cp = 3, NULL, concat('ward ', cp))"))
+    rows = rows.union(rows.where("label = 1").withColumn("ward", F.lit("all diseased")))
     in_tasks = fit_per_group(rows, "ward", NUMERICS, 0.01).collect()
     settings(UNSPLIT_ROWS.setting, "200")
     mixed = fit_per_group(rows, "ward", NUMERICS, 0.01).collect()
@@ -166,10 +167,11 @@ def test_the_top_code_is_all_zeros_and_others_cannot_be_encoded(spark):
 @pytest.mark.parametrize("name", ["logistic_full", "forest", "perceptron"])
 def test_unscorable_records_get_a_reason_and_equal_records_equal_scores(records, models, name):
     copies = records.limit(1).selectExpr("*", "explode(sequence(0, 1002)) AS copy")
-    spoiled = extend(
-        copies, oldpeak="IF(copy = 0, double('NaN'), oldpeak)", caa="IF(copy = 1, 5, caa)"
+    spoiled = (
+        copies.withColumn("oldpeak", F.expr("IF(copy = 0, double('NaN'), oldpeak)"))
+        .withColumn("caa", F.expr("IF(copy = 1, 5, caa)"))
+        .withColumn("sex", F.expr("IF(copy = 2, NULL, sex)"))
     )
-    spoiled = extend(spoiled, sex="IF(copy = 2, NULL, sex)")
     rows = screen_and_score(spoiled, models[name]).orderBy("copy").collect()
 
     assert [(row.reason, row.probability, row.prediction) for row in rows[:3]] == [
@@ -192,7 +194,7 @@ def test_a_forest_cut_short_equals_one_grown_short(records):
 
 
 def test_the_deciding_feature_is_the_most_important(records):
-    ranked = impurity_importance(extend(records, label="IF(cp IN (0, 2), 1L, 0L)"))
+    ranked = impurity_importance(records.withColumn("label", F.expr("IF(cp IN (0, 2), 1L, 0L)")))
 
     assert ranked.where("importance_rank = 1").first().feature == "cp"
 
@@ -204,7 +206,7 @@ def test_training_needs_both_labels(records):
 
 def test_updates_follow_a_reversed_relation_and_ignore_empty_batches(records):
     model = converged_model(records, "start", NUMERIC_FEATURES)
-    reversed_labels = extend(records, label="1 - label")
+    reversed_labels = records.withColumn("label", 1 - F.col("label"))
 
     def accuracy():
         return score(reversed_labels, model).selectExpr("avg(int(label = prediction))").first()[0]

@@ -20,7 +20,7 @@ from auscult.operators.ordering import (
 )
 from auscult.operators.ranking import approximate_auc, area_under_roc, evaluation_report
 from auscult.operators.records import preview, rejected
-from auscult.operators.relational import extend, small_table
+from auscult.operators.relational import small_table
 from auscult.operators.splitting import split_at_random
 from auscult.plans.inputs import logged_scores
 from auscult.schema import FeatureSet
@@ -34,7 +34,7 @@ EIGHT_SCORES = list(zip((0.9, 0.8, 0.8, 0.6, 0.4, 0.3, 0.2, 0.1), (1, 0, 1, 1, 0
 
 def scored(spark, rows):
     frame = small_table(spark, rows, "probability DOUBLE, label BIGINT")
-    return extend(frame, prediction="double(probability > 0.5)")
+    return frame.selectExpr("*", "double(probability > 0.5) AS prediction")
 
 
 @pytest.fixture(scope="module")

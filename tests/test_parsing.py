@@ -36,7 +36,7 @@ ODD_MESSAGES = [
 
 def test_numbers_are_read_strictly(spark):
     texts = small_table(spark, zip(NUMBER_LIKE), "text STRING")
-    read = texts.selectExpr("text", read_number("text", "BIGINT"), read_number("text", "DOUBLE"))
+    read = texts.select("text", read_number("text", "BIGINT"), read_number("text", "DOUBLE"))
     expected = [
         (t, brute_force.number("age", t), brute_force.number("oldpeak", t)) for t in NUMBER_LIKE
     ]
@@ -51,14 +51,14 @@ def test_cells_undo_csv_quoting(spark, rows):
     csv.writer(text, lineterminator="\n").writerows(rows)
     lines = small_table(spark, zip(text.getvalue().split("\n")[:-1]), "line STRING")
 
-    assert [row[0] for row in lines.selectExpr(csv_cells("line")).collect()] == rows
+    assert [row[0] for row in lines.select(csv_cells("line")).collect()] == rows
 
 
 def test_a_very_long_quoted_cell_stays_whole(spark):
     note = 'he said "so", ' * 100_000
     line = small_table(spark, [('1,"' + note.replace('"', '""') + '",2',)], "line STRING")
 
-    assert line.selectExpr(csv_cells("line")).first()[0] == ["1", note, "2"]
+    assert line.select(csv_cells("line")).first()[0] == ["1", note, "2"]
 
 
 def damaged_messages(count):
