@@ -9,17 +9,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.jobs.labels import merge_reports, store_message_labels
 from auscult.jobs.loading import CSV_MESSAGE, load_csv, publish_csv
 from auscult.jobs.migration import migrate_model
-from auscult.jobs.scoring import score_table
+from auscult.jobs.preparation import prepare_forms
+from auscult.jobs.scoring import merge_predictions, report_models, score_table
 from auscult.jobs.selection import challenge_model, select_model, tune_forest, tune_logistic
 from auscult.jobs.training import train_and_serve, train_from_csv
+from auscult.models.store import load_model
 from auscult.models.training import RECIPES, MissingLabel, Recipe
-from auscult.operators.records import trainable, with_label
+from auscult.operators.records import trainable, valid, with_label
 from auscult.operators.splitting import SEED, TRAIN_PERCENT
 from auscult.plans import evaluation, ingestion, monitoring, preparation, scoring, streams, training
 from auscult.sources.catalog import SCHEMAS
-from auscult.sources.stored import read_table, replace_table
+from auscult.sources.stored import StoredTable, read_table, replace_table
 from auscult.sources.topics import EXAM_MESSAGE, open_topic
 from auscult.streaming import monitors, outcomes, patients, retraining
 from auscult.streaming.runner import StreamOptions
@@ -61,6 +64,8 @@ _PATHS = {
     "csv": "folder of headed CSV files, or one such file",
     "held_back": "folder of the CSV files to publish and score",
     "records": "Parquet table of typed exam records",
+    "forms": "Parquet table of hand-typed intake forms",
+    "reports": "Parquet table with one delivery of diagnoses",
     "topic": "a folder, or kafka://host:port/name",
     "model": "model folder",
     "mllib": "folder of a saved MLlib PipelineModel",
@@ -92,6 +97,19 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(f"{load_csv(spark, args.csv, args.output).count()} records in {args.output}")
 
 
+def _prepare_forms(spark: SparkSession, args: Namespace) -> None:
+    """Turn hand-typed intake forms into a table that is ready for training."""
+    prepared = prepare_forms(with_label(read_table(spark, args.forms)), "form_id", args.output)
+    print(f"{prepared.count()} forms in {args.output}/prepared")
+
+
+def _merge_labels(spark: SparkSession, args: Namespace) -> None:
+    """Merge diagnoses into the label table, which the first run starts from the topic."""
+    if not StoredTable(spark, args.output).exists():
+        store_message_labels(open_topic(args.topic).read(spark), args.output)
+    merge_reports(read_table(spark, args.reports), args.output).groupBy("source").count().show()
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on CSV files, report on it and save it."""
     train_from_csv(spark, args.csv, args.model, args.output, _recipe(args), **_split(args))
@@ -103,6 +121,12 @@ def _choose(spark: SparkSession, args: Namespace) -> None:
     _CHOICES[args.name](records, args.key, args.model, args.output).show()
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Report on saved models over the train and test splits of a table of records."""
+    models = [load_model(spark, folder) for folder in args.models]
+    report_models(trainable(_records(spark, args)), models, args.key, args.output).show()
+
+
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Take over a model saved by MLlib, after checking that it scores a table alike."""
     scores = migrate_model(_records(spark, args), args.key, args.mllib, args.model, args.output)
@@ -120,6 +144,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     _show_outcome(score_table(records, args.model, args.output, args.keep or records.columns))
 
 
+def _rescore(spark: SparkSession, args: Namespace) -> None:
+    """Score a table again, storing only new records and changed decisions."""
+    model = load_model(spark, args.model)
+    records = valid(_records(spark, args), model.layout.features)
+    merge_predictions(records, model, args.key, args.output).groupBy("action").count().show()
+
+
 def _score_topic(spark: SparkSession, args: Namespace) -> None:
     """Score the messages of a topic with a saved model."""
     topic, options = open_topic(args.topic, _ENVELOPES[args.envelope]), StreamOptions(args.every)
@@ -202,11 +233,15 @@ def _parser() -> ArgumentParser:
 
     served = "model", "output"
     command("load", _load, "csv", "output")
+    command("prepare-forms", _prepare_forms, "forms", "output")
+    command("merge-labels", _merge_labels, "topic", "reports", "output")
     train = command("train", _train, "csv", *served)
     choose = _with_menu(command("choose", _choose, "records", *served), _CHOICES)
+    report = command("report", _report, "records", "output")
     migrate = command("migrate", _migrate, "records", "mllib", *served)
     command("publish", _publish, "csv", "topic")
     score = command("score", _score, "records", *served)
+    rescore = command("rescore", _rescore, "records", *served)
     topic = command("score-topic", _score_topic, "topic", *served)
     folder = command("score-folder", _score_folder, "csv", *served)
     track = _with_menu(command("track", _track, "topic", "output"), _TRACKERS)
@@ -219,10 +254,11 @@ def _parser() -> ArgumentParser:
         trainer.add_argument("--seed", type=int, default=SEED)
         for name, details in _SETTINGS.items():
             trainer.add_argument(_flag(name), **details)
-    for keyed in (choose, migrate):
+    for keyed in (choose, report, migrate, rescore):
         keyed.add_argument("--key", default="record_id", help="column that identifies a record")
     for stream in (topic, folder, track):
         stream.add_argument("--every", help="keep running, with a batch this often: '10 seconds'")
+    report.add_argument("--models", nargs="+", required=True, help="folders of the models")
     score.add_argument("--keep", nargs="+", help="columns to store beside the score; default all")
     topic.add_argument("--envelope", choices=_ENVELOPES, default="csv", help="a message's ids")
     topic.add_argument("--console", action="store_true", help="print predictions and store none")

@@ -24,6 +24,8 @@ _BOM = "\N{BYTE ORDER MARK}"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATTERN = r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Parsing a file costs far more than opening it, so tasks get equal bytes rather than equal files.
+_PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": str(64 << 10)}
 
 
 def read_csv(
@@ -61,7 +63,8 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     first, because two scans of the same files need not be cut into the same blocks.
     """
     key = {"task": F.spark_partition_id(), "origin": F.xxhash64("path", "block")}
-    lines = materialize(text.withColumns({**key, "serial": F.monotonically_increasing_id()}))
+    with overridden(text.sparkSession, _PACK_BY_SIZE):
+        lines = materialize(text.withColumns({**key, "serial": F.monotonically_increasing_id()}))
     start_of_piece = F.regexp_extract("path", _PIECE_PATTERN, 2).try_cast("bigint")
     earlier_lines = F.sum("size").over(up_to_this_row(["path"], "block")) - F.col("size")
     shift = F.coalesce(start_of_piece, F.lit(1)) + earlier_lines - F.col("first_serial")

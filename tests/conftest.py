@@ -6,6 +6,8 @@ from auscult.plans.inputs import ALL_MODELS, saved_models
 from auscult.tuning import session_builder
 from tests import datasets
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +15,8 @@ def spark(tmp_path_factory):
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "3g")
+        # Test queries end before the optimizing compiler could pay for itself.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -3,11 +3,14 @@
 import pytest
 
 from auscult.cli import QUERIES, main
-from auscult.models.store import load_model
+from auscult.models.store import load_model, save_model
 from auscult.operators.records import accepted
+from auscult.plans.preparation_sql import PREPARE_INTAKE_FORMS
+from auscult.plans.streams_sql import MERGE_OUTCOME_LABELS
 from auscult.schema import FIELDS
+from auscult.sources.catalog import table_path
 from auscult.sources.stored import read_table
-from tests.comparing import assert_same_rows, duck
+from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 
 @pytest.fixture
@@ -63,6 +66,32 @@ def test_a_chosen_model_can_be_tracked(spark, run, tiny_dir, tmp_path):
     assert matches.selectExpr("avg(int(correct))").first()[0] > 0.6
 
 
+def test_a_new_model_is_reported_on_and_merged_into_the_predictions(
+    spark, run, tiny_dir, models, tmp_path
+):
+    records = f"--records {tiny_dir}/exam_records.parquet"
+    for name in ("logistic_numeric", "forest"):
+        save_model(spark, models[name], f"{tmp_path}/{name}")
+        run(f"rescore {records} --model @{name} --output @predictions")
+    run(f"report {records} --models @logistic_numeric @forest --output @report")
+    stored = read_table(spark, f"{tmp_path}/predictions").select("model_name", "action")
+
+    assert set(stored.collect()) == {("logistic_numeric", "inserted"), ("forest", "updated")}
+    assert read_table(spark, f"{tmp_path}/report").where("auc > 0.6").count() == 4
+
+
+def test_forms_and_labels_are_prepared_for_training(spark, run, tiny_dir, tmp_path):
+    topic, reports = table_path(tiny_dir, "topic_messages"), table_path(tiny_dir, "outcome_reports")
+    run(f"prepare-forms --forms {table_path(tiny_dir, 'intake_forms')} --output @forms")
+    for _ in range(2):
+        run(f"merge-labels --topic {topic} --reports {reports} --output @labels")
+    forms = read_table(spark, f"{tmp_path}/forms/prepared")
+    labels = read_table(spark, f"{tmp_path}/labels").drop("reported_at")
+
+    assert_matches_sql(forms, tiny_dir, PREPARE_INTAKE_FORMS)
+    assert_matches_sql(labels, tiny_dir, MERGE_OUTCOME_LABELS)
+
+
 def test_help_explains_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

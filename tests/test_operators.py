@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import accumulate
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from auscult.jobs.preparation import FormPreparation, prepare_forms
 from auscult.operators.calibration import isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
+from auscult.operators.histories import changes_between_visits, reversed_by_correction
 from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import (
     consecutive_ranges,
@@ -18,14 +20,15 @@ from auscult.operators.ordering import (
     slice_at,
     with_previous,
 )
+from auscult.operators.profiling import percentiles
 from auscult.operators.ranking import approximate_auc, area_under_roc, evaluation_report
 from auscult.operators.records import preview, rejected
-from auscult.operators.relational import small_table
+from auscult.operators.relational import drop_nearby_copies, small_table
 from auscult.operators.splitting import split_at_random
 from auscult.plans.inputs import logged_scores
 from auscult.schema import FeatureSet
 from auscult.sources.stored import read_table
-from auscult.tuning import BROADCAST_BYTES
+from auscult.tuning import BROADCAST_BYTES, TASKS_PER_SKETCH
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -103,6 +106,25 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, settings):
     assert max(Counter(row.task for row in salted).values()) < 3000 / 8 + 1000 / 8
 
 
+def test_exact_copies_of_one_row_are_spread_too(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings(BROADCAST_BYTES.setting, "0")
+    copies = spark.range(4000, numPartitions=32).selectExpr("7L AS key")
+    joined = join_lookup(copies, spark.range(9).selectExpr("id AS key", "-id AS found"), ["key"])
+    rows = joined.selectExpr("found", "spark_partition_id() AS task").collect()
+
+    assert Counter(row.found for row in rows) == {-7: 4000}
+    assert max(Counter(row.task for row in rows).values()) < 4000 / 2
+
+
+def test_nearby_copies_are_dropped_without_losing_a_row(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, id, NULL) AS id", "1 AS n")
+    kept = Counter(drop_nearby_copies(rows).collect())
+
+    assert kept == {(None, 1): 3000 / 500, **{(at, 1): 1 for at in range(0, 3000, 3)}}
+
+
 def test_a_random_split_by_identity_ignores_partitioning(spark):
     def train_ids(tasks, identity=("id",), **options):
         rows = split_at_random(spark.range(4000, numPartitions=tasks), identity, **options)
@@ -147,7 +169,9 @@ def test_metrics_equal_those_of_mllib(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("score", ["x", "0.5 + x * 1e-12D", "round(x, 1)", "IF(x < 0.9, 0.3D, x)"])
-def test_approximate_auc_holds_once_the_sketches_are_full(spark, score):
+@pytest.mark.parametrize("tasks_per_sketch", ["5", "1000"])
+def test_approximate_auc_holds_once_the_sketches_are_full(spark, settings, score, tasks_per_sketch):
+    settings(TASKS_PER_SKETCH.setting, tasks_per_sketch)
     rows = spark.range(200_000, numPartitions=16).selectExpr(
         "id % 2 AS side", "rand(1) AS x", "rand(2) AS u"
     )
@@ -158,6 +182,42 @@ def test_approximate_auc_holds_once_the_sketches_are_full(spark, score):
     )
 
 
+def test_percentiles_weigh_shards_of_unequal_size(spark, settings):
+    settings(TASKS_PER_SKETCH.setting, "5")
+    rows = spark.range(200_000, numPartitions=16)
+    found = percentiles(rows, ["id"], [], (1, 50, 99, 100)).orderBy("pct").collect()
+
+    assert [row.n for row in found] == [200_000] * 4
+    assert [row.estimate for row in found] == pytest.approx([2e3, 100e3, 198e3, 200e3], abs=200)
+
+
+def test_a_correction_counts_by_its_sending_time_even_if_it_arrives_first(spark):
+    early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
+    schema = """exam_id BIGINT, message_id BIGINT, sent_at TIMESTAMP_NTZ,
+        received_at TIMESTAMP_NTZ, probability DOUBLE"""
+    overtaken = [(1, 10, late, late, 0.9), (1, 11, early, late, 0.2)]
+    upheld = [(2, 12, early, late, 0.6), (2, 13, None, late, 0.8)]
+    unidentified = [(None, 14, early, late, 0.1), (None, 15, late, late, 0.9)]
+    messages = small_table(spark, overtaken + upheld + unidentified, schema)
+
+    assert reversed_by_correction(messages).collect() == [(1, 11, 0.2, 10, 0.9)]
+
+
+def test_a_visit_counts_with_its_last_exam(spark):
+    schema = "patient_id BIGINT, record_id BIGINT, examined_at TIMESTAMP_NTZ, probability DOUBLE"
+    exams = [
+        (1, 1, datetime(2024, 5, 1, 17), 0.25),
+        (1, 2, datetime(2024, 5, 1, 9), 0.9),
+        (1, 3, datetime(2024, 5, 11, 8), 0.75),
+        (1, 4, None, 0.1),
+        (2, 5, datetime(2024, 5, 2), 0.5),
+    ]
+
+    assert changes_between_visits(small_table(spark, exams, schema)).collect() == [
+        (0.0, 1.0, 1, 10.0, 0.5)
+    ]
+
+
 def test_isotonic_pooling_crosses_batches_and_slices(spark, settings, large_data_paths):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     chance = random.Random(8)

@@ -14,7 +14,7 @@ from auscult.operators.relational import small_table
 from auscult.schema import FEATURES, FIELDS
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.datasets import message
+from tests.datasets import EXAM, message
 
 NUMBER_LIKE = [
     *("7", " 7 ", "+7", "07", "-0", "", " ", None, "7.0", "7.", ".5", ".", "+", "- 7", "1e3", "1e"),
@@ -86,6 +86,14 @@ def test_decoding_agrees_with_a_strict_json_parser(spark):
     )
 
 
+def test_plain_and_other_spellings_of_a_message_decode_alike(spark):
+    spaced = message()
+    spellings = [spaced, spaced.replace(b" ", b""), spaced.replace(b", ", b","), spaced + b"\n"]
+    decoded = decode_messages(small_table(spark, zip(spellings), "value BINARY"))
+
+    assert decoded.select(*FEATURES, "label").collect() == [tuple(EXAM.values())] * 4
+
+
 def test_any_fields_can_be_encoded_and_decoded(spark):
     types = {"heart rate": "BIGINT", "st.depression": "DOUBLE"}
     rows = [(1, -(2**63), 5e-324), (2, None, float("-inf")), (3, 0, 0.1 + 0.2), (4, 9, 1e22)]

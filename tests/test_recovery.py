@@ -70,17 +70,17 @@ def test_every_batch_may_run_twice(spark, hostile_dir, serving, tmp_path, job, s
 )
 def test_messages_may_arrive_newest_first(spark, hostile_dir, serving, tmp_path, job, sql):
     topic = FolderTopic(f"{tmp_path}/topic", files_per_batch=1)
-    for part in reversed(
-        consecutive_ranges(load_table(spark, hostile_dir, "topic_messages"), "message_id", 4)
-    ):
+    messages = load_table(spark, hostile_dir, "topic_messages")
+    for part in reversed(consecutive_ranges(messages, "message_id", 4)):
         topic.publish(part)
 
     assert_matches_sql(job(spark, topic, serving, f"{tmp_path}/out", ON_DISK), hostile_dir, sql)
 
 
 def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, serving, tmp_path):
-    topics = FolderTopic(f"{tmp_path}/exams"), FolderTopic(
-        f"{tmp_path}/reports", SCHEMAS["outcome_reports"]
+    topics = (
+        FolderTopic(f"{tmp_path}/exams"),
+        FolderTopic(f"{tmp_path}/reports", SCHEMAS["outcome_reports"]),
     )
     messages = consecutive_ranges(load_table(spark, hostile_dir, "topic_messages"), "message_id", 2)
     reports = load_table(spark, hostile_dir, "outcome_reports")
@@ -105,7 +105,8 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     write = Document.write
 
     def fail_second_write(document, content):
-        if f"/stopped/{second_write}" in document.folder and document.edition():
+        declares_empty_table = content.get("versions") == []
+        if f"/stopped/{second_write}" in document.folder and not declares_empty_table:
             raise OSError("made-up outage")
         write(document, content)
 
@@ -133,9 +134,8 @@ def test_retraining_leaves_the_starting_model_alone(spark, tiny_dir, models, ser
     for topic in ordered_deliveries(spark, tiny_dir, 1):
         retraining.score_and_retrain(spark, topic, serving, str(tmp_path))
 
-    assert load_model(spark, serving) == models["logistic_full"] != load_model(
-        spark, f"{tmp_path}/model"
-    )
+    assert load_model(spark, serving) == models["logistic_full"]
+    assert load_model(spark, f"{tmp_path}/model") != models["logistic_full"]
 
 
 def test_bad_messages_are_quarantined_once_with_value_and_reason(spark, serving, tmp_path):

@@ -112,6 +112,16 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_reading_an_upserted_table_does_not_shuffle_its_base(spark, tmp_path, capsys):
+    rows = spark.range(1000).selectExpr("string(nullif(id, 0)) AS key", "0 AS amount")
+    table = StoredTable(spark, str(tmp_path)).replace(rows, keys=["key"])
+    current = table.add(pairs(spark, (None, 1), ("7", 2), ("new", 3))).read()
+    current.explain()
+
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert current.selectExpr("count(*)", "sum(amount)").first() == (1001, 6)
+
+
 def test_folding_small_appends_leaves_a_large_version_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 2)
     rows = spark.range(100_003, numPartitions=1).selectExpr("id", "id % 2 AS side")

@@ -26,9 +26,8 @@ def held_out(train, test, strength=0.01):
 
 
 def assert_linear_log_odds(x, probability):
-    design, log_odds = np.column_stack([np.ones(len(x)), x]), np.log(
-        probability / (1 - probability)
-    )
+    design = np.column_stack([np.ones(len(x)), x])
+    log_odds = np.log(probability / (1 - probability))
     assert np.allclose(design @ np.linalg.lstsq(design, log_odds)[0], log_odds, atol=1e-7)
 
 
@@ -61,9 +60,8 @@ def test_training_from_csv_scores_every_usable_line(
 
 def test_the_whole_system_scores_each_valid_held_back_line(spark, regular_dir):
     sent = pd.DataFrame(
-        {"file_id": file_id, "line_no": line_no} | {
-            f: brute_force.number(f, texts.get(f)) for f in FIELDS
-        }
+        {"file_id": file_id, "line_no": line_no}
+        | {name: brute_force.number(name, texts.get(name)) for name in FIELDS}
         for (file_id, line_no), texts in brute_force.published_messages(regular_dir).items()
     )
     in_range = np.all([sent[name].between(0, top) for name, top in CODES.items()], axis=0)
