@@ -180,6 +180,10 @@ def _track(spark: SparkSession, args: Namespace) -> None:
         flag, inputs[name] = optional[name]
         if not inputs[name]:
             raise SystemExit(f"auscult track: {args.name} needs {flag}")
+    if args.max_lateness:
+        if job is not outcomes.match_outcomes:
+            raise SystemExit(f"auscult track: {args.name} has no --max-lateness")
+        inputs["max_lateness"] = args.max_lateness
     options = StreamOptions(args.every)
     job(spark, open_topic(args.topic), output=args.output, options=options, **inputs).show()
 
@@ -265,6 +269,7 @@ def _parser() -> ArgumentParser:
     track.add_argument("--model", help="folder of the serving model")
     track.add_argument("--shadows", nargs="+", help="folders of the models to run beside it")
     track.add_argument("--reports", help="topic of the diagnoses")
+    track.add_argument("--max-lateness", help="forget exams and diagnoses after, say, '90 days'")
     query.add_argument("--output", help="store the whole result as a table in this folder")
     return parser
 

@@ -58,7 +58,10 @@ class ForestSettings:
     seed: int = SEED
 
     def estimator(self, slots: int) -> Estimator:
-        return RandomForestClassifier(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed)
+        # With cached node ids, a record need not walk down from the root again at every level.
+        return RandomForestClassifier(
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
+        )
 
 
 @dataclass(frozen=True)

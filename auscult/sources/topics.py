@@ -4,7 +4,10 @@ A message is a binary ``value`` and any number of envelope columns, such as ids
 Jobs take either kind of topic and see the same columns.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import ClassVar
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,18 +78,20 @@ class KafkaTopic:
     """Unkeyed Kafka messages whose envelope travels in the record headers.
 
     Needs Spark's ``spark-sql-kafka-0-10`` package. ``starting_offsets`` applies to the first
-    run of a stream; later runs go on from its checkpoint.
+    run of a stream; later runs go on from its checkpoint. ``options`` go to the connector as
+    they are, such as ``kafka.security.protocol``.
     """
 
+    connector: ClassVar[str] = "kafka"
     servers: str
     topic: str
     schema: str = EXAM_MESSAGE
     starting_offsets: str = "earliest"
     messages_per_batch: int = 500_000_000
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+        self._connected(to_kafka_records(messages).write).save(mode="append", topic=self.topic)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the broker still holds."""
@@ -103,23 +108,30 @@ class KafkaTopic:
         )
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        records = reader.options(subscribe=self.topic, includeHeaders=True).load()
+        records = self._connected(reader).load(subscribe=self.topic, includeHeaders=True)
         return from_kafka_records(records, self.schema)
 
+    def _connected(self, reader_or_writer):
+        settings = {"kafka.bootstrap.servers": self.servers, **self.options}
+        return reader_or_writer.format(self.connector).options(**settings)
+
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str, schema: str = EXAM_MESSAGE) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?latest]``; anything else is a folder."""
+    """The topic at ``kafka://host:port[,host:port]/name``; anything else is a folder.
+
+    After a ``?`` may follow ``latest`` and any ``option=value`` of the connector, joined by ``&``.
+    """
     if not address.startswith("kafka://"):
         return FolderTopic(address, schema)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    name, _, start = name.partition("?")
+    place, _, query = address.partition("?")
+    servers, _, name = place.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"expected kafka://host:port/name, got {address}")
-    return KafkaTopic(servers, name, schema, start or "earliest")
+        raise ValueError(f"expected kafka://host:port/name, got {place}")
+    start = "latest" if "latest" in query.split("&") else "earliest"
+    return KafkaTopic(servers, name, schema, start, options=dict(parse_qsl(query)))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -136,10 +148,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     """The columns of ``schema`` from what Spark's Kafka reader returns."""
     columns = []
-    for field in StructType.fromDDL(schema):
-        sent = _last_header(field.name).cast("string").try_cast(field.dataType)
-        envelope = F.coalesce(sent, F.expr(_BROKER_DEFAULTS.get(field.name, "NULL")))
-        columns.append("value" if field.name == "value" else envelope.alias(field.name))
+    for column in StructType.fromDDL(schema):
+        sent = _last_header(column.name).cast("string").try_cast(column.dataType)
+        envelope = F.coalesce(sent, F.expr(_BROKER_DEFAULTS.get(column.name, "NULL")))
+        columns.append("value" if column.name == "value" else envelope.alias(column.name))
     return records.select(*columns)
 
 

@@ -1,6 +1,6 @@
 """Join streamed predictions with the diagnoses that follow them on a second stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.functions.metrics import is_correct, prediction
@@ -24,26 +24,36 @@ def match_outcomes(
     output: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
     within_days: int = 30,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Append to ``matches`` each prediction with each report made within days of its sending.
 
-    Either side may come first, however late, so there is no watermark and the state keeps a few
-    numbers for every row. Exam ids that crowd the topic when the job first starts are salted.
+    By default either side may come first, however late, so the state keeps a few numbers for
+    every row. With ``max_lateness``, such as "90 days", it keeps only the recent rows, and one
+    that is later than that finds no match. Choose before the first run.
+
+    Exam ids that crowd the topic when the job first starts are salted.
     """
     scored = scored_exams(topic.subscribe(spark).where(_CAN_MATCH), load_model(spark, model_folder))
     predictions = scored.select("exam_id", "message_id", "sent_at", "probability")
-    usable_reports = (
+    reports = drop_nearby_copies(
         reports_topic.subscribe(spark)
         .where(F.isnotnull("exam_id") & F.isnotnull("reported_at") & is_labelled())
         .select("exam_id", "report_id", "reported_at", "label")
     )
-    reports = drop_nearby_copies(usable_reports).dropDuplicates(["report_id"])
+    in_time, report_key = _days_after("reported_at", "sent_at", 0, within_days), ["report_id"]
+    if max_lateness:
+        predictions = _watermarked(predictions, "sent", max_lateness)
+        reports = _watermarked(reports, "reported", max_lateness)
+        # This tells Spark which rows to forget. The spare days cover changes of the clock.
+        in_time &= _days_after("reported", "sent", -1, within_days + 1)
+        report_key.append("reported")
+
     crowded = _crowded_exams(spark, topic, output)
-    sent_at, span = F.col("sent_at"), F.make_dt_interval(F.lit(within_days))
     matches = (
         with_salt(predictions, crowded)
-        .join(with_every_salt(reports, crowded), ["exam_id", "salt"])
-        .where(F.col("reported_at").between(sent_at, sent_at + span))
+        .join(with_every_salt(reports.dropDuplicates(report_key), crowded), ["exam_id", "salt"])
+        .where(in_time)
         .select("message_id", "report_id", "exam_id", "label", "probability")
         .withColumn("prediction", prediction())
         .withColumn("correct", is_correct())
@@ -51,6 +61,17 @@ def match_outcomes(
     return append_to_table(matches, output, "matches", options)
 
 
+def _days_after(later: str, earlier: str, fewest: int, most: int) -> Column:
+    bounds = (F.col(earlier) + F.make_dt_interval(F.lit(days)) for days in (fewest, most))
+    return F.col(later).between(*bounds)
+
+
+def _watermarked(rows: DataFrame, event: str, lateness: str) -> DataFrame:
+    """Add ``event``, a copy of ``<event>_at`` with the time zone that a watermark needs."""
+    zoned = rows.withColumn(event, F.col(f"{event}_at").cast("timestamp_ltz"))
+    return zoned.withWatermark(event, lateness)
+
+
 def _crowded_exams(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
     """Salts are part of the state's keys, so they are found once and kept for all later runs."""
     saved = Document(spark, output, "salts")

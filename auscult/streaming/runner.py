@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +18,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -102,8 +105,7 @@ def _run(
     """Start the stream with its checkpoint below ``output`` and wait for it to end."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint")
-    # A stream copies the session's settings as it starts.
-    with overridden(spark, options.session_settings()):
+    with _STARTING, overridden(spark, options.session_settings()):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -95,6 +96,26 @@ def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, se
     assert [exam for exam, _ in Document(spark, f"{tmp_path}/out", "salts").read()["exams"]] == [1]
 
 
+@pytest.mark.parametrize(("max_lateness", "kept"), [(None, [1, 2]), ("20 days", [2])])
+def test_old_exams_are_forgotten_only_when_asked_for(spark, serving, tmp_path, max_lateness, kept):
+    sent_at = {1: datetime(2025, 1, 1), 2: datetime(2025, 9, 1)}
+    topic = FolderTopic(f"{tmp_path}/exams")
+    reports = FolderTopic(f"{tmp_path}/reports", SCHEMAS["outcome_reports"])
+    messages = [(exam, exam, None, None, at, at, message()) for exam, at in sent_at.items()]
+    topic.publish(small_table(spark, messages, topic.schema))
+    for exam in (2, 1):
+        last_moment = sent_at[exam] + timedelta(days=30)
+        report = exam, exam, 1, last_moment, last_moment
+        reports.publish(small_table(spark, [report, report], reports.schema))
+        matches = outcomes.match_outcomes(
+            spark, topic, reports, serving, f"{tmp_path}/out", ON_DISK, max_lateness=max_lateness
+        )
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint", joinSide="left")
+
+    assert sorted(row.exam_id for row in matches.collect()) == kept
+    assert sorted(row.value.exam_id for row in state.collect()) == kept
+
+
 @pytest.mark.parametrize(
     ("job", "second_write"),
     [(patients.raise_risk_alerts, "last_scores"), (retraining.score_and_retrain, "model")],

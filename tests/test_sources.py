@@ -169,6 +169,9 @@ def test_an_address_names_a_broker_topic_or_a_folder():
     assert open_topic("s3a://bucket/exams") == FolderTopic("s3a://bucket/exams")
     assert open_topic("kafka://a:9092,b:9092/exams") == KafkaTopic("a:9092,b:9092", "exams")
     assert open_topic("kafka://a:9092/exams?latest").starting_offsets == "latest"
+    assert open_topic("kafka://a:9092/exams?latest&kafka.security.protocol=SSL") == KafkaTopic(
+        "a:9092", "exams", starting_offsets="latest", options={"kafka.security.protocol": "SSL"}
+    )
     with pytest.raises(ValueError, match="kafka://"):
         open_topic("kafka://a:9092")
 
