@@ -11,6 +11,7 @@ from auscult.operators.joins import join_lookup
 from auscult.operators.ordering import running_totals
 from auscult.operators.profiling import holds_rank, value_counts
 from auscult.operators.relational import aggregate_each
+from auscult.operators.sketches import sketch_shard
 from auscult.schema import ALL_FEATURES, FeatureSet
 
 DRIFT_BINS = 10
@@ -85,7 +86,8 @@ def patients_by_region(messages: DataFrame, clinics: DataFrame, period: str) ->
         ["clinic_id"],
     )
     return (
-        placed.groupBy(or_unknown("region_name").alias("region_name"), period)
+        placed.withColumn("shard", sketch_shard(messages.sparkSession))
+        .groupBy(or_unknown("region_name").alias("region_name"), period, "shard")
         .agg(
             F.count("*").alias("n"),
             F.hll_sketch_agg("patient_id", SKETCH_PRECISION).alias("sketch"),

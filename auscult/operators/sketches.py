@@ -1,15 +1,20 @@
-"""Replace a group's values by a few weighted ones that have nearly the same distribution."""
+"""Summaries of bounded size that stand in for all of a group's values."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.operators.relational import aggregate_each
 from auscult.tuning import TASKS_PER_SKETCH
 
 
+def sketch_shard(spark: SparkSession) -> Column:
+    """A further grouping key, so that no reducer has to merge a sketch from every task."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_SKETCH.of(spark))
+
+
 def quantile_summary(
     rows: DataFrame, by: Sequence[str], fields: Sequence[str], error: float
 ) -> DataFrame:
@@ -18,8 +23,6 @@ def quantile_summary(
     The share of the weight below any number is within ``error`` of the true share: half of it
     is spent on the spacing of the quantiles, and less than half on the sketch that finds them.
     The column ``n`` adds up to the exact number of values.
-
-    Tasks merge their sketches in shards, so no reducer has to take one from every task.
     """
     points, accuracy = math.ceil(1 / error), math.ceil(2.5 / error)
     # As one text, the many shares are a single literal in the plan.
@@ -29,9 +32,9 @@ def quantile_summary(
         {"field": name, "size": F.count(name), "found": F.percentile_approx(name, shares, accuracy)}
         for name in fields
     )
-    shard = F.floor(F.spark_partition_id() / TASKS_PER_SKETCH.of(rows.sparkSession))
+    sharded = rows.select(*by, *fields, sketch_shard(rows.sparkSession).alias("shard"))
     return (
-        aggregate_each(rows.select(*by, *fields, shard.alias("shard")), [*by, "shard"], sketches)
+        aggregate_each(sharded, [*by, "shard"], sketches)
         .select("*", F.posexplode("found").alias("place", "value"))
         .select(
             *by,

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.functions.metrics import is_correct, prediction
-from auscult.functions.validity import is_labelled
 from auscult.models.store import load_model
-from auscult.operators.joins import crowded_keys, with_every_salt, with_salt
+from auscult.operators.joins import crowded_keys, join_salted
 from auscult.operators.relational import drop_nearby_copies, small_table
 from auscult.operators.scoring import scored_exams
 from auscult.sources.filesystem import Document
 from auscult.sources.topics import Topic
 from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, append_to_table
 
-_CAN_MATCH = "exam_id IS NOT NULL AND sent_at IS NOT NULL"
+_USABLE_MESSAGE = "exam_id IS NOT NULL AND sent_at IS NOT NULL"
+_USABLE_REPORT = "exam_id IS NOT NULL AND reported_at IS NOT NULL AND label IN (0, 1)"
 
 
 def match_outcomes(
@@ -32,13 +32,14 @@ def match_outcomes(
     every row. With ``max_lateness``, such as "90 days", it keeps only the recent rows, and one
     that is later than that finds no match. Choose before the first run.
 
-    Exam ids that crowd the topic when the job first starts are salted.
+    Exam ids that crowd either topic when the job first starts are salted.
     """
-    scored = scored_exams(topic.subscribe(spark).where(_CAN_MATCH), load_model(spark, model_folder))
+    model = load_model(spark, model_folder)
+    scored = scored_exams(topic.subscribe(spark).where(_USABLE_MESSAGE), model)
     predictions = scored.select("exam_id", "message_id", "sent_at", "probability")
     reports = drop_nearby_copies(
         reports_topic.subscribe(spark)
-        .where(F.isnotnull("exam_id") & F.isnotnull("reported_at") & is_labelled())
+        .where(_USABLE_REPORT)
         .select("exam_id", "report_id", "reported_at", "label")
     )
     in_time, report_key = _days_after("reported_at", "sent_at", 0, within_days), ["report_id"]
@@ -49,10 +50,9 @@ def match_outcomes(
         in_time &= _days_after("reported", "sent", -1, within_days + 1)
         report_key.append("reported")
 
-    crowded = _crowded_exams(spark, topic, output)
+    crowded = _crowded_exams(spark, topic, reports_topic, output)
     matches = (
-        with_salt(predictions, crowded)
-        .join(with_every_salt(reports.dropDuplicates(report_key), crowded), ["exam_id", "salt"])
+        join_salted(predictions, reports.dropDuplicates(report_key), *crowded)
         .where(in_time)
         .select("message_id", "report_id", "exam_id", "label", "probability")
         .withColumn("prediction", prediction())
@@ -72,10 +72,16 @@ def _watermarked(rows: DataFrame, event: str, lateness: str) -> DataFrame:
     return zoned.withWatermark(event, lateness)
 
 
-def _crowded_exams(spark: SparkSession, topic: Topic, output: str) -> DataFrame:
+def _crowded_exams(
+    spark: SparkSession, topic: Topic, reports_topic: Topic, output: str
+) -> list[DataFrame]:
     """Salts are part of the state's keys, so they are found once and kept for all later runs."""
+    sides = {"exams": (topic, _USABLE_MESSAGE), "reports": (reports_topic, _USABLE_REPORT)}
     saved = Document(spark, output, "salts")
     if not saved.edition():
-        found = crowded_keys(topic.read(spark).where(_CAN_MATCH), ["exam_id"])
-        saved.write({"exams": found.collect()})
-    return small_table(spark, saved.read()["exams"], "exam_id BIGINT, salts INT")
+        found = {
+            side: crowded_keys(source.read(spark).where(usable), ["exam_id"]).collect()
+            for side, (source, usable) in sides.items()
+        }
+        saved.write(found)
+    return [small_table(spark, saved.read()[side], "exam_id BIGINT, salts INT") for side in sides]

@@ -12,7 +12,7 @@ from auscult.jobs.preparation import FormPreparation, prepare_forms
 from auscult.operators.calibration import isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
 from auscult.operators.histories import changes_between_visits, reversed_by_correction
-from auscult.operators.joins import join_lookup
+from auscult.operators.joins import crowded_keys, join_lookup, join_salted
 from auscult.operators.ordering import (
     consecutive_ranges,
     quantile_cuts,
@@ -117,6 +117,19 @@ def test_exact_copies_of_one_row_are_spread_too(spark, settings):
     assert max(Counter(row.task for row in rows).values()) < 4000 / 2
 
 
+def test_a_join_spreads_the_crowded_keys_of_both_sides(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "40")
+    left = spark.range(4000).selectExpr("IF(id < 1000, id, 7) AS key", "id AS a")
+    right = spark.range(4000).selectExpr("IF(id < 1000, nullif(id, 5), 9) AS key", "id AS b")
+    joined = join_salted(left, right, crowded_keys(left, ["key"]), crowded_keys(right, ["key"]))
+    rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert_same_rows((row[:-1] for row in rows), left.join(right, "key").collect())
+    assert max(Counter(row.task for row in rows).values()) < 3000 / 4
+
+
 def test_nearby_copies_are_dropped_without_losing_a_row(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, id, NULL) AS id", "1 AS n")
