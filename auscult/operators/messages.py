@@ -17,6 +17,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
+    "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }

@@ -114,7 +114,7 @@ class StoredTable:
         if matching is not None:
             rows = _newest(self._scan(manifest, versions).join(matching, keys, "left_semi"), keys)
         elif keys and len(versions) > 1:
-            # The first version is by far the largest, so it is only checked against later keys.
+            # The first version is usually the largest, so it is only checked against later keys.
             base, changes = self._scan(manifest, versions[:1]), self._scan(manifest, versions[1:])
             same_key = [base[key].eqNullSafe(changes[key]) for key in keys]
             unchanged = base.join(changes, same_key, "left_anti").drop("version")

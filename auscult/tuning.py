@@ -1,4 +1,4 @@
-"""Settings that decide how work is spread. They change the speed of a job, never its result."""
+"""Settings that decide how work is spread. They never change an exact result."""
 
 import math
 from collections.abc import Iterator, Mapping
@@ -25,7 +25,7 @@ BROADCAST_BYTES = Limit("spark.auscult.broadcastBytes", 128 << 20)
 UNSPLIT_ROWS = Limit("spark.auscult.unsplitRows", 100_000)
 # How much of a folder one stream batch reads for each task that the session can run.
 BATCH_BYTES_PER_TASK = Limit("spark.auscult.batchBytesPerTask", 256 << 20)
-# The most tasks whose quantile sketches of one group are merged by a single reducer.
+# The most tasks whose sketches of one group are merged by a single reducer.
 TASKS_PER_SKETCH = Limit("spark.auscult.tasksPerSketch", 1000)
 
 # A task that writes only a few partitions keeps a file open for each, and need not sort its rows.

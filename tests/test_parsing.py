@@ -31,6 +31,7 @@ ODD_MESSAGES = [
     *(b'{"age": NaN}', b'{"age": 07}', b'{"age": "1",}', b"{'age': '1'}", b'{"age": "\\q}'),
     *(b'{"age": "x\t}', b'{"note": "\xff"}', b'{"note": "\xed\xa0\x80"}', b'{"age": "1" /**/}'),
     *(b'{"age": ' + b"9" * 2000 + b', "sex": "1"}', message(note="long " * 200_000)),
+    b'{"note": ' + b"[" * 1200 + b"]" * 1200 + b', "sex": "1"}',
 ]
 
 
