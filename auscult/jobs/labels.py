@@ -23,7 +23,7 @@ def store_message_labels(messages: DataFrame, output: str) -> DataFrame:
 
 @scratch_scope()
 def merge_reports(reports: DataFrame, output: str) -> DataFrame:
-    """Merge one delivery of diagnoses into the label table, writing only the exams it changes.
+    """Merge one delivery of diagnoses into the label table, rewriting the buckets it changes.
 
     A report beats a message, and reports are ranked among themselves. That order is total, so
     deliveries may come in any order and more than once.

@@ -31,7 +31,7 @@ def score_table(
 
 
 def merge_predictions(records: DataFrame, model: Model, key: str, output: str) -> DataFrame:
-    """Score valid records, and write only the new ones and those whose decision changed.
+    """Score valid records, and merge in only the new ones and those whose decision changed.
 
     Returns the stored table with the ``action`` that this model has taken on each row:
     'inserted', 'updated' or 'kept'. The merge takes effect whole or not at all, and a repeat

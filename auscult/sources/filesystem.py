@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The hidden subfolder that keeps what a later run has replaced, for rollback or a retention job.
+SUPERSEDED = "_superseded"
+
 
 class Location:
     """A file or folder, named by path or URI."""
@@ -33,7 +36,21 @@ class Location:
     def discard(self) -> None:
         """Remove the folder now, but only if ``make_temporary_folder`` made it."""
         if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+            self.remove()
+
+    def remove(self) -> None:
+        """Delete a file or folder that the caller has made itself in this run."""
+        self._files.delete(self._path, True)
+
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a path that is not taken."""
+        target = self._new_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"cannot move {self._path} to {path}")
+
+    def set_modified(self, milliseconds: int) -> None:
+        self._files.setTimes(self._path, milliseconds, -1)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""

@@ -1,61 +1,72 @@
-"""Output tables that can be replaced, appended to and upserted without ever looking half done."""
+"""Output tables: partitioned Parquet with a commit marker, so that any job can be rerun."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auscult.functions.sql import quote
 from auscult.operators.relational import as_schema, small_table
-from auscult.sources.filesystem import Document, Location
-from auscult.tuning import FEW_PARTITIONS, overridden
+from auscult.sources.filesystem import SUPERSEDED, Document, Location
+from auscult.sources.workspace import materialize, scratch_scope
+from auscult.tuning import FEW_PARTITIONS, overridden, shuffle_width
 
-# Once a table consists of more versions than this, its small recent ones are folded into one.
-MAX_LIVE_VERSIONS = 32
 
+@dataclass(frozen=True)
+class _Commit:
+    """A table's form and last batch, and the parts that its last write adds and takes away."""
 
-@dataclass
-class _Manifest:
     schema: dict
     keys: Sequence[str]
     partition_by: Sequence[str]
-    versions: list[int] = field(default_factory=list)
+    buckets: int
     batch: int = -1
+    write: str = ""
+    new_parts: Sequence[str] = ()
+    old_parts: Sequence[str] = ()
 
 
 class StoredTable:
-    """Plain Parquet in ``version=N`` folders, and a manifest that says which of them count.
+    """Plain Parquet in ``part=N`` folders, which hold the current rows and no others.
 
-    Every write goes to a new folder and takes effect when the manifest is written, so a job
-    that stops midway leaves the table as it was. Nothing is deleted. A write may carry a
+    A part is one write or, in a table with keys, one hash bucket of the first key. A write is
+    staged in a hidden folder, noted in a marker and then moved into place. If it stops before the
+    marker, the table is as it was; if after, the next use finishes the move. A write may carry a
     rising ``batch`` number, and is skipped if that batch is already in the table.
-    One job writes a table at a time.
+
+    One job writes a table at a time. It deletes only parts that it wrote itself; those of earlier
+    runs are kept below ``_superseded``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._document = Document(spark, f"{folder}/_manifests", "table")
+        self._markers = Document(spark, f"{folder}/_commits", "commit")
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
-        return self._document.edition() > 0
+        return self._markers.edition() > 0
 
     def holds_batch(self, batch: int | None) -> bool:
-        return batch is not None and self.exists() and batch <= self._manifest().batch
+        return batch is not None and self.exists() and batch <= self._current().batch
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-        manifest = self._manifest()
-        return self._read(manifest, manifest.versions, matching)
+        """The current rows, or those whose key occurs in ``matching``, from their buckets only."""
+        commit = self._current()
+        if matching is None:
+            return self._scan(commit, self._parts())
+        rows = self._scan(commit, self._parts_touched(commit, matching))
+        return rows.join(matching, list(commit.keys), "left_semi")
 
     def declare(
         self, schema: StructType | str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> "StoredTable":
         """Create the table, empty, unless it exists. With ``keys`` it holds each key once."""
         if not self.exists():
-            self._commit(_Manifest(as_schema(schema).jsonValue(), keys, partition_by))
+            self._markers.write(asdict(self._form(as_schema(schema), keys, partition_by)))
         return self
 
     def replace(
@@ -68,88 +79,86 @@ class StoredTable:
     ) -> "StoredTable":
         """Make ``rows`` the whole content of the table."""
         if not self.holds_batch(batch):
-            manifest = _Manifest(rows.schema.jsonValue(), keys, partition_by)
-            manifest.versions.append(self._write(manifest, rows))
-            self._commit(manifest, batch)
+            earlier = self._parts() if self.exists() and self._current() else []
+            self._write(self._form(rows.schema, keys, partition_by), rows, earlier, batch)
         return self
 
+    @scratch_scope()
     def add(self, rows: DataFrame, *, batch: int | None = None) -> "StoredTable":
-        """Append the table's columns of ``rows``, writing nothing else.
+        """Append the table's columns of ``rows``.
 
         In a table with keys this is an upsert: ``rows`` hold each key once, and each takes the
-        place of the stored row with its key.
+        place of the stored row with its key. Only the buckets of those keys are rewritten.
         """
-        if not self.holds_batch(batch):
-            manifest = self._manifest()
-            manifest.versions.append(self._write(manifest, rows))
-            if len(manifest.versions) > MAX_LIVE_VERSIONS:
-                self._fold_recent(manifest)
-            self._commit(manifest, batch)
+        if self.holds_batch(batch):
+            return self
+        commit, touched = self._current(), []
+        rows = rows.select(*_columns(commit))
+        if commit.keys:
+            changes = materialize(rows)
+            touched = self._parts_touched(commit, changes)
+            stored = self._scan(commit, touched)
+            same_key = [stored[key].eqNullSafe(changes[key]) for key in commit.keys]
+            rows = stored.join(changes, same_key, "left_anti").union(changes)
+        self._write(commit, rows, touched, batch)
         return self
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no longer count, for a retention job to remove."""
-        live = self._manifest().versions
-        names = Location(self.spark, self.folder).names("version=*")
-        unused = {int(name.removeprefix("version=")) for name in names} - set(live)
-        return [self._path(version) for version in sorted(unused) if version < max(live, default=0)]
-
-    def _fold_recent(self, manifest: _Manifest) -> None:
-        """Rewrite the newest versions as one, stopping at a version that is much larger."""
-        older, recent, size = manifest.versions, [], 0
-        while older:
-            next_size = Location(self.spark, self._path(older[-1])).size()
-            if len(recent) > 1 and next_size > 2 * size:
-                break
-            recent.append(older.pop())
-            size += next_size
-        older.append(self._write(manifest, self._read(manifest, recent)))
-
-    def _read(
-        self, manifest: _Manifest, versions: Sequence[int], matching: DataFrame | None = None
-    ) -> DataFrame:
-        schema, keys = StructType.fromJson(manifest.schema), list(manifest.keys)
-        if not versions:
+    def _form(self, schema: StructType, keys: Sequence[str], by: Sequence[str]) -> _Commit:
+        if "part" in schema.names:
+            raise ValueError("the column name 'part' is reserved in stored tables")
+        if not self.exists() and self._parts():
+            raise FileExistsError(f"{self.folder} holds partitions that belong to no stored table")
+        return _Commit(schema.jsonValue(), keys, by, shuffle_width(self.spark))
+
+    def _write(self, form: _Commit, rows: DataFrame, old: list[str], batch: int | None) -> None:
+        number = self._markers.edition() + 1
+        write = f"{number}-{uuid.uuid4().hex[:8]}"
+        parts = rows.withColumn("part", _bucket(form) if form.keys else F.lit(number))
+        writer = (parts.hint("rebalance", "part") if form.keys else parts).write
+        with overridden(self.spark, FEW_PARTITIONS):
+            writer.partitionBy("part", *form.partition_by).parquet(f"{self.folder}/_new/{write}")
+        staged = self._at(f"_new/{write}")
+        commit = replace(form, write=write, new_parts=staged.names("part=*"), old_parts=old)
+        self._markers.write(asdict(commit if batch is None else replace(commit, batch=batch)))
+        self._move_into_place(commit)
+        self._written_here.update(commit.new_parts)
+        staged.remove()
+
+    def _current(self) -> _Commit:
+        commit = _Commit(**self._markers.read())
+        if commit.write and self._at(f"_new/{commit.write}").exists():
+            self._move_into_place(commit)
+        return commit
+
+    def _move_into_place(self, commit: _Commit) -> None:
+        """Carry out a committed write. It may have been carried out in part before."""
+        waiting = set(self._at(f"_new/{commit.write}").names("part=*"))
+        already_moved = set(commit.new_parts) - waiting
+        for part in set(commit.old_parts) - already_moved:
+            if part in self._written_here:
+                self._at(part).remove()
+            elif self._at(part).exists():
+                self._at(part).move_to(f"{self.folder}/{SUPERSEDED}/{commit.write}/{part}")
+        for part in waiting:
+            self._at(f"_new/{commit.write}/{part}").move_to(f"{self.folder}/{part}")
+
+    def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not parts:
             return small_table(self.spark, [], schema)
-        if matching is not None:
-            rows = _newest(self._scan(manifest, versions).join(matching, keys, "left_semi"), keys)
-        elif keys and len(versions) > 1:
-            # The first version is usually the largest, so it is only checked against later keys.
-            base, changes = self._scan(manifest, versions[:1]), self._scan(manifest, versions[1:])
-            same_key = [base[key].eqNullSafe(changes[key]) for key in keys]
-            unchanged = base.join(changes, same_key, "left_anti").drop("version")
-            latest = _newest(changes, keys) if len(versions) > 2 else changes.drop("version")
-            rows = unchanged.unionByName(latest)
-        else:
-            rows = self._scan(manifest, versions)
-        return rows.selectExpr(*map(quote, schema.names))
-
-    def _scan(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema).add("version", "long"))
-        return reader.option("basePath", self.folder).parquet(*map(self._path, versions))
-
-    def _write(self, manifest: _Manifest, rows: DataFrame) -> int:
-        columns = StructType.fromJson(manifest.schema).names
-        if "version" in columns:
-            raise ValueError("the column name 'version' is reserved in stored tables")
-        version = 1 + max(self._manifest().versions if self.exists() else [], default=0)
-        while Location(self.spark, self._path(version)).exists():
-            version += 1
-        writer = rows.selectExpr(*map(quote, columns)).write.partitionBy(*manifest.partition_by)
-        with overridden(self.spark, FEW_PARTITIONS if manifest.partition_by else {}):
-            writer.parquet(self._path(version))
-        return version
-
-    def _commit(self, manifest: _Manifest, batch: int | None = None) -> None:
-        if batch is not None:
-            manifest.batch = batch
-        self._document.write(asdict(manifest))
-
-    def _manifest(self) -> _Manifest:
-        return _Manifest(**self._document.read())
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        rows = reader.parquet(*(f"{self.folder}/{part}" for part in parts))
+        return rows.select(*_columns(commit))
+
+    def _parts(self) -> list[str]:
+        return Location(self.spark, self.folder).names("part=*")
+
+    def _parts_touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        [buckets] = rows.select(F.collect_set(_bucket(commit))).first()
+        return sorted({f"part={bucket}" for bucket in buckets}.intersection(self._parts()))
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}")
 
 
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -158,13 +167,15 @@ def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read any job's output, or any other Parquet file or folder."""
+    """Read any job's output without the column ``part``, or any other Parquet file or folder."""
     table = StoredTable(spark, folder)
     return table.read() if table.exists() else spark.read.parquet(folder)
 
 
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the highest version that holds it."""
-    values = [name for name in rows.columns if name not in keys]
-    latest = (F.max_by(quote(name), "version").alias(name) for name in values)
-    return rows.groupBy(*keys).agg(*latest).drop("version")
+def _columns(commit: _Commit) -> list[str]:
+    return [quote(field["name"]) for field in commit.schema["fields"]]
+
+
+def _bucket(commit: _Commit) -> Column:
+    key = StructType.fromJson(commit.schema)[commit.keys[0]]
+    return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(commit.buckets))

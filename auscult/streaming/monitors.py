@@ -68,7 +68,7 @@ def track_daily_risk(
         F.count_if(is_flagged()).alias("flagged"),
         F.avg("probability").alias("mean_probability"),
     )
-    return upsert_into_table(totals, ["clinic_id", "day"], output, "daily_risk", options)
+    return upsert_into_table(totals, ["day", "clinic_id"], output, "daily_risk", options)
 
 
 def track_feed_health(
@@ -89,7 +89,7 @@ def track_feed_health(
             F.max(delay).alias("max_delay_seconds"),
         )
     )
-    return upsert_into_table(totals, ["clinic_id", "day"], output, "feed_health", options)
+    return upsert_into_table(totals, ["day", "clinic_id"], output, "feed_health", options)
 
 
 def track_shadow_models(

@@ -66,7 +66,7 @@ def append_to_table(
 def upsert_into_table(
     totals: DataFrame, keys: Sequence[str], output: str, name: str, options: StreamOptions
 ) -> DataFrame:
-    """Keep the table ``name`` equal to a streaming aggregate, writing only the changed keys."""
+    """Keep the table ``name`` equal to a streaming aggregate, bucketed by its first key."""
     table = StoredTable(totals.sparkSession, f"{output}/{name}").declare(totals.schema, keys)
     return add_changes(totals, table, output, options)
 

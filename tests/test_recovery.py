@@ -126,7 +126,7 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     write = Document.write
 
     def fail_second_write(document, content):
-        declares_empty_table = content.get("versions") == []
+        declares_empty_table = content.get("write") == ""
         if f"/stopped/{second_write}" in document.folder and not declares_empty_table:
             raise OSError("made-up outage")
         write(document, content)
@@ -225,8 +225,10 @@ def test_repeating_a_merge_of_predictions_changes_nothing(spark, tiny_dir, model
     records = valid(exams(spark, tiny_dir))
     earlier = records.where("loaded_at < TIMESTAMP_NTZ '2024-10-01'")
     merge_predictions(earlier, models["logistic_numeric"], "record_id", str(tmp_path))
-    for _ in range(2):
-        merged = merge_predictions(records, models["logistic_full"], "record_id", str(tmp_path))
+    first, merged = (
+        merge_predictions(records, models["logistic_full"], "record_id", str(tmp_path))
+        for _ in range(2)
+    )
 
     assert_matches_sql(merged, tiny_dir, scoring_sql.RESCORE_AND_MERGE)
-    assert spark.read.parquet(str(max(tmp_path.glob("version=*")))).isEmpty()
+    assert sorted(merged.inputFiles()) == sorted(first.inputFiles())

@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 from auscult.operators.csv_lines import records_by_position
 from auscult.operators.relational import small_table
 from auscult.schema import FEATURES
-from auscult.sources import stored
 from auscult.sources.csv_files import read_csv, read_csv_lines, restore_csv_files
 from auscult.sources.filesystem import Location
 from auscult.sources.stored import StoredTable, read_table, replace_table
@@ -81,12 +80,14 @@ def test_both_csv_readers_give_the_same_records(spark, tmp_path):
 
 def test_replacing_a_table_hides_the_old_rows_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
-    old = replace_table(pairs(spark, ("a", 1)), str(tmp_path))
+    replace_table(pairs(spark, ("a", 1)), str(tmp_path))
     replace_table(pairs(spark, ("b", 2)), str(tmp_path), partition_by=["key"])
+    [kept] = tmp_path.glob("_superseded/*/part=*")
 
     assert read_table(spark, str(tmp_path)).collect() == [("b", 2)]
-    assert old.collect() == [("a", 1)] and (tmp_path / "notes.txt").exists()
-    assert StoredTable(spark, str(tmp_path)).superseded_folders() == [f"{tmp_path}/version=1"]
+    assert spark.read.parquet(str(tmp_path)).select("key", "amount").collect() == [("b", 2)]
+    assert spark.read.parquet(str(kept)).collect() == [("a", 1)]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
@@ -99,8 +100,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.add(pairs(spark, ("a", 2)), batch=0).read().collect() == [("a", 2)]
 
 
-def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 2)
+def test_upserts_apply_once_and_leave_no_copies_behind(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).declare("key STRING, amount INT", ["key"])
     assert table.read().isEmpty()
     for batch in range(4):
@@ -109,28 +109,38 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path, monkeypatch)
 
     assert_same_rows(table.read().collect(), [(None, 3), *((str(n), n) for n in range(4))])
     assert table.read(matching=pairs(spark, ("2", 0), ("9", 0))).collect() == [("2", 2)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
 
 
-def test_reading_an_upserted_table_does_not_shuffle_its_base(spark, tmp_path, capsys):
-    rows = spark.range(1000).selectExpr("string(nullif(id, 0)) AS key", "0 AS amount")
-    table = StoredTable(spark, str(tmp_path)).replace(rows, keys=["key"])
-    current = table.add(pairs(spark, (None, 1), ("7", 2), ("new", 3))).read()
-    current.explain()
+def test_a_merge_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("string(id) AS key", "0 AS amount")
+    before = StoredTable(spark, str(tmp_path)).replace(rows, keys=["key"]).read().inputFiles()
+    table = StoredTable(spark, str(tmp_path)).add(pairs(spark, ("7", 2)))
+    rewritten = set(table.read().inputFiles()) - set(before)
 
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
-    assert current.selectExpr("count(*)", "sum(amount)").first() == (1001, 6)
+    assert len({Path(file).parent for file in rewritten}) == 1
+    assert set(table.read(matching=pairs(spark, ("7", 0))).inputFiles()) == rewritten
+    totals = spark.read.parquet(str(tmp_path)).selectExpr("count(*)", "sum(amount)")
+    assert totals.first() == (1000, 2)
 
 
-def test_folding_small_appends_leaves_a_large_version_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 2)
-    rows = spark.range(100_003, numPartitions=1).selectExpr("id", "id % 2 AS side")
-    table = StoredTable(spark, str(tmp_path)).replace(rows.where("id > 2"), partition_by=["side"])
-    for number in range(3):
-        table.add(rows.where(f"id = {number}"))
+@pytest.mark.parametrize("moves", [0, 3, 11])
+def test_a_write_that_stops_after_its_marker_is_finished_later(spark, tmp_path, monkeypatch, moves):
+    rows = spark.range(100).selectExpr("string(id) AS key", "0 AS amount")
+    StoredTable(spark, str(tmp_path)).replace(rows, keys=["key"])
+    move, allowed = Location.move_to, iter(range(moves))
 
-    assert table.read().count() == table.read().intersect(rows).count() == 100_003
-    assert table.superseded_folders() == [f"{tmp_path}/version={n}" for n in (2, 3, 4, 5)]
+    def move_until_outage(location, path):
+        if next(allowed, None) is None:
+            raise OSError("made-up outage")
+        move(location, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Location, "move_to", move_until_outage)
+        StoredTable(spark, str(tmp_path)).add(rows.selectExpr("key", "1 AS amount"))
+
+    totals = read_table(spark, str(tmp_path)).selectExpr("count(*)", "sum(amount)")
+    assert totals.first() == (100, 100)
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, tmp_path):
