@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.operators.csv_lines import messages_by_header, records_by_position
 from auscult.operators.messages import decode_messages, encode_messages
-from auscult.sources.csv_files import read_csv_lines
+from auscult.operators.splitting import split_by_key
+from auscult.sources.csv_files import read_csv, read_csv_lines, write_csv
 from auscult.sources.stored import replace_table
 from auscult.sources.topics import Topic
 from auscult.sources.workspace import scratch_scope
@@ -18,8 +20,21 @@ CSV_MESSAGE = "file_id STRING, line_no BIGINT, value BINARY"
 @scratch_scope()
 def load_csv(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Load headed CSV files into a typed table, in place of an earlier load."""
-    records = records_by_position(read_csv_lines(spark, csv_folder))
-    return replace_table(records.drop("line"), output)
+    with read_csv_lines(spark, csv_folder) as lines:
+        return replace_table(records_by_position(lines).drop("line"), output)
+
+
+def export_csv(records: DataFrame, key: str, output: str) -> DataFrame:
+    """Write the CSV folders ``train`` and ``test`` below ``output``, and read them back.
+
+    They hold only the 14 fields, as ``train_from_csv`` and ``publish_csv`` take them.
+    """
+
+    def exported(split: str) -> DataFrame:
+        write_csv(split_by_key(records, key).where(F.col("split") == split), f"{output}/{split}")
+        return read_csv(records.sparkSession, f"{output}/{split}").withColumn("split", F.lit(split))
+
+    return exported("train").union(exported("test"))
 
 
 def load_messages(messages: DataFrame, output: str) -> DataFrame:
@@ -30,7 +45,8 @@ def load_messages(messages: DataFrame, output: str) -> DataFrame:
 @scratch_scope()
 def publish_csv(spark: SparkSession, csv_folder: str, topic: Topic) -> None:
     """Send each data line of the CSV files as a JSON message named by its file's own header."""
-    topic.publish(messages_by_header(read_csv_lines(spark, csv_folder)))
+    with read_csv_lines(spark, csv_folder) as lines:
+        topic.publish(messages_by_header(lines))
 
 
 def publish_records(records: DataFrame, topic: Topic, envelope: Sequence[str] = ()) -> None:

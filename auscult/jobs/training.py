@@ -71,11 +71,11 @@ def train_from_csv(
     and reason), ``scores`` and ``report``. All scores come from the model as it was reloaded.
     Raises ``MissingLabel``, and leaves the model folder alone, unless both labels train.
     """
-    lines = records_by_position(read_csv_lines(spark, csv_folder))
-    split = split_at_random(lines, _LINE, train_percent, seed)
-    screened = screen(split, recipe.features, labelled=True)
-    screened = screened.withColumn("line", only_if_rejected("line"))
-    records = replace_table(screened, f"{output}/records", partition_by=["status"])
+    with read_csv_lines(spark, csv_folder) as lines:
+        split = split_at_random(records_by_position(lines), _LINE, train_percent, seed)
+        screened = screen(split, recipe.features, labelled=True)
+        screened = screened.withColumn("line", only_if_rejected("line"))
+        records = replace_table(screened, f"{output}/records", partition_by=["status"])
 
     fitted = fit_model(accepted(records).where("split = 'train'"), recipe, _LINE)
     model = save_and_reload(spark, fitted, model_folder)

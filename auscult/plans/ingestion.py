@@ -5,7 +5,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.jobs.loading import CSV_MESSAGE, load_csv, load_messages, publish_csv, publish_records
+from auscult.jobs.loading import (
+    CSV_MESSAGE,
+    export_csv,
+    load_csv,
+    load_messages,
+    publish_csv,
+    publish_records,
+)
 from auscult.operators.csv_lines import audit_files
 from auscult.operators.messages import field_faults, parse_messages
 from auscult.plans.inputs import archived_messages, csv_folder, with_archive_ids
@@ -22,6 +29,12 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_archive_ids(load_csv(spark, folder, scratch_folder(spark)))
 
 
+def export_csv_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records as train and test CSV files without ids, read back with the declared schema."""
+    records = load_table(spark, data_dir, "exam_records")
+    return export_csv(records, "record_id", scratch_folder(spark))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training and replay file, whether its header is right and how many lines are."""
     training, replay = (

@@ -1,6 +1,6 @@
 """What the ingestion queries return, in DuckDB SQL."""
 
-from auscult.plans.inputs_sql import MESSAGES, csv_lines, each
+from auscult.plans.inputs_sql import EXAMS, MESSAGES, csv_lines, each
 from auscult.schema import CODES, FEATURES, FIELDS, NUMERICS, TARGET
 
 CSV_TYPED_LOAD = f"""
@@ -11,6 +11,8 @@ _BOTH_SOURCES = """(
     SELECT 'training_lines' AS source, * FROM training_lines
     UNION ALL SELECT 'replay_lines', * FROM replay_lines)"""
 
+EXPORT_CSV_SPLITS = f"WITH {EXAMS} SELECT {', '.join(FIELDS)}, split FROM exams"
+
 CSV_FILE_AUDIT = f"""
 WITH {csv_lines(_BOTH_SOURCES)}
 SELECT source, file_id,

@@ -5,7 +5,8 @@ Jobs that must point at the line they reject work on a *lines* frame: ``file_id`
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from auscult.functions.columns import up_to_this_row
 from auscult.functions.sql import quote
 from auscult.operators.joins import join_lookup
 from auscult.operators.records import cast_fields
-from auscult.schema import FIELD_TYPES
+from auscult.schema import FIELD_TYPES, FIELDS
 from auscult.sources.filesystem import Location
 from auscult.sources.workspace import materialize
 from auscult.tuning import batch_bytes, overridden, shuffle_width, task_count
@@ -24,6 +25,7 @@ _BOM = "\N{BYTE ORDER MARK}"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATTERN = r"/file_id=([^/]+)/first_line=([0-9]+)/[^/]+$"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 # Parsing a file costs far more than opening it, so tasks get equal bytes rather than equal files.
 _PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": str(64 << 10)}
 
@@ -39,12 +41,22 @@ def read_csv(
     return cast_fields(spark.read.csv(path, schema, header=True, escape='"'), field_types)
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files below ``folder``; ``file_id`` is the path within it."""
+def write_csv(records: DataFrame, folder: str, fields: Iterable[str] = FIELDS) -> None:
+    """Write the fields of typed records as headed CSV files into a new folder."""
+    records.select(*map(quote, fields)).write.csv(folder, header=True)
+
+
+@contextmanager
+def read_csv_lines(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The numbered lines of all files below ``folder``; ``file_id`` is the path within it.
+
+    Use them inside the ``with`` block, where every scan cuts the files into the same blocks even
+    if executors come and go.
+    """
     # Left alone, Spark starts one task for each subfolder that it lists.
-    with overridden(spark, {_LISTING_TASKS: str(shuffle_width(spark))}):
-        text = spark.read.options(**_TEXT_OPTIONS).text(folder)
-    return number_lines(_with_origin(text), folder)
+    pinned = dict.fromkeys([_LISTING_TASKS, _SCAN_TASKS], str(shuffle_width(spark)))
+    with overridden(spark, pinned | _PACK_BY_SIZE):
+        yield number_lines(_with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,27 +71,42 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
 
     Spark reads a large file as blocks and gives the lines of a block consecutive serial
     numbers. A line's number is thus its serial plus a constant per block, which follows from
-    the sizes of the blocks before it. The lines themselves are not shuffled. They are stored
-    first, because two scans of the same files need not be cut into the same blocks.
+    the sizes of the blocks before it. A first scan only counts the lines, which are neither
+    shuffled nor copied. If a later scan is cut differently, it fails rather than misnumber them.
     """
-    key = {"task": F.spark_partition_id(), "origin": F.xxhash64("path", "block")}
-    with overridden(text.sparkSession, _PACK_BY_SIZE):
-        lines = materialize(text.withColumns({**key, "serial": F.monotonically_increasing_id()}))
+    key = {"task": F.spark_partition_id(), "origin": F.xxhash64("path", "block", "block_bytes")}
+    lines = text.withColumns({**key, "serial": F.monotonically_increasing_id()})
     start_of_piece = F.regexp_extract("path", _PIECE_PATTERN, 2).try_cast("bigint")
     earlier_lines = F.sum("size").over(up_to_this_row(["path"], "block")) - F.col("size")
-    shift = F.coalesce(start_of_piece, F.lit(1)) + earlier_lines - F.col("first_serial")
-    shifts = materialize(
+    blocks = materialize(
         lines.groupBy(*key, "path", "block")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .select(*key, _file_id(text.sparkSession, folder).alias("file_id"), shift.alias("shift"))
+        .withColumn("first_line", F.coalesce(start_of_piece, F.lit(1)) + earlier_lines)
+        .withColumn("file_id", _file_id(text.sparkSession, folder))
+        .drop("path", "block")
     )
-    return join_lookup(lines, shifts, list(key)).selectExpr(
+    place = """IF(serial - first_serial BETWEEN 0 AND size - 1, serial - first_serial,
+        raise_error('the CSV files were cut differently after their lines were counted'))"""
+    return join_lookup(lines, blocks, list(key)).selectExpr(
         "file_id",
-        "serial + shift AS line_no",
+        f"first_line + {place} AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
+def with_absent_headers(lines: DataFrame, folder: str) -> DataFrame:
+    """Add to one batch's lines the headers of the restored files whose first piece it lacks."""
+    spark = lines.sparkSession
+    headless = lines.groupBy("file_id").agg(F.min("line_no").alias("first")).where("first > 1")
+    # There are no more of these than files in the batch, which Spark has just listed.
+    pieces = (f"{folder}/file_id={row.file_id}/first_line=1" for row in headless.collect())
+    if found := [piece for piece in pieces if Location(spark, piece).exists()]:
+        text = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(found))
+        with overridden(spark, {_SCAN_TASKS: str(shuffle_width(spark))}):
+            return lines.union(materialize(number_lines(text, folder).where("line_no = 1")))
+    return lines
+
+
 def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines back out as CSV text that ``read_csv_lines`` reads unchanged.
 
@@ -111,7 +138,10 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_piece: int | None
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value"
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_bytes",
+        "value",
     )
 
 

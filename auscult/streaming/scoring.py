@@ -11,7 +11,7 @@ from auscult.operators.messages import decode_messages
 from auscult.operators.records import only_if_rejected, with_status
 from auscult.operators.scoring import score_messages, score_screened, scored_exams
 from auscult.schema import FEATURES, FeatureSet
-from auscult.sources.csv_files import number_lines, watch_csv_folder
+from auscult.sources.csv_files import number_lines, watch_csv_folder, with_absent_headers
 from auscult.sources.stored import StoredTable
 from auscult.sources.topics import Topic
 from auscult.streaming.runner import (
@@ -106,8 +106,9 @@ def score_csv_folder(
     reason = F.when(F.col("header_ok"), fault).otherwise("file refused for its header")
 
     def score_files(text: DataFrame, batch: int) -> None:
-        lines = with_header_check(number_lines(text, csv_folder), FEATURES)
-        scored = score_screened(with_status(records_by_position(lines), reason), model)
+        lines = with_absent_headers(number_lines(text, csv_folder), csv_folder)
+        records = records_by_position(with_header_check(lines, FEATURES))
+        scored = score_screened(with_status(records, reason), model)
         table.add(scored.withColumn("line", only_if_rejected("line")), batch=batch)
 
     for_each_batch(watch_csv_folder(spark, csv_folder), score_files, output, options)

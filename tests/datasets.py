@@ -9,16 +9,17 @@ import pyarrow.parquet as pq
 
 from auscult.schema import CODES, FIELDS
 from auscult.sources.catalog import SCHEMAS, table_path
-from auscult.tuning import BROADCAST_BYTES, TASKS_PER_SKETCH, UNSPLIT_ROWS
+from auscult.tuning import BATCH_BYTES_PER_TASK, BROADCAST_BYTES, TASKS_PER_SKETCH, UNSPLIT_ROWS
 
 EXAM = dict(zip(FIELDS, (50, 1, 2, 120, 210, 0, 1, 155, 0, 0.7, 2, 0, 2, 1)))
 HEADER = ",".join(FIELDS)
 
-# With these settings a few rows are sliced, salted and fitted the way that many would be.
+# With these settings a few rows are sliced, salted, batched and fitted the way that many would be.
 LOW_LIMITS = {
     UNSPLIT_ROWS.setting: "20",
     BROADCAST_BYTES.setting: "0",
     TASKS_PER_SKETCH.setting: "3",
+    BATCH_BYTES_PER_TASK.setting: "8192",
 }
 
 

@@ -17,10 +17,12 @@ from auscult.operators.relational import small_table
 from auscult.plans import scoring_sql, streams, streams_sql
 from auscult.plans.inputs import exams, model_folder, ordered_deliveries
 from auscult.sources.catalog import SCHEMAS, load_table
+from auscult.sources.csv_files import restore_csv_files
 from auscult.sources.filesystem import Document
 from auscult.sources.topics import FolderTopic
 from auscult.streaming import monitors, outcomes, patients, retraining, scoring
 from auscult.streaming.runner import StreamOptions
+from auscult.tuning import BATCH_BYTES_PER_TASK
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import HEADER, csv_line, message
 
@@ -210,6 +212,24 @@ def test_a_later_run_scores_only_the_new_files(spark, serving, tmp_path):
     ]
 
 
+def test_a_file_whose_pieces_span_batches_is_judged_by_its_header(
+    spark, serving, tmp_path, settings
+):
+    settings(BATCH_BYTES_PER_TASK.setting, str(64 << 10))
+    header = f"IF(id % 2 = 0, '{HEADER}', '{HEADER.title()}')"
+    lines = spark.range(2, 40_004).selectExpr(
+        "id % 2 AS file_id", "id DIV 2 AS line_no", f"IF(id < 4, {header}, '{csv_line()}') AS line"
+    )
+    restore_csv_files(lines, f"{tmp_path}/landing")
+    result = scoring.score_csv_folder(spark, f"{tmp_path}/landing", serving, f"{tmp_path}/out")
+
+    assert (tmp_path / "out/checkpoint/commits/2").exists()
+    assert sorted(result.groupBy("file_id", "reason").count().collect()) == [
+        ("0", None, 20_000),
+        ("1", "file refused for its header", 20_000),
+    ]
+
+
 def test_deliveries_of_reports_may_repeat_and_come_in_any_order(spark, hostile_dir, tmp_path):
     first, second = consecutive_ranges(
         load_table(spark, hostile_dir, "outcome_reports"), "report_id", 2

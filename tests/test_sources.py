@@ -23,6 +23,7 @@ from auscult.sources.topics import (
     to_kafka_records,
 )
 from auscult.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from auscult.tuning import overridden
 from tests.comparing import assert_same_rows
 from tests.datasets import HEADER, csv_line
 
@@ -31,6 +32,11 @@ def pairs(spark, *rows):
     return small_table(spark, rows, "key STRING, amount INT")
 
 
+def lines_in(spark, folder):
+    with read_csv_lines(spark, str(folder)) as lines:
+        return lines.collect()
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "4096")
     files = {
@@ -44,14 +50,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_pat
     files["packed.csv.gz"] = ["x", "y"]
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
 
-    assert_same_rows(read_csv_lines(spark, str(tmp_path)).collect(), expected)
+    assert_same_rows(lines_in(spark, tmp_path), expected)
+
+
+def test_lines_come_straight_from_the_files_and_are_never_misnumbered(spark, tmp_path):
+    (tmp_path / "exams.csv").write_text("line\n" * 1000)
+    with read_csv_lines(spark, str(tmp_path)) as lines:
+        assert any(file.endswith("exams.csv") for file in lines.inputFiles())
+        recut = overridden(spark, {"spark.sql.files.maxPartitionBytes": "2048"})
+        with recut, pytest.raises(PySparkException, match="cut differently"):
+            lines.collect()
 
 
 def test_files_of_one_name_stay_apart_under_a_wildcard(spark, tmp_path):
     for day in ("mon", "tue"):
         (tmp_path / day).mkdir()
         (tmp_path / day / "exams.csv").write_text(day)
-    lines = read_csv_lines(spark, f"{tmp_path}/*/exams.csv").collect()
+    lines = lines_in(spark, f"{tmp_path}/*/exams.csv")
 
     assert sorted(lines) == [("mon/exams.csv", 1, "mon"), ("tue/exams.csv", 1, "tue")]
 
@@ -63,14 +78,15 @@ def test_restored_files_read_back_unchanged_from_several_pieces(spark, tmp_path)
     restore_csv_files(lines.repartition(3), str(tmp_path), lines_per_piece=10)
 
     assert len(list(tmp_path.glob("file_id=1/*/*.txt"))) == 4
-    assert_same_rows(read_csv_lines(spark, str(tmp_path)).where("line != ''").collect(), rows)
+    assert_same_rows([row for row in lines_in(spark, tmp_path) if row.line], rows)
 
 
 def test_both_csv_readers_give_the_same_records(spark, tmp_path):
     file = tmp_path / "exams.csv"
     lines = [HEADER, csv_line(), csv_line(age="7.0", chol='" 7 "'), "61,1", csv_line() + ",x", ""]
     file.write_text("\n".join(lines))
-    numbered = records_by_position(read_csv_lines(spark, str(file)))
+    with read_csv_lines(spark, str(file)) as text:
+        numbered = materialize(records_by_position(text))
 
     assert {row.file_id for row in numbered.collect()} == {"exams.csv"}
     assert_same_rows(
