@@ -47,29 +47,37 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return small_table(spark, crowded.collect(), crowded.schema)
 
 
-def with_salt(rows: DataFrame, crowded: DataFrame, name: str = "salt") -> DataFrame:
+def with_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add a salt that splits crowded keys.
 
     It hashes the row and its partition, so exact copies spread too and a retry salts alike.
     """
     spread = F.hash(F.spark_partition_id(), *map(quote, rows.columns))
-    return _with_salts(rows, crowded).withColumn(name, F.pmod(spread, "salts")).drop("salts")
+    return _with_salts(rows, crowded).withColumn("salt", F.pmod(spread, "salts")).drop("salts")
 
 
-def with_every_salt(rows: DataFrame, crowded: DataFrame, name: str = "salt") -> DataFrame:
+def with_every_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """The other side of a salted join: only the rows of crowded keys are repeated."""
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    return _with_salts(rows, crowded).withColumn(name, every_salt).drop("salts")
+    return _with_salts(rows, crowded).withColumn("salt", every_salt).drop("salts")
 
 
 def join_salted(
-    left: DataFrame, right: DataFrame, crowded_left: DataFrame, crowded_right: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[int]
 ) -> DataFrame:
-    """An inner join in which either side may have ``crowded_keys``. Works on streams too."""
-    keys, salts = crowded_left.columns[:-1], ["left_salt", "right_salt"]
-    left = with_every_salt(with_salt(left, crowded_left, salts[0]), crowded_right, salts[1])
-    right = with_every_salt(with_salt(right, crowded_right, salts[1]), crowded_left, salts[0])
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    """An inner join that spreads every key over a grid of tasks, without a look at the data.
+
+    Each side's rows are hashed to one of its two ``salts`` and repeated for each of the other
+    side's. A stream can thus keep its state however the crowded keys change.
+    """
+
+    def salted(rows: DataFrame, side: int) -> DataFrame:
+        own = F.pmod(F.hash(*map(quote, rows.columns)), F.lit(salts[side]))
+        every_other = F.explode(F.lit(list(range(salts[1 - side]))))
+        return rows.withColumn(f"salt_{side}", own).withColumn(f"salt_{1 - side}", every_other)
+
+    grid = ["salt_0", "salt_1"]
+    return salted(left, 0).join(salted(right, 1), [*keys, *grid]).drop(*grid)
 
 
 def _with_salts(rows: DataFrame, crowded: DataFrame) -> DataFrame:

@@ -11,19 +11,13 @@ from auscult.models.store import models_in_store, save_model
 from auscult.operators.ordering import consecutive_ranges
 from auscult.operators.outcomes import confirmed_exams
 from auscult.operators.records import with_label
-from auscult.sources.catalog import (
-    SCHEMAS,
-    leaves_cores_idle,
-    load_for_parsing,
-    load_table,
-    table_path,
-)
+from auscult.sources.catalog import SCHEMAS, load_for_parsing, load_table, table_path
 from auscult.sources.csv_files import restore_csv_files
 from auscult.sources.filesystem import Location
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 from auscult.streaming.runner import StreamOptions
-from auscult.tuning import task_count
+from auscult.tuning import PARSE_TASKS, task_count
 
 SERVING_MODEL = "logistic_full"
 ALL_MODELS = ("logistic_numeric", "logistic_full", "forest", "perceptron")
@@ -31,8 +25,6 @@ ALL_MODELS = ("logistic_numeric", "logistic_full", "forest", "perceptron")
 IS_USABLE_SCORE = "label IN (0, 1) AND score >= 0 AND score <= 1"
 
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 64 << 20
-# The state of a smaller archive is sure to fit in memory.
-_ARCHIVE_BYTES_IN_MEMORY = 16 << 20
 
 
 def exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +85,19 @@ def archived_topic(
     spark: SparkSession, data_dir: str, table: str = "topic_messages"
 ) -> FolderTopic:
     """A table as a stream, read where it lies and in no particular order."""
-    path = table_path(data_dir, table)
-    tasks = spark.sparkContext.defaultParallelism if leaves_cores_idle(spark, path) else None
-    return FolderTopic(path, SCHEMAS[table], tasks=tasks)
+    return FolderTopic(table_path(data_dir, table), SCHEMAS[table], tasks=PARSE_TASKS.of(spark))
 
 
 def ordered_deliveries(spark: SparkSession, data_dir: str, count: int) -> Iterator[FolderTopic]:
     """Replay the messages to a new topic in the order of their ids, yielding it after each part."""
-    topic = FolderTopic(f"{scratch_folder(spark)}/topic")
+    topic = FolderTopic(f"{scratch_folder(spark)}/topic", order_by=("message_id",))
     for delivery in consecutive_ranges(archived_messages(spark, data_dir), "message_id", count):
         topic.publish(delivery)
         yield topic
 
 
 def replay_options(spark: SparkSession, data_dir: str) -> StreamOptions:
-    """Stream options whose state is sized for the whole message archive."""
+    """Stream options with enough state partitions for the whole message archive."""
     size = Location(spark, table_path(data_dir, "topic_messages")).size()
-    return StreamOptions(
-        state_partitions=task_count(spark, size / _ARCHIVE_BYTES_PER_STATE_PARTITION),
-        state_on_disk=size > _ARCHIVE_BYTES_IN_MEMORY,
-    )
+    partitions = task_count(spark, size / _ARCHIVE_BYTES_PER_STATE_PARTITION)
+    return StreamOptions(state_partitions=partitions)

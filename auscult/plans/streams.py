@@ -122,10 +122,13 @@ def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_retraining(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
-    """Batch by batch, how a model that keeps learning does against the frozen serving model."""
-    predictions = _replay_in_order(spark, data_dir, retraining.score_and_retrain, deliveries)
-    return retraining.quality_by_batch(predictions)
+def stream_retraining(spark: SparkSession, data_dir: str, period: str = "quarter") -> DataFrame:
+    """Period by period, how a model that keeps learning does against the frozen serving model."""
+    folder, serving = scratch_folder(spark), model_folder(spark, data_dir)
+    topic = FolderTopic(f"{folder}/topic", order_by=("received_at", "message_id"))
+    topic.publish(load_table(spark, data_dir, "topic_messages"))
+    predictions = retraining.score_and_retrain(spark, topic, serving, folder, period=period)
+    return retraining.quality_by_period(predictions)
 
 
 def merge_outcome_labels(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

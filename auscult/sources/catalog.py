@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.schema import CODES, FIELD_TYPES
-from auscult.sources.filesystem import Location
+from auscult.tuning import PARSE_TASKS
 
 _TYPED_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
 _HANDWRITTEN_FIELDS = ", ".join(
@@ -40,9 +40,6 @@ SCHEMAS = {
         layers ARRAY<STRUCT<weights: ARRAY<ARRAY<DOUBLE>>, biases: ARRAY<DOUBLE>>>""",
 }
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -53,18 +50,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether a scan of ``path`` has so few splits that most cores get none."""
-    splits = Location(spark, path).size() / _SMALLEST_SPLIT_BYTES
-    return splits < spark.sparkContext.defaultParallelism / 2
-
-
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text, dealing it out to all cores if its scan would leave most idle.
-
-    Parsing costs far more than the compressed size suggests. Large tables are never shuffled.
-    """
-    rows = load_table(spark, data_dir, name)
-    if leaves_cores_idle(spark, table_path(data_dir, name)):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    """Read a table of raw text, dealt out to ``spark.auscult.parseTasks`` tasks if that is set."""
+    rows, tasks = load_table(spark, data_dir, name), PARSE_TASKS.of(spark)
+    return rows.repartition(tasks) if tasks else rows

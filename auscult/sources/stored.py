@@ -51,11 +51,11 @@ class StoredTable:
         return self._markers.edition() > 0
 
     def holds_batch(self, batch: int | None) -> bool:
-        return batch is not None and self.exists() and batch <= self._current().batch
+        return batch is not None and self.exists() and batch <= self._settle().batch
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in ``matching``, from their buckets only."""
-        commit = self._current()
+        commit = self._settle()
         if matching is None:
             return self._scan(commit, self._parts())
         rows = self._scan(commit, self._parts_touched(commit, matching))
@@ -79,8 +79,9 @@ class StoredTable:
     ) -> "StoredTable":
         """Make ``rows`` the whole content of the table."""
         if not self.holds_batch(batch):
-            earlier = self._parts() if self.exists() and self._current() else []
-            self._write(self._form(rows.schema, keys, partition_by), rows, earlier, batch)
+            if self.exists():
+                self._settle()
+            self._write(self._form(rows.schema, keys, partition_by), rows, self._parts(), batch)
         return self
 
     @scratch_scope()
@@ -92,7 +93,7 @@ class StoredTable:
         """
         if self.holds_batch(batch):
             return self
-        commit, touched = self._current(), []
+        commit, touched = self._settle(), []
         rows = rows.select(*_columns(commit))
         if commit.keys:
             changes = materialize(rows)
@@ -124,7 +125,8 @@ class StoredTable:
         self._written_here.update(commit.new_parts)
         staged.remove()
 
-    def _current(self) -> _Commit:
+    def _settle(self) -> _Commit:
+        """The last commit, with its parts moved into place if its writer stopped before that."""
         commit = _Commit(**self._markers.read())
         if commit.write and self._at(f"_new/{commit.write}").exists():
             self._move_into_place(commit)

@@ -4,6 +4,8 @@ A message is a binary ``value`` and any number of envelope columns, such as ids
 Jobs take either kind of topic and see the same columns.
 """
 
+import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
@@ -35,6 +37,8 @@ class FolderTopic:
 
     A batch is bounded by ``files_per_batch`` if that is given, else by the cluster's size.
     ``tasks`` deals each batch out to that many tasks, for feeds that come as very few files.
+    With ``order_by``, each published file holds one range of those columns and the files arrive
+    in their order, which batches of any size then keep.
     """
 
     folder: str
@@ -42,21 +46,28 @@ class FolderTopic:
     files_per_batch: int | None = None
     messages_per_file: int = 5_000_000
     tasks: int | None = None
+    order_by: tuple[str, ...] = ()
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
-        writer.options(**_SPLITTABLE_PARQUET).mode("append").parquet(self.folder)
+        if not self.order_by:
+            self._write(messages, self.folder)
+            return
+        spark, staging = messages.sparkSession, f"{self.folder}/_new/{uuid.uuid4().hex}"
+        self._write(messages.orderBy(*self.order_by), staging)
+        for name in Location(spark, staging).names("*.parquet"):
+            # Spark takes new files by their times in milliseconds, so no two may share one.
+            time.sleep(0.002)
+            file, now = Location(spark, f"{staging}/{name}"), time.time_ns() // 1_000_000
+            file.set_modified(now)
+            file.move_to(f"{self.folder}/{now}-{name}")
+        Location(spark, staging).remove()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
         return spark.read.schema(self.schema).parquet(self.folder)
 
-    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
-        """The messages as a stream.
-
-        The files of one ``publish`` have no order among them. To keep batches ``in_order``,
-        each takes everything that has been published so far.
-        """
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream of bounded batches of whole files."""
         location = Location(spark, self.folder)
         if not location.exists():
             location.make_folder()
@@ -65,13 +76,17 @@ class FolderTopic:
         if location.is_file():
             # Spark streams a single file only if it need not look for partition folders.
             reader = reader.option("recursiveFileLookup", True)
-        if self.files_per_batch and not in_order:
+        if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif not in_order:
+        else:
             reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         messages = reader.parquet(self.folder)
         return messages.repartition(self.tasks) if self.tasks else messages
 
+    def _write(self, messages: DataFrame, folder: str) -> None:
+        writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer.options(**_SPLITTABLE_PARQUET).mode("append").parquet(folder)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -97,7 +112,7 @@ class KafkaTopic:
         """Everything the broker still holds."""
         return self._load(spark.read)
 
-    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
+    def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, whose batches always follow each partition's order."""
         return self._load(
             spark.readStream.options(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from auscult.functions.metrics import is_correct, prediction
 from auscult.models.store import load_model
-from auscult.operators.joins import crowded_keys, join_salted
-from auscult.operators.relational import drop_nearby_copies, small_table
+from auscult.operators.joins import join_salted
+from auscult.operators.relational import drop_nearby_copies
 from auscult.operators.scoring import scored_exams
 from auscult.sources.filesystem import Document
 from auscult.sources.topics import Topic
@@ -25,6 +25,7 @@ def match_outcomes(
     options: StreamOptions = UNTIL_CAUGHT_UP,
     within_days: int = 30,
     max_lateness: str | None = None,
+    salts: tuple[int, int] = (4, 2),
 ) -> DataFrame:
     """Append to ``matches`` each prediction with each report made within days of its sending.
 
@@ -32,7 +33,8 @@ def match_outcomes(
     every row. With ``max_lateness``, such as "90 days", it keeps only the recent rows, and one
     that is later than that finds no match. Choose before the first run.
 
-    Exam ids that crowd either topic when the job first starts are salted.
+    Any exam id may come to crowd either topic, so each exam's messages and reports are split
+    ``salts`` ways, and the other side's state grows by that factor. The first run fixes them.
     """
     model = load_model(spark, model_folder)
     scored = scored_exams(topic.subscribe(spark).where(_USABLE_MESSAGE), model)
@@ -50,9 +52,12 @@ def match_outcomes(
         in_time &= _days_after("reported", "sent", -1, within_days + 1)
         report_key.append("reported")
 
-    crowded = _crowded_exams(spark, topic, reports_topic, output)
+    fixed = Document(spark, output, "salts")
+    if not fixed.edition():
+        fixed.write({"salts": salts})
+    reports = reports.dropDuplicates(report_key)
     matches = (
-        join_salted(predictions, reports.dropDuplicates(report_key), *crowded)
+        join_salted(predictions, reports, ["exam_id"], fixed.read()["salts"])
         .where(in_time)
         .select("message_id", "report_id", "exam_id", "label", "probability")
         .withColumn("prediction", prediction())
@@ -70,18 +75,3 @@ def _watermarked(rows: DataFrame, event: str, lateness: str) -> DataFrame:
     """Add ``event``, a copy of ``<event>_at`` with the time zone that a watermark needs."""
     zoned = rows.withColumn(event, F.col(f"{event}_at").cast("timestamp_ltz"))
     return zoned.withWatermark(event, lateness)
-
-
-def _crowded_exams(
-    spark: SparkSession, topic: Topic, reports_topic: Topic, output: str
-) -> list[DataFrame]:
-    """Salts are part of the state's keys, so they are found once and kept for all later runs."""
-    sides = {"exams": (topic, _USABLE_MESSAGE), "reports": (reports_topic, _USABLE_REPORT)}
-    saved = Document(spark, output, "salts")
-    if not saved.edition():
-        found = {
-            side: crowded_keys(source.read(spark).where(usable), ["exam_id"]).collect()
-            for side, (source, usable) in sides.items()
-        }
-        saved.write(found)
-    return [small_table(spark, saved.read()[side], "exam_id BIGINT, salts INT") for side in sides]

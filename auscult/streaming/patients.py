@@ -61,10 +61,10 @@ def raise_risk_alerts(
     """Append to ``alerts`` each message with which a patient's prediction turns positive.
 
     Within a batch, messages are ordered by their ids. The table ``last_scores`` carries each
-    patient's last score from batch to batch. It is written after the alerts, so a batch that
-    stops in between is not judged against its own scores.
+    patient's last score from batch to batch, and a batch reads only its own patients' buckets. It
+    is written after the alerts, so a batch that stops in between is not judged against itself.
     """
-    scored = _patient_scores(topic.subscribe(spark, in_order=True), model_folder)
+    scored = _patient_scores(topic.subscribe(spark), model_folder)
     stream = scored.select("patient_id", "message_id", "probability")
     alerts = StoredTable(spark, f"{output}/alerts").declare(_ALERT)
     memory = StoredTable(spark, f"{output}/last_scores").declare(stream.schema, ["patient_id"])

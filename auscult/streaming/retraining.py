@@ -1,4 +1,6 @@
-"""Keep a logistic model current on a drifting stream: score each batch, then learn from it."""
+"""Keep a logistic model current on a drifting stream: score each period, then learn from it."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,6 @@ from auscult.sources.topics import Topic
 from auscult.sources.workspace import materialize
 from auscult.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, for_each_batch
 
-_PREDICTION = """message_id BIGINT, batch BIGINT, label BIGINT, probability DOUBLE,
-    prediction DOUBLE, frozen_probability DOUBLE"""
-
 
 def score_and_retrain(
     spark: SparkSession,
@@ -24,37 +23,53 @@ def score_and_retrain(
     output: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
     memory: int = MEMORY,
+    period: str = "month",
 ) -> DataFrame:
-    """Append each batch's scores to ``predictions``, and save the updated model in ``model``.
+    """Append each message's score to ``predictions``, and save the updated model in ``model``.
+
+    The model learns from a ``period`` of arrival ("week", "month" or "quarter") when the first
+    message of a later one comes, so it does not matter where the stream's batches are cut. A
+    message that comes after its period has closed counts with the open one.
 
     Learning starts from the model in ``model_folder``, which stays as it is and gives each
-    message a ``frozen_probability`` for comparison. A saved model notes the last batch it
-    learned from, so a batch that comes again after a stop is not learned twice.
+    message a ``frozen_probability`` for comparison. A saved model notes its last batch, so a
+    batch that comes again after a stop is not learned twice.
     """
     frozen, folder = load_model(spark, model_folder), f"{output}/model"
-    learned_up_to = model_notes(spark, folder).get("batch", -1)
-    model = load_model(spark, folder) if learned_up_to >= 0 else frozen
-    table = StoredTable(spark, f"{output}/predictions").declare(_PREDICTION)
-    stream = scored_exams(topic.subscribe(spark), frozen).selectExpr(
-        "message_id", "label", "probability AS frozen_probability", *frozen.layout.features.names
+    stream = scored_exams(topic.subscribe(spark), frozen).select(
+        "message_id",
+        F.trunc(F.col("received_at").cast("date"), period).cast("string").alias("period"),
+        "label",
+        F.col("probability").alias("frozen_probability"),
+        *frozen.layout.features.names,
     )
+    schema = score(stream, frozen).withColumn("batch", F.lit(0)).schema
+    table = StoredTable(spark, f"{output}/predictions").declare(schema, partition_by=["period"])
 
     def handle(rows: DataFrame, batch: int) -> None:
-        nonlocal model
-        if batch <= learned_up_to:
+        notes = model_notes(spark, folder)
+        if batch <= notes.get("batch", -1):
             return
-        exams = materialize(rows)
-        scores = score(exams, model).withColumn("batch", F.lit(batch).cast("bigint"))
-        table.add(scores, batch=batch)
-        model = updated_model(model, exams.where(is_labelled()), memory)
-        save_model(spark, model, folder, batch=batch)
+        model, current = (load_model(spark, folder), notes["period"]) if notes else (frozen, "")
+        exams = materialize(rows.withColumn("period", F.greatest("period", F.lit(current))))
+        earlier = table.read().where(F.col("batch") < batch).select(*exams.columns)
+        labelled, scores = exams.union(earlier).where(is_labelled()), []
+        for start in sorted(exams.select(F.collect_set("period")).first()[0]):
+            if current and start > current:
+                model = updated_model(model, labelled.where(F.col("period") == current), memory)
+            scores.append(score(exams.where(F.col("period") == start), model))
+            current = start
+        if scores:
+            scored = reduce(DataFrame.union, scores)
+            table.add(scored.withColumn("batch", F.lit(batch)), batch=batch)
+            save_model(spark, model, folder, batch=batch, period=current)
 
     for_each_batch(stream, handle, output, options)
     return table.read()
 
 
-def quality_by_batch(predictions: DataFrame) -> DataFrame:
-    """Per batch, how the learning and the frozen model did on labels neither had yet seen."""
+def quality_by_period(predictions: DataFrame) -> DataFrame:
+    """Per period, how the learning and the frozen model did on labels neither had yet seen."""
     labelled = is_labelled()
     quality = [F.count("*").alias("n"), F.count_if(labelled).alias("labelled")]
     for prefix in ("", "frozen_"):
@@ -62,4 +77,4 @@ def quality_by_batch(predictions: DataFrame) -> DataFrame:
         is_right = (prediction(column) == F.col("label")).cast("int")
         quality.append(F.avg(F.when(labelled, is_right)).alias(f"{prefix}accuracy"))
         quality.append(F.avg(F.when(labelled, log_loss(column))).alias(f"{prefix}log_loss"))
-    return predictions.groupBy("batch").agg(*quality)
+    return predictions.groupBy(F.col("period").cast("date").alias("period")).agg(*quality)

@@ -50,10 +50,13 @@ def print_scores(
     output: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> None:
-    """Print the first labels and predictions of each batch, for watching a feed by eye."""
+    """Print the first labels and predictions of each batch, for watching a feed by eye.
+
+    It has a checkpoint of its own, so messages that were only watched are still to be stored.
+    """
     scored = scored_exams(topic.subscribe(spark), load_model(spark, model_folder))
     decisions = scored.select("label", "prediction")
-    for_each_batch(decisions, lambda rows, _: rows.show(), output, options)
+    for_each_batch(decisions, lambda rows, _: rows.show(), f"{output}/console", options)
 
 
 def score_each_exam_once(
@@ -67,13 +70,15 @@ def score_each_exam_once(
 
     ``dropDuplicates`` would keep an arbitrary message of a batch, so this is an aggregate that
     keeps the lowest id. Its state also holds the first and last batch in which the exam was
-    seen, told by their timestamps; the exam is new exactly when the two are the same.
+    seen, told by their timestamps; the exam is new exactly when the two are the same. Messages
+    without an exam go around the aggregate and leave no state.
     """
-    lone_message = F.when(F.isnull("exam_id"), F.col("message_id"))
+    messages, model = topic.subscribe(spark), load_model(spark, model_folder)
+    columns = "message_id", "exam_id", "label", "probability", prediction().alias("prediction")
     new = (
-        scored_exams(topic.subscribe(spark, in_order=True), load_model(spark, model_folder))
+        scored_exams(messages.where("exam_id IS NOT NULL"), model)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("exam_id", lone_message.alias("lone_message"))
+        .groupBy("exam_id")
         .agg(
             F.min("message_id").alias("message_id"),
             F.min_by("label", "message_id").alias("label"),
@@ -81,7 +86,8 @@ def score_each_exam_once(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
-        .select("message_id", "exam_id", "label", "probability", prediction().alias("prediction"))
+        .select(*columns)
+        .union(scored_exams(messages.where("exam_id IS NULL"), model).select(*columns))
     )
     table = StoredTable(spark, f"{output}/predictions").declare(new.schema)
     return add_changes(new, table, output, options)

@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.auscult.broadcastBytes", 128 << 20)
 UNSPLIT_ROWS = Limit("spark.auscult.unsplitRows", 100_000)
 # How much of a folder one stream batch reads for each task that the session can run.
 BATCH_BYTES_PER_TASK = Limit("spark.auscult.batchBytesPerTask", 256 << 20)
+# If set, raw text is dealt out to this many tasks before it is parsed. Parsing costs far more than
+# the compressed size suggests, so this pays for tables of so few files that cores would idle.
+PARSE_TASKS = Limit("spark.auscult.parseTasks", 0)
 # The most tasks whose sketches of one group are merged by a single reducer.
 TASKS_PER_SKETCH = Limit("spark.auscult.tasksPerSketch", 1000)
 

@@ -12,7 +12,7 @@ from auscult.jobs.preparation import FormPreparation, prepare_forms
 from auscult.operators.calibration import isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
 from auscult.operators.histories import changes_between_visits, reversed_by_correction
-from auscult.operators.joins import crowded_keys, join_lookup, join_salted
+from auscult.operators.joins import join_lookup, join_salted
 from auscult.operators.ordering import (
     consecutive_ranges,
     quantile_cuts,
@@ -123,7 +123,7 @@ def test_a_join_spreads_the_crowded_keys_of_both_sides(spark, settings):
     settings("spark.sql.shuffle.partitions", "40")
     left = spark.range(4000).selectExpr("IF(id < 1000, id, 7) AS key", "id AS a")
     right = spark.range(4000).selectExpr("IF(id < 1000, nullif(id, 5), 9) AS key", "id AS b")
-    joined = join_salted(left, right, crowded_keys(left, ["key"]), crowded_keys(right, ["key"]))
+    joined = join_salted(left, right, ["key"], salts=(24, 24))
     rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
 
     assert_same_rows((row[:-1] for row in rows), left.join(right, "key").collect())

@@ -15,14 +15,14 @@ from auscult.operators.ordering import consecutive_ranges
 from auscult.operators.records import accepted, rejected, valid
 from auscult.operators.relational import small_table
 from auscult.plans import scoring_sql, streams, streams_sql
-from auscult.plans.inputs import exams, model_folder, ordered_deliveries
+from auscult.plans.inputs import exams, model_folder, model_folders, ordered_deliveries
 from auscult.sources.catalog import SCHEMAS, load_table
 from auscult.sources.csv_files import restore_csv_files
 from auscult.sources.filesystem import Document
 from auscult.sources.topics import FolderTopic
 from auscult.streaming import monitors, outcomes, patients, retraining, scoring
-from auscult.streaming.runner import StreamOptions
-from auscult.tuning import BATCH_BYTES_PER_TASK
+from auscult.streaming.runner import StreamOptions, for_each_batch
+from auscult.tuning import BATCH_BYTES_PER_TASK, PARSE_TASKS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import HEADER, csv_line, message
 
@@ -95,7 +95,69 @@ def test_reports_and_messages_match_whichever_comes_first(spark, hostile_dir, se
         matches = outcomes.match_outcomes(spark, *topics, serving, f"{tmp_path}/out", ON_DISK)
 
     assert_matches_sql(matches, hostile_dir, streams_sql.STREAM_OUTCOME_JOIN)
-    assert [exam for exam, _ in Document(spark, f"{tmp_path}/out", "salts").read()["exams"]] == [1]
+
+
+def test_an_exam_that_becomes_crowded_after_the_start_is_spread(spark, serving, tmp_path):
+    at, options = datetime(2025, 1, 1), StreamOptions(state_partitions=8)
+    topic = FolderTopic(f"{tmp_path}/exams")
+    reports = FolderTopic(f"{tmp_path}/reports", SCHEMAS["outcome_reports"])
+    reports.publish(small_table(spark, [(1, 7, 1, at, at)], reports.schema))
+    outcomes.match_outcomes(spark, topic, reports, serving, f"{tmp_path}/out", options)
+    crowd = [(number, 7, None, None, at, at, message()) for number in range(400)]
+    topic.publish(small_table(spark, crowd, topic.schema))
+    matches = outcomes.match_outcomes(spark, topic, reports, serving, f"{tmp_path}/out", options)
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint", joinSide="left")
+    per_key = state.groupBy("key", "partition_id").count().collect()
+
+    assert matches.count() == 400
+    assert max(row["count"] for row in per_key) < 130
+    assert len({row.partition_id for row in per_key}) > 3
+
+
+def test_messages_without_an_exam_are_scored_and_leave_no_state(spark, serving, tmp_path):
+    topic, at = FolderTopic(f"{tmp_path}/topic"), datetime(2025, 1, 1)
+    rows = [(n, exam, None, None, at, at, message()) for n, exam in enumerate([None, 7, None, 7])]
+    topic.publish(small_table(spark, rows, topic.schema))
+    scores = scoring.score_each_exam_once(spark, topic, serving, f"{tmp_path}/out", ON_DISK)
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
+
+    assert sorted(row.message_id for row in scores.collect()) == [0, 1, 2]
+    assert [row.key.exam_id for row in state.collect()] == [7]
+
+
+def test_an_ordered_topic_is_read_in_order_in_bounded_batches(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", "id BIGINT", 3, messages_per_file=10, order_by=("id",))
+    for start in (0, 50):
+        topic.publish(spark.range(start, start + 50).repartition(4))
+    batches = []
+
+    def note(rows, _):
+        batches.append(sorted(row.id for row in rows.collect()))
+
+    for_each_batch(topic.subscribe(spark), note, f"{tmp_path}/out", ON_DISK)
+
+    assert [number for batch in batches for number in batch] == list(range(100))
+    assert max(map(len, batches)) <= 30
+
+
+def test_feed_health_and_shadow_tallies_resume_after_a_stop(spark, hostile_dir, tmp_path):
+    names = "logistic_full", "logistic_numeric", "forest", "perceptron"
+    serving, *shadows = model_folders(spark, hostile_dir, *names)
+
+    def run(topic):
+        return (
+            monitors.track_feed_health(spark, topic, f"{tmp_path}/a", ON_DISK),
+            monitors.track_shadow_models(spark, topic, serving, shadows, f"{tmp_path}/b", ON_DISK),
+        )
+
+    for topic in ordered_deliveries(spark, hostile_dir, 2):
+        run(topic)
+        for output in "ab":
+            forget_last_commit(tmp_path / output)
+    health, tallies = run(topic)
+
+    assert_matches_sql(health, hostile_dir, streams_sql.STREAM_FEED_HEALTH)
+    assert_matches_sql(tallies, hostile_dir, streams_sql.STREAM_SHADOW_MODELS)
 
 
 @pytest.mark.parametrize(("max_lateness", "kept"), [(None, [1, 2]), ("20 days", [2])])
@@ -144,8 +206,8 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     assert_same_rows(stopped.collect(), steady.collect())
 
 
-def test_retraining_learns_from_each_batch_only_after_scoring_it(spark, regular_dir):
-    batches = streams.stream_retraining(spark, regular_dir).orderBy("batch").collect()
+def test_retraining_learns_from_each_period_only_after_scoring_it(spark, regular_dir):
+    batches = streams.stream_retraining(spark, regular_dir).orderBy("period").collect()
     scored = streams.stream_score_messages(spark, regular_dir).where("status = 'scored'")
 
     assert sum(row.n for row in batches) == scored.count()
@@ -153,6 +215,17 @@ def test_retraining_learns_from_each_batch_only_after_scoring_it(spark, regular_
     assert sum(row.log_loss - row.frozen_log_loss for row in batches) < 0
 
 
+def test_retraining_does_not_depend_on_partitions_or_batch_sizes(spark, tiny_dir, settings):
+    in_one_batch = streams.stream_retraining(spark, tiny_dir).collect()
+    settings("spark.sql.shuffle.partitions", "5")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings(PARSE_TASKS.setting, "3")
+    settings(BATCH_BYTES_PER_TASK.setting, "1")
+
+    assert len(in_one_batch) == 4
+    assert_same_rows(streams.stream_retraining(spark, tiny_dir).collect(), in_one_batch)
+
+
 def test_retraining_leaves_the_starting_model_alone(spark, tiny_dir, models, serving, tmp_path):
     for topic in ordered_deliveries(spark, tiny_dir, 1):
         retraining.score_and_retrain(spark, topic, serving, str(tmp_path))
@@ -187,14 +260,15 @@ def test_a_continuous_stream_prints_messages_until_it_is_stopped(spark, serving,
     )
     job.start()
     topic.publish(small_table(spark, [(message(output=77),)], topic.schema))
-    deadline = time.monotonic() + 60
-    while not (tmp_path / "out/checkpoint/commits/0").exists() and time.monotonic() < deadline:
+    commit, deadline = tmp_path / "out/console/checkpoint/commits/0", time.monotonic() + 60
+    while not commit.exists() and time.monotonic() < deadline:
         time.sleep(0.1)
     [query] = spark.streams.active
     query.stop()
     job.join()
 
     assert "77|" in capsys.readouterr().out
+    assert scoring.score_topic(spark, topic, serving, f"{tmp_path}/out").count() == 1
 
 
 def test_a_later_run_scores_only_the_new_files(spark, serving, tmp_path):
