@@ -50,10 +50,7 @@ def select_model(
     spark = records.sparkSession
     inputs = dict.fromkeys(name for recipe in recipes for name in recipe.features.names)
     sets, sizes = _stored_sets(records, key, list(inputs), train=TRAIN_PERCENT, test=100)
-    # Each fit is a chain of short jobs, so running them side by side keeps the cores busy.
-    fit = inheritable_thread_target(spark)(lambda recipe: fit_model(sets["train"], recipe, [key]))
-    with ThreadPoolExecutor(len(recipes)) as pool:
-        models = {model.name: model for model in pool.map(fit, recipes)}
+    models = {model.name: model for model in _fit_each(sets["train"], recipes, key)}
 
     report = evaluate_models(sets["test"], list(models.values()))
     results = report.select("model_name", "n", *CONFUSION_CELLS, "accuracy", "auc").collect()
@@ -78,25 +75,18 @@ def tune_forest(
 ) -> DataFrame:
     """Choose size and depth on a validation set, then refit, test and save the winner.
 
-    The largest and deepest forest contains all the others, so the whole grid takes one fit.
-    Ties go to fewer trees, then to less depth.
+    Every setting is fitted on its own. Ties go to fewer trees, then to less depth.
     """
     sets, sizes = _stored_sets(records, key, features.names, train=50, validation=75, test=100)
     grid = {str(setting): setting for setting in product(sorted(trees), sorted(depths))}
-
-    def fit(rows: DataFrame, setting: tuple[int, int]) -> Model:
-        return fit_model(rows, Recipe("forest", features, ForestSettings(*setting)), [key])
-
-    largest = fit(sets["train"], max(grid.values()))
-    candidates = [
-        replace(largest, name=name, classifier=largest.classifier.cut_to(*setting))
-        for name, setting in grid.items()
-    ]
+    recipes = {name: Recipe(name, features, ForestSettings(*grid[name])) for name in grid}
+    candidates = _fit_each(sets["train"], list(recipes.values()), key)
     validation = evaluate_models(sets["validation"], candidates)
     areas = dict(validation.select("model_name", "auc").collect())
     best = max(grid, key=areas.get)
 
-    winner = fit(sets["train"].union(sets["validation"]), grid[best])
+    both = sets["train"].union(sets["validation"])
+    winner = fit_model(both, replace(recipes[best], name="forest"), [key])
     save_model(records.sparkSession, winner, model_folder)
     tested = {best: evaluate_models(sets["test"], [winner]).first().auc}
     rows = [
@@ -157,6 +147,13 @@ def challenge_model(
     return replace_table(small_table(spark, rows, CHALLENGE_COLUMNS), output)
 
 
+def _fit_each(train: DataFrame, recipes: Sequence[Recipe], key: str) -> list[Model]:
+    """Each fit is a chain of short jobs, so running them side by side keeps the cores busy."""
+    fit = inheritable_thread_target(train.sparkSession)(lambda one: fit_model(train, one, [key]))
+    with ThreadPoolExecutor(len(recipes)) as pool:
+        return list(pool.map(fit, recipes))
+
+
 def _stored_sets(
     records: DataFrame, key: str, columns: Sequence[str], **bucket_ends: int
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:

@@ -90,26 +90,6 @@ class Forest:
             level = [by_id[n.tree, child] for n in splits for child in (n.left_node, n.right_node)]
         return levels
 
-    def cut_to(self, trees: int, max_depth: int) -> "Forest":
-        """The forest that growing only the first ``trees`` trees to ``max_depth`` would give.
-
-        Trees are grown independently and from the top, so a small forest lies inside a large
-        one. As in MLlib, a split whose two leaves predict the same label is undone.
-        """
-        by_id = {(node.tree, node.node): node for node in self.nodes}
-        if any(node.share is None for node in self.nodes):
-            raise ValueError("this forest has no shares at its inner nodes")
-
-        def kept(node: Node, depth: int) -> list[Node]:
-            if node.slot is not None and depth < max_depth:
-                left = kept(by_id[node.tree, node.left_node], depth + 1)
-                right = kept(by_id[node.tree, node.right_node], depth + 1)
-                if len(left + right) > 2 or (left[0].share > 0.5) != (right[0].share > 0.5):
-                    return [node, *left, *right]
-            return [Node(node.tree, node.node, None, None, None, None, node.share)]
-
-        return Forest([node for tree in range(trees) for node in kept(by_id[tree, 0], 0)])
-
     def kernel(self) -> Kernel:
         levels = self.levels()
         trees, depth = len(levels[0]), len(levels) - 1

@@ -25,13 +25,9 @@ from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, FeatureSet
 
 IMPORTANCE_COLUMNS = "feature STRING, importance DOUBLE, importance_rank INT"
 
-# With fewer rows per core, a scan's splits are too few or too uneven to iterate over.
-_FEW_ROWS_PER_CORE = 1_000_000
-# With fewer rows, starting a task costs more than its share of an iteration.
-_ROWS_PER_SMALL_TASK = 10_000
-
-# Tells MLlib that there are two classes, which saves it a pass over the labels.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Every task adds about this many rows' worth of time to an iteration, and holds at most that many.
+_TASK_OVERHEAD_ROWS = 2_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 class MissingLabel(ValueError):
@@ -45,7 +41,7 @@ class LogisticSettings:
     strength: float = 0.01
     max_iterations: int = 10
 
-    def estimator(self, slots: int) -> Estimator:
+    def estimator(self, slots: int | None = None) -> Estimator:
         return LogisticRegression(regParam=self.strength, maxIter=self.max_iterations)
 
 
@@ -101,22 +97,36 @@ RECIPES = {
 def fit_model(train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()) -> Model:
     """Fit feature preparation and then the classifier on valid records with both labels.
 
-    Forests and perceptrons depend on the order of their rows. Given columns that identify a
-    record, a small training set gives the same model however it is stored.
+    Forests and perceptrons depend on the order of their rows. These are therefore arranged by a
+    hash of ``identity``, or else of their values, so neither storage nor cluster affects a model.
     """
     layout, fitted = _fit(train, recipe, identity)
     return Model(recipe.name, layout, classifier_from(train.sparkSession, fitted))
 
 
-def fit_mllib_model(train: DataFrame, recipe: Recipe) -> PipelineModel:
+def fit_mllib_model(
+    train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()
+) -> PipelineModel:
     """Fit ``recipe`` with MLlib's own stages only, for programs that score without this library."""
-    _size_and_layout(train, FeatureSet())
-    preparation = Pipeline(stages=preparation_stages(recipe.features)).fit(train)
-    vectors = preparation.transform(train)
-    slots = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
+    size, features = count_with_both_labels(train), recipe.features
+    for name, top in features.codes.items():
+        train = train.withMetadata(name, _nominal(top + 1))
+    preparation = Pipeline(stages=preparation_stages(features)).fit(train)
+    vectors = preparation.transform(_arranged(train, recipe, size, identity))
+    slots = len(FeatureLayout.unscaled(features).slot_names)
     return PipelineModel([*preparation.stages, recipe.settings.estimator(slots).fit(vectors)])
 
 
+def count_with_both_labels(train: DataFrame) -> int:
+    """The number of records. Raises ``MissingLabel`` unless they have both labels."""
+    return _size_and_layout(train, FeatureSet())[0]
+
+
+def training_partitions(size: int) -> int:
+    """How many tasks iterate over ``size`` records: 5 for 50,000, and 708 for a billion."""
+    return math.ceil(max(math.sqrt(size / _TASK_OVERHEAD_ROWS), size / _MOST_ROWS_PER_TASK))
+
+
 def impurity_importance(
     train: DataFrame, recipe: Recipe = RECIPES["forest"], identity: Sequence[str] = ()
 ) -> DataFrame:
@@ -133,10 +143,8 @@ def _fit(
     train: DataFrame, recipe: Recipe, identity: Sequence[str]
 ) -> tuple[FeatureLayout, Transformer]:
     size, layout = _size_and_layout(train, recipe.features)
-    if not isinstance(recipe.settings, LogisticSettings):
-        train = _arranged_for_iteration(train, size, identity)
-    vectors = train.select(
-        F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+    vectors = _arranged(train, recipe, size, identity).select(
+        F.col("label").cast("double").alias("label", metadata=_nominal(2)),
         array_to_vector(layout.vector()).alias("features"),
     )
     return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
@@ -151,13 +159,14 @@ def _size_and_layout(train: DataFrame, features: FeatureSet) -> tuple[int, Featu
     return found["rows"], layout_from(found, features)
 
 
-def _arranged_for_iteration(rows: DataFrame, size: int, identity: Sequence[str]) -> DataFrame:
-    """Give a small training set as many tasks as pay off. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size > cores * _FEW_ROWS_PER_CORE:
+def _arranged(rows: DataFrame, recipe: Recipe, size: int, identity: Sequence[str]) -> DataFrame:
+    """Hash and sort the rows into ``training_partitions``. A logistic fit only adds them up."""
+    if isinstance(recipe.settings, LogisticSettings):
         return rows
-    tasks = min(cores, math.ceil(size / _ROWS_PER_SMALL_TASK))
-    if not identity:
-        return rows.repartition(tasks)
-    placed = rows.withColumn("place", F.xxhash64(*identity))
-    return placed.repartition(tasks, "place").sortWithinPartitions("place")
+    placed = rows.withColumn("place", F.xxhash64(*(identity or [*recipe.features.names, "label"])))
+    return placed.repartition(training_partitions(size), "place").sortWithinPartitions("place")
+
+
+def _nominal(values: int) -> dict:
+    """Column metadata that tells MLlib how many values there are, whichever of them occur."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}

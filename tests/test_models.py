@@ -1,7 +1,5 @@
 """Feature preparation and scoring agree with MLlib, and models survive saving."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from auscult.jobs.migration import migrate_model
-from auscult.jobs.selection import challenge_model, tune_logistic
+from auscult.jobs.scoring import evaluate_models
+from auscult.jobs.selection import challenge_model, tune_forest, tune_logistic
 from auscult.models.layout import FeatureLayout
 from auscult.models.logistic_fits import fit_per_group
 from auscult.models.mllib import model_from_stages, preparation_stages
@@ -23,6 +22,7 @@ from auscult.models.training import (
     fit_mllib_model,
     fit_model,
     impurity_importance,
+    training_partitions,
 )
 from auscult.models.updating import updated_model
 from auscult.models.validation import converged_model
@@ -30,6 +30,7 @@ from auscult.operators.features import assemble_features, fit_layout, one_hot, s
 from auscult.operators.records import trainable
 from auscult.operators.relational import small_table
 from auscult.operators.scoring import score, screen_and_score
+from auscult.operators.splitting import with_bucket
 from auscult.plans.inputs import exams
 from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES, NUMERICS, FeatureSet
 from auscult.sources.catalog import load_table
@@ -97,11 +98,15 @@ def test_cross_validation_saves_the_chosen_strength_refitted(spark, records, tmp
     assert_same_rows(scores(records, load_model(spark, str(tmp_path))), scores(records, refitted))
 
 
-def test_a_forest_does_not_depend_on_how_its_records_are_stored(records):
+def test_a_forest_does_not_depend_on_how_its_records_are_stored(spark, regular_dir, settings):
     recipe = Recipe("forest", ALL_FEATURES, ForestSettings(trees=3, max_depth=3))
+    records = trainable(exams(spark, regular_dir))
+    model = fit_model(records, recipe, ["record_id"])
+    settings("spark.sql.shuffle.partitions", "3")
     rearranged = records.repartition(5).sortWithinPartitions("chol")
 
-    assert fit_model(records, recipe, ["record_id"]) == fit_model(rearranged, recipe, ["record_id"])
+    assert fit_model(rearranged, recipe, ["record_id"]) == model
+    assert list(map(training_partitions, [1, 50_000, 10**9, 10**12])) == [1, 5, 708, 500_000]
 
 
 def test_stages_that_have_no_equivalent_are_refused(spark, records):
@@ -182,15 +187,17 @@ def test_unscorable_records_get_a_reason_and_equal_records_equal_scores(records,
     assert len({row.probability for row in rows[3:]}) == 1
 
 
-def test_a_forest_cut_short_equals_one_grown_short(records):
-    # A single tree sees all records and features, so there is nothing random about it.
-    def grown(depth):
-        return fit_model(records, Recipe("tree", ALL_FEATURES, ForestSettings(1, depth)))
-
-    deep = grown(7)
-    cut = replace(deep, classifier=deep.classifier.cut_to(1, 3))
+def test_each_tuned_forest_equals_a_separate_fit_with_its_setting(records, tmp_path):
+    results = tune_forest(records, "record_id", str(tmp_path), f"{tmp_path}/out", (2, 5), (2, 4))
+    rows = with_bucket(records, "record_id")
+    recipes = [Recipe(str(r[:2]), ALL_FEATURES, ForestSettings(*r[:2])) for r in results.collect()]
+    separate = [fit_model(rows.where("bucket < 50"), recipe, ["record_id"]) for recipe in recipes]
+    expected = evaluate_models(rows.where("bucket BETWEEN 50 AND 74"), separate)
 
-    assert_same_rows(scores(records, cut), scores(records, grown(3)))
+    assert_same_rows(
+        ((str(row[:2]), row.validation_auc) for row in results.collect()),
+        expected.select("model_name", "auc").collect(),
+    )
 
 
 def test_the_deciding_feature_is_the_most_important(records):
