@@ -2,16 +2,17 @@
 
 import dataclasses
 import inspect
-import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.jobs.forms import score_forms, train_on_forms
 from auscult.jobs.labels import merge_reports, store_message_labels
-from auscult.jobs.loading import CSV_MESSAGE, load_csv, publish_csv
+from auscult.jobs.loading import CSV_MESSAGE, export_csv, load_csv, publish_csv
 from auscult.jobs.migration import migrate_model
+from auscult.jobs.portable import train_portable
 from auscult.jobs.preparation import prepare_forms
 from auscult.jobs.scoring import merge_predictions, report_models, score_table
 from auscult.jobs.selection import challenge_model, select_model, tune_forest, tune_logistic
@@ -21,6 +22,7 @@ from auscult.models.training import RECIPES, MissingLabel, Recipe
 from auscult.operators.records import trainable, valid, with_label
 from auscult.operators.splitting import SEED, TRAIN_PERCENT
 from auscult.plans import evaluation, ingestion, monitoring, preparation, scoring, streams, training
+from auscult.schema import TARGET
 from auscult.sources.catalog import SCHEMAS
 from auscult.sources.stored import StoredTable, read_table, replace_table
 from auscult.sources.topics import EXAM_MESSAGE, open_topic
@@ -83,8 +85,6 @@ _SETTINGS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("auscult").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder("auscult").getOrCreate()
     try:
         args.run(spark, args)
@@ -97,6 +97,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(f"{load_csv(spark, args.csv, args.output).count()} records in {args.output}")
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of records as train and test folders of CSV files."""
+    records = read_table(spark, args.records).withColumnRenamed("label", TARGET)
+    export_csv(records, args.key, args.output).groupBy("split").count().show()
+
+
 def _prepare_forms(spark: SparkSession, args: Namespace) -> None:
     """Turn hand-typed intake forms into a table that is ready for training."""
     prepared = prepare_forms(with_label(read_table(spark, args.forms)), "form_id", args.output)
@@ -112,7 +118,24 @@ def _merge_labels(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on CSV files, report on it and save it."""
-    train_from_csv(spark, args.csv, args.model, args.output, _recipe(args), **_split(args))
+    places = args.csv, args.model, args.output
+    train_from_csv(spark, *places, _recipe(args), portable=args.portable, **_split(args))
+
+
+def _train_records(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on a table of records, and save it so that plain Spark can load it."""
+    train_portable(_records(spark, args), args.key, RECIPES[args.kind], args.model, args.output)
+
+
+def _train_forms(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on hand-typed intake forms, report on it and save it."""
+    train_on_forms(with_label(read_table(spark, args.forms)), "form_id", args.model, args.output)
+
+
+def _score_forms(spark: SparkSession, args: Namespace) -> None:
+    """Score hand-typed intake forms with a model that was trained on such forms."""
+    scores = score_forms(read_table(spark, args.forms), args.model, args.output, ["form_id"])
+    scores.groupBy("prediction").count().show()
 
 
 def _choose(spark: SparkSession, args: Namespace) -> None:
@@ -237,9 +260,13 @@ def _parser() -> ArgumentParser:
 
     served = "model", "output"
     command("load", _load, "csv", "output")
+    export = command("export", _export, "records", "output")
     command("prepare-forms", _prepare_forms, "forms", "output")
     command("merge-labels", _merge_labels, "topic", "reports", "output")
     train = command("train", _train, "csv", *served)
+    portable = command("train-records", _train_records, "records", *served)
+    command("train-forms", _train_forms, "forms", *served)
+    command("score-forms", _score_forms, "forms", *served)
     choose = _with_menu(command("choose", _choose, "records", *served), _CHOICES)
     report = command("report", _report, "records", "output")
     migrate = command("migrate", _migrate, "records", "mllib", *served)
@@ -252,16 +279,18 @@ def _parser() -> ArgumentParser:
     whole = command("train-and-serve", _train_and_serve, "csv", "held_back", "topic", *served)
     query = _with_menu(command("query", _query, "data"), QUERIES)
 
-    for trainer in (train, whole):
+    for trainer in (train, portable, whole):
         trainer.add_argument("--kind", choices=RECIPES, default="logistic_full")
+    for trainer in (train, whole):
         trainer.add_argument("--train-percent", type=float, default=TRAIN_PERCENT)
         trainer.add_argument("--seed", type=int, default=SEED)
         for name, details in _SETTINGS.items():
             trainer.add_argument(_flag(name), **details)
-    for keyed in (choose, report, migrate, rescore):
+    for keyed in (export, portable, choose, report, migrate, rescore):
         keyed.add_argument("--key", default="record_id", help="column that identifies a record")
     for stream in (topic, folder, track):
         stream.add_argument("--every", help="keep running, with a batch this often: '10 seconds'")
+    train.add_argument("--portable", action="store_true", help="save in Spark's own format")
     report.add_argument("--models", nargs="+", required=True, help="folders of the models")
     score.add_argument("--keep", nargs="+", help="columns to store beside the score; default all")
     topic.add_argument("--envelope", choices=_ENVELOPES, default="csv", help="a message's ids")

@@ -1,14 +1,13 @@
 """Train a model from raw CSV files, report on it and save it."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.jobs.loading import publish_csv
 from auscult.models.model import Model
-from auscult.models.store import save_and_reload
-from auscult.models.training import Recipe, fit_model
+from auscult.models.store import load_model, save_and_reload, save_pipeline
+from auscult.models.training import Recipe, fit_mllib_model, fit_model
 from auscult.operators.csv_lines import records_by_position
 from auscult.operators.ranking import evaluation_report
 from auscult.operators.records import accepted, only_if_rejected, preview, rejected, screen
@@ -20,8 +19,6 @@ from auscult.sources.topics import Topic
 from auscult.sources.workspace import scratch_scope
 from auscult.streaming.scoring import score_topic
 
-log = logging.getLogger(__name__)
-
 _LINE = ["file_id", "line_no"]
 
 
@@ -64,12 +61,14 @@ def train_from_csv(
     *,
     train_percent: float = TRAIN_PERCENT,
     seed: int = SEED,
+    portable: bool = False,
 ) -> TrainingRun:
     """Fit ``recipe`` on a random share of the usable lines and make it the folder's model.
 
     Below ``output`` go the tables ``records`` (typed lines, the unusable ones with their text
     and reason), ``scores`` and ``report``. All scores come from the model as it was reloaded.
     Raises ``MissingLabel``, and leaves the model folder alone, unless both labels train.
+    A ``portable`` model is saved as a ``PipelineModel``, which plain Spark can load too.
     """
     with read_csv_lines(spark, csv_folder) as lines:
         split = split_at_random(records_by_position(lines), _LINE, train_percent, seed)
@@ -77,14 +76,18 @@ def train_from_csv(
         screened = screened.withColumn("line", only_if_rejected("line"))
         records = replace_table(screened, f"{output}/records", partition_by=["status"])
 
-    fitted = fit_model(accepted(records).where("split = 'train'"), recipe, _LINE)
-    model = save_and_reload(spark, fitted, model_folder)
+    train = accepted(records).where("split = 'train'")
+    if portable:
+        save_pipeline(spark, fit_mllib_model(train, recipe, _LINE), model_folder)
+        model = load_model(spark, model_folder)
+    else:
+        model = save_and_reload(spark, fit_model(train, recipe, _LINE), model_folder)
 
     columns = *_LINE, "label", "split", "probability", "prediction"
     scored = replace_table(score(accepted(records), model).select(*columns), f"{output}/scores")
     report = replace_table(evaluation_report(scored, ["split"]), f"{output}/report")
     run = TrainingRun(model, scored, report, rejected(records).select(*_LINE, "line", "reason"))
-    log.info("Saved %s in %s\n\n%s", model.name, model_folder, run.summary())
+    print(f"Saved {recipe.name} in {model_folder}\n\n{run.summary()}")
     return run
 
 

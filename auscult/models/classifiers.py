@@ -1,7 +1,7 @@
 """The parameters of the three kinds of classifier, and their arithmetic on a batch of vectors.
 
-A *kernel* maps a matrix with one row per slot and one column per record to each record's
-probability of label 1.
+A *kernel* maps a matrix with one row per slot and one column per record to the records' *raw
+predictions* for labels 0 and 1, from which ``chance`` gives the probability of label 1.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +10,7 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-Kernel = Callable[[np.ndarray], np.ndarray]
+Kernel = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -49,7 +49,16 @@ class Logistic:
 
     def kernel(self) -> Kernel:
         weights, biases = np.array([self.weights]), np.array([self.intercept])
-        return lambda slots: sigmoid(_affine(weights, biases, slots)[0])
+
+        def log_odds(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            [diseased] = _affine(weights, biases, slots)
+            return -diseased, diseased
+
+        return log_odds
+
+    @staticmethod
+    def chance(healthy: np.ndarray, diseased: np.ndarray) -> np.ndarray:
+        return sigmoid(diseased)
 
 
 class Node(NamedTuple):
@@ -104,7 +113,7 @@ class Forest:
         threshold = np.array([node.threshold or 0.0 for node in nodes])
         share = np.array([node.share or 0.0 for node in nodes])
 
-        def probabilities(slots: np.ndarray) -> np.ndarray:
+        def votes(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             size = slots.shape[1]
             values, starts, records = slots.ravel(), slot * size, np.arange(size)
             total = np.zeros(size)
@@ -114,9 +123,13 @@ class Forest:
                     goes_right = values.take(starts.take(at) + records) > threshold.take(at)
                     at = children.take(2 * at + goes_right)
                 total += share.take(at)
-            return total / trees
+            return trees - total, total
 
-        return probabilities
+        return votes
+
+    @staticmethod
+    def chance(healthy: np.ndarray, diseased: np.ndarray) -> np.ndarray:
+        return diseased / np.rint(healthy + diseased)
 
 
 class Layer(NamedTuple):
@@ -143,13 +156,16 @@ class Perceptron:
     def kernel(self) -> Kernel:
         *hidden, output = [(np.array(weights), np.array(biases)) for weights, biases in self.layers]
 
-        def probabilities(values: np.ndarray) -> np.ndarray:
+        def outputs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             for layer in hidden:
                 values = sigmoid(_affine(*layer, values))
-            healthy, diseased = _affine(*output, values)
-            return sigmoid(diseased - healthy)
+            return tuple(_affine(*output, values))
+
+        return outputs
 
-        return probabilities
+    @staticmethod
+    def chance(healthy: np.ndarray, diseased: np.ndarray) -> np.ndarray:
+        return sigmoid(diseased - healthy)
 
 
 Classifier = Logistic | Forest | Perceptron

@@ -47,10 +47,18 @@ def with_positive_score(transformed: DataFrame) -> DataFrame:
     return transformed.withColumn("score", vector_to_array("probability")[1])
 
 
+def mllib_scores(records: DataFrame, pipeline: Transformer) -> DataFrame:
+    """Add ``probability``, that of label 1, and ``prediction`` as MLlib itself computes them."""
+    scored = with_positive_score(pipeline.transform(records))
+    return scored.select(*records.columns, F.col("score").alias("probability"), "prediction")
+
+
 def classifier_from(spark: SparkSession, fitted: Transformer) -> Classifier:
     """The parameters of a fitted two-class logistic regression, random forest or perceptron."""
     if getattr(fitted, "numClasses", None) != 2:
         raise ValueError(f"{fitted} is not a classifier of two classes")
+    if not _decides_at_one_half(fitted):
+        raise ValueError(f"{fitted} has its own threshold; deciding at 0.5 changes predictions")
     if isinstance(fitted, LogisticRegressionModel):
         return Logistic(fitted.coefficients.toArray().tolist(), fitted.intercept)
     if isinstance(fitted, RandomForestClassificationModel):
@@ -81,6 +89,11 @@ def model_from_stages(spark: SparkSession, stages: Sequence[Transformer]) -> Mod
     return Model(classifier.kind, layout_of(fitted.getFeaturesCol()), classifier)
 
 
+def _decides_at_one_half(fitted: Transformer) -> bool:
+    given = {param.name: value for param, value in fitted.extractParamMap().items()}
+    return given.get("threshold", 0.5) == 0.5 and len(set(given.get("thresholds", ()))) < 2
+
+
 def _joined(blocks: Sequence[FeatureLayout]) -> FeatureLayout:
     layout = FeatureLayout(
         {name: width for block in blocks for name, width in block.widths.items()},

@@ -44,10 +44,16 @@ class Model:
 
     def scorer(self) -> Callable[[Mapping[str, np.ndarray]], np.ndarray]:
         """A function from a batch of feature columns to probabilities, for use inside tasks."""
-        layout, kernel = self.layout, self.classifier.kernel()
+        raw_scorer = self.raw_scorer()
+        return lambda columns: raw_scorer(columns)[-1]
 
-        def probabilities(columns: Mapping[str, np.ndarray]) -> np.ndarray:
+    def raw_scorer(self) -> Callable[[Mapping[str, np.ndarray]], tuple[np.ndarray, ...]]:
+        """Like ``scorer``, with the raw predictions for labels 0 and 1 before the probability."""
+        layout, kernel, chance = self.layout, self.classifier.kernel(), self.classifier.chance
+
+        def scores(columns: Mapping[str, np.ndarray]) -> tuple[np.ndarray, ...]:
             with np.errstate(invalid="ignore", over="ignore"):
-                return kernel(layout.encode(columns))
+                raw = kernel(layout.encode(columns))
+                return *raw, chance(*raw)
 
-        return probabilities
+        return scores

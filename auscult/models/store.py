@@ -1,12 +1,16 @@
 """Save and load models."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.models.mllib import model_from_stages
 from auscult.models.model import Model
-from auscult.sources.filesystem import Document, Location
+from auscult.sources.filesystem import SUPERSEDED, Document, Location
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, **notes: object) -> None:
@@ -15,6 +19,28 @@ def save_model(spark: SparkSession, model: Model, folder: str, **notes: object)
     A job that starts meanwhile loads the old model or the new one, never a part of either.
     """
     Document(spark, folder, "model").write({**model.to_record(), "notes": notes})
+    _set_aside(spark, folder, _models_of_spark(spark, folder))
+
+
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, folder: str) -> None:
+    """Make ``pipeline`` the folder's only model, in the form that ``PipelineModel.load`` reads."""
+    with replacing_model(spark, folder) as draft:
+        pipeline.save(draft)
+
+
+@contextmanager
+def replacing_model(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new folder whose content, once it is complete, replaces every model in ``folder``.
+
+    The earlier models are kept below ``_superseded``, and all other files stay where they are.
+    """
+    draft = f"{folder}/_new/{uuid.uuid4().hex}"
+    yield draft
+    editions = Location(spark, folder).names(f"model-{'[0-9]' * 10}.json")
+    _set_aside(spark, folder, [*editions, *_models_of_spark(spark, folder)])
+    for name in Location(spark, draft).names("*"):
+        Location(spark, f"{draft}/{name}").move_to(f"{folder}/{name}")
+    Location(spark, draft).remove()
 
 
 def load_model(spark: SparkSession, folder: str, edition: int | None = None) -> Model:
@@ -50,3 +76,15 @@ def models_in_store(store: DataFrame, *names: str) -> list[Model]:
     if missing := set(names) - set(models):
         raise LookupError(f"the model store lacks {', '.join(sorted(missing))}")
     return [models[name] for name in names]
+
+
+def _models_of_spark(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders that make up a saved pipeline or a model for intake forms."""
+    found = Location(spark, folder).names("{form_model,metadata,stages}")
+    return [name for name in found if name == "form_model" or "stages" in found]
+
+
+def _set_aside(spark: SparkSession, folder: str, names: list[str]) -> None:
+    shelf = f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex}"
+    for name in names:
+        Location(spark, f"{folder}/{name}").move_to(f"{shelf}/{name}")

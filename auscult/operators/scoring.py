@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from auscult.functions.columns import one_row_each
 from auscult.functions.metrics import is_flagged, prediction, sigmoid
 from auscult.functions.validity import rejection_reason
 from auscult.models.classifiers import Logistic
@@ -22,6 +23,8 @@ from auscult.operators.missing import fill_missing
 from auscult.operators.records import only_if_rejected, screen, valid, with_status
 from auscult.schema import FeatureSet
 
+_RAW_SCORES = ["raw_0", "raw_1", "probability"]
+
 
 def log_odds(model: Model) -> Column:
     """The log-odds of a logistic model."""
@@ -42,9 +45,38 @@ def probability(model: Model) -> Column:
     return model_probability(*names)
 
 
-def score(records: DataFrame, model: Model) -> DataFrame:
-    """Add ``probability`` and ``prediction`` to valid records."""
-    return _with_scores(records, probability(model))
+def raw_scores(model: Model) -> Column:
+    """A struct of ``raw_0``, ``raw_1`` and ``probability`` for a valid record.
+
+    The raw predictions are MLlib's: log-odds, summed leaf shares or the output layer's inputs.
+    """
+    if isinstance(model.classifier, Logistic):
+        scores = -log_odds(model), log_odds(model), probability(model)
+        return F.struct(*map(Column.alias, scores, _RAW_SCORES))
+    names, scorer = model.layout.features.names, model.raw_scorer()
+
+    @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in _RAW_SCORES))
+    def model_scores(*columns: pa.Array) -> pa.Array:
+        arrays = (column.to_numpy(zero_copy_only=False) for column in columns)
+        return pa.StructArray.from_arrays(scorer(dict(zip(names, arrays))), _RAW_SCORES)
+
+    return model_scores(*names)
+
+
+def score(records: DataFrame, model: Model, *, raw: bool = False) -> DataFrame:
+    """Add ``probability`` and ``prediction`` to valid records, and if asked for the raw scores."""
+    if not raw:
+        return _with_scores(records, probability(model))
+    scored = records.withColumn("scores", raw_scores(model))
+    scored = scored.withColumns({name: F.col("scores")[name] for name in _RAW_SCORES})
+    return scored.drop("scores").withColumn("prediction", prediction())
+
+
+def raw_scores_of_each(records: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """One row per valid record and ``model_name`` with all its scores, from a single pass."""
+    each = one_row_each({"model_name": model.name, "scores": raw_scores(model)} for model in models)
+    scored = records.select("*", each).select("*", "scores.*").drop("scores")
+    return scored.withColumn("prediction", prediction())
 
 
 def score_screened(screened: DataFrame, model: Model) -> DataFrame:

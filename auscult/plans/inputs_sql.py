@@ -114,15 +114,15 @@ def scored(rows: str, *model_names: str) -> str:
         SELECT row_id, model_name, [1 / (1 + exp(-z)) FOR z IN {units(2, "signal")}] AS signal
         FROM first_layer JOIN models USING (model_name)
     ), chances AS (
-        SELECT row_id, model_name,
-            1 / (1 + exp(-list_sum([p[1] * p[2] FOR p IN list_zip(weights, vector)]) - intercept))
-                AS probability
-        FROM vectors JOIN models USING (model_name) WHERE kind = 'logistic'
+        SELECT row_id, model_name, -z AS raw_0, z AS raw_1, 1 / (1 + exp(-z)) AS probability
+        FROM (
+            SELECT *, list_sum([p[1] * p[2] FOR p IN list_zip(weights, vector)]) + intercept AS z
+            FROM vectors JOIN models USING (model_name) WHERE kind = 'logistic')
         UNION ALL
-        SELECT row_id, model_name, avg(share ORDER BY tree)
+        SELECT row_id, model_name, sum(1 - share), sum(share), avg(share ORDER BY tree)
         FROM walks WHERE slot IS NULL GROUP BY ALL
         UNION ALL
-        SELECT row_id, model_name, 1 / (1 + exp(z[1] - z[2]))
+        SELECT row_id, model_name, z[1], z[2], 1 / (1 + exp(z[1] - z[2]))
         FROM (SELECT *, {units(3, "signal")} AS z FROM second_layer JOIN models USING (model_name))
     ), scored AS MATERIALIZED (
         SELECT *, (probability > 0.5)::DOUBLE AS prediction

@@ -13,7 +13,13 @@ from auscult.operators.histories import changes_between_visits, reversed_by_corr
 from auscult.operators.missing import fit_fill_values
 from auscult.operators.ordering import top_per_group
 from auscult.operators.records import accepted, preview, trainable, valid
-from auscult.operators.scoring import score, score_ensemble, score_provisionally, scored_exams
+from auscult.operators.scoring import (
+    raw_scores_of_each,
+    score,
+    score_ensemble,
+    score_provisionally,
+    scored_exams,
+)
 from auscult.plans.inputs import (
     ALL_MODELS,
     archived_messages,
@@ -41,6 +47,14 @@ def batch_score_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_score(spark, data_dir, "perceptron")
 
 
+def raw_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's raw prediction per label for each valid record, and what follows."""
+    models = saved_models(spark, data_dir, *ALL_MODELS)
+    return raw_scores_of_each(valid(exams(spark, data_dir)), models).select(
+        "model_name", "record_id", "label", "raw_0", "raw_1", "probability", "prediction"
+    )
+
+
 def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's scores for the 20 valid records with the lowest ids, to check by eye."""
     first = preview(valid(exams(spark, data_dir)), order_by=["record_id"])

@@ -23,6 +23,11 @@ WITH RECURSIVE {EXAMS}, measured AS (SELECT * REPLACE ({FINITE} AS is_valid) FRO
 BATCH_SCORE_FOREST = f"WITH RECURSIVE {EXAMS}, {scored('exams', 'forest')} {_SCORES}"
 BATCH_SCORE_PERCEPTRON = f"WITH RECURSIVE {EXAMS}, {scored('exams', 'perceptron')} {_SCORES}"
 
+RAW_PREDICTIONS = f"""
+WITH RECURSIVE {EXAMS},
+{scored("exams", "logistic_numeric", "logistic_full", "forest", "perceptron")}
+SELECT model_name, record_id, label, raw_0, raw_1, probability, prediction FROM scored"""
+
 PREVIEW_SCORES = f"""
 WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")} {_SCORES} ORDER BY record_id LIMIT 20"""
 

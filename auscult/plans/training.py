@@ -1,11 +1,14 @@
 """Queries that train, compare and study models. Without both labels to learn from, no rows."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auscult.jobs.forms import train_on_forms
 from auscult.jobs.loading import CSV_MESSAGE
 from auscult.jobs.migration import migrate_model
+from auscult.jobs.portable import train_portable
 from auscult.jobs.selection import (
     CHALLENGE_COLUMNS,
     COMPARISON_COLUMNS,
@@ -29,15 +32,19 @@ from auscult.models.validation import (
     odds_ratios,
     odds_ratios_per_group,
 )
-from auscult.operators.records import accepted, trainable
+from auscult.operators.records import accepted, trainable, with_label
 from auscult.operators.relational import small_table
 from auscult.plans.inputs import csv_folder, diagnosed_exams, exams, model_folder, with_archive_ids
-from auscult.schema import NUMERIC_FEATURES
+from auscult.schema import ALL_FEATURES, NUMERIC_FEATURES
+from auscult.sources.catalog import load_table
 from auscult.sources.topics import FolderTopic
 from auscult.sources.workspace import scratch_folder
 
 _SCORED_LINE = """file_id BIGINT, line_no BIGINT, label BIGINT, split STRING,
     probability DOUBLE, prediction DOUBLE"""
+_SCORED_RECORD = """model_name STRING, record_id BIGINT, label BIGINT,
+    probability DOUBLE, prediction DOUBLE"""
+_SCORED_FORM = "form_id BIGINT, split STRING, label BIGINT, probability DOUBLE, prediction DOUBLE"
 _BOTH_SCORES = """record_id BIGINT, label BIGINT, probability DOUBLE, prediction DOUBLE,
     mllib_probability DOUBLE, mllib_prediction DOUBLE"""
 
@@ -62,6 +69,29 @@ def train_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "perceptron")
 
 
+def train_portable_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all four kinds of model in Spark's own format, and score the test records from there."""
+    records, root = exams(spark, data_dir), scratch_folder(spark)
+
+    def test_scores(name: str) -> DataFrame:
+        folders = f"{root}/{name}/model", f"{root}/{name}"
+        return train_portable(records, "record_id", RECIPES[name], *folders, ALL_FEATURES)
+
+    try:
+        return reduce(DataFrame.union, map(test_scores, RECIPES))
+    except MissingLabel:
+        return small_table(spark, [], _SCORED_RECORD)
+
+
+def train_score_intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a logistic model on the hand-typed forms as they are, and score every form."""
+    forms, folder = with_label(load_table(spark, data_dir, "intake_forms")), scratch_folder(spark)
+    try:
+        return train_on_forms(forms, "form_id", f"{folder}/model", folder)
+    except MissingLabel:
+        return small_table(spark, [], _SCORED_FORM)
+
+
 def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training files, publish the held-back files and score them as a stream."""
     folder = scratch_folder(spark)

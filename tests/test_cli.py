@@ -1,6 +1,7 @@
 """The commands work together on ordinary CSV files."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from auscult.cli import QUERIES, main
 from auscult.models.store import load_model, save_model
@@ -23,7 +24,7 @@ def run(spark, tiny_dir, tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
-def test_all_ways_of_scoring_agree_with_training(spark, run, tmp_path, caplog):
+def test_all_ways_of_scoring_agree_with_training(spark, run, tmp_path, capsys):
     run("train --csv @csv --model @model --output @training --kind forest --trees 3 --max-depth 2")
     run("load --csv @csv --output @typed")
     run("score --records @typed --model @model --output @batch --keep line_no")
@@ -38,7 +39,8 @@ def test_all_ways_of_scoring_agree_with_training(spark, run, tmp_path, caplog):
         )
         assert_same_rows(scores.select(*trained.columns).collect(), trained.collect(), tolerance=0)
     assert len(load_model(spark, f"{tmp_path}/model").classifier.levels()[0]) == 3
-    assert all(word in caplog.text for word in ("probability", "predicted_1", "sensitivity", "auc"))
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("probability", "predicted_1", "sensitivity", "auc"))
 
 
 def test_one_command_runs_the_whole_system(spark, run, tmp_path):
@@ -47,6 +49,29 @@ def test_one_command_runs_the_whole_system(spark, run, tmp_path):
     assert read_table(spark, f"{tmp_path}/out/scoring/predictions").count() == 1000
 
 
+def test_exported_files_train_a_model_that_plain_spark_loads(spark, run, tiny_dir, tmp_path):
+    run(f"export --records {table_path(tiny_dir, 'exam_records')} --output @files")
+    run("train --csv @files/train --model @model --output @training --portable")
+    records = accepted(read_table(spark, f"{tmp_path}/training/records"))
+    columns = "file_id", "line_no", "prediction"
+
+    assert_same_rows(
+        PipelineModel.load(f"{tmp_path}/model").transform(records).select(*columns).collect(),
+        read_table(spark, f"{tmp_path}/training/scores").select(*columns).collect(),
+    )
+
+
+def test_raw_forms_are_scored_from_the_model_folder_alone(spark, run, tiny_dir, tmp_path):
+    forms = f"--forms {table_path(tiny_dir, 'intake_forms')} --model @model"
+    run(f"train-forms {forms} --output @training")
+    run(f"score-forms {forms} --output @scores")
+
+    assert_same_rows(
+        read_table(spark, f"{tmp_path}/scores").distinct().collect(),
+        read_table(spark, f"{tmp_path}/training/scores").drop("split", "label").collect(),
+    )
+
+
 def test_a_query_can_be_stored(spark, run, tiny_dir, tmp_path, capsys):
     run(f"query roc_auc --data {tiny_dir} --output @areas")
 

@@ -1,7 +1,8 @@
 """Feature preparation and scoring agree with MLlib, and models survive saving."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +14,7 @@ from auscult.jobs.selection import challenge_model, tune_forest, tune_logistic
 from auscult.models.layout import FeatureLayout
 from auscult.models.logistic_fits import fit_per_group
 from auscult.models.mllib import model_from_stages, preparation_stages
-from auscult.models.store import load_model, models_in_store, save_and_reload
+from auscult.models.store import load_model, models_in_store, save_and_reload, save_pipeline
 from auscult.models.training import (
     RECIPES,
     ForestSettings,
@@ -61,6 +62,11 @@ def test_a_model_saved_by_mllib_loads_and_scores_alike(spark, records, tmp_path,
 
     assert model.layout == layout
     assert_same_rows(scores(records, model), mllib_scores(records, fitted))
+    raw = score(records, model, raw=True).select("record_id", F.array("raw_0", "raw_1"))
+    assert_same_rows(
+        raw.collect(),
+        fitted.transform(records).select("record_id", vector_to_array("rawPrediction")).collect(),
+    )
     assert_same_rows(
         assemble_features(records, layout).select("record_id", "features").collect(),
         fitted.transform(records).select("record_id", vector_to_array("features")).collect(),
@@ -79,6 +85,35 @@ def test_a_conversion_that_changes_decisions_is_not_served(records, tmp_path):
     assert not (tmp_path / "model").exists()
 
 
+def test_a_model_with_its_own_threshold_is_refused(spark, records, tmp_path):
+    forest = Recipe("forest", NUMERIC_FEATURES, ForestSettings(trees=2, max_depth=2))
+    for recipe in (RECIPES["logistic_numeric"], forest):
+        fitted = fit_mllib_model(records, recipe)
+        fitted.stages[-1].setThresholds([0.7, 0.3])
+        fitted.save(f"{tmp_path}/{recipe.name}")
+        with pytest.raises(ValueError, match="threshold"):
+            load_model(spark, f"{tmp_path}/{recipe.name}")
+
+
+def test_a_save_leaves_no_model_of_the_other_format_loadable(spark, records, models, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    save_and_reload(spark, models["forest"], str(tmp_path))
+    save_pipeline(spark, fit_mllib_model(records, RECIPES["logistic_numeric"]), str(tmp_path))
+
+    assert load_model(spark, str(tmp_path)).classifier.kind == "logistic"
+    assert not list(tmp_path.glob("model-*"))
+    save_and_reload(spark, models["perceptron"], str(tmp_path))
+    with pytest.raises(AnalysisException):
+        PipelineModel.load(str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_portable_model_takes_codes_that_training_never_saw(records):
+    fitted = fit_mllib_model(records.where("caa < 3"), RECIPES["logistic_full"])
+
+    assert len(fitted.transform(records.where("caa = 3")).first().features) == 22
+
+
 def test_a_challenger_serves_only_if_it_is_better(spark, records, models, tmp_path):
     save_and_reload(spark, models["logistic_numeric"], str(tmp_path))
     for name, winner in (("logistic_full", "challenger"), ("logistic_numeric", "incumbent")):

@@ -77,6 +77,42 @@ def test_the_whole_system_scores_each_valid_held_back_line(spark, regular_dir):
     assert np.abs(rows.probability - converged).mean() < 0.04
 
 
+def test_portable_models_score_each_test_record_soundly(spark, regular_dir):
+    exams = trainable_exams(regular_dir)
+    train, test = exams[exams.bucket < 75], exams[exams.bucket >= 75]
+    scores = training.train_portable_models(spark, regular_dir).toPandas().groupby("model_name")
+
+    assert len(scores) == 4
+    for name, rows in scores:
+        converged = converged_auc(train, test, name != "logistic_numeric")
+        assert sorted(rows.record_id) == sorted(test.record_id)
+        assert (rows.prediction == (rows.probability > 0.5)).all()
+        assert auc(rows.label, rows.probability) > converged - 0.06
+
+
+def test_the_model_for_forms_is_close_to_a_converged_fit(spark, regular_dir):
+    bucket = "('0x' || left(md5('split42:' || form_id), 8))::BIGINT % 100"
+    split = f"if(output IN (0, 1), if({bucket} < 75, 'train', 'test'), 'unlabelled') AS split"
+    forms = duck(regular_dir, f"SELECT DISTINCT *, {split} FROM intake_forms ORDER BY form_id").df()
+    in_train, columns = (forms.split == "train").to_numpy(), []
+    for values in slots(forms, False).T:
+        known = np.isfinite(values)
+        columns.append(np.where(known, values, values[known & in_train].mean()))
+    for name in CODES:
+        texts = forms[name].fillna("").str.strip(" ").str.lower()
+        seen = texts[in_train & (texts != "")]
+        filled = texts.where(texts.isin(seen), min(seen.mode()))
+        columns += [filled == category for category in seen.unique()]
+    x = np.column_stack(columns)
+    converged = ConvergedLogistic(x[in_train], forms.output[in_train].astype(int)).chances(x)
+
+    scores = training.train_score_intake_forms(spark, regular_dir).orderBy("form_id").toPandas()
+
+    assert scores[["form_id", "split"]].equals(forms[["form_id", "split"]])
+    assert np.abs(scores.probability - converged).mean() < 0.02
+    assert_linear_log_odds(x, scores.probability)
+
+
 def test_model_selection_marks_the_best_of_four_sound_models(spark, regular_dir):
     exams = trainable_exams(regular_dir)
     train, test = exams[exams.bucket < 75], exams[exams.bucket >= 75]
@@ -117,6 +153,8 @@ def test_forest_importance_ranks_all_features(spark, tiny_dir):
     [
         training.train_full_logistic,
         training.train_publish_score,
+        training.train_portable_models,
+        training.train_score_intake_forms,
         training.model_selection,
         training.forest_tuning,
         training.forest_feature_importance,
