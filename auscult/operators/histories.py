@@ -4,6 +4,8 @@ Scores are reduced by map-side aggregates first, so an id that is used over and
 the one for unidentified people, does not fill a task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,11 @@ def reversed_by_correction(scored: DataFrame) -> DataFrame:
     )
 
 
-def changes_between_visits(scored: DataFrame) -> DataFrame:
+def changes_between_visits(scored: DataFrame, unidentified: Sequence[int] = ()) -> DataFrame:
     """How often, how soon and by how much the prediction moves from one visit to the next.
 
-    A visit is a day on which a patient was examined, and counts with its last exam.
+    A visit is a day on which a patient was examined, and counts with its last exam. The visits
+    under an ``unidentified`` id are different people's, and are reported apart from the rest.
     """
     visits = (
         scored.where(F.isnotnull("patient_id") & F.isnotnull("examined_at"))
@@ -45,13 +48,16 @@ def changes_between_visits(scored: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("patient_id").orderBy("day")
     return (
         visits.select(
+            (~F.col("patient_id").isin(*unidentified)).alias("identified"),
             "probability",
             F.lag("probability").over(by_day).alias("previous"),
             F.datediff("day", F.lag("day").over(by_day)).alias("days"),
         )
         .where(F.isnotnull("previous"))
         .groupBy(
-            prediction("previous").alias("previous_prediction"), prediction().alias("prediction")
+            "identified",
+            prediction("previous").alias("previous_prediction"),
+            prediction().alias("prediction"),
         )
         .agg(
             F.count("*").alias("n"),

@@ -21,6 +21,10 @@ _STRICT_JSON = {
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
+# A JSON number that is a member's whole value, and all text up to it that is not inside a string.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}])"
+_UP_TO_NUMBER = rf'\G(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+'
+_MAY_OVERFLOW = r":\s*+-?(?:[0-9.]++[eE]|[0-9]{300})"
 # A member name that no sender can know.
 _MARK = f"mark_{secrets.token_hex(6)}"
 
@@ -95,9 +99,12 @@ def _with_members(messages: DataFrame, fields: Sequence[str], text: Column) -> D
 
     ``from_json`` stops at the end of the first JSON value and ignores what follows. The text is
     therefore parsed as the first of two array elements: it is exactly one object only if the
-    parser finds the mark in second place.
+    parser finds the mark in second place. The parser would also lose the text of a number that
+    is too large for a double, so a message that may hold one has its numbers quoted first.
     """
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    quoted = F.regexp_replace(text, f"({_UP_TO_NUMBER})({_NUMBER})", '$1"$2"')
+    body = F.when(text.rlike(_MAY_OVERFLOW), quoted).otherwise(text)
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":""}}]}}'))
     schema = f"{_MARK} ARRAY<{_texts_type([*fields, _MARK])}>, unparsed STRING"
     items = F.col(f"frame.{_MARK}")
     is_one_object = (

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auscult.functions.columns import sending_time
 from auscult.functions.validity import is_labelled
 from auscult.operators.messages import decode_messages
 from auscult.operators.records import valid
@@ -21,7 +22,8 @@ def report_rank() -> Column:
 
 def message_labels(messages: DataFrame) -> DataFrame:
     """Per exam, the ``label`` of its last message that carried a usable one, valid or not."""
-    return _last_message(decode_messages(messages).where(is_labelled()), ["label"])
+    labelled = decode_messages(messages).where(is_labelled())
+    return _last_message(labelled, ["label"], F.col("message_id"))
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def winning_reports(reports: DataFrame) -> DataFrame:
 
 
 def confirmed_exams(messages: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each exam that has a diagnosis: the features of its last valid message, and that label."""
-    exams = _last_message(valid(decode_messages(messages)), FEATURES)
+    """Each diagnosed exam: the features of the valid message sent last, and the diagnosis."""
+    exams = _last_message(valid(decode_messages(messages)), FEATURES, _sending_order())
     return exams.join(_diagnoses(reports), "exam_id")
 
 
@@ -40,11 +42,11 @@ def follow_up_rates(scored: DataFrame, reports: DataFrame, by: Sequence[str]) ->
     """Per group and prediction, how many exams got a diagnosis and how many of those were ill.
 
     Where flagged exams are followed up more often than the others, metrics that are based on
-    diagnoses overstate sensitivity. An exam counts with its last scored message.
+    diagnoses overstate sensitivity. An exam counts with the scored message that was sent last.
     """
     keys = [*by, "prediction"]
     return (
-        _last_message(scored, keys)
+        _last_message(scored, keys, _sending_order())
         .join(_diagnoses(reports), "exam_id", "left")
         .groupBy(*keys)
         .agg(
@@ -56,9 +58,15 @@ def follow_up_rates(scored: DataFrame, reports: DataFrame, by: Sequence[str]) ->
     )
 
 
-def _last_message(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    latest = (F.max_by(name, "message_id").alias(name) for name in columns)
-    return messages.where(F.isnotnull("exam_id")).groupBy("exam_id").agg(*latest)
+def _sending_order() -> Column:
+    """A correction is sent after the message that it corrects, but may arrive before it."""
+    return F.struct(sending_time(), "message_id")
+
+
+def _last_message(messages: DataFrame, columns: Sequence[str], order: Column) -> DataFrame:
+    last = F.max_by(F.struct(*columns), order).alias("last")
+    exams = messages.where(F.isnotnull("exam_id")).groupBy("exam_id")
+    return exams.agg(last).select("exam_id", "last.*")
 
 
 def _diagnoses(reports: DataFrame) -> DataFrame:

@@ -62,6 +62,9 @@ MESSAGES = f"""bodies AS MATERIALIZED (
     SELECT *, output AS label, {VALID} AS is_valid
     FROM (SELECT *, {", ".join(f"{number(f, f + '_text')} AS {f}" for f in FIELDS)} FROM texts))"""
 
+SENT_LAST = """1 = row_number() OVER (
+    PARTITION BY exam_id ORDER BY coalesce(m.sent_at, m.received_at) DESC, message_id DESC)"""
+
 REPORTED = """reported AS (
     SELECT * FROM outcome_reports WHERE exam_id IS NOT NULL AND label IN (0, 1)
     QUALIFY 1 = row_number() OVER (

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from auscult.plans.inputs_sql import EXAMS, MESSAGES, REPORTED, each, scored
+from auscult.plans.inputs_sql import EXAMS, MESSAGES, REPORTED, SENT_LAST, each, scored
 from auscult.schema import CODES, FEATURES, FIELDS, NUMERICS, TARGET
 
 
@@ -89,8 +89,8 @@ GROUP BY ALL"""
 
 DIAGNOSIS_FOLLOW_UP = f"""
 WITH RECURSIVE {MESSAGES}, {REPORTED}, {scored("messages", "logistic_full")}, latest AS (
-    SELECT exam_id, clinic_id, prediction FROM scored WHERE exam_id IS NOT NULL
-    QUALIFY message_id = max(message_id) OVER (PARTITION BY exam_id))
+    SELECT exam_id, clinic_id, prediction FROM scored m WHERE exam_id IS NOT NULL
+    QUALIFY {SENT_LAST})
 SELECT clinic_id, prediction, count(*) AS exams, count(label) AS diagnosed,
     count(label) / count(*) AS follow_up_rate, avg(label) AS disease_rate
 FROM latest LEFT JOIN reported USING (exam_id) GROUP BY clinic_id, prediction"""

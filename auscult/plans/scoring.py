@@ -1,5 +1,7 @@
 """Queries that score the exam records with the saved models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from auscult.plans.inputs import (
     saved_models,
     serving_model,
 )
+from auscult.schema import UNIDENTIFIED_PATIENTS
 from auscult.sources.workspace import scratch_folder
 
 
@@ -108,10 +111,12 @@ def corrected_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reversed_by_correction(scored_exams(archived_messages(spark, data_dir), model))
 
 
-def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How patients' predictions change from one visit to the next."""
-    model = serving_model(spark, data_dir)
-    return changes_between_visits(score(valid(exams(spark, data_dir)), model))
+def risk_transitions(
+    spark: SparkSession, data_dir: str, unidentified: Sequence[int] = UNIDENTIFIED_PATIENTS
+) -> DataFrame:
+    """How patients' predictions change from one visit to the next, unidentified people apart."""
+    scored = score(valid(exams(spark, data_dir)), serving_model(spark, data_dir))
+    return changes_between_visits(scored, unidentified)
 
 
 def rescore_and_merge(

@@ -7,12 +7,13 @@ from auscult.plans.inputs_sql import (
     MESSAGES,
     RATIOS,
     REPORTED,
+    SENT_LAST,
     VALID,
     areas,
     each,
     scored,
 )
-from auscult.schema import CODES, FEATURES, NUMERICS
+from auscult.schema import CODES, FEATURES, NUMERICS, UNIDENTIFIED_PATIENTS
 
 _SCORES = "SELECT record_id, label, probability, prediction FROM scored"
 
@@ -88,7 +89,7 @@ SELECT counts.*, {RATIOS}, auc FROM counts LEFT JOIN areas USING (model_name, sp
 CONFIRMED_OUTCOME_REPORT = f"""
 WITH RECURSIVE {MESSAGES}, {REPORTED}, confirmed AS (
     SELECT m.* REPLACE (r.label AS label) FROM messages m JOIN reported r USING (exam_id)
-    WHERE is_valid QUALIFY message_id = max(message_id) OVER (PARTITION BY exam_id)
+    WHERE is_valid QUALIFY {SENT_LAST}
 ), {scored("confirmed", "logistic_numeric", "logistic_full", "forest", "perceptron")},
 {areas("scored", "model_name", "probability")},
 counts AS (SELECT model_name, count(*) AS n, {CELLS} FROM scored GROUP BY model_name)
@@ -148,7 +149,8 @@ WITH RECURSIVE {EXAMS}, {scored("exams", "logistic_full")}, visits AS (
     FROM scored WHERE patient_id IS NOT NULL AND examined_at IS NOT NULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY patient_id, examined_at::DATE ORDER BY examined_at DESC, record_id DESC))
-SELECT a.prediction AS previous_prediction, b.prediction, count(*) AS n,
+SELECT a.patient_id NOT IN {list(UNIDENTIFIED_PATIENTS)} AS identified,
+    a.prediction AS previous_prediction, b.prediction, count(*) AS n,
     avg(b.examined_at::DATE - a.examined_at::DATE) AS mean_days,
     avg(b.probability - a.probability) AS mean_change
 FROM visits a JOIN visits b ON a.patient_id = b.patient_id AND a.visit + 1 = b.visit

@@ -28,6 +28,9 @@ FEATURES = tuple(name for name in FIELDS if name != TARGET)
 NUMERICS = ("age", "trtbps", "chol", "thalachh", "oldpeak")
 CODES = {"sex": 1, "cp": 3, "fbs": 1, "restecg": 2, "slp": 2, "exng": 1, "caa": 4, "thall": 3}
 
+# The patient ids under which clinics record people whom they could not identify.
+UNIDENTIFIED_PATIENTS = (9_999_999_999,)
+
 
 @dataclass(frozen=True)
 class FeatureSet:

@@ -227,7 +227,7 @@ def test_a_visit_counts_with_its_last_exam(spark):
     ]
 
     assert changes_between_visits(small_table(spark, exams, schema)).collect() == [
-        (0.0, 1.0, 1, 10.0, 0.5)
+        (True, 0.0, 1.0, 1, 10.0, 0.5)
     ]
 
 

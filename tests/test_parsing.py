@@ -31,6 +31,8 @@ ODD_MESSAGES = [
     *(b'{"age": NaN}', b'{"age": 07}', b'{"age": "1",}', b"{'age': '1'}", b'{"age": "\\q}'),
     *(b'{"age": "x\t}', b'{"note": "\xff"}', b'{"note": "\xed\xa0\x80"}', b'{"age": "1" /**/}'),
     *(b'{"age": ' + b"9" * 2000 + b', "sex": "1"}', message(note="long " * 200_000)),
+    *(b'{"oldpeak": 1e999}', b'{"a":"x","b":":1e9,\\"", "oldpeak" : -1E+999 ,"age":5}', b"{1e9:1}"),
+    *(b'{"oldpeak": ' + b"9" * 400 + b".5}", b'{"oldpeak": 01e999}', b'{"oldpeak": 1e999 1}'),
     b'{"note": ' + b"[" * 1200 + b"]" * 1200 + b', "sex": "1"}',
 ]
 
