@@ -15,7 +15,7 @@ from auscult.operators.relational import small_table
 from auscult.operators.scoring import score, score_with_each, screen_and_score
 from auscult.operators.splitting import split_by_key
 from auscult.sources.stored import StoredTable, replace_table
-from auscult.sources.workspace import materialize, scratch_scope
+from auscult.sources.workspace import scratch_scope
 
 
 def score_table(
@@ -62,9 +62,8 @@ def evaluate_models(
 ) -> DataFrame:
     """The full report of each model on the same valid, labelled records, scored in one pass."""
     scored, columns = score_with_each(records, models)
-    stored = materialize(scored.select(*by, "label", *columns.values()))
     each_model = F.posexplode(F.array(*columns.values())).alias("place", "probability")
-    report = evaluation_report(stored.select(*by, "label", each_model), ["place", *by])
+    report = evaluation_report(scored.select(*by, "label", each_model), ["place", *by])
     return report.select(name_at(columns, "place").alias("model_name"), "*").drop("place")
 
 

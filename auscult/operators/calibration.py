@@ -17,6 +17,8 @@ from auscult.sources.workspace import materialize
 # Scores are clipped to this range so that their log-odds are finite.
 LOWEST_SCORE, HIGHEST_SCORE = 0.000001, 0.999999
 
+_RUNS_POOLED_AT_ONCE = 32
+
 
 def reliability_bins(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Stated and observed risk, squared error and log loss in score bands of equal width."""
@@ -65,11 +67,15 @@ def isotonic_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Pooling adjacent violators gives the same result in any order. Each slice is pooled on its
     own first, which leaves few blocks (their rates are distinct fractions, so at most about
-    n^(2/3) for n rows), and only those are pooled across the group.
+    n^(2/3) for n rows), and those are pooled over ever wider runs of slices.
     """
     points = materialize(score_counts(scored, by).withColumn("n", F.expr("positives + negatives")))
     blocks = points.selectExpr(*by, "score", "slice", "slice AS last_slice", "positives", "n")
-    steps = _pool(_pool(blocks, ["slice", *by]), by).select(
+    [last_slice], width = points.select(F.max("slice")).first(), 1
+    while width <= (last_slice or 0):
+        runs = blocks.withColumn("run", F.expr(f"slice DIV {width}"))
+        blocks, width = _pool(runs, ["run", *by]).drop("run"), width * _RUNS_POOLED_AT_ONCE
+    steps = _pool(blocks, by).select(
         *by,
         "score",
         F.try_divide("positives", "n").alias("calibrated"),
@@ -92,29 +98,34 @@ def _pool(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pool sorted blocks, holding back only those of the group that may go on in the next batch."""
+    """Pool sorted blocks, holding back only those of the group that may go on in the next batch.
+
+    These are not pooled again until as many new blocks have come, which keeps the time linear.
+    """
     held = []
     for batch in batches:
-        pooled = _pool_violators(pa.concat_batches([*held, batch]))
-        last_group = np.flatnonzero(pooled["opens"].to_numpy(zero_copy_only=False))[-1]
-        yield pooled.slice(0, last_group)
-        held = [pooled.slice(last_group)]
-    yield from held
+        held.append(batch)
+        if len(held) == 1 or sum(map(len, held)) >= 2 * len(held[0]):
+            pooled = _pool_violators(pa.concat_batches(held))
+            last_group = np.flatnonzero(pooled["opens"].to_numpy(zero_copy_only=False))[-1]
+            yield pooled.slice(0, last_group)
+            held = [pooled.slice(last_group)]
+    if held:
+        yield _pool_violators(pa.concat_batches(held))
 
 
 def _pool_violators(blocks: pa.RecordBatch) -> pa.RecordBatch:
     """Merge each block into the one before it until the rates rise strictly within each group."""
-    opens = blocks["opens"].to_numpy(zero_copy_only=False)
-    positives, n = blocks["positives"].to_numpy(), blocks["n"].to_numpy()
-    firsts = np.arange(len(blocks))
-    while True:
-        rises = np.diff(positives / n, prepend=-1.0) > 0
-        kept = np.flatnonzero(opens[firsts] | rises)
-        if len(kept) == len(firsts):
-            break
-        firsts = firsts[kept]
-        positives, n = np.add.reduceat(positives, kept), np.add.reduceat(n, kept)
-    lasts = np.append(firsts[1:], len(blocks)) - 1
+    firsts, positives, n, floor = [], [], [], 0
+    columns = (blocks[name].to_pylist() for name in ("opens", "positives", "n"))
+    for first, (opens, hits, size) in enumerate(zip(*columns)):
+        floor = len(firsts) if opens else floor
+        while len(firsts) > floor and positives[-1] * size >= hits * n[-1]:
+            first, hits, size = firsts.pop(), hits + positives.pop(), size + n.pop()
+        firsts.append(first)
+        positives.append(hits)
+        n.append(size)
+    lasts = np.array([*firsts[1:], len(blocks)]) - 1
     merged = {"positives": positives, "n": n, "last_slice": blocks["last_slice"].take(lasts)}
     heads = blocks.take(firsts)
     return pa.record_batch(

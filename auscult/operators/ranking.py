@@ -26,10 +26,14 @@ _LABELS = {"positives": 1, "negatives": 0}
 def score_counts(
     scored: DataFrame, by: Sequence[str], score: str = "score", totals: Sequence[str] = ()
 ) -> DataFrame:
-    """``positives`` and ``negatives`` at each distinct ``score``, with its ``slice``."""
+    """``positives`` and ``negatives`` at each distinct ``score``, with its ``slice``.
+
+    The counts are stored, so ``scored`` is computed once however often they are read.
+    """
     labels = (F.count_if(F.col("label") == label).alias(name) for name, label in _LABELS.items())
     counts = scored.groupBy(*by, F.col(score).alias("score")).agg(*labels, *summed(totals))
-    return slice_at(counts, "score", quantile_cuts(scored, score))
+    counts = materialize(counts)
+    return slice_at(counts, "score", quantile_cuts(counts, "score"))
 
 
 def area_under_roc(

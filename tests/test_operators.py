@@ -1,15 +1,17 @@
 """Ordered computations, lookup joins, splits, metrics and form preparation on made-up rows."""
 
 import random
+import time
 from collections import Counter
 from datetime import datetime
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from auscult.jobs.preparation import FormPreparation, prepare_forms
-from auscult.operators.calibration import isotonic_curve
+from auscult.operators.calibration import _pool_batches, isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
 from auscult.operators.histories import changes_between_visits, reversed_by_correction
 from auscult.operators.joins import join_lookup, join_salted
@@ -243,6 +245,23 @@ def test_isotonic_pooling_crosses_batches_and_slices(spark, settings, large_data
     assert curve == brute_force.isotonic(labels, [1] * len(labels))
 
 
+def test_a_heavy_low_block_after_a_long_rise_is_pooled_in_linear_time():
+    size = 200_000
+    blocks = pa.table(
+        {
+            "opens": [True] + [False] * size,
+            "positives": [*range(1, size + 1), 0],
+            "n": [size] * size + [size**3],
+            "last_slice": [0] * (size + 1),
+        }
+    )
+    start = time.process_time()
+    pooled = pa.Table.from_batches(_pool_batches(blocks.to_batches(1000)))
+
+    assert time.process_time() - start < 20
+    assert pooled["positives"].to_pylist() == [size * (size + 1) // 2]
+
+
 def test_saved_form_preparation_applies_to_later_forms(spark, tmp_path):
     schema = "id INT, pulse DOUBLE, pain STRING, label BIGINT"
     first = [(1, 60.0, "Dull", 0), (2, 100.0, "sharp ", 1), (3, None, "SHARP", 1), (4, 0.0, "a", 9)]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from auscult.operators import ranking
 from auscult.plans import evaluation, monitoring, preparation, scoring
 
 
@@ -27,8 +28,10 @@ def test_a_filter_on_decoded_fields_does_not_parse_messages_again(plan):
     assert "Python" not in text
 
 
-def test_auc_reads_three_columns_and_filters_in_the_scan(plan, settings):
+def test_auc_reads_three_columns_and_filters_in_the_scan(plan, settings, monkeypatch):
     settings("spark.sql.maxMetadataStringLength", "1000")
+    # Without the stored counts in between, one plan shows the way from the scan to the result.
+    monkeypatch.setattr(ranking, "materialize", lambda rows: rows)
     text = plan(evaluation.roc_auc)
 
     assert "ReadSchema: struct<model_name:string,label:bigint,score:double>" in text
@@ -37,11 +40,23 @@ def test_auc_reads_three_columns_and_filters_in_the_scan(plan, settings):
 
 
 @pytest.mark.parametrize("query", [evaluation.roc_auc, evaluation.roc_curve])
-def test_scores_are_scanned_once_and_never_gathered(plan, large_data_paths, query):
-    text = plan(query)
+def test_scores_are_never_gathered(plan, large_data_paths, query):
+    assert "SinglePartition" not in plan(query)
 
-    assert text.count("FileScan") == 1
-    assert "SinglePartition" not in text
+
+@pytest.mark.parametrize("metric", [ranking.area_under_roc, ranking.roc_points])
+def test_scores_are_read_once_over_all_jobs(spark, large_data_paths, metric):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    scores = spark.range(500).selectExpr("id % 2 AS label", "double(id / 500) AS score")
+    metric(scores.mapInArrow(counted, scores.schema)).collect()
+
+    assert reads.value == 500
 
 
 def test_the_top_of_each_clinic_is_cut_before_the_shuffle(plan):
