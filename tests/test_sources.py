@@ -59,7 +59,7 @@ def test_lines_come_straight_from_the_files_and_are_never_misnumbered(spark, tmp
         assert any(file.endswith("exams.csv") for file in lines.inputFiles())
         recut = overridden(spark, {"spark.sql.files.maxPartitionBytes": "2048"})
         with recut, pytest.raises(PySparkException, match="cut differently"):
-            lines.collect()
+            lines.select("line_no").collect()
 
 
 def test_files_of_one_name_stay_apart_under_a_wildcard(spark, tmp_path):
@@ -101,7 +101,8 @@ def test_replacing_a_table_hides_the_old_rows_and_deletes_nothing(spark, tmp_pat
     [kept] = tmp_path.glob("_superseded/*/part=*")
 
     assert read_table(spark, str(tmp_path)).collect() == [("b", 2)]
-    assert spark.read.parquet(str(tmp_path)).select("key", "amount").collect() == [("b", 2)]
+    plain = spark.read.parquet(str(tmp_path), pathGlobFilter="*.parquet")
+    assert plain.select("key", "amount").collect() == [("b", 2)]
     assert spark.read.parquet(str(kept)).collect() == [("a", 1)]
     assert (tmp_path / "notes.txt").exists()
 
