@@ -85,11 +85,12 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
         .withColumn("file_id", _file_id(text.sparkSession, folder))
         .drop("path", "block")
     )
-    place = """IF(serial - first_serial BETWEEN 0 AND size - 1, serial - first_serial,
+    line_no = """IF(serial - first_serial BETWEEN 0 AND size - 1,
+        first_line + (serial - first_serial),
         raise_error('the CSV files were cut differently after their lines were counted'))"""
     return join_lookup(lines, blocks, list(key)).selectExpr(
         "file_id",
-        f"first_line + {place} AS line_no",
+        f"{line_no} AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
