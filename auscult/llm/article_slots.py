@@ -5,8 +5,9 @@ text that is nearly all links is a menu, and the article is the region with the
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from auscult.llm.html_pages import HEADINGS
 from auscult.llm.wrappers import TEXT, Term
@@ -19,8 +20,10 @@ FURNITURE_WORDS = set(
     menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
     share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-# Words that mark the article, or a layout box around it, even beside a word of the list above.
-CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+# These also count at either end of a longer name, as in "topnav" or "commentlist".
+_STEMS = ("advert", "banner", "comment", "cookie", "footer", "menu", "nav", "sidebar", "sponsor")
+# Words that mark the article.
+CONTENT_WORDS = {"article", "commentary", "content", "entry", "main", "post", "story"}
 _CONTAINERS = {"article", "center", "div", "form", "main", "page", "section", "td"}
 
 MENU_LINK_SHARE = 0.8
@@ -42,16 +45,21 @@ class _Slot:
     def element(self) -> Term:
         return next(term for term in reversed(self.path) if not term.is_group)
 
+    @property
+    def is_headline(self) -> bool:
+        """Whether this is the ``h1`` in an article's own header."""
+        return [term.tag for term in self.path[-3:]] == ["article", "header", "h1"]
+
 
 def article_slots(wrapper: Term) -> list[Term]:
     """The slots of the article. Their fillers give ``pages``, ``length``, ``linked`` and hashes."""
     slots = [slot for slot in _slots(wrapper, ()) if not slot.is_menu]
     layout = _layout_boxes(slots)
-    slots = [s for s in slots if all(t in layout or not _is_furniture(t) for t in s.path)]
+    slots = [slot for slot in slots if slot.is_headline or not _in_furniture(slot, layout)]
     if not slots:
         return []
     region = _region(slots)
-    inside = [slot for slot in slots if region in slot.path]
+    inside = _without_trailing_records([slot for slot in slots if region in slot.path], region)
     if not any(slot.element.tag == "h1" for slot in inside):
         before = slots[: slots.index(inside[0])]
         inside += [slot for slot in before if slot.element.tag == "h1" and slot.varies][-1:]
@@ -81,29 +89,50 @@ def _names(term: Term) -> set[str]:
 
 
 def _is_furniture(term: Term) -> bool:
-    return term.tag in FURNITURE_TAGS or bool(_names(term) & FURNITURE_WORDS)
+    return term.tag in FURNITURE_TAGS or any(
+        name in FURNITURE_WORDS or name.startswith(_STEMS) or name.endswith(_STEMS)
+        for name in _names(term) - CONTENT_WORDS
+    )
+
+
+def _in_furniture(slot: _Slot, layout: set[Term]) -> bool:
+    return any(term not in layout and _is_furniture(term) for term in slot.path)
 
 
 def _layout_boxes(slots: list[_Slot]) -> set[Term]:
     """Boxes around the article that only look like furniture, such as a page-wide form."""
-    boxes = set()
-    for slot in slots:
-        for depth, term in enumerate(slot.path):
-            if term.tag == "main" or (term.tag == "article" and slot.element.tag == "h1"):
-                around = slot.path[: depth + 1]
-                boxes.update(box for box in around if box.tag in _CONTAINERS)
-    if all(any(t not in boxes and _is_furniture(t) for t in slot.path) for slot in slots):
-        for slot in slots:
-            for depth, term in enumerate(slot.path):
-                if _names(term) & CONTENT_WORDS and not _is_furniture(term):
-                    boxes.update(box for box in slot.path[:depth] if box.tag in _CONTAINERS)
+
+    def around(is_mark: Callable[[Term], bool]) -> set[Term]:
+        paths = (s.path[: at + 1] for s in slots for at, term in enumerate(s.path) if is_mark(term))
+        return {box for path in paths for box in path if box.tag in _CONTAINERS}
+
+    with_body = around(lambda term: term.tag == "article" or (term.tag == "p" and term.repeated))
+    boxes = around(lambda term: term.tag == "main") | around(lambda t: t.tag == "h1") & with_body
+    if all(_in_furniture(slot, boxes) for slot in slots):
+        boxes |= around(lambda term: bool(_names(term) & CONTENT_WORDS) and not _is_furniture(term))
     return boxes
 
 
+def _without_trailing_records(slots: list[_Slot], region: Term) -> list[_Slot]:
+    """Drop the comments at a region's end: repeated boxes of several fields and no heading."""
+
+    def record(slot: _Slot) -> Term | None:
+        below = slot.path[slot.path.index(region) + 1 :]
+        return next((box for box in below if box.repeated and box.tag in ("article", "div")), None)
+
+    last = record(slots[-1])
+    fields = [slot for slot in slots if last and record(slot) is last]
+    body = slots[: len(slots) - len(fields)]
+    are_comments = len(fields) > 1 and not any(slot.element.tag in HEADINGS for slot in fields)
+    has_paragraphs = any(slot.element.tag == "p" and slot.element.repeated for slot in body)
+    return body if are_comments and has_paragraphs else slots
+
+
 def _region(slots: list[_Slot]) -> Term:
-    """The ``article`` element with the most prose, or else the box with most prose of its own."""
+    """The page's one ``article`` element, or else the box with the most prose of its own."""
     for tag in ("main", "article"):
-        slots = [s for s in slots if any(term.tag == tag for term in s.path)] or slots
+        once = ((slot, takewhile(lambda term: not term.repeated, slot.path)) for slot in slots)
+        slots = [slot for slot, path in once if any(term.tag == tag for term in path)] or slots
     scores = Counter()
     for slot in [slot for slot in slots if slot.varies] or slots:
         depth = _box_depth(slot.path)

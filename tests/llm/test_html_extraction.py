@@ -24,6 +24,10 @@ TEMPLATES = {
         <div class=f><p>{terms}</p></div><div class=g>{noise}</div>""",
     "table": """<form><table><tr><td>{menu}<td class=story><h1>{title}</h1>{body}
         <tr><td class=footer>{noise}</table></form>""",
+    "teasers": """<div class=topnav>{terms}</div><div class="box with-comments"><h1>{title}</h1>
+        {body}</div><div><article><p>{noise}</article><article><p>{noise}</article></div>""",
+    "blog": """<article><header><h1>{title}</h1><p>By {noise}</header>{body}
+        <div>{comments}</div></article>""",
     "layout": """<div class="has-sidebar"><article class="post comments-open"><h1>{title}</h1>
         {body}</article><div class=sidebar>{terms}{noise}</div></div>""",
 }
