@@ -24,7 +24,8 @@ KEYS_PER_WORD = 4
 WORDS_PER_SHARD = 1 << 18
 
 _QUARTERS = range(4)
-_BROADCAST_BYTES_PER_WORD = 32
+# What a word takes up in the hash table of a broadcast join.
+_BROADCAST_BYTES_PER_WORD = 64
 _BATCHES_PER_PARTIAL_FILTER = 100
 
 
