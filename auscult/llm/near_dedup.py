@@ -44,7 +44,8 @@ class BlockSize:
     shingles: int = 500_000
 
     def blocks(self, documents: Column, shingles: Column) -> Column:
-        return F.ceil(F.greatest(documents / self.documents, shingles / self.shingles))
+        needed = F.ceil(F.greatest(documents / self.documents, shingles / self.shingles))
+        return F.least(needed, documents)
 
 
 def near_duplicates(
