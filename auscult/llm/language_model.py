@@ -153,7 +153,7 @@ def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
         .groupBy("token", "ending")
         .agg(F.sum("n").alias("n"))
     )
-    top = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
+    top = _most_frequent(counts, size)
     hashes, units, n = (column.to_numpy().copy() for column in top.columns)
     rest_types = -np.bincount(units, minlength=endings).astype(float)
     rest_tokens = -np.bincount(units, n, endings).astype(float)
@@ -172,6 +172,15 @@ def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
     return Vocabulary(hashes[order], units[order], log_shares[order], unknown, unit_counts)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """A histogram of magnitudes first rules out the long tail, which would crowd the last task."""
+    magnitude, enough, lowest = F.floor(F.log2("n")), 0, 0
+    for lowest, types in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if (enough := enough + types) >= size:
+            break
+    return counts.where(magnitude >= lowest).orderBy(F.desc("n"), "token").limit(size).toArrow()
+
+
 def _train_replicas(
     share: DataFrame,
     vocabulary: Shared,
