@@ -13,6 +13,7 @@ from auscult.llm.mixing import mix_sources
 from auscult.llm.near_dedup import drop_near_duplicates
 from auscult.llm.queries import benchmark_items, corpus_table, toxicity_model
 from auscult.llm.toxicity import drop_toxic
+from auscult.sources.filesystem import Location
 from auscult.sources.workspace import scratch_folder, scratch_scope
 
 
@@ -51,10 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to shared scratch space."""
-    docs, folder = corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    """Apply all stages to the folder's documents.
+
+    Each result is written to shared scratch space, and removed once the next one is complete.
+    """
+    docs, folder, written = corpus_table(spark, sf_dir, "documents"), scratch_folder(spark), None
     for name, stage in STAGES:
         with scratch_scope():
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if written:
+            Location(spark, written).remove()
+        written = f"{folder}/{name}"
+        docs = spark.read.parquet(written)
     return docs
