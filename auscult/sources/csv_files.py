@@ -98,6 +98,8 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
 def with_absent_headers(lines: DataFrame, folder: str) -> DataFrame:
     """Add to one batch's lines the headers of the restored files whose first piece it lacks."""
     spark = lines.sparkSession
+    if not Location(spark, folder).last_name("file_id=*"):
+        return lines
     headless = lines.groupBy("file_id").agg(F.min("line_no").alias("first")).where("first > 1")
     # There are no more of these than files in the batch, which Spark has just listed.
     pieces = (f"{folder}/file_id={row.file_id}/first_line=1" for row in headless.collect())

@@ -4,6 +4,7 @@ A message is a binary ``value`` and any number of envelope columns, such as ids
 Jobs take either kind of topic and see the same columns.
 """
 
+import re
 import time
 import uuid
 from collections.abc import Mapping
@@ -54,7 +55,7 @@ class FolderTopic:
             return
         spark, staging = messages.sparkSession, f"{self.folder}/_new/{uuid.uuid4().hex}"
         self._write(messages.orderBy(*self.order_by), staging)
-        for name in Location(spark, staging).names("*.parquet"):
+        for name in sorted(Location(spark, staging).names("*.parquet"), key=_writing_order):
             # Spark takes new files by their times in milliseconds, so no two may share one.
             time.sleep(0.002)
             file, now = Location(spark, f"{staging}/{name}"), time.time_ns() // 1_000_000
@@ -170,6 +171,11 @@ def from_kafka_records(records: DataFrame, schema: str) -> DataFrame:
     return records.select(*columns)
 
 
+def _writing_order(name: str) -> list[int]:
+    """The numbers of the task that wrote a file, and of the file within that task."""
+    return list(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
+
+
 def _last_header(name: str) -> Column:
     named = F.filter("headers", lambda header: header["key"] == name)
     return F.try_element_at(named, F.lit(-1))["value"]
