@@ -177,7 +177,8 @@ def test_old_exams_are_forgotten_only_when_asked_for(spark, serving, tmp_path, m
     state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint", joinSide="left")
 
     assert sorted(row.exam_id for row in matches.collect()) == kept
-    assert sorted(row.value.exam_id for row in state.collect()) == kept
+    held = sorted((row.value.exam_id, row.value.salt_1) for row in state.collect())
+    assert held == [(exam, report_salt) for exam in kept for report_salt in (0, 1)]
 
 
 @pytest.mark.parametrize(
