@@ -94,18 +94,21 @@ class Document:
     """A JSON document that is replaced by writing its next numbered edition.
 
     Readers take the highest number, so they never see a half-written edition, and earlier
-    editions stay available for audit and rollback.
+    editions stay available for audit and rollback. Without ``keep_history``, a writer removes the
+    edition that it has itself written before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, keep_history: bool = True):
         self.spark = spark
         self.folder = folder
         self.name = name
+        self.keep_history = keep_history
         self._last_seen = 0
+        self._last_written: Location | None = None
 
     def edition(self) -> int:
-        """The number of the current edition, or 0 before the first. The folder is listed once."""
-        if not self._last_seen:
+        """The number of the current edition, or 0 before the first, mostly without a listing."""
+        if not self._last_seen or not self._file(self._last_seen).exists():
             last = Location(self.spark, self.folder).last_name(f"{self.name}-*.json") or "0"
             self._last_seen = int(last.removeprefix(f"{self.name}-").removesuffix(".json"))
         while self._last_seen and self._file(self._last_seen + 1).exists():
@@ -119,7 +122,11 @@ class Document:
         return json.loads(self._file(edition).read_text())
 
     def write(self, content: dict) -> None:
-        self._file(self.edition() + 1).create_text(json.dumps(content))
+        file = self._file(self.edition() + 1)
+        file.create_text(json.dumps(content))
+        if self._last_written and not self.keep_history:
+            self._last_written.remove()
+        self._last_written = file
 
     def _file(self, edition: int) -> Location:
         return Location(self.spark, f"{self.folder}/{self.name}-{edition:010d}.json")

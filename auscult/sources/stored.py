@@ -44,7 +44,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._markers = Document(spark, f"{folder}/_commits", "commit")
+        self._markers = Document(spark, f"{folder}/_commits", "commit", keep_history=False)
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:

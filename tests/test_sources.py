@@ -127,6 +127,7 @@ def test_upserts_apply_once_and_leave_no_copies_behind(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(None, 3), *((str(n), n) for n in range(4))])
     assert table.read(matching=pairs(spark, ("2", 0), ("9", 0))).collect() == [("2", 2)]
     assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles())
+    assert len(list(tmp_path.glob("_commits/*.json"))) == 1
 
 
 def test_a_merge_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
