@@ -27,14 +27,16 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_CODE = re.compile(r"&#[0-9]{100,};?")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def read_page(html: str) -> tuple[Term, list[dict]]:
     """A page's expression, and its blocks in order: ``slot``, ``text`` and ``linked`` length."""
     reader = _Reader()
-    # Browsers read a marked section as a comment, while the standard parser may refuse it.
-    reader.feed(html.replace("<![", "<!_["))
+    # Browsers put up with marked sections and endless character codes; the standard parser raises.
+    reader.feed(_ENDLESS_CODE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")))
     page = reader.finish()
     for number, slot in enumerate(page.slots()):
         for block in slot.fillers:
@@ -54,14 +56,15 @@ class _Reader(HTMLParser):
         self._skipped = []
 
     def finish(self) -> Term:
-        self.close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            self.close()
         self._close_from(1)
         self._open[0].children = with_repeats(self._open[0].children)
         return self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._skipped:
-            if tag == self._skipped[0]:
+            if tag == self._skipped[0] or tag in _BLOCKS:
                 self._skipped.append(tag)
         elif tag in _BLOCKS:
             self._open_block(tag, dict(attrs))
@@ -76,10 +79,12 @@ class _Reader(HTMLParser):
             self._in_link = "href" in dict(attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            if tag == self._skipped[0]:
-                self._skipped.pop()
+        if tag in self._skipped:
+            while self._skipped.pop() != tag:
+                pass
         elif tag in _BLOCKS:
+            # The end of a block also ends an unread element in it that was never closed.
+            self._skipped.clear()
             self._end_text()
             self._close_nearest(HEADINGS if tag in HEADINGS else {tag}, set())
         elif tag == "a":

@@ -87,7 +87,10 @@ def test_an_empty_table_has_no_texts(spark):
         ("<p>a<b>b</b>\n c&#33;&nbsp;&lt;p&gt;<p><i>d<br>e<br> <br>f", ["ab c! <p>", "d e", "f"]),
         ('<title>t</title><script>s="</p>x"</script><style>p{}</style><!-- c -->a', ["a"]),
         ("<![odd[x]]>a<span hidden>b<span>c</span>d</span><button>e</button></div>f", ["a", "f"]),
+        ("<div><button><p>a</p>b</div><p>c &amp d<a hre", ["c & d"]),
+        ("a&#" + "9" * 5000 + ";<!-- cut off", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
+    ids=["inline", "unread", "hidden", "unclosed", "endless"],
 )
 def test_markup_is_read_as_a_browser_shows_it(html, blocks):
     assert [block["text"] for block in read_page(html)[1]] == blocks
