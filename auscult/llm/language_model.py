@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.llm.arrays import find
+from auscult.llm.bloom import filter_of_repeats
 from auscult.llm.frames import Shared, boxed, per_text, store, whole_text
 from auscult.llm.window_network import WindowNetwork
-from auscult.llm.words import Words, pieces
+from auscult.llm.words import Words, pieces, string_hashes
 
+_PIECE_BYTES = 5 << 20
 _SCORED_AT_ONCE = 4096
 # Replicas are added up as whole multiples of this step, so their order does not matter.
 _WEIGHT_STEP = 2.0**-20
@@ -54,11 +56,12 @@ class Vocabulary:
 
     def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's unit, and the logarithm of its share of that unit."""
-        units = _ending_units(tokens, len(self.unknown_log_shares))
-        log_shares = self.unknown_log_shares[units]
         places = find(self.hashes, tokens.vocabulary_hashes())
         known = places >= 0
+        units, log_shares = np.empty(len(places), np.int32), np.empty(len(places))
         units[known], log_shares[known] = self.units[places[known]], self.log_shares[places[known]]
+        endings = _ending_units(tokens.vocabulary.filter(~known), len(self.unknown_log_shares))
+        units[~known], log_shares[~known] = endings, self.unknown_log_shares[endings]
         return units[tokens.codes], log_shares[tokens.codes]
 
 
@@ -95,11 +98,11 @@ def train_language_model(
     vocabulary = _count_tokens(texts, network.units, vocabulary_size)
     weights = network.initial_weights(vocabulary.unit_counts, schedule.seed)
     shards = math.ceil(vocabulary.unit_counts.sum() / (schedule.syncs * schedule.shard_tokens))
-    shared = Shared(docs.sparkSession, vocabulary)
+    shared, counted = Shared(docs.sparkSession, vocabulary), _with_repeats_counted(texts)
     for epoch in range(schedule.epochs if shards else 0):
         order = F.xxhash64("key", F.lit(schedule.seed), F.lit(epoch))
         shard = F.pmod(order, F.lit(shards * schedule.syncs))
-        dealt = texts.select(shard.alias("shard"), order.alias("order"), "text")
+        dealt = counted.select(shard.alias("shard"), order.alias("order"), "text", "count")
         for turn in range(schedule.syncs):
             share = dealt.where(F.col("shard") % schedule.syncs == turn)
             weights = _train_replicas(share, shared, network, weights, schedule)
@@ -124,16 +127,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Words:
+    """The tokens of the texts. One token may have several entries in the vocabulary."""
     words = Words.of(texts)
     lowered = pc.utf8_lower(words.vocabulary)
     bare = pc.ascii_rtrim(lowered, ".,;:!?")
-    return words.respelled(pc.if_else(pc.equal(bare, ""), lowered, bare))
+    return Words(pc.if_else(pc.equal(bare, ""), lowered, bare), words.codes, words.bounds)
 
 
-def _ending_units(tokens: Words, count: int) -> np.ndarray:
-    endings = pc.utf8_slice_codeunits(tokens.vocabulary, -2).dictionary_encode()
-    hashes = Words(endings.dictionary, endings.indices.to_numpy(), tokens.bounds).hashes()
-    return (hashes % count).astype(np.int32)
+def _ending_units(spellings: pa.Array, count: int) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(spellings, -2).dictionary_encode()
+    units = (string_hashes(endings.dictionary) % count).astype(np.int32)
+    return units[endings.indices.to_numpy()]
 
 
 def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
@@ -141,10 +145,11 @@ def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"]):
+            for piece in pieces(batch["text"], _PIECE_BYTES):
                 tokens = _tokens(batch["text"][piece])
+                tokens = tokens.respelled(tokens.vocabulary)
                 n = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
-                columns = [tokens.vocabulary_hashes(), _ending_units(tokens, endings), n]
+                columns = [tokens.vocabulary_hashes(), _ending_units(tokens.vocabulary, endings), n]
                 yield pa.record_batch(columns, ["token", "ending", "n"]).filter(n > 0)
 
     counts = store(
@@ -181,6 +186,13 @@ def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
     return counts.where(magnitude >= lowest).orderBy(F.desc("n"), "token").limit(size).toArrow()
 
 
+def _with_repeats_counted(texts: DataFrame) -> DataFrame:
+    """Copies with ids of their own fall into different shards, but repeated rows would fill one."""
+    suspects, unique = filter_of_repeats(texts, "key").split(texts, "key")
+    repeated = store(suspects.groupBy("key", "text").count())
+    return repeated.union(unique.withColumn("count", F.lit(1)))
+
+
 def _train_replicas(
     share: DataFrame,
     vocabulary: Shared,
@@ -193,7 +205,7 @@ def _train_replicas(
     def minibatches(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         random = np.random.default_rng(shard["shard"][0].as_py())
         texts, copies = shard["text"].combine_chunks(), shard["count"].to_numpy()
-        for piece in pieces(texts):
+        for piece in pieces(texts, _PIECE_BYTES):
             tokens = _tokens(texts[piece])
             (units, _), owners = vocabulary.value.encode(tokens), tokens.owners()
             windows, counts = network.windows(units, owners), copies[piece][owners]
@@ -206,12 +218,8 @@ def _train_replicas(
         steps = np.rint(network.train(weights, batches, schedule.learning_rate) / _WEIGHT_STEP)
         return pa.table({"place": np.arange(len(steps)), "steps": steps.astype(np.int64)})
 
-    # Copies with ids of their own fall into different shards. Repeated rows would all fall into
-    # one, so they are counted first.
     means = store(
-        share.groupBy("shard", "order", "text")
-        .count()
-        .groupBy("shard")
+        share.groupBy("shard")
         .applyInArrow(train, "place BIGINT, steps BIGINT")
         .groupBy("place")
         .agg((F.sum("steps") / F.count("*") * _WEIGHT_STEP).cast("float").alias("weight"))

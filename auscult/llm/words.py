@@ -59,9 +59,7 @@ class Words:
         return totals
 
     def vocabulary_hashes(self) -> np.ndarray:
-        spellings = self.vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashes.view(np.int64)
+        return string_hashes(self.vocabulary)
 
     def hashes(self) -> np.ndarray:
         return self.vocabulary_hashes()[self.codes]
@@ -76,6 +74,13 @@ class Words:
         return self if empty < 0 else self.where(self.codes != empty)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = strings.view(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    return hashes.view(np.int64)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive hashes, in about log2(width) passes."""
     windows, span = hashes.view(np.uint64), 1
