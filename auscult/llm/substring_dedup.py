@@ -52,6 +52,7 @@ def remove_repeated_passages(
     in_subtrees = (
         fitting.select("prefix", "chunk", "starts", "words")
         .withColumn("group", F.pmod("prefix", F.lit(groups)))
+        .transform(_dealt_in_turn, "group")
         .groupBy("group")
         .applyInArrow(_subtree_repeats, "chunk BIGINT, starts ARRAY<INT>, depth INT")
     )
@@ -89,6 +90,12 @@ def _group_count(rows: DataFrame, group_bytes: int) -> int:
     return max(math.ceil((total or 0) / group_bytes), 2 * shuffle_width(rows.sparkSession))
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Give all tasks equally many numbered groups. A hash would give some several times more."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_width(rows.sparkSession), number)
+
+
 def _leaves(chunks: DataFrame, min_words: int, buckets: int) -> DataFrame:
     """The suffixes that can start a maximal repeat. Equal ones of one chunk share a row."""
 
@@ -117,6 +124,7 @@ def _leaves(chunks: DataFrame, min_words: int, buckets: int) -> DataFrame:
 
     heads = store(
         chunks.mapInArrow(contexts, "bucket BIGINT, chunk BIGINT, records BINARY")
+        .transform(_dealt_in_turn, "bucket")
         .groupBy("bucket")
         .applyInArrow(sieve, "chunk BIGINT, head BIGINT")
     )
