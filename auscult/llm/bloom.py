@@ -45,8 +45,8 @@ class BloomFilter:
 
 
 def filter_of(rows: DataFrame, key: Column | str) -> BloomFilter:
-    """A filter that holds every key of ``rows``."""
-    size = _largest_size(rows.sparkSession)
+    """A filter that holds every key of ``rows``, and about 1% of all others."""
+    size = min(_needed_size(rows), _largest_size(rows.sparkSession))
     hashes = rows.select(F.xxhash64(key).alias("hash"))
     return _folded(hashes.select(_word(size).alias("word"), _bits().alias("bits")), size)
 
@@ -57,8 +57,7 @@ def filter_of_repeats(rows: DataFrame, key: Column | str) -> BloomFilter:
     Each task notes which bits its keys set once and which again. These partial filters grow with
     the data, so they are merged shard by shard, and only the bits set again leave the shards.
     """
-    spark = rows.sparkSession
-    size = 1 << (rows.count() // KEYS_PER_WORD).bit_length()
+    spark, size = rows.sparkSession, _needed_size(rows)
     shards = max(size // WORDS_PER_SHARD, shuffle_width(spark))
 
     def insert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +100,10 @@ def _folded(words: DataFrame, size: int) -> BloomFilter:
     return BloomFilter(store(words.groupBy(place).agg(F.bit_or("bits").alias("bits"))), size)
 
 
+def _needed_size(rows: DataFrame) -> int:
+    return 1 << (rows.count() // KEYS_PER_WORD).bit_length()
+
+
 def _largest_size(spark: SparkSession) -> int:
     return 1 << (BROADCAST_BYTES.of(spark) // _BROADCAST_BYTES_PER_WORD // 2).bit_length()
 
