@@ -1,13 +1,15 @@
 """Decide which text slots of a site's wrapper hold the article.
 
 Slots are judged by what filled them on all aligned pages: text that never changes is template,
-text that is nearly all links is a menu, and the article is the region with the most other text.
+text that is nearly all links is a menu, and the box with the most other text is the *core*. The
+article runs from its headline through the core and the boxes that are built like it.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import cached_property
+from itertools import pairwise, takewhile
 
 from auscult.llm.html_pages import HEADINGS
 from auscult.llm.wrappers import TEXT, Term
@@ -22,57 +24,72 @@ FURNITURE_WORDS = set(
 )
 # These also count at either end of a longer name, as in "topnav" or "commentlist".
 _STEMS = ("advert", "banner", "comment", "cookie", "footer", "menu", "nav", "sidebar", "sponsor")
-# Words that mark the article.
-CONTENT_WORDS = {"article", "commentary", "content", "entry", "main", "post", "story"}
+# Words that mark the article itself, and with them those that mark some box around it.
+ARTICLE_WORDS = {"article", "commentary", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 _CONTAINERS = {"article", "center", "div", "form", "main", "page", "section", "td"}
 
 MENU_LINK_SHARE = 0.8
 TEMPLATE_PAGES = 3
 # A box that repeats within a page, as comments and teasers do, counts for this much of its text.
 REPEATED_BOX_SHARE = 0.1
+# The box whose text directly follows a headline counts this many times, even if it repeats.
+LEADING_BOX_WEIGHT = 3
 
+_Path = tuple[Term, ...]
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class _Slot:
     term: Term
-    path: tuple[Term, ...]
+    path: _Path
     pages: int
     prose: int
     is_menu: bool
     varies: bool
 
-    @property
+    @cached_property
     def element(self) -> Term:
         return next(term for term in reversed(self.path) if not term.is_group)
 
-    @property
-    def is_headline(self) -> bool:
-        """Whether this is the ``h1`` in an article's own header."""
-        return [term.tag for term in self.path[-3:]] == ["article", "header", "h1"]
+    @cached_property
+    def box(self) -> _Path:
+        """The path to the article, or else to the nearest container, that holds this text."""
+        tags = [term.tag for term in self.path]
+        if "article" in tags:
+            return self.path[: tags.index("article") + 1]
+        if self.path[-1].repeated and len(self.path[-1].children) == 1:
+            tags.pop()
+        return self.path[: max(at for at, tag in enumerate(tags) if tag in _CONTAINERS) + 1]
 
+    @cached_property
+    def shapes(self) -> set[str]:
+        return {filler["shape_id"] for filler in self.term.fillers}
 
-def article_slots(wrapper: Term) -> list[Term]:
-    """The slots of the article. Their fillers give ``pages``, ``length``, ``linked`` and hashes."""
-    slots = [slot for slot in _slots(wrapper, ()) if not slot.is_menu]
-    layout = _layout_boxes(slots)
-    slots = [slot for slot in slots if slot.is_headline or not _in_furniture(slot, layout)]
-    if not slots:
-        return []
-    region = _region(slots)
-    inside = _without_trailing_records([slot for slot in slots if region in slot.path], region)
-    if not any(slot.element.tag == "h1" for slot in inside):
-        before = slots[: slots.index(inside[0])]
-        inside += [slot for slot in before if slot.element.tag == "h1" and slot.varies][-1:]
-    changing = {slot.element.key for slot in inside if slot.varies}
 
-    def is_template(slot: _Slot) -> bool:
-        like_article = slot.element.key in changing or slot.element.tag in HEADINGS
-        return bool(changing) and slot.pages >= TEMPLATE_PAGES and not like_article
-
-    return [slot.term for slot in inside if not is_template(slot)]
-
-
-def _slots(term: Term, path: tuple[Term, ...]) -> Iterator[_Slot]:
+def article_slots(wrapper: Term) -> list[Term]:
+    """The slots of the article in each of the layouts that the wrapper covers.
+
+    Fillers give ``shape_id``, ``pages``, ``length``, ``linked`` and hashes. Pages that lack the
+    first article's core are searched again, but not in the slots that lie beside that article.
+    """
+    slots = _without_furniture(list(_slots(wrapper, ())))
+    headlines, chosen = _headlines(slots), {}
+    while any(not slot.is_menu and slot not in chosen for slot in slots):
+        prose = [slot for slot in slots if not slot.is_menu]
+        core = _core(prose, headlines)
+        served = set().union(*(slot.shapes for slot in prose if core[-1] in slot.path))
+        article = _around(core, [slot for slot in prose if slot.shapes & served], headlines)
+        chosen |= dict.fromkeys(_without_template(_with_linked_blocks(article, slots)))
+        slots = [
+            slot
+            for slot in slots
+            if slot.shapes.isdisjoint(served) or (slot in headlines and slot.shapes - served)
+        ]
+    return [slot.term for slot in chosen]
+
+
+def _slots(term: Term, path: _Path) -> Iterator[_Slot]:
     for child in term.children:
         yield from _slots(child, (*path, term))
     if term.key == TEXT:
@@ -99,6 +116,26 @@ def _in_furniture(slot: _Slot, layout: set[Term]) -> bool:
     return any(term not in layout and _is_furniture(term) for term in slot.path)
 
 
+def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
+    layout = _layout_boxes([slot for slot in slots if not slot.is_menu])
+    return [slot for slot in slots if _heads_content(slot) or not _in_furniture(slot, layout)]
+
+
+def _heads_content(slot: _Slot) -> bool:
+    """Whether this is an ``h1`` with no furniture but a header between it and its article."""
+    if slot.element.tag != "h1":
+        return False
+    between = list(takewhile(lambda box: not _is_content(box), reversed(slot.path[:-1])))
+    furniture = [box for box in between if _is_furniture(box)]
+    in_headers = all("header" in box.key.split() for box in furniture)
+    return in_headers and slot.path[0] not in between
+
+
+def _is_content(term: Term) -> bool:
+    named_so = bool(_names(term) & ARTICLE_WORDS) and not _is_furniture(term)
+    return named_so or term.tag in ("article", "main")
+
+
 def _layout_boxes(slots: list[_Slot]) -> set[Term]:
     """Boxes around the article that only look like furniture, such as a page-wide form."""
 
@@ -128,30 +165,79 @@ def _without_trailing_records(slots: list[_Slot], region: Term) -> list[_Slot]:
     return body if are_comments and has_paragraphs else slots
 
 
-def _region(slots: list[_Slot]) -> Term:
+def _headlines(slots: list[_Slot]) -> set[_Slot]:
+    """The ``h1`` slots, but for a site's name, which stays the same while other text changes."""
+    pages_differ = any(slot.varies for slot in slots)
+    titles = (slot for slot in slots if slot.element.tag == "h1")
+    return {slot for slot in titles if slot.varies or slot.pages == 1 or not pages_differ}
+
+
+def _core(slots: list[_Slot], headlines: set[_Slot]) -> _Path:
     """The page's one ``article`` element, or else the box with the most prose of its own."""
     for tag in ("main", "article"):
         once = ((slot, takewhile(lambda term: not term.repeated, slot.path)) for slot in slots)
         slots = [slot for slot, path in once if any(term.tag == tag for term in path)] or slots
+
+    def record(slot: _Slot) -> Term:
+        return next((term for term in slot.box if term.repeated), slot.box[-1])
+
+    leading = {record(slot) for before, slot in pairwise(slots) if before in headlines}
+    body = [slot for slot in slots if slot not in headlines] or slots
     scores = Counter()
-    for slot in [slot for slot in slots if slot.varies] or slots:
-        depth = _box_depth(slot.path)
-        repeated = any(term.repeated for term in slot.path[: depth + 1])
-        scores[slot.path[: depth + 1]] += slot.prose * (REPEATED_BOX_SHARE if repeated else 1)
+    for slot in [slot for slot in body if slot.varies or slot.pages == 1] or body:
+        share = REPEATED_BOX_SHARE if record(slot).repeated else 1
+        scores[slot.box] += slot.prose * (LEADING_BOX_WEIGHT if record(slot) in leading else share)
     [(path, _)] = scores.most_common(1)
     # The sections of an article belong together.
     while len(path) > 1 and path[-1].tag != "article" and _is_section(path):
         path = path[:-1]
-    return path[-1]
+    return path
 
 
-def _box_depth(path: tuple[Term, ...]) -> int:
-    tags = [term.tag for term in path]
-    if "article" in tags:
-        return tags.index("article")
-    is_paragraph = path[-1].repeated and len(path[-1].children) == 1
-    return max(d for d, tag in enumerate(tags[: len(tags) - is_paragraph]) if tag in _CONTAINERS)
+def _is_section(path: _Path) -> bool:
+    return path[-1].repeated or path[-1].tag == "section" or path[-2].is_group
 
 
-def _is_section(path: tuple[Term, ...]) -> bool:
-    return path[-1].repeated or path[-1].tag == "section" or path[-2].is_group
+def _around(core: _Path, slots: list[_Slot], headlines: set[_Slot]) -> list[_Slot]:
+    """The article that a core belongs to. A core with its own headline is all of it.
+
+    Otherwise it starts at the headline, goes on with the text that stands directly in the boxes
+    around the core, and ends with the last box that is built like the core.
+    """
+    inside = [slot for slot in slots if core[-1] in slot.path]
+    if len(core) == 1 or any(slot.element.tag == "h1" for slot in inside):
+        return _without_trailing_records(inside, core[-1])
+    headline = [slot for slot in slots[: slots.index(inside[0])] if slot in headlines][-1:]
+    depth = sum(term in headline[0].path for term in core) if headline else len(core) - 1
+    following = slots[slots.index(headline[0]) + 1 :] if headline else slots
+    nearby = [slot for slot in following if core[depth - 1] in slot.path]
+
+    def route(path: _Path) -> str:
+        return "".join(f"{term.opening}/" for term in path[depth:] if not term.is_group)
+
+    alike = [at for at, slot in enumerate(nearby) if route(slot.path).startswith(route(core))]
+    lead = [slot for slot in nearby[: alike[0]] if route(core).startswith(route(slot.box))]
+    if not headline:
+        lead = [slot for slot in lead[-1:] if slot.element.tag in HEADINGS - {"h1"}]
+    resumed = {slot.box for slot in lead if slot.element.tag == "p" and slot.element.repeated}
+    last = max(alike + [at for at, slot in enumerate(nearby) if slot.box in resumed])
+    body = _without_trailing_records(nearby[alike[0] : last + 1], core[depth - 1])
+    return headline + lead + body
+
+
+def _with_linked_blocks(article: list[_Slot], slots: list[_Slot]) -> list[_Slot]:
+    """Add the headings and paragraphs within an article that are nearly all link."""
+    boxes = {slot.box for slot in article}
+    within = slots[slots.index(article[0]) : slots.index(article[-1])]
+    linked = (slot for slot in within if slot.is_menu and slot.box in boxes)
+    return article + [slot for slot in linked if slot.element.tag in HEADINGS | {"p"}]
+
+
+def _without_template(article: list[_Slot]) -> list[_Slot]:
+    changing = {slot.element.key for slot in article if slot.varies}
+
+    def is_template(slot: _Slot) -> bool:
+        like_article = slot.element.key in changing or slot.element.tag in HEADINGS
+        return bool(changing) and slot.pages >= TEMPLATE_PAGES and not like_article
+
+    return [slot for slot in article if not is_template(slot)]

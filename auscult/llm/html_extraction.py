@@ -4,7 +4,8 @@
    expression of its own token stream.
 2. Pages of one host and shape are summed up slot by slot, within each task first, so a host with a
    third of all pages costs no more than its distinct shapes.
-3. A host's shapes are aligned one after the other into a wrapper, whose article slots are chosen.
+3. A host's shapes are aligned one after the other into a wrapper, in which the article slots of
+   each of the host's layouts are chosen.
 4. Each page keeps the blocks that its shape's slots contribute to the article.
 """
 

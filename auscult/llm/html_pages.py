@@ -30,6 +30,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_CODE = re.compile(r"&#[0-9]{100,};?")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A short number in a class names a column or a box. A long one identifies the page or a record.
+_SHORT_NUMBERS = re.compile(r"(?<![0-9])[0-9]{1,2}(?![0-9])")
 
 
 def read_page(html: str) -> tuple[Term, list[dict]]:
@@ -103,10 +105,7 @@ class _Reader(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
         if len(self._open) < DEEPEST_NESTING:
-            names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
-            words = {word.lower() for word in _NAME_WORDS.findall(names)}
-            words |= {"hidden"} if _is_hidden(attributes) else set()
-            self._open.append(Term(" ".join([tag, *sorted(words)])))
+            self._open.append(Term(_element_key(tag, attributes) if attributes else tag))
 
     def _close_nearest(self, tags: set[str], fences: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -131,6 +130,16 @@ class _Reader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
+def _element_key(tag: str, attributes: dict) -> str:
+    """The tag and the words that name it. A heading's id only repeats its text."""
+    naming = ("class", "role") if tag in HEADINGS else ("id", "class", "role")
+    names = " ".join(attributes.get(name) or "" for name in naming)
+    words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    words.update(_SHORT_NUMBERS.findall(attributes.get("class") or ""))
+    words |= {"hidden"} if _is_hidden(attributes) else set()
+    return " ".join([tag, *sorted(words)])
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 

@@ -6,13 +6,16 @@ alternation, so two expressions are unified by aligning them and resolving each
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 TEXT = "#text"
 WIDEST_GROUP = 4
 
+# Without a name, these elements say nothing about what they hold.
+_PLAIN_BOXES = {"div", "table", "td", "tr"}
+
 
 @dataclass(eq=False, slots=True)
 class Term:
@@ -43,6 +46,13 @@ class Term:
     def tag(self) -> str:
         return self.key.partition(" ")[0]
 
+    @property
+    def opening(self) -> str:
+        """The start tags up to the first telling one, which set unnamed boxes apart."""
+        if self.key in _PLAIN_BOXES and self.children:
+            return f"{self.key}>{self.children[0].opening}"
+        return self.key
+
     def walk(self) -> Iterator["Term"]:
         """This term and all inside it, in page order."""
         waiting = [self]
@@ -82,7 +92,7 @@ def unify(wrapper: Term, sample: Term) -> Term:
 def with_repeats(terms: list[Term]) -> list[Term]:
     """Fold each run of terms that directly follows its like into one repeated term."""
     for width in range(1, min(WIDEST_GROUP, len(terms) // 2) + 1):
-        keys, folded, at = _keys(terms), [], 0
+        keys, folded, at = _openings(terms), [], 0
         while at < len(terms):
             end = at + width
             while end <= len(terms) and keys[end : end + width] == keys[at : at + width]:
@@ -103,23 +113,29 @@ def with_repeats(terms: list[Term]) -> list[Term]:
 
 def _aligned(ours: list[Term], theirs: list[Term]) -> list[Term]:
     """Match the terms in order. A mismatch is one turn of a repeated group, or else optional."""
-    if _keys(ours) == _keys(theirs):
+    if _openings(ours) == _openings(theirs):
         return list(map(unify, ours, theirs))
-    ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
-    terms = []
-    for step, a, a_end, b, b_end in SequenceMatcher(None, _keys(ours), _keys(theirs)).get_opcodes():
-        if step == "equal":
-            terms += map(unify, ours[a:a_end], theirs[b:b_end])
-            continue
-        for unmatched in ours[a:a_end] + theirs[b:b_end]:
+    return _matched(_grouped_like(ours, theirs), _grouped_like(theirs, ours), [_openings, _keys])
+
+
+def _matched(
+    ours: list[Term], theirs: list[Term], views: list[Callable[[list[Term]], list[str]]]
+) -> list[Term]:
+    """Unify the terms that are equal in the first view, and try the next view on the gaps."""
+    if not (ours and theirs and views):
+        for unmatched in ours + theirs:
             unmatched.optional = True
-            terms.append(unmatched)
+        return ours + theirs
+    (view, *coarser), terms = views, []
+    for step, a, a_end, b, b_end in SequenceMatcher(None, view(ours), view(theirs)).get_opcodes():
+        pair = ours[a:a_end], theirs[b:b_end]
+        terms += map(unify, *pair) if step == "equal" else _matched(*pair, coarser)
     return terms
 
 
 def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
-    for body in sorted({tuple(_keys(other.children)) for other in others if other.is_group}):
-        keys, grouped, at = _keys(terms), [], 0
+    for body in sorted({tuple(_openings(other.children)) for other in others if other.is_group}):
+        keys, grouped, at = _openings(terms), [], 0
         while at < len(terms):
             matches = tuple(keys[at : at + len(body)]) == body
             grouped.append(Term.group(terms[at : at + len(body)]) if matches else terms[at])
@@ -130,3 +146,7 @@ def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
 
 def _keys(terms: list[Term]) -> list[str]:
     return [term.key for term in terms]
+
+
+def _openings(terms: list[Term]) -> list[str]:
+    return [term.opening for term in terms]

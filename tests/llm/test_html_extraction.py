@@ -30,6 +30,15 @@ TEMPLATES = {
         <div>{comments}</div></article>""",
     "layout": """<div class="has-sidebar"><article class="post comments-open"><h1>{title}</h1>
         {body}</article><div class=sidebar>{terms}{noise}</div></div>""",
+    "bare": """<div>{menu}</div><div><div><h1>{title}</h1>{body}</div><div>{comments}</div></div>
+        <div><h3>More</h3><p>{noise}</div><div>{noise}</div>""",
+    "grid": """<div class=row><div class=col-8><h1>{title}</h1>{body}</div>
+        <div class=col-4><p>{noise}</div></div>""",
+    "cells": """<table><tr><td>{noise}<tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{noise}
+        <tr><td>{terms}</table>""",
+    "entry": """<div class=site-header><h1>Site</h1></div><div class=post><div class=entry-header>
+        <h1>{title}</h1><p>{noise}</div><div class=entry-content>{body}</div></div>""",
+    "main": "<main><header><h1>{title}</h1></header>{body}</main><aside>{noise}</aside>",
 }
 
 
@@ -63,6 +72,29 @@ def test_each_site_yields_exactly_the_articles_that_went_in(spark):
     assert_extracts(spark, [(n, *site_page(site, n)) for site in TEMPLATES for n in range(12)])
 
 
+def test_a_host_with_several_layouts_yields_the_article_of_each(spark):
+    layouts = ["semantic", "table", "layout", "grid", "entry"] * 6
+    pages = [(n, "https://one.example/", *site_page(site, n)[1:]) for n, site in enumerate(layouts)]
+
+    assert_extracts(spark, pages)
+
+
+def test_an_article_is_whole_across_adverts_sections_and_linked_blocks(spark):
+    bodies = [
+        "<div class=t><p>{}<p>{}</div><div class=ad>Buy</div><div class=t><p>{}<p>{}</div>",
+        "<div class=s><h2>{}</h2><div class=t><p>{}</div></div>" * 2,
+        "<p>{}<h2 id=social-life><a href=#top>{}</a></h2><p><a href=/>{}</a><pre>{}</pre>",
+    ]
+    cases = []
+    for site, body in enumerate(bodies):
+        for n, host in enumerate(["alone", "busy", "busy", "busy"]):
+            blocks = [prose(10 * n + part, words) for part, words in enumerate([4, 9, 40, 9, 30])]
+            html = f"<div class=w><h1>{{}}</h1>{body}</div><div class=z>{prose(n + 500, 8)}</div>"
+            cases.append((n, f"//{host}{site}.example", html.format(*blocks), "\n\n".join(blocks)))
+
+    assert_extracts(spark, cases)
+
+
 def test_odd_pages_and_a_host_with_several_wrappers(spark):
     paragraphs = [prose(n, 10) for n in range(10_000)]
     cases = [
