@@ -1,6 +1,7 @@
 """Find benchmark items in training documents by BM25 retrieval and n-gram verification.
 
-Terms are words in lower case without punctuation. Items are indexed in parts of at most
+Terms are words in lower case and Unicode compatibility form, without punctuation. Any Unicode space
+ends a word, and each Chinese or Japanese character is one. Items are indexed in parts of at most
 ``PART_WORDS`` terms. Documents are cut into passages twice as long that overlap by half, so a
 quoted part lies whole in some passage. Every passage is a query, and every item that it retrieves
 is verified against the whole document. The index goes to the documents, which are not shuffled.
@@ -23,6 +24,9 @@ from auscult.llm.words import Words, window_hashes
 
 PART_WORDS = 64
 
+# Spaces beyond ASCII, and the scripts that are written without any.
+_SPACES = r"[\pZ\x85]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]\pM*"
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAKS = f"ARRAY<STRUCT<item_id: BIGINT, {', '.join(f'{name}: DOUBLE' for name in _MEASURES)}>>"
 
@@ -184,8 +188,10 @@ class _Searcher:
 
 def _terms(texts: pa.Array) -> Words:
     words = Words.of(texts)
-    lowered = pc.utf8_lower(words.vocabulary)
-    return words.respelled(pc.replace_substring_regex(lowered, r"[^\pL\pM\pN]+", ""))
+    plain = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
+    for pattern, by in ((_SPACES, " "), (r"[^\pL\pM\pN ]+", ""), (_UNSPACED, r" \0 ")):
+        plain = pc.replace_substring_regex(plain, pattern, by)
+    return words.resplit(plain)
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from auscult.llm.arrays import bounds_of
+from auscult.llm.arrays import bounds_of, expand
 
 PIECE_BYTES = 2 << 20
 
@@ -41,6 +41,13 @@ class Words:
         codes = encoded.indices.to_numpy()[self.codes]
         return Words(encoded.dictionary, codes, self.bounds)._without_empty()
 
+    def resplit(self, spellings: pa.Array) -> "Words":
+        """Replace each vocabulary entry by the words of its new spelling, however many they are."""
+        parts = Words.of(spellings)
+        _, places = expand(parts.bounds[self.codes], parts.bounds[self.codes + 1])
+        bounds = bounds_of(parts.counts()[self.codes])[self.bounds]
+        return Words(parts.vocabulary, parts.codes[places], bounds)
+
     def where(self, keep: np.ndarray) -> "Words":
         dropped_before = np.searchsorted(np.flatnonzero(~keep), self.bounds)
         return Words(self.vocabulary, self.codes[keep], self.bounds - dropped_before)

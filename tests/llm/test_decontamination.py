@@ -1,3 +1,4 @@
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -57,6 +58,24 @@ def test_dropping_keeps_the_clean_rows(spark):
     assert_keeps(drop_contaminated(documents(spark, LEAKING + CLEAN), items(spark)), CLEAN)
 
 
+def test_items_are_found_in_other_unicode_forms_and_in_scripts_without_spaces(spark):
+    accented = prose(8, 20).replace("b", "é").replace("d", "ñ")
+    # Made up for this test: a run of consecutive Chinese characters.
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E64)))
+    rows = [
+        (1, QUESTION.replace(" ", "\N{NO-BREAK SPACE}")),
+        (2, QUESTION.replace(" ", "\N{ZERO WIDTH SPACE}\N{LINE SEPARATOR}")),
+        (3, "".join(chr(ord(c) + 0xFEE0) if c != " " else c for c in QUESTION.upper())),
+        (4, unicodedata.normalize("NFD", accented)),
+        (5, f"{unspaced[:45]}，{unspaced[45:]}"),
+        (6, unspaced[::-1]),
+    ]
+    benchmark = items(spark, [*ITEMS, (5, accented, None), (6, unspaced[30:60], None)])
+    found = find_leaks(documents(spark, rows), benchmark).select("doc_id", "leaks.item_id")
+
+    assert dict(found.collect()) == {1: [1], 2: [1], 3: [1], 4: [5], 5: [6], 6: []}
+
+
 def test_empty_tables_leak_nothing(spark):
     assert_keeps(drop_contaminated(documents(spark, LEAKING), items(spark, [])), LEAKING)
     assert find_leaks(documents(spark, []), items(spark)).collect() == []
