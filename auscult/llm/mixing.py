@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.columns import up_to_this_row
-from auscult.llm.frames import boxed, store, whole_text
+from auscult.llm.frames import boxed, row_tiebreak, store, union_all, whole_text
 from auscult.operators.joins import join_lookup
+from auscult.operators.ordering import running_totals
 from auscult.tuning import shuffle_width
 
 CHARACTERS_PER_PARTITION = 128 << 20
+REPEATS_PER_SLICE = 1 << 14
 
 
 def source_rates(
@@ -54,8 +56,9 @@ def mix_sources(
     A hash of the seed, id and text is turned into a count by inverting the Poisson distribution
     of ``source_rates``. The result has the input's columns, ``copy`` (from 0) and
     ``shuffle_key``, and is sorted by that key across all partitions. It does not depend on how
-    the input is stored. Repeated rows draw the same count and keys, null ids and texts are drawn
-    like any others, and an empty table gives no rows.
+    the input is stored. Repeated rows draw the same count but keys of their own, so they spread
+    over the whole mix. Null ids and texts are drawn like any others, and an empty table gives no
+    rows.
     """
     spark, rates = docs.sparkSession, source_rates(docs, weights, exponent, epochs)
     [length] = rates.select(F.sum(F.col("rate") * F.col("characters"))).first()
@@ -64,12 +67,12 @@ def mix_sources(
     rows = boxed(docs, origin=F.struct("source"), hash=F.xxhash64(F.lit(seed), "doc_id", "text"))
     count = F.col("fewest") + F.size(F.filter("cdf", lambda below: below <= F.col("draw")))
     return (
-        join_lookup(rows, store(_distributions(rates)), ["origin"])
+        join_lookup(_told_apart(rows), store(_distributions(rates)), ["origin"])
         .withColumn("draw", _uniform(F.col("hash")))
-        .select("row", "hash", count.alias("count"))
+        .select("row", "hash", "occurrence", count.alias("count"))
         .where("count > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .select("row", "copy", _uniform(F.xxhash64("hash", "copy")).alias("key"))
+        .select("row", "copy", _uniform(F.xxhash64("hash", "copy", "occurrence")).alias("key"))
         # The keys are uniform, so even ranges need no sampling pass.
         .repartitionById(partitions, F.floor(F.col("key") * partitions).cast("int"))
         .sortWithinPartitions("key")
@@ -79,6 +82,28 @@ def mix_sources(
     )
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add ``occurrence``, which differs between rows of one id, and is null for an id's only row.
+
+    Only ids are read to find such rows. Those that are equal throughout are numbered in slices.
+    """
+    keyed = rows.withColumn("id", F.struct("row.doc_id"))
+    shared = store(keyed.groupBy("id").agg(F.count("*").alias("holders")).where("holders > 1"))
+    if shared.isEmpty():
+        return rows.withColumn("occurrence", F.lit(None).cast("bigint"))
+    marked = join_lookup(keyed, shared, ["id"])
+    repeats = store(
+        marked.where("holders > 1").withColumns(
+            {"content": row_tiebreak(), "place": F.monotonically_increasing_id(), "rows": F.lit(1)}
+        )
+    )
+    sliced = repeats.withColumn("slice", F.expr(f"place DIV {REPEATS_PER_SLICE}"))
+    numbered = running_totals(sliced, ["content"], "place", ["rows"]).select(
+        *rows.columns, F.xxhash64("content", "rows_before").alias("occurrence")
+    )
+    return union_all([marked.where("holders IS NULL").select(*rows.columns), numbered])
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(

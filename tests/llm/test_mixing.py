@@ -40,6 +40,20 @@ def test_the_order_is_global_and_independent_of_partitions(corpus, settings):
     assert len({row.source for row in mix[:300]}) == 3
 
 
+def test_a_row_repeated_in_a_third_of_the_corpus_spreads_over_all_partitions(spark, corpus):
+    repeats = spark.range(5000).selectExpr("bigint(NULL)", "'ten chars.'", "'mirror'")
+    crowded, weights = corpus.union(repeats), {"web": 1, "mirror": 9}
+
+    mix = mix_sources(crowded, weights, epochs=2)
+    found = mix.select("*", F.spark_partition_id().alias("partition")).collect()
+    sizes = Counter(row.partition for row in found if row.source == "mirror").values()
+
+    assert len(sizes) >= 8 and max(sizes) < 1.5 * min(sizes)
+    assert len({row.shuffle_key for row in found}) == len(found)
+    restacked = mix_sources(crowded.repartition(3), weights, epochs=2)
+    assert list(map(tuple, restacked.collect())) == [row[:-1] for row in found]
+
+
 def test_shares_follow_the_square_root_of_length_by_default(spark):
     rows = [("x" * 900, "web"), ("x" * 100, None), (None, "blank"), ("", "blank")]
     rates = source_rates(spark.createDataFrame(rows, "text STRING, source STRING"), epochs=2)
