@@ -36,11 +36,14 @@ class BloomFilter:
     words: DataFrame
     size: int
 
-    def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key surely is not."""
-        hashed = boxed(rows, hash=F.xxhash64(key)).withColumn("word", _word(self.size))
-        probed = hashed.join(F.broadcast(self.words), "word", "left")
-        found = F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits())
+    def split(
+        self, rows: DataFrame, key: Column | str, exempt: Column | bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those that surely miss or are ``exempt``."""
+        hashed = boxed(rows, hash=F.xxhash64(key), exempt=F.lit(exempt))
+        placed = hashed.withColumn("word", _word(self.size))
+        probed = placed.join(F.broadcast(self.words), "word", "left")
+        found = F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits()) & ~F.col("exempt")
         return probed.where(found).select("row.*"), probed.where(~found).select("row.*")
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from auscult.llm.bloom import filter_of_repeats
 from auscult.llm.frames import boxed, first_of_each, row_tiebreak, store, whole_text
+from auscult.llm.words import WHITE_SPACE
 from auscult.operators.joins import join_lookup
 
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
-
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -52,7 +51,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _normalised() -> Column:
     text = whole_text()
-    for character in _WHITE_SPACE:
+    for character in WHITE_SPACE:
         text = F.replace(text, F.lit(character))
     return text
 

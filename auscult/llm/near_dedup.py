@@ -33,6 +33,7 @@ from auscult.llm.frames import (
     whole_text,
 )
 from auscult.llm.minhash import SKETCH, MinHash
+from auscult.llm.words import WHITE_SPACE
 from auscult.operators.joins import join_lookup
 
 
@@ -66,7 +67,8 @@ def drop_near_duplicates(
     """One row of each component, with all its columns. Most kept texts are never shuffled."""
     verdicts = _verdicts(docs, minhash, block_size)
     losers = store(verdicts.where("NOT kept").select("key", "repeats_kept_row").distinct())
-    suspects, safe = filter_of(losers, "key").split(docs, document_key())
+    blank = F.btrim(whole_text(), F.lit(WHITE_SPACE)) == ""
+    suspects, safe = filter_of(losers, "key").split(docs, document_key(), exempt=blank)
     one_each = first_of_each(boxed(suspects, key=document_key()), "key", row_tiebreak())
     spared = one_each.join(losers.where("NOT repeats_kept_row"), "key", "left_anti")
     return safe.union(spared.select("row.*"))

@@ -11,6 +11,7 @@ import xxhash
 from auscult.llm.arrays import bounds_of, expand
 
 PIECE_BYTES = 2 << 20
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Odd multipliers from the SplitMix64 generator.
 _SPREAD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)

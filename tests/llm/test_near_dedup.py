@@ -8,7 +8,7 @@ import pytest
 from auscult.llm.components import connected_components
 from auscult.llm.minhash import MinHash
 from auscult.llm.near_dedup import BlockSize, drop_near_duplicates, near_duplicates
-from auscult.tuning import UNSPLIT_ROWS
+from auscult.tuning import BROADCAST_BYTES, UNSPLIT_ROWS
 from tests.llm.corpora import assert_keeps, documents, prose, unordered, words_of
 
 LONG = prose(0, 60_000)
@@ -85,6 +85,13 @@ def test_dropping_leaves_one_row_of_each_component(spark):
     assert_keeps(drop_near_duplicates(documents(spark, ODD_ROWS)), set(ODD_ROWS) - dropped)
 
 
+def test_repeated_blank_rows_all_stay_even_if_the_filter_is_full(spark, settings):
+    settings(BROADCAST_BYTES.setting, "0")
+    blanks, copies = [(1, None), (2, " ")] * 2, [(n, "copy") for n in range(10, 400)]
+
+    assert_keeps(drop_near_duplicates(documents(spark, blanks + copies)), [*blanks, copies[0]])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
