@@ -6,9 +6,9 @@
    put it in any.
 3. Lists with the same first node form a *neighbourhood*, so that a document's full set travels
    to a few places rather than once per list or pair. Neighbourhoods are cut into bounded blocks.
-4. Tiles of two blocks are compared by ``MinHash.link_tile``. At first each block meets only the
-   first one, which connects a large group of copies in linear time. Then the documents that are
-   still outside their neighbourhood's largest component meet all others, so no link is lost.
+4. Tiles of two blocks are compared by ``MinHash.link_tile``. At first each block meets only its
+   parent in a tree, which connects a large group of copies in linear time. Then the documents that
+   are still outside their neighbourhood's largest component meet all others, so no link is lost.
 
 A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and is
 linked with nothing. Repeated rows are linked like any other copies, and exactly one row of each
@@ -35,14 +35,16 @@ from auscult.llm.frames import (
 from auscult.llm.minhash import SKETCH, MinHash
 from auscult.llm.words import WHITE_SPACE
 from auscult.operators.joins import join_lookup
+from auscult.tuning import shuffle_width
 
 
 @dataclass(frozen=True)
 class BlockSize:
-    """About how much of a neighbourhood one block holds. It never changes a result."""
+    """About how much one block holds, and how many children it has. Neither changes a result."""
 
     documents: int = 192
     shingles: int = 500_000
+    fanout: int = 32
 
     def blocks(self, documents: Column, shingles: Column) -> Column:
         needed = F.ceil(F.greatest(documents / self.documents, shingles / self.shingles))
@@ -145,7 +147,7 @@ def _components(members: DataFrame, minhash: MinHash, block_size: BlockSize) ->
         needed = tiles.select(*tile, "block", "whole", "component", "listed", "shingles")
         return needed.groupBy(*tile).applyInArrow(compare, "a BIGINT, b BIGINT")
 
-    labels = connected_components(links(_opening_tiles(members)))
+    labels = connected_components(links(_opening_tiles(members, block_size.fanout)))
     unfinished = store(_with_component(members.where("blocks > 2"), labels))
     if unfinished.isEmpty():
         return labels
@@ -153,11 +155,16 @@ def _components(members: DataFrame, minhash: MinHash, block_size: BlockSize) ->
     return relabel(labels, "component", merged).unionByName(merged.join(labels, "node", "anti"))
 
 
-def _opening_tiles(members: DataFrame) -> DataFrame:
-    """Pair the first block of each neighbourhood with each of its other blocks."""
-    partners = "IF(block = 0 AND blocks > 1, sequence(1, blocks - 1), array(block))"
-    return members.withColumn("block", _one_of("blocks")).selectExpr(
-        "*", "node AS component", "true AS whole", "0 AS low", f"explode({partners}) AS high"
+def _opening_tiles(members: DataFrame, fanout: int) -> DataFrame:
+    """Pair each block with its parent, so that no member is in more than ``fanout`` + 1 tiles."""
+    block, blocks = F.col("block"), F.col("blocks")
+    first, last = block * fanout + 1, F.least((block + 1) * fanout, blocks - 1)
+    as_parent = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    as_child = F.when((block > 0) | (blocks == 1), F.array(block)).otherwise(F.array())
+    return (
+        members.withColumn("block", _one_of(blocks))
+        .withColumn("high", F.explode(F.concat(as_child, as_parent)))
+        .selectExpr("*", "node AS component", "true AS whole", f"(high - 1) DIV {fanout} AS low")
     )
 
 
@@ -183,7 +190,7 @@ def _closing_tiles(members: DataFrame, block_size: BlockSize) -> DataFrame:
         join_lookup(members, layouts, ["pivot"])
         .where(outer_blocks > 0)
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .transform(_with_each_partner, partners, block_size.fanout)
         .selectExpr(
             "*",
             "block = partner AS whole",
@@ -193,6 +200,20 @@ def _closing_tiles(members: DataFrame, block_size: BlockSize) -> DataFrame:
     )
 
 
+def _with_each_partner(members: DataFrame, partners: Column, fanout: int) -> DataFrame:
+    """Repeat each row for every ``partner`` below ``partners``.
+
+    A row with more than ``fanout`` partners is first dealt out in runs, so that no single task
+    writes its set once for every block of a huge group.
+    """
+    run, first = F.greatest(F.ceil(F.sqrt(partners)), F.lit(fanout)), F.col("first")
+    runs = members.withColumn("first", F.explode(F.sequence(F.lit(0), partners - 1, run)))
+    width = shuffle_width(members.sparkSession)
+    dealt = runs.where(partners > fanout).repartition(width, "pivot", "node", "first")
+    partner = F.explode(F.sequence(first, F.least(first + run, partners) - 1))
+    return runs.where(partners <= fanout).union(dealt).withColumn("partner", partner)
+
+
 def _one_of(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("node", "pivot"), blocks)
 

@@ -51,7 +51,8 @@ def edited(text, edits, draw):
     return " ".join(words)
 
 
-def test_components_equal_those_of_all_pairs_when_groups_span_many_blocks(spark):
+@pytest.mark.parametrize("fanout", [2, BlockSize.fanout])
+def test_components_equal_those_of_all_pairs_when_groups_span_many_blocks(spark, fanout):
     draw, chain = random.Random(0), [prose(1, 300)]
     while len(chain) < 25:
         chain.append(edited(chain[-1], 8, draw))
@@ -62,7 +63,7 @@ def test_components_equal_those_of_all_pairs_when_groups_span_many_blocks(spark)
     texts = chain + loose_group + boilerplate + at_threshold + just_below + [prose(6, 40)] * 100
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
 
-    result = near_duplicates(documents(spark, rows), block_size=BlockSize(documents=8))
+    result = near_duplicates(documents(spark, rows), block_size=BlockSize(8, fanout=fanout))
 
     assert unordered(result.collect()) == unordered(all_pairs(rows))
 
