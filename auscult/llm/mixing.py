@@ -56,9 +56,9 @@ def mix_sources(
     A hash of the seed, id and text is turned into a count by inverting the Poisson distribution
     of ``source_rates``. The result has the input's columns, ``copy`` (from 0) and
     ``shuffle_key``, and is sorted by that key across all partitions. It does not depend on how
-    the input is stored. Repeated rows draw the same count but keys of their own, so they spread
-    over the whole mix. Null ids and texts are drawn like any others, and an empty table gives no
-    rows.
+    the input is stored. Rows that share an id, even if equal throughout, each draw their own count
+    and keys from all their columns, so they meet their weight and spread over the whole mix. Null
+    ids and texts are drawn like any others, and an empty table gives no rows.
     """
     spark, rates = docs.sparkSession, source_rates(docs, weights, exponent, epochs)
     [length] = rates.select(F.sum(F.col("rate") * F.col("characters"))).first()
@@ -69,10 +69,10 @@ def mix_sources(
     return (
         join_lookup(_told_apart(rows), store(_distributions(rates)), ["origin"])
         .withColumn("draw", _uniform(F.col("hash")))
-        .select("row", "hash", "occurrence", count.alias("count"))
+        .select("row", "hash", count.alias("count"))
         .where("count > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .select("row", "copy", _uniform(F.xxhash64("hash", "copy", "occurrence")).alias("key"))
+        .select("row", "copy", _uniform(F.xxhash64("hash", "copy")).alias("key"))
         # The keys are uniform, so even ranges need no sampling pass.
         .repartitionById(partitions, F.floor(F.col("key") * partitions).cast("int"))
         .sortWithinPartitions("key")
@@ -83,14 +83,14 @@ def mix_sources(
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
-    """Add ``occurrence``, which differs between rows of one id, and is null for an id's only row.
+    """Give each of the rows that share an id a ``hash`` of its own.
 
     Only ids are read to find such rows. Those that are equal throughout are numbered in slices.
     """
     keyed = rows.withColumn("id", F.struct("row.doc_id"))
     shared = store(keyed.groupBy("id").agg(F.count("*").alias("holders")).where("holders > 1"))
     if shared.isEmpty():
-        return rows.withColumn("occurrence", F.lit(None).cast("bigint"))
+        return rows
     marked = join_lookup(keyed, shared, ["id"])
     repeats = store(
         marked.where("holders > 1").withColumns(
@@ -98,10 +98,10 @@ def _told_apart(rows: DataFrame) -> DataFrame:
         )
     )
     sliced = repeats.withColumn("slice", F.expr(f"place DIV {REPEATS_PER_SLICE}"))
-    numbered = running_totals(sliced, ["content"], "place", ["rows"]).select(
-        *rows.columns, F.xxhash64("content", "rows_before").alias("occurrence")
-    )
-    return union_all([marked.where("holders IS NULL").select(*rows.columns), numbered])
+    numbered = running_totals(sliced, ["content"], "place", ["rows"])
+    rehashed = numbered.withColumn("hash", F.xxhash64("hash", "content", "rows_before"))
+    alone = marked.where("holders IS NULL")
+    return union_all(some.select(*rows.columns) for some in (alone, rehashed))
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:

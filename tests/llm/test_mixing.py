@@ -54,6 +54,15 @@ def test_a_row_repeated_in_a_third_of_the_corpus_spreads_over_all_partitions(spa
     assert list(map(tuple, restacked.collect())) == [row[:-1] for row in found]
 
 
+def test_a_source_of_one_repeated_row_meets_its_weight(spark, corpus):
+    repeats = spark.range(5000).selectExpr("-1L", "'ten chars.'", "'mirror'")
+
+    mix = mix_sources(corpus.union(repeats), {"web": 5, "mirror": 1})
+
+    expected = {"web": 12_500, "mirror": 2500}
+    assert dict(mix.groupBy("source").count().collect()) == pytest.approx(expected, rel=0.08)
+
+
 def test_shares_follow_the_square_root_of_length_by_default(spark):
     rows = [("x" * 900, "web"), ("x" * 100, None), (None, "blank"), ("", "blank")]
     rates = source_rates(spark.createDataFrame(rows, "text STRING, source STRING"), epochs=2)
@@ -74,7 +83,9 @@ def test_odd_rows_keep_their_columns_and_unlisted_sources_go(spark):
 
     assert mix.columns == [*docs.columns, "shuffle_key"]
     assert {row[:-3] for row in found} == {(*row, *CLASHING) for row in rows[:5]}
-    assert set(Counter(row.copy for row in found if row.doc_id == 3).values()) == {2}
+    first_copies = Counter(row.doc_id for row in found if row.copy == 0)
+    assert first_copies == {1: 1, None: 1, 2: 1, 3: 2}
+    assert len({row.shuffle_key for row in found}) == len(found)
 
 
 def test_no_documents_or_no_weight_give_an_empty_mix(corpus):
