@@ -8,8 +8,9 @@ is verified against the whole document. The index goes to the documents, which a
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -148,18 +149,15 @@ class _Searcher:
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = _terms(texts)
         hashes = words.vocabulary_hashes()
-        found = [[] for _ in range(len(texts))]
-        for (text, item), score in self._retrieve(words, hashes).items():
-            terms = hashes[words.codes[words.bounds[text] : words.bounds[text + 1]]]
-            parts = np.split(self._quoted(item, terms), [self._asked[item]])
-            if self._rule.holds_for(*parts):
-                overlaps = (float(part.mean()) if len(part) else None for part in parts)
-                found[text].append((self._ids[item], score, *overlaps))
+        found = [
+            list(self._verify(hashes[words.codes[start:end]], scores)) if scores else []
+            for (start, end), scores in zip(pairwise(words.bounds), self._retrieve(words, hashes))
+        ]
         fields = {"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())}
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], float]:
-        """The best score of each text and item, over all passages and parts above the threshold."""
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> list[dict[int, float]]:
+        """Per text, each item's best score over all passages and parts above the threshold."""
         terms = self._index.term_numbers(hashes)[words.codes]
         places = np.flatnonzero(terms >= 0)
         terms, owners = terms[places], words.owners()[places]
@@ -171,19 +169,25 @@ class _Searcher:
         hits = self._index.search(queries >> 32, queries & 0xFFFFFFFF, self._rule.score)
 
         text_of_passage = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)).tolist()
-        best = {}
+        best = [{} for _ in range(len(bounds) - 1)]
         for passage, part, score in hits:
-            pair = text_of_passage[passage], self._item_of_part[part]
-            best[pair] = max(score, best.get(pair, 0))
+            scores, item = best[text_of_passage[passage]], self._item_of_part[part]
+            scores[item] = max(score, scores.get(item, 0))
         return best
 
-    def _quoted(self, item: int, document: np.ndarray) -> np.ndarray:
-        """Which terms of an item lie in an n-gram that the document has too."""
-        terms = self._terms[item]
-        width = min(self._rule.ngram, len(terms))
-        places = find(np.sort(window_hashes(document, width)), window_hashes(terms, width))
-        starts = np.flatnonzero(places >= 0)
-        return covered(len(terms), starts, starts + width)
+    def _verify(self, document: np.ndarray, scores: dict[int, float]) -> Iterator[tuple]:
+        """The retrieved items that a document holds. Its n-grams are sorted once for them all."""
+        ngrams = {}
+        for item, score in scores.items():
+            terms = self._terms[item]
+            width = min(self._rule.ngram, len(terms))
+            if width not in ngrams:
+                ngrams[width] = np.sort(window_hashes(document, width))
+            starts = np.flatnonzero(find(ngrams[width], window_hashes(terms, width)) >= 0)
+            parts = np.split(covered(len(terms), starts, starts + width), [self._asked[item]])
+            if self._rule.holds_for(*parts):
+                overlaps = (float(part.mean()) if len(part) else None for part in parts)
+                yield self._ids[item], score, *overlaps
 
 
 def _terms(texts: pa.Array) -> Words:

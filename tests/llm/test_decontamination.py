@@ -76,6 +76,15 @@ def test_items_are_found_in_other_unicode_forms_and_in_scripts_without_spaces(sp
     assert dict(found.collect()) == {1: [1], 2: [1], 3: [1], 4: [5], 5: [6], 6: []}
 
 
+def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
+    rows = [(n, prose(n, 5 + n % 20), prose(n + 10_000, n % 4)) for n in range(1000)]
+    dump = " ".join(f"{question} {answer}" for _, question, answer in rows)
+
+    [found] = find_leaks(documents(spark, [(1, dump)]), items(spark, rows)).collect()
+
+    assert [leak.item_id for leak in found.leaks] == list(range(1000))
+
+
 def test_empty_tables_leak_nothing(spark):
     assert_keeps(drop_contaminated(documents(spark, LEAKING), items(spark, [])), LEAKING)
     assert find_leaks(documents(spark, []), items(spark)).collect() == []
