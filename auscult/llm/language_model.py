@@ -2,12 +2,13 @@
 
 A token is a word in lower case without the punctuation that ends it. The most frequent tokens
 are *units* of the network themselves. The others share a unit with tokens of the same ending, and
-divide its probability by their counts in the corpus.
+divide its probability by their counts in the corpus. The counts of frequent tokens are broadcast;
+those of rare tokens stay in a table, which is joined to the documents that use them.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,15 @@ from auscult.llm.bloom import filter_of_repeats
 from auscult.llm.frames import Shared, boxed, per_text, store, whole_text
 from auscult.llm.window_network import WindowNetwork
 from auscult.llm.words import Words, pieces, string_hashes
+from auscult.operators.joins import join_lookup
 
 _PIECE_BYTES = 5 << 20
 _SCORED_AT_ONCE = 4096
 # Replicas are added up as whole multiples of this step, so their order does not matter.
 _WEIGHT_STEP = 2.0**-20
+# The same for the logarithms of the counts of a document's rare tokens.
+_LOG_STEP = 2.0**-30
+_SCORE = "n BIGINT, sum DOUBLE, rare ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -46,39 +51,53 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted ``hashes`` of the known tokens, with their ``units`` and shares within them."""
+    """The sorted ``hashes`` of the frequent tokens, with their ``units`` and shares within them.
+
+    ``single_log_shares`` has, for each ending, the share of a token that was counted once.
+    """
 
     hashes: np.ndarray
     units: np.ndarray
     log_shares: np.ndarray
-    unknown_log_shares: np.ndarray
+    single_log_shares: np.ndarray
     unit_counts: np.ndarray
 
-    def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit, and the logarithm of its share of that unit."""
-        places = find(self.hashes, tokens.vocabulary_hashes())
+    def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each token's unit and the logarithm of its share of it, and each text's rare tokens.
+
+        A rare token gets the share of a single occurrence, which its count has yet to multiply.
+        """
+        hashes = tokens.vocabulary_hashes()
+        places = find(self.hashes, hashes)
         known = places >= 0
         units, log_shares = np.empty(len(places), np.int32), np.empty(len(places))
         units[known], log_shares[known] = self.units[places[known]], self.log_shares[places[known]]
-        endings = _ending_units(tokens.vocabulary.filter(~known), len(self.unknown_log_shares))
-        units[~known], log_shares[~known] = endings, self.unknown_log_shares[endings]
-        return units[tokens.codes], log_shares[tokens.codes]
+        endings = _ending_units(tokens.vocabulary.filter(~known), len(self.single_log_shares))
+        units[~known], log_shares[~known] = endings, self.single_log_shares[endings]
+        at = np.flatnonzero(~known[tokens.codes])
+        rare = pa.ListArray.from_arrays(at.searchsorted(tokens.bounds), hashes[tokens.codes[at]])
+        return units[tokens.codes], log_shares[tokens.codes], rare
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``rare_counts`` has each ``token`` beyond the vocabulary and its count ``n``, if any is."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
+    rare_counts: DataFrame | None
 
-    def pseudo_likelihoods(self, texts: pa.Array) -> pa.Array:
+    def partial_scores(self, texts: pa.Array) -> pa.Array:
+        """Per text: its length, its score if its rare tokens had a count of 1, and those tokens."""
         tokens = _tokens(texts)
-        units, log_chances = self.vocabulary.encode(tokens)
+        units, log_chances, rare = self.vocabulary.encode(tokens)
         windows = self.network.windows(units, tokens.owners())
         for start in range(0, len(units), _SCORED_AT_ONCE):
             some = slice(start, start + _SCORED_AT_ONCE)
             log_chances[some] += self.network.log_chances(self.weights, windows[some], units[some])
-        return pa.StructArray.from_arrays([tokens.counts(), tokens.sums(log_chances)], ["n", "sum"])
+        columns = [tokens.counts(), tokens.sums(log_chances), rare]
+        return pa.StructArray.from_arrays(columns, ["n", "sum", "rare"])
 
 
 def train_language_model(
@@ -89,13 +108,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them.
 
-    The model knows the ``vocabulary_size`` most frequent tokens, ties going to the smaller hash,
-    which bounds its size. Any other token counts as an average one of the rest with its ending.
+    Every token keeps its own count. The ``vocabulary_size`` most frequent ones, and at least those
+    that are units, are broadcast; that number changes no score. The others stay in a scratch table,
+    so the model must be used within the ``scratch_scope`` in which it was trained.
     Null and empty texts add nothing, repeated rows count each time, and without any token the
     network stays as it was initialised.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), whole_text().alias("text"))
-    vocabulary = _count_tokens(texts, network.units, vocabulary_size)
+    vocabulary, rare_counts = _count_tokens(texts, network.units, vocabulary_size)
     weights = network.initial_weights(vocabulary.unit_counts, schedule.seed)
     shards = math.ceil(vocabulary.unit_counts.sum() / (schedule.syncs * schedule.shard_tokens))
     shared, counted = Shared(docs.sparkSession, vocabulary), _with_repeats_counted(texts)
@@ -106,24 +126,45 @@ def train_language_model(
         for turn in range(schedule.syncs):
             share = dealt.where(F.col("shard") % schedule.syncs == turn)
             weights = _train_replicas(share, shared, network, weights, schedule)
-    return LanguageModel(vocabulary, network, weights)
+    return LanguageModel(vocabulary, network, weights, rare_counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, without a shuffle.
+    """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     ``log_likelihood`` is the sum over all tokens of the log-probability of the token given its
     neighbours on both sides. A null or blank text has 0 tokens, a sum of 0 and a null perplexity.
+    A token that the corpus lacks counts as seen once. Nothing is shuffled if no token is rare.
     """
-    shared = Shared(docs.sparkSession, model)
-    score = per_text(lambda texts: shared.value.pseudo_likelihoods(texts), "n BIGINT, sum DOUBLE")
+    shared = Shared(docs.sparkSession, replace(model, rare_counts=None))
+    score = per_text(lambda texts: shared.value.partial_scores(texts), _SCORE)
+    scored = boxed(docs, score=score(whole_text()))
+    if model.rare_counts is not None:
+        scored = _with_rare_counts(scored, model.rare_counts)
     row = (
         F.col("row")
         .withField("n_tokens", F.col("score.n"))
         .withField("log_likelihood", F.col("score.sum"))
         .withField("pseudo_perplexity", F.exp(-F.try_divide("score.sum", "score.n")))
     )
-    return boxed(docs, score=score(whole_text())).select(row.alias("row")).select("row.*")
+    return scored.select(row.alias("row")).select("row.*")
+
+
+def _with_rare_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Complete each partial score with the logarithm of the count of each of its rare tokens."""
+    # Once stored, the numbers are the same in every scan, and they tell repeated rows apart.
+    scored = store(scored.withColumn("number", F.monotonically_increasing_id()))
+    uses = scored.select("number", F.explode("score.rare").alias("token"))
+    steps = F.rint(F.log("n") / _LOG_STEP).cast("bigint")
+    # A count of 1 would add a logarithm of 0.
+    gains = (
+        join_lookup(uses, counts.where("n > 1"), ["token"], small=False)
+        .groupBy("number")
+        .agg((F.sum(steps) * _LOG_STEP).alias("gain"))
+    )
+    total = F.col("score.sum") + F.coalesce("gain", F.lit(0.0))
+    score = F.struct("score.n", total.alias("sum"))
+    return scored.join(gains.hint("merge"), "number", "left").select("row", score.alias("score"))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -140,7 +181,10 @@ def _ending_units(spellings: pa.Array, count: int) -> np.ndarray:
     return units[endings.indices.to_numpy()]
 
 
-def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
+def _count_tokens(
+    texts: DataFrame, unit_count: int, size: int
+) -> tuple[Vocabulary, DataFrame | None]:
+    """The vocabulary of the most frequent tokens, and the counts of the others if there are any."""
     endings = unit_count // 4
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +202,10 @@ def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
         .groupBy("token", "ending")
         .agg(F.sum("n").alias("n"))
     )
-    top = _most_frequent(counts, size)
+    top = _most_frequent(counts, max(size, unit_count - endings))
     hashes, units, n = (column.to_numpy().copy() for column in top.columns)
-    rest_types = -np.bincount(units, minlength=endings).astype(float)
     rest_tokens = -np.bincount(units, n, endings).astype(float)
-    for ending, types, tokens in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect():
-        rest_types[ending] += types
+    for ending, tokens in counts.groupBy("ending").agg(F.sum("n")).collect():
         rest_tokens[ending] += tokens
 
     own = min(len(units), unit_count - endings)
@@ -171,10 +213,15 @@ def _count_tokens(texts: DataFrame, unit_count: int, size: int) -> Vocabulary:
     unit_counts = np.bincount(units, n, unit_count) + np.pad(rest_tokens, (0, unit_count - endings))
     # Each ending keeps room for one token that the corpus does not have.
     totals = unit_counts + (np.arange(unit_count) < endings)
-    unknown = np.log((rest_tokens + 1) / (rest_types + 1) / totals[:endings])
+    single = np.log(1 / totals[:endings])
     order = np.argsort(hashes)
     log_shares = np.log(n / totals[units])
-    return Vocabulary(hashes[order], units[order], log_shares[order], unknown, unit_counts)
+    vocabulary = Vocabulary(hashes[order], units[order], log_shares[order], single, unit_counts)
+    if not rest_tokens.any():
+        return vocabulary, None
+    least, last = int(n[-1]), int(hashes[-1])
+    is_rare = (F.col("n") < least) | ((F.col("n") == least) & (F.col("token") > last))
+    return vocabulary, counts.where(is_rare).select("token", "n")
 
 
 def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
@@ -207,7 +254,7 @@ def _train_replicas(
         texts, copies = shard["text"].combine_chunks(), shard["count"].to_numpy()
         for piece in pieces(texts, _PIECE_BYTES):
             tokens = _tokens(texts[piece])
-            (units, _), owners = vocabulary.value.encode(tokens), tokens.owners()
+            (units, *_), owners = vocabulary.value.encode(tokens), tokens.owners()
             windows, counts = network.windows(units, owners), copies[piece][owners]
             if steps := math.ceil(len(units) / schedule.minibatch):
                 for some in np.array_split(random.permutation(len(units)), steps):

@@ -6,7 +6,7 @@ import pytest
 
 from auscult.llm.language_model import Schedule, score_documents, train_language_model
 from auscult.llm.window_network import WindowNetwork
-from tests.llm.corpora import CLASHING, documents
+from tests.llm.corpora import CLASHING, documents, prose
 
 NETWORK = WindowNetwork(branches=8)
 SCHEDULE = Schedule(syncs=2, shard_tokens=15_000, minibatch=64)
@@ -57,6 +57,28 @@ def test_training_counts_every_token_and_ignores_how_rows_are_stored(spark, mode
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_rare_tokens_are_scored_by_their_own_counts_however_few_are_broadcast(spark):
+    words = prose(0, 200).split()
+    corpus = [(n, " ".join(words[: 10 * n])) for n in range(1, 21)]
+    corpus += [(21, "walking walking walking zzzing")]
+    probes = [(22, "walking"), (23, "zzzing"), (24, "missing"), (25, None)]
+    probes += [(None, "Walking, walking!")] * 2
+
+    def scores(size):
+        trained = train_language_model(documents(spark, corpus), NETWORK, Schedule(syncs=1), size)
+        result = score_documents(documents(spark, corpus + probes), trained)
+        return result.orderBy("doc_id").collect()
+
+    few, every = scores(1), scores(1000)
+
+    assert [row[:-2] for row in few] == [row[:-2] for row in every]
+    for name in ("log_likelihood", "pseudo_perplexity"):
+        assert [row[name] for row in few] == pytest.approx([row[name] for row in every])
+    thrice, once, never = (row.log_likelihood for row in few[-4:-1])
+    assert thrice - once == pytest.approx(math.log(3), abs=1e-5)
+    assert never == pytest.approx(once)
+
+
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     untrained = train_language_model(documents(spark, []), NETWORK)
 
