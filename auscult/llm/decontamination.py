@@ -2,26 +2,28 @@
 
 Terms are words in lower case and Unicode compatibility form, without punctuation. Any Unicode space
 ends a word, and each Chinese or Japanese character is one. Items are indexed in parts of at most
-``PART_WORDS`` terms. Documents are cut into passages twice as long that overlap by half, so a
-quoted part lies whole in some passage. Every passage is a query, and every item that it retrieves
-is verified against the whole document. The index goes to the documents, which are not shuffled.
+``PART_WORDS`` terms that overlap by half, so an excerpt of half that length fills half of some
+part. Documents are cut into passages twice as long that also overlap by half, so a quoted part lies
+whole in some passage. Every passage is a query, and every item that it retrieves is verified
+against the whole document. The index goes to the documents, which are not shuffled.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.llm.arrays import bounds_of, covered, distinct, find
+from auscult.llm.arrays import bounds_of, distinct, find
 from auscult.llm.frames import Shared, boxed, per_text, store, whole_text
 from auscult.llm.wand import BlockMaxIndex
-from auscult.llm.words import Words, window_hashes
+from auscult.llm.words import Words
 
 PART_WORDS = 64
 
@@ -38,8 +40,10 @@ class LeakRule:
 
     A passage must reach ``score``, as a share of the BM25 score that a part of the item gives
     itself. Then runs of ``ngram`` terms that are in the document must cover ``item_overlap`` of
-    the item, or ``part_overlap`` of a question or answer of at least ``part_words`` terms. Items
-    of fewer than ``item_words`` terms occur by chance, and are ignored.
+    the item, or ``part_overlap`` of any ``excerpt_words`` consecutive terms or of a question or
+    answer of at least ``part_words`` terms. In an item longer than ``ngram``, a run may step over
+    one term that was changed, added or left out. Items of fewer than ``item_words`` terms occur by
+    chance, and are ignored.
     """
 
     score: float = 0.4
@@ -48,12 +52,16 @@ class LeakRule:
     part_overlap: float = 0.8
     part_words: int = 13
     item_words: int = 5
+    excerpt_words: int = 40
 
     def holds_for(self, question: np.ndarray, answer: np.ndarray) -> bool:
         """Judge an item by which terms of its question and its answer are covered."""
         long_parts = (part for part in (question, answer) if len(part) >= self.part_words)
         in_part = any(part.mean() >= self.part_overlap for part in long_parts)
-        return in_part or np.concatenate([question, answer]).mean() >= self.item_overlap
+        item, width = np.concatenate([question, answer]), self.excerpt_words
+        so_far = bounds_of(item)
+        in_excerpt = ((so_far[width:] - so_far[:-width]) / width >= self.part_overlap).any()
+        return in_part or in_excerpt or item.mean() >= self.item_overlap
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -100,10 +108,10 @@ class _Benchmark:
     def __init__(self, items: DataFrame, rule: LeakRule):
         terms_of = per_text(_term_lists, "ARRAY<BIGINT>")
         question, answer = (terms_of(whole_text(name)) for name in ("question", "answer"))
-        count = F.ceil(F.size("terms") / PART_WORDS)
+        halves = 2 * F.ceil(F.size("terms") / PART_WORDS)
 
         def part(number: Column) -> Column:
-            start, end = (F.floor(n * F.size("terms") / count) for n in (number - 1, number))
+            start, end = (F.floor(n * F.size("terms") / halves) for n in (number - 1, number + 1))
             return F.slice("terms", start + 1, end - start)
 
         self._rule = rule
@@ -112,9 +120,10 @@ class _Benchmark:
             .distinct()
             .selectExpr("item_id", "concat(question, answer) AS terms", "size(question) AS asked")
             .where(F.size("terms") >= max(rule.item_words, 1))
-            .withColumn("parts", F.transform(F.sequence(F.lit(1), count), part))
+            .withColumn("parts", F.transform(F.sequence(F.lit(1), halves - 1), part))
         )
-        words, self._parts = self._items.selectExpr("sum(size(terms))", "sum(size(parts))").first()
+        sizes = self._items.selectExpr("sum(size(flatten(parts)))", "sum(size(parts))")
+        words, self._parts = sizes.first()
         self.words = words or 0
         in_parts = F.flatten(F.transform("parts", lambda terms: F.array_distinct(terms)))
         self._frequencies = store(
@@ -139,12 +148,38 @@ class _Benchmark:
         return per_text(lambda texts: shared.value.leaks(texts), _LEAKS)
 
 
+class _Runs:
+    """Hashes every choice of ``width`` terms, in order, from ``span`` consecutive ones."""
+
+    def __init__(self, width: int, span: int):
+        self._picks = np.array(list(combinations(range(span), width)))
+        factors = np.random.default_rng(0).integers(1 << 63, size=width, dtype=np.uint64) * 2 + 1
+        self._factors = np.zeros((len(self._picks), span), np.uint64)
+        np.put_along_axis(self._factors, self._picks, factors, axis=1)
+
+    def hashes(self, terms: np.ndarray) -> np.ndarray:
+        span = self._factors.shape[1]
+        if len(terms) < span:
+            return np.empty(0, np.uint64)
+        return (sliding_window_view(terms.view(np.uint64), span) @ self._factors.T).ravel()
+
+    def covered(self, terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Which of the terms are in a run that has one of the sorted ``known`` hashes."""
+        found = np.flatnonzero(find(known, self.hashes(terms)) >= 0)
+        starts, choices = np.divmod(found, len(self._picks))
+        result = np.zeros(len(terms), bool)
+        result[starts[:, None] + self._picks[choices]] = True
+        return result
+
+
 class _Searcher:
     def __init__(self, index: BlockMaxIndex, items: pa.Table, rule: LeakRule):
         self._index, self._rule = index, rule
         self._item_of_part = pc.list_parent_indices(items["parts"].combine_chunks()).to_pylist()
         self._ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_pylist()
         self._terms = list(items["terms"].to_numpy())
+        # By span: only the longest has a term to spare.
+        self._runs = {n: _Runs(min(n, rule.ngram), n) for n in range(1, rule.ngram + 2)}
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = _terms(texts)
@@ -180,11 +215,12 @@ class _Searcher:
         ngrams = {}
         for item, score in scores.items():
             terms = self._terms[item]
-            width = min(self._rule.ngram, len(terms))
-            if width not in ngrams:
-                ngrams[width] = np.sort(window_hashes(document, width))
-            starts = np.flatnonzero(find(ngrams[width], window_hashes(terms, width)) >= 0)
-            parts = np.split(covered(len(terms), starts, starts + width), [self._asked[item]])
+            span = min(self._rule.ngram + 1, len(terms))
+            if span not in ngrams:
+                fitting = min(span, max(len(document), self._rule.ngram))
+                ngrams[span] = self._runs[fitting].hashes(document)
+                ngrams[span].sort()
+            parts = np.split(self._runs[span].covered(terms, ngrams[span]), [self._asked[item]])
             if self._rule.holds_for(*parts):
                 overlaps = (float(part.mean()) if len(part) else None for part in parts)
                 yield self._ids[item], score, *overlaps

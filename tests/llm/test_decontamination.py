@@ -54,6 +54,26 @@ def test_quoted_items_are_found_and_shared_words_alone_are_not(spark, index_word
     }
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
+    words = ESSAY.split()
+    excerpts = [words[105:295], *(words[start : start + 32] for start in range(369))]
+    quoting = [(1, f"{prose(5, 50)} {' '.join(some)} {prose(6, 50)}") for some in excerpts]
+    clean = [(2, " ".join(words[100:120])), (3, " ".join(sorted(words[105:295])))]
+
+    assert_keeps(drop_contaminated(documents(spark, quoting + clean), items(spark)), clean)
+
+
+def test_an_item_is_found_with_one_word_changed_added_or_left_out(spark):
+    words = prose(8, 15).split()
+    middles = [["other"], [], ["other", words[7]]]
+    rows = [(n, " ".join(words[:7] + middle + words[8:])) for n, middle in enumerate(middles)]
+    rows += [(3, " ".join(words[:8])), (4, " ".join(words[:7])), (5, " other ".join(words))]
+    benchmark = items(spark, [*ITEMS, (5, " ".join(words), None)])
+    found = find_leaks(documents(spark, rows), benchmark).select("doc_id", "leaks.question_overlap")
+
+    assert dict(found.collect()) == {0: [14 / 15], 1: [14 / 15], 2: [1], 3: [8 / 15], 4: [], 5: []}
+
+
 def test_dropping_keeps_the_clean_rows(spark):
     assert_keeps(drop_contaminated(documents(spark, LEAKING + CLEAN), items(spark)), CLEAN)
 
