@@ -11,22 +11,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise, takewhile
 
-from auscult.llm.html_pages import HEADINGS
+from auscult.llm.html_pages import (
+    ARTICLE_WORDS,
+    CONTENT_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    HEADINGS,
+    STEMS,
+)
 from auscult.llm.wrappers import TEXT, Term
 
-# Elements, and words in an id, class or role, that mark the furniture around an article.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header hidden masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
-)
-# These also count at either end of a longer name, as in "topnav" or "commentlist".
-_STEMS = ("advert", "banner", "comment", "cookie", "footer", "menu", "nav", "sidebar", "sponsor")
-# Words that mark the article itself, and with them those that mark some box around it.
-ARTICLE_WORDS = {"article", "commentary", "entry", "post", "story"}
-CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 _CONTAINERS = {"article", "center", "div", "form", "main", "page", "section", "td"}
 
 MENU_LINK_SHARE = 0.8
@@ -107,7 +101,7 @@ def _names(term: Term) -> set[str]:
 
 def _is_furniture(term: Term) -> bool:
     return term.tag in FURNITURE_TAGS or any(
-        name in FURNITURE_WORDS or name.startswith(_STEMS) or name.endswith(_STEMS)
+        name in FURNITURE_WORDS or name.startswith(STEMS) or name.endswith(STEMS)
         for name in _names(term) - CONTENT_WORDS
     )
 

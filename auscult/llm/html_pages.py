@@ -1,11 +1,36 @@
-"""Read a page as a balanced stream of block tags and texts, with its repeats folded."""
+"""Read a page as a balanced stream of block tags and texts, with its repeats folded.
+
+Tags are matched at any depth, but expressions are aligned by recursion and must stay shallow. So a
+box with ``DEEPEST_NESTING`` levels around it hands its content to its parent if it has
+``INNER_NESTING`` levels in it, or ends in an unclosed box like itself. It always stays if it marks
+furniture or content in a way that no deep box around it does.
+"""
 
 import re
+from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 from auscult.llm.wrappers import TEXT, Term, with_repeats
 
 DEEPEST_NESTING = 64
+INNER_NESTING = 32
+
+# Elements, and words in an id, class or role, that mark the furniture around an article.
+FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+FURNITURE_WORDS = set(
+    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer header hidden masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+)
+# These also count at either end of a longer name, as in "topnav" or "commentlist".
+STEMS = ("advert", "banner", "comment", "cookie", "footer", "menu", "nav", "sidebar", "sponsor")
+# Words that mark the article itself, and with them those that mark some box around it.
+ARTICLE_WORDS = {"article", "commentary", "entry", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+_TELLING_TAGS = FURNITURE_TAGS | {"article", "main"}
+_TELLING_WORDS = FURNITURE_WORDS | CONTENT_WORDS
 
 # HTML's elements by how they affect the flow of text.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -46,13 +71,25 @@ def read_page(html: str) -> tuple[Term, list[dict]]:
     return page, reader.blocks
 
 
+@dataclass(slots=True)
+class _Open:
+    """An open element, whose children are the reader's terms from ``start`` on."""
+
+    tag: str
+    key: str
+    start: int
+    marks: frozenset[str] = frozenset()
+    height: int = 0
+
+
 class _Reader(HTMLParser):
     CDATA_CONTENT_ELEMENTS = _RAW_TEXT
 
     def __init__(self):
         super().__init__()
         self.blocks = []
-        self._open = [Term("page")]
+        self._open, self._terms = [_Open("page", "page", 0)], []
+        self._depths = defaultdict(list)
         self._parts, self._linked = [], 0
         self._in_link = self._after_break = False
         self._skipped = []
@@ -61,8 +98,7 @@ class _Reader(HTMLParser):
         if not _CUT_OFF_MARKUP.match(self.rawdata):
             self.close()
         self._close_from(1)
-        self._open[0].children = with_repeats(self._open[0].children)
-        return self._open[0]
+        return Term("page", with_repeats(self._terms))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._skipped:
@@ -104,28 +140,37 @@ class _Reader(HTMLParser):
             self._close_from(len(self._open) - 1)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
-        if len(self._open) < DEEPEST_NESTING:
-            self._open.append(Term(_element_key(tag, attributes) if attributes else tag))
+        element = _Open(tag, _element_key(tag, attributes) if attributes else tag, len(self._terms))
+        if len(self._open) >= DEEPEST_NESTING:
+            element.marks = self._open[-1].marks | _marks(element.key)
+        self._depths[tag].append(len(self._open))
+        self._open.append(element)
 
     def _close_nearest(self, tags: set[str], fences: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if (tag := self._open[depth].tag) in tags:
-                self._close_from(depth)
-            if tag in tags or tag in fences:
-                return
+        if (depth := self._nearest(tags)) > self._nearest(fences):
+            self._close_from(depth)
+
+    def _nearest(self, tags: set[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
 
     def _close_from(self, depth: int) -> None:
         self._end_text()
+        unclosed = None
         while len(self._open) > depth:
-            element = self._open.pop()
-            if element.children:
-                element.children = with_repeats(element.children)
-                self._open[-1].children.append(element)
+            element, parent = self._open.pop(), self._open[-1]
+            self._depths[element.tag].pop()
+            is_spare = element.height >= INNER_NESTING or element.key == unclosed
+            unclosed = element.key
+            if is_spare and len(self._open) >= DEEPEST_NESTING and element.marks == parent.marks:
+                parent.height = max(parent.height, element.height)
+            elif children := self._terms[element.start :]:
+                self._terms[element.start :] = [Term(element.key, with_repeats(children))]
+                parent.height = max(parent.height, element.height + 1)
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append({"text": text, "linked": min(self._linked, len(text))})
-            self._open[-1].children.append(Term(TEXT, fillers=[self.blocks[-1]]))
+            self._terms.append(Term(TEXT, fillers=[self.blocks[-1]]))
             self._in_link = False
         self._parts, self._linked = [], 0
 
@@ -140,6 +185,15 @@ def _element_key(tag: str, attributes: dict) -> str:
     return " ".join([tag, *sorted(words)])
 
 
+def _marks(key: str) -> set[str]:
+    """The tag, words and stems by which an element passes for furniture or content."""
+    tag, *names = key.split()
+    marks = {f"<{tag}>"} if tag in _TELLING_TAGS else set()
+    for name in set(names) - _TELLING_WORDS:
+        marks.update(stem for stem in STEMS if name.startswith(stem) or name.endswith(stem))
+    return marks | _TELLING_WORDS.intersection(names)
+
+
 def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 

@@ -109,6 +109,23 @@ def test_odd_pages_and_a_host_with_several_wrappers(spark):
     assert_extracts(spark, cases, shapes_per_wrapper=2)
 
 
+def test_articles_are_whole_and_free_of_furniture_at_any_depth(spark):
+    cases, blocks = [], [prose(n, 20) for n in range(4)]
+    for depth in (63, 5000):
+        down, up = "<div>" * depth, "</div>" * depth
+        html = """<div><nav>{down}Menu{up}</nav><article><h1>{}</h1><p>{}</p>{down}<p>{}</p>{up}
+            <div class=topbanner>{down}Buy{up}</div><p>{}</p></article><footer>Imprint</footer>
+            </div>""".format(*blocks, down=down, up=up)
+        for n, page in enumerate([html, down + html]):
+            cases.append((n, f"//{n}.{depth}.example", page, "\n\n".join(blocks)))
+        for site in TEMPLATES:
+            for n in range(4):
+                _, html, text = site_page(site, n)
+                cases.append((n, f"//{site}{depth}.example", down + html, text))
+
+    assert_extracts(spark, cases)
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert_extracts(spark, [])
 
