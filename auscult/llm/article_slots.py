@@ -64,8 +64,8 @@ class _Slot:
 def article_slots(wrapper: Term) -> list[Term]:
     """The slots of the article in each of the layouts that the wrapper covers.
 
-    Fillers give ``shape_id``, ``pages``, ``length``, ``linked`` and hashes. Pages that lack the
-    first article's core are searched again, but not in the slots that lie beside that article.
+    Fillers give ``shape_id``, ``pages``, ``length``, ``linked``, ``versions`` and hashes. Pages
+    that lack the first article's core are searched again, but not in the slots beside that article.
     """
     slots = _without_furniture(list(_slots(wrapper, ())))
     headlines, chosen = _headlines(slots), {}
@@ -90,9 +90,14 @@ def _slots(term: Term, path: _Path) -> Iterator[_Slot]:
         pages, length, linked = (
             sum(filler[name] for filler in term.fillers) for name in ("pages", "length", "linked")
         )
-        hashes = {filler[name] for filler in term.fillers for name in ("lowest", "highest")}
         is_menu = linked > MENU_LINK_SHARE * length and path[-1].tag != "h1"
-        yield _Slot(term, path, pages, length - linked, is_menu, len(hashes) > 1)
+        yield _Slot(term, path, pages, length - linked, is_menu, _versions(term.fillers) > 1)
+
+
+def _versions(fillers: list[dict]) -> int:
+    """How many different texts the fillers stand for: exact up to three, then a lower bound."""
+    hashes = {filler[name] for filler in fillers for name in ("lowest", "highest")}
+    return max([len(hashes), *(filler["versions"] for filler in fillers)])
 
 
 def _names(term: Term) -> set[str]:
@@ -228,10 +233,16 @@ def _with_linked_blocks(article: list[_Slot], slots: list[_Slot]) -> list[_Slot]
 
 
 def _without_template(article: list[_Slot]) -> list[_Slot]:
+    """Drop the blocks that stay the same in ``TEMPLATE_PAGES`` articles of differing text."""
     changing = {slot.element.key for slot in article if slot.varies}
 
     def is_template(slot: _Slot) -> bool:
         like_article = slot.element.key in changing or slot.element.tag in HEADINGS
-        return bool(changing) and slot.pages >= TEMPLATE_PAGES and not like_article
+        beside = (
+            [filler for filler in other.term.fillers if filler["shape_id"] in slot.shapes]
+            for other in article
+            if other.varies
+        )
+        return not like_article and any(_versions(fillers) >= TEMPLATE_PAGES for fillers in beside)
 
     return [slot for slot in article if not is_template(slot)]

@@ -2,8 +2,8 @@
 
 1. Each page is parsed once into its blocks of text and its *shape*, the union-free regular
    expression of its own token stream.
-2. Pages of one host and shape are summed up slot by slot, within each task first, so a host with a
-   third of all pages costs no more than its distinct shapes.
+2. The distinct pages of one host and shape are summed up slot by slot. They are dealt by the hashes
+   of their texts and summed within each task first, so a host with a third of all pages is spread.
 3. A host's shapes are aligned one after the other into a wrapper, in which the article slots of
    each of the host's layouts are chosen.
 4. Each page keeps the blocks that its shape's slots contribute to the article.
@@ -70,8 +70,8 @@ def infer_wrappers(parsed: DataFrame, shapes_per_wrapper: int = SHAPES_PER_WRAPP
     is aligned and no task grows with the host.
     """
     shapes = store(
-        parsed.groupBy("shape_id", "host", "shape")
-        .agg(F.count("*").alias("pages"))
+        parsed.select("shape_id", "host", "shape")
+        .distinct()
         .join(_slot_summaries(parsed), "shape_id")
     )
     needed = shapes.groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("wrappers"))
@@ -84,29 +84,35 @@ def infer_wrappers(parsed: DataFrame, shapes_per_wrapper: int = SHAPES_PER_WRAPP
 
 
 def _slot_summaries(parsed: DataFrame) -> DataFrame:
-    """Per shape, what filled each slot. Equal ``lowest`` and ``highest`` hashes mean no change."""
+    """Per shape, what filled each slot. Copies of a page count once.
+
+    ``versions`` counts a slot's different texts, whose hashes go from ``lowest`` to ``highest``.
+    """
     on_page = F.expr("""
-        inline(transform(
+        transform(
             transform(array_distinct(blocks.slot), slot -> filter(blocks, b -> b.slot = slot)),
             own -> named_struct(
                 'slot', own[0].slot,
                 'length', length(concat_ws('', own.text)),
                 'linked', aggregate(own.linked, 0L, (total, n) -> total + n),
-                'hash', xxhash64(own.text))))""")
+                'hash', xxhash64(own.text)))""")
     summary = F.struct(
         "slot",
         F.count("*").alias("pages"),
         F.sum("length").alias("length"),
         F.sum("linked").alias("linked"),
+        F.count_distinct("hash").alias("versions"),
         F.min("hash").alias("lowest"),
         F.max("hash").alias("highest"),
     )
     return (
-        parsed.select("shape_id", on_page)
+        parsed.select("shape_id", on_page.alias("slots"))
+        .distinct()
+        .select("shape_id", F.inline("slots"))
         .groupBy("shape_id", "slot")
         .agg(summary.alias("summary"))
         .groupBy("shape_id")
-        .agg(F.collect_list("summary").alias("summaries"))
+        .agg(F.collect_list("summary").alias("summaries"), F.max("summary.pages").alias("pages"))
     )
 
 

@@ -126,6 +126,21 @@ def test_articles_are_whole_and_free_of_furniture_at_any_depth(spark):
     assert_extracts(spark, cases)
 
 
+def test_copies_of_an_article_do_not_make_its_blocks_template(spark):
+    def page(host, n, block="", footer=""):
+        texts = [prose(n, 4), prose(n + 100, 30), prose(n + 200, 10)][: 3 if block else 2]
+        html = f"<article><h1>{{}}</h1><p>{{}}</p>{block}<p class=d>All rights reserved.</article>"
+        html = f"{html.format(*texts)}<footer>{footer}</footer>"
+        return n, f"//{host}.example", html, "\n\n".join(texts)
+
+    cases = [page(host, n) for host in ("copied", "refetched") for n in range(3)]
+    for n, block in enumerate(["<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]):
+        cases += [page("copied", n + 3, block)] * 3
+        cases += [page("refetched", n + 3, block, f"Visit {visit}") for visit in range(3)]
+
+    assert_extracts(spark, cases)
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert_extracts(spark, [])
 
