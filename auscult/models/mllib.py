@@ -7,7 +7,7 @@ from stored numbers, so they are converted to the one form that every job here s
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
@@ -20,13 +20,15 @@ from pyspark.ml.feature import (
     OneHotEncoderModel,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auscult.functions.sql import quote
 from auscult.models.classifiers import Classifier, Forest, Layer, Logistic, Node, Perceptron
 from auscult.models.layout import FeatureLayout
 from auscult.models.model import Model
+from auscult.operators.relational import small_table
 from auscult.schema import FeatureSet
 from auscult.sources.workspace import scratch_folder
 
@@ -42,6 +44,24 @@ def preparation_stages(features: FeatureSet) -> list[Estimator | Transformer]:
     ]
 
 
+def fitted_preparation(spark: SparkSession, layout: FeatureLayout) -> PipelineModel:
+    """The stages for ``layout``. All that they learn is each field's lowest and highest value."""
+    bounds = {name: (0.0, float(top)) for name, top in layout.widths.items()} | dict(layout.ranges)
+    columns = ", ".join(f"{quote(name)} DOUBLE" for name in bounds)
+    extremes = small_table(spark, zip(*bounds.values()), columns)
+    return Pipeline(stages=preparation_stages(layout.features)).fit(extremes)
+
+
+def prepared_vector(layout: FeatureLayout) -> Column:
+    """The vector of ``fitted_preparation`` to the last bit, without a call per row and stage."""
+    slots = FeatureLayout(layout.widths, {}).slots()
+    for name, (lo, hi) in layout.ranges.items():
+        # MLlib multiplies by the inverse of the range, which rounds otherwise than a division.
+        reading = F.col(quote(name)).cast("double")
+        slots.append(layout.scaled(name) if lo == hi else (reading - lo) * (1 / (hi - lo)))
+    return array_to_vector(F.array(*slots))
+
+
 def with_positive_score(transformed: DataFrame) -> DataFrame:
     """Add ``score``, the entry for label 1 in an MLlib model's probability vector."""
     return transformed.withColumn("score", vector_to_array("probability")[1])

@@ -5,19 +5,20 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.models.layout import FeatureLayout
-from auscult.models.mllib import classifier_from, preparation_stages
+from auscult.models.mllib import classifier_from, fitted_preparation, prepared_vector
 from auscult.models.model import Model
+from auscult.models.perceptron import fit_perceptron
 from auscult.operators.features import layout_aggregates, layout_from
 from auscult.operators.relational import small_table, statistics
 from auscult.operators.splitting import SEED
@@ -28,6 +29,8 @@ IMPORTANCE_COLUMNS = "feature STRING, importance DOUBLE, importance_rank INT"
 # Every task adds about this many rows' worth of time to an iteration, and holds at most that many.
 _TASK_OVERHEAD_ROWS = 2_000
 _MOST_ROWS_PER_TASK = 2_000_000
+# Up to this many records, MLlib's own passes fit a perceptron within seconds.
+_MOST_UNPACKED_ROWS = 100_000
 
 
 class MissingLabel(ValueError):
@@ -108,13 +111,12 @@ def fit_mllib_model(
     train: DataFrame, recipe: Recipe, identity: Sequence[str] = ()
 ) -> PipelineModel:
     """Fit ``recipe`` with MLlib's own stages only, for programs that score without this library."""
-    size, features = count_with_both_labels(train), recipe.features
-    for name, top in features.codes.items():
-        train = train.withMetadata(name, _nominal(top + 1))
-    preparation = Pipeline(stages=preparation_stages(features)).fit(train)
-    vectors = preparation.transform(_arranged(train, recipe, size, identity))
-    slots = len(FeatureLayout.unscaled(features).slot_names)
-    return PipelineModel([*preparation.stages, recipe.settings.estimator(slots).fit(vectors)])
+    size, layout = _size_and_layout(train, recipe.features)
+    preparation = fitted_preparation(train.sparkSession, layout)
+    described = preparation.transform(train).schema["features"].metadata
+    vector = prepared_vector(layout).alias("features", metadata=described)
+    vectors = _labelled(_arranged(train, recipe, size, identity), vector)
+    return PipelineModel([*preparation.stages, _fit_classifier(vectors, size, layout, recipe)])
 
 
 def count_with_both_labels(train: DataFrame) -> int:
@@ -143,13 +145,24 @@ def _fit(
     train: DataFrame, recipe: Recipe, identity: Sequence[str]
 ) -> tuple[FeatureLayout, Transformer]:
     size, layout = _size_and_layout(train, recipe.features)
-    vectors = _arranged(train, recipe, size, identity).select(
-        F.col("label").cast("double").alias("label", metadata=_nominal(2)),
-        array_to_vector(layout.vector()).alias("features"),
-    )
+    vector = array_to_vector(layout.vector()).alias("features")
+    vectors = _labelled(_arranged(train, recipe, size, identity), vector)
     return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
 
 
+def _labelled(rows: DataFrame, vector: Column) -> DataFrame:
+    return rows.select(F.col("label").cast("double").alias("label", metadata=_nominal(2)), vector)
+
+
+def _fit_classifier(
+    vectors: DataFrame, size: int, layout: FeatureLayout, recipe: Recipe
+) -> Transformer:
+    estimator = recipe.settings.estimator(len(layout.slot_names))
+    if isinstance(recipe.settings, PerceptronSettings) and size > _MOST_UNPACKED_ROWS:
+        return fit_perceptron(estimator, vectors, size)
+    return estimator.fit(vectors)
+
+
 def _size_and_layout(train: DataFrame, features: FeatureSet) -> tuple[int, FeatureLayout]:
     """In one pass, count the records, check that they have both labels and find their ranges."""
     counts = {"rows": F.count("*"), "positives": F.count_if(F.col("label") == 1)}
