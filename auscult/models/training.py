@@ -147,7 +147,7 @@ def _fit(
     size, layout = _size_and_layout(train, recipe.features)
     vector = array_to_vector(layout.vector()).alias("features")
     vectors = _labelled(_arranged(train, recipe, size, identity), vector)
-    return layout, recipe.settings.estimator(len(layout.slot_names)).fit(vectors)
+    return layout, _fit_classifier(vectors, size, layout, recipe)
 
 
 def _labelled(rows: DataFrame, vector: Column) -> DataFrame:

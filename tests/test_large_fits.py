@@ -8,7 +8,7 @@ from pyspark.ml.feature import MinMaxScaler
 
 from auscult.models.mllib import fitted_preparation, preparation_stages, prepared_vector
 from auscult.models.perceptron import fit_perceptron
-from auscult.models.training import PerceptronSettings, Recipe, fit_mllib_model
+from auscult.models.training import PerceptronSettings, Recipe, fit_mllib_model, fit_model
 from auscult.operators.features import fit_layout
 from auscult.schema import FeatureSet
 
@@ -76,3 +76,16 @@ def test_a_large_portable_perceptron_is_not_fitted_row_by_row(spark, monkeypatch
     monkeypatch.setattr("auscult.models.training._MOST_UNPACKED_ROWS", 110_000)
     plain = fit_mllib_model(records, PERCEPTRON, ["id"]).stages[-1]
     assert np.abs(loaded.stages[-1].weights.toArray() - plain.weights.toArray()).max() < 1e-8
+
+
+def test_a_large_perceptron_is_packed_and_the_same_on_any_number_of_tasks(
+    spark, monkeypatch, settings
+):
+    fitted = sizes_fitted_by(MultilayerPerceptronClassifier, monkeypatch)
+    records = invented_exams(spark, 110_000)
+    model = fit_model(records, PERCEPTRON, ["id"])
+
+    assert max(fitted) == 1
+    monkeypatch.setattr("auscult.models.perceptron._ROWS_PER_TASK", 100)
+    settings("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 3))
+    assert fit_model(records.repartition(5), PERCEPTRON, ["id"]) == model
