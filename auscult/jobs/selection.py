@@ -4,6 +4,7 @@ Inputs are valid records with a label of 0 or 1 and a unique key that fixes thei
 Each job stores the figures behind its choice as the table ``output``.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +19,14 @@ from auscult.functions.metrics import CONFUSION_CELLS
 from auscult.jobs.scoring import evaluate_models
 from auscult.models.model import Model
 from auscult.models.store import load_model, save_and_reload, save_model
-from auscult.models.training import RECIPES, ForestSettings, MissingLabel, Recipe, fit_model
+from auscult.models.training import (
+    RECIPES,
+    ForestSettings,
+    MissingLabel,
+    Recipe,
+    fit_model,
+    training_partitions,
+)
 from auscult.models.validation import cross_validate, scaled_model
 from auscult.operators.confusion import confusion_counts
 from auscult.operators.features import fit_layout
@@ -37,6 +45,9 @@ LOGISTIC_TUNING_COLUMNS = """strength DOUBLE, fold INT, n_test BIGINT, log_loss
     auc DOUBLE, chosen BOOLEAN"""
 CHALLENGE_COLUMNS = "role STRING, n_test BIGINT, accuracy DOUBLE, auc DOUBLE, serving BOOLEAN"
 
+# With this many tasks waiting for each core, one more fit would only take up memory.
+_TASKS_PER_CORE = 6
+
 
 @scratch_scope()
 def select_model(
@@ -50,7 +61,7 @@ def select_model(
     spark = records.sparkSession
     inputs = dict.fromkeys(name for recipe in recipes for name in recipe.features.names)
     sets, sizes = _stored_sets(records, key, list(inputs), train=TRAIN_PERCENT, test=100)
-    models = {model.name: model for model in _fit_each(sets["train"], recipes, key)}
+    models = {model.name: model for model in _fit_each(sets["train"], sizes["train"], recipes, key)}
 
     report = evaluate_models(sets["test"], list(models.values()))
     results = report.select("model_name", "n", *CONFUSION_CELLS, "accuracy", "auc").collect()
@@ -80,7 +91,7 @@ def tune_forest(
     sets, sizes = _stored_sets(records, key, features.names, train=50, validation=75, test=100)
     grid = {str(setting): setting for setting in product(sorted(trees), sorted(depths))}
     recipes = {name: Recipe(name, features, ForestSettings(*grid[name])) for name in grid}
-    candidates = _fit_each(sets["train"], list(recipes.values()), key)
+    candidates = _fit_each(sets["train"], sizes["train"], list(recipes.values()), key)
     validation = evaluate_models(sets["validation"], candidates)
     areas = dict(validation.select("model_name", "auc").collect())
     best = max(grid, key=areas.get)
@@ -147,10 +158,16 @@ def challenge_model(
     return replace_table(small_table(spark, rows, CHALLENGE_COLUMNS), output)
 
 
-def _fit_each(train: DataFrame, recipes: Sequence[Recipe], key: str) -> list[Model]:
-    """Each fit is a chain of short jobs, so running them side by side keeps the cores busy."""
-    fit = inheritable_thread_target(train.sparkSession)(lambda one: fit_model(train, one, [key]))
-    with ThreadPoolExecutor(len(recipes)) as pool:
+def _fit_each(train: DataFrame, size: int, recipes: Sequence[Recipe], key: str) -> list[Model]:
+    """Each fit is a chain of short jobs, so running them side by side keeps the cores busy.
+
+    Each also caches its own form of the records, so fits that fill the cores take turns instead.
+    """
+    spark = train.sparkSession
+    fit = inheritable_thread_target(spark)(lambda one: fit_model(train, one, [key]))
+    wanted = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = math.ceil(wanted / training_partitions(size))
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(fit, recipes))
 
 

@@ -1,11 +1,14 @@
 """Fits on many records save time and memory, and still give the models that MLlib gives."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler
 
+from auscult.jobs.selection import tune_forest
 from auscult.models.mllib import fitted_preparation, preparation_stages, prepared_vector
 from auscult.models.perceptron import fit_perceptron
 from auscult.models.training import PerceptronSettings, Recipe, fit_mllib_model, fit_model
@@ -89,3 +92,19 @@ def test_a_large_perceptron_is_packed_and_the_same_on_any_number_of_tasks(
     monkeypatch.setattr("auscult.models.perceptron._ROWS_PER_TASK", 100)
     settings("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism + 3))
     assert fit_model(records.repartition(5), PERCEPTRON, ["id"]) == model
+
+
+def test_forests_that_fill_the_cores_take_turns(spark, monkeypatch, tmp_path):
+    threads, fit = set(), RandomForestClassifier._fit
+
+    def watched(self, rows):
+        if threading.current_thread() is not threading.main_thread():
+            threads.add(threading.current_thread())
+        return fit(self, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    folders = f"{tmp_path}/model", f"{tmp_path}/out"
+    tune_forest(invented_exams(spark, 150_000), "id", *folders, (2, 3), (1,), FEATURES)
+
+    assert len(threads) == 1
