stream_outcome_join: salt only the frequent exams of a backfill

Symptom: Matching predictions with diagnoses took 1184 CPU seconds a GB on 1.3 million messages and 400,000 reports.
Evidence: The stream join took 63 of 74 CPU seconds. To spread any exam that might get crowded, it stored every message twice and every report four times, 3,946,904 state rows in all.
Fix: match_outcomes(backfill=True) finds the frequent exams of complete topics in one pass over exam_id and repeats only their rows. The query uses it; a live feed still spreads every exam.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1392 -> 879 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 97 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9579 -> 4053 s, shuffle 6.75 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.53 GB, longest task 185 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2162 -> 830 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 152 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.sql import quote
 from auscult.operators.relational import PROBES_PER_PART, probe, small_table
+from auscult.operators.sketches import sketch_shard
 from auscult.tuning import BROADCAST_BYTES, shuffle_width
 
 
@@ -62,18 +63,43 @@ def with_every_salt(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return _with_salts(rows, crowded).withColumn("salt", every_salt).drop("salts")
 
 
+def frequent_keys(rows: DataFrame, key: str, one_in: int = 1000) -> set:
+    """All values of ``key`` that fill more than ``1 / one_in`` of the rows, and perhaps rarer ones.
+
+    It takes one pass over the column, and each shard of tasks names at most ``one_in`` values.
+    """
+    top = F.expr(f"approx_top_k({quote(key)}, {one_in}, {10 * one_in})")
+    frequent = (
+        rows.where(F.isnotnull(quote(key)))
+        .groupBy(sketch_shard(rows.sparkSession))
+        .agg(F.count("*").alias("size"), top.alias("top"))
+        .select("size", F.inline("top"))
+        .where(F.col("count") > F.col("size") / one_in)
+    )
+    return {row.item for row in frequent.collect()}
+
+
 def join_salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[int]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    salts: Sequence[int],
+    only: Column | None = None,
 ) -> DataFrame:
     """An inner join that spreads every key over a grid of tasks, without a look at the data.
 
     Each side's rows are hashed to one of its two ``salts`` and repeated for each of the other
     side's. A stream can thus keep its state however the crowded keys change.
+
+    ``only`` is a condition on the keys. Those that fail it are neither spread nor repeated.
     """
+    is_spread = F.lit(True) if only is None else only
 
     def salted(rows: DataFrame, side: int) -> DataFrame:
-        own = F.pmod(F.hash(*map(quote, rows.columns)), F.lit(salts[side]))
-        every_other = F.explode(F.lit(list(range(salts[1 - side]))))
+        hashed = F.pmod(F.hash(*map(quote, rows.columns)), F.lit(salts[side]))
+        others = F.lit(list(range(salts[1 - side])))
+        own = F.when(is_spread, hashed).otherwise(0)
+        every_other = F.explode(F.when(is_spread, others).otherwise(F.lit([0])))
         return rows.withColumn(f"salt_{side}", own).withColumn(f"salt_{1 - side}", every_other)
 
     grid = ["salt_0", "salt_1"]

@@ -119,6 +119,7 @@ def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
         model_folder(spark, data_dir),
         scratch_folder(spark),
         replay_options(spark, data_dir),
+        backfill=True,
     )
 
 

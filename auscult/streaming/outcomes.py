@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auscult.functions.metrics import is_correct, prediction
 from auscult.models.store import load_model
-from auscult.operators.joins import join_salted
+from auscult.operators.joins import frequent_keys, join_salted
 from auscult.operators.relational import drop_nearby_copies
 from auscult.operators.scoring import scored_exams
 from auscult.sources.filesystem import Document
@@ -26,6 +26,7 @@ def match_outcomes(
     within_days: int = 30,
     max_lateness: str | None = None,
     salts: tuple[int, int] = (4, 2),
+    backfill: bool = False,
 ) -> DataFrame:
     """Append to ``matches`` each prediction with each report made within days of its sending.
 
@@ -35,6 +36,8 @@ def match_outcomes(
 
     Any exam id may come to crowd either topic, so each exam's messages and reports are split
     ``salts`` ways, and the other side's state grows by that factor. The first run fixes them.
+    A ``backfill`` starts on topics that are complete, so it looks up their frequent exams and
+    splits only those. Rows that come later still match, but no further exam is split.
     """
     model = load_model(spark, model_folder)
     scored = scored_exams(topic.subscribe(spark).where(_USABLE_MESSAGE), model)
@@ -54,10 +57,13 @@ def match_outcomes(
 
     fixed = Document(spark, output, "salts")
     if not fixed.edition():
-        fixed.write({"salts": salts})
+        exams = _frequent_exams(spark, topic, reports_topic) if backfill else None
+        fixed.write({"salts": salts, "exams": exams})
+    split = fixed.read()
+    only = None if split.get("exams") is None else F.col("exam_id").isin(split["exams"])
     reports = reports.dropDuplicates(report_key)
     matches = (
-        join_salted(predictions, reports, ["exam_id"], fixed.read()["salts"])
+        join_salted(predictions, reports, ["exam_id"], split["salts"], only)
         .where(in_time)
         .select("message_id", "report_id", "exam_id", "label", "probability")
         .withColumn("prediction", prediction())
@@ -66,6 +72,11 @@ def match_outcomes(
     return append_to_table(matches, output, "matches", options)
 
 
+def _frequent_exams(spark: SparkSession, *topics: Topic) -> list[int]:
+    found = (frequent_keys(topic.read(spark), "exam_id") for topic in topics)
+    return sorted(set().union(*found))
+
+
 def _days_after(later: str, earlier: str, fewest: int, most: int) -> Column:
     bounds = (F.col(earlier) + F.make_dt_interval(F.lit(days)) for days in (fewest, most))
     return F.col(later).between(*bounds)

@@ -14,7 +14,7 @@ from auscult.jobs.preparation import FormPreparation, prepare_forms
 from auscult.operators.calibration import _pool_batches, isotonic_curve
 from auscult.operators.confusion import classification_metrics, confusion_matrix, crosstab
 from auscult.operators.histories import changes_between_visits, reversed_by_correction
-from auscult.operators.joins import join_lookup, join_salted
+from auscult.operators.joins import frequent_keys, join_lookup, join_salted
 from auscult.operators.ordering import (
     consecutive_ranges,
     quantile_cuts,
@@ -132,6 +132,16 @@ def test_a_join_spreads_the_crowded_keys_of_both_sides(spark, settings):
     assert max(Counter(row.task for row in rows).values()) < 3000 / 4
 
 
+@pytest.mark.parametrize("tasks_per_sketch", ["3", "1000"])
+def test_frequent_keys_are_found_among_many_rare_ones(spark, settings, tasks_per_sketch):
+    settings(TASKS_PER_SKETCH.setting, tasks_per_sketch)
+    key = "IF(id % 5 = 0, -1, IF(id % 5 = 1, NULL, IF(id < 2000, -2, id)))"
+    rows = spark.range(100_000, numPartitions=4).selectExpr(f"{key} AS key")
+
+    assert frequent_keys(rows, "key", one_in=100) == {-1, -2}
+    assert frequent_keys(rows.where("key IS NULL"), "key") == set()
+
+
 def test_nearby_copies_are_dropped_without_losing_a_row(spark, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, id, NULL) AS id", "1 AS n")

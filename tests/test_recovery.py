@@ -114,6 +114,45 @@ def test_an_exam_that_becomes_crowded_after_the_start_is_spread(spark, serving,
     assert len({row.partition_id for row in per_key}) > 3
 
 
+def test_a_backfill_repeats_only_the_rows_of_crowded_exams(spark, serving, tmp_path):
+    at, output = datetime(2025, 1, 1), f"{tmp_path}/out"
+    topic = FolderTopic(f"{tmp_path}/exams")
+    reports = FolderTopic(f"{tmp_path}/reports", SCHEMAS["outcome_reports"])
+    rare, value = range(100, 20_100), message()
+    sent = [(n, exam, None, None, at, at, value) for n, exam in enumerate([*rare, 8, *[7] * 400])]
+    reported = [(n, exam, 1, at, at) for n, exam in enumerate([*rare, 7, *[8] * 400])]
+    topic.publish(small_table(spark, sent, topic.schema))
+    reports.publish(small_table(spark, reported, reports.schema))
+    matches = outcomes.match_outcomes(spark, topic, reports, serving, output, backfill=True)
+
+    assert matches.count() == len(rare) + 800
+    for side, crowded, most in (("left", 7, 130), ("right", 8, 260)):
+        state = spark.read.format("statestore").load(f"{output}/checkpoint", joinSide=side)
+        per_key = state.where(f"value.exam_id = {crowded}").groupBy("key").count().collect()
+        assert state.where("value.exam_id >= 100").count() == len(rare)
+        assert max(row["count"] for row in per_key) < most
+
+
+@pytest.mark.parametrize("at_start", ["month(received_at) <= 6", "false"])
+def test_a_backfill_resumes_with_the_exams_that_it_split_at_first(
+    spark, hostile_dir, serving, tmp_path, at_start
+):
+    names = "topic_messages", "outcome_reports"
+    topics = [FolderTopic(f"{tmp_path}/{name}", SCHEMAS[name]) for name in names]
+
+    def run():
+        output = f"{tmp_path}/out"
+        return outcomes.match_outcomes(spark, *topics, serving, output, ON_DISK, backfill=True)
+
+    for arrived in (at_start, f"NOT ({at_start})"):
+        for topic, name in zip(topics, names):
+            topic.publish(load_table(spark, hostile_dir, name).where(arrived))
+        run()
+        forget_last_commit(tmp_path / "out")
+
+    assert_matches_sql(run(), hostile_dir, streams_sql.STREAM_OUTCOME_JOIN)
+
+
 def test_messages_without_an_exam_are_scored_and_leave_no_state(spark, serving, tmp_path):
     topic, at = FolderTopic(f"{tmp_path}/topic"), datetime(2025, 1, 1)
     rows = [(n, exam, None, None, at, at, message()) for n, exam in enumerate([None, 7, None, 7])]
