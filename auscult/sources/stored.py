@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,14 @@ class _Commit:
     old_parts: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class BucketedRows:
+    """Rows, and the buckets of a table in which their keys fall."""
+
+    rows: DataFrame
+    buckets: Sequence[int]
+
+
 class StoredTable:
     """Plain Parquet in ``part=N`` folders, which hold the current rows and no others.
 
@@ -53,13 +61,26 @@ class StoredTable:
     def holds_batch(self, batch: int | None) -> bool:
         return batch is not None and self.exists() and batch <= self._settle().batch
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | BucketedRows | None = None) -> DataFrame:
         """The current rows, or those whose key occurs in ``matching``, from their buckets only."""
         commit = self._settle()
         if matching is None:
             return self._scan(commit, self._parts())
-        rows = self._scan(commit, self._parts_touched(commit, matching))
-        return rows.join(matching, list(commit.keys), "left_semi")
+        if isinstance(matching, DataFrame):
+            [buckets] = matching.select(F.collect_set(_bucket(commit))).first()
+            matching = BucketedRows(matching, buckets)
+        rows = self._scan(commit, self._parts_touched(matching))
+        return rows.join(matching.rows, list(commit.keys), "left_semi")
+
+    def prepare(self, rows: DataFrame) -> BucketedRows:
+        """Compute the ``rows`` of an upsert into scratch space, noting their buckets on the way.
+
+        ``read`` and ``add`` both take the result, and neither has to look for the buckets again.
+        """
+        commit, noted = self._settle(), Observation()
+        buckets = F.collect_set(_bucket(commit)).alias("buckets")
+        computed = materialize(rows.select(*_columns(commit)).observe(noted, buckets))
+        return BucketedRows(computed, noted.get["buckets"])
 
     def declare(
         self, schema: StructType | str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
@@ -85,7 +106,7 @@ class StoredTable:
         return self
 
     @scratch_scope()
-    def add(self, rows: DataFrame, *, batch: int | None = None) -> "StoredTable":
+    def add(self, rows: DataFrame | BucketedRows, *, batch: int | None = None) -> "StoredTable":
         """Append the table's columns of ``rows``.
 
         In a table with keys this is an upsert: ``rows`` hold each key once, and each takes the
@@ -94,14 +115,13 @@ class StoredTable:
         if self.holds_batch(batch):
             return self
         commit, touched = self._settle(), []
-        rows = rows.select(*_columns(commit))
         if commit.keys:
-            changes = materialize(rows)
-            touched = self._parts_touched(commit, changes)
+            prepared = self.prepare(rows) if isinstance(rows, DataFrame) else rows
+            changes, touched = prepared.rows, self._parts_touched(prepared)
             stored = self._scan(commit, touched)
             same_key = [stored[key].eqNullSafe(changes[key]) for key in commit.keys]
             rows = stored.join(changes, same_key, "left_anti").union(changes)
-        self._write(commit, rows, touched, batch)
+        self._write(commit, rows.select(*_columns(commit)), touched, batch)
         return self
 
     def _form(self, schema: StructType, keys: Sequence[str], by: Sequence[str]) -> _Commit:
@@ -155,9 +175,8 @@ class StoredTable:
     def _parts(self) -> list[str]:
         return Location(self.spark, self.folder).names("part=*")
 
-    def _parts_touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
-        [buckets] = rows.select(F.collect_set(_bucket(commit))).first()
-        return sorted({f"part={bucket}" for bucket in buckets}.intersection(self._parts()))
+    def _parts_touched(self, rows: BucketedRows) -> list[str]:
+        return sorted({f"part={bucket}" for bucket in rows.buckets}.intersection(self._parts()))
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}")

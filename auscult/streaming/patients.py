@@ -71,13 +71,13 @@ def raise_risk_alerts(
 
     def handle(rows: DataFrame, batch: int) -> None:
         scores = materialize(rows)
-        last = materialize(
+        last = memory.prepare(
             scores.groupBy("patient_id").agg(
                 F.max("message_id").alias("message_id"),
                 F.max_by("probability", "message_id").alias("probability"),
             )
         )
-        earlier = memory.read(matching=last.select("patient_id"))
+        earlier = memory.read(matching=last)
         alerts.add(turns_positive(scores, earlier), batch=batch)
         memory.add(last, batch=batch)
 

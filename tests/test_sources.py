@@ -142,6 +142,26 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_
     assert totals.first() == (1000, 2)
 
 
+def test_prepared_rows_serve_a_read_and_an_upsert_as_they_are(spark, tmp_path, monkeypatch):
+    rows = spark.range(1000).selectExpr("string(nullif(id, 0)) AS key", "0 AS amount")
+    table = StoredTable(spark, str(tmp_path)).replace(rows, keys=["key"])
+    nothing = table.prepare(rows.where("amount > 0").distinct())
+    changes = table.prepare(pairs(spark, ("7", 2), (None, 3), ("new", 4)))
+    monkeypatch.delattr("auscult.sources.stored.materialize")
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    jobs_before = jobs()
+    replaced = table.read(matching=changes)
+    scanned = set(replaced.inputFiles()) - set(changes.rows.inputFiles())
+
+    assert jobs() == jobs_before
+    assert replaced.collect() == [("7", 0)]
+    assert {Path(file).parent.name for file in scanned} == {f"part={n}" for n in changes.buckets}
+    assert len(changes.buckets) == 3
+    assert table.read(matching=nothing).isEmpty()
+    totals = table.add(changes).add(nothing).read().selectExpr("count(*)", "sum(amount)")
+    assert totals.first() == (1001, 9)
+
+
 @pytest.mark.parametrize("moves", [0, 3, 11])
 def test_a_write_that_stops_after_its_marker_is_finished_later(spark, tmp_path, monkeypatch, moves):
     rows = spark.range(100).selectExpr("string(id) AS key", "0 AS amount")
