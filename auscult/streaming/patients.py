@@ -4,7 +4,7 @@ One id, such as the one for unidentified people, can hold a large share of all m
 Neither job ever brings all of a patient's messages together in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.functions.columns import sending_time
@@ -70,7 +70,8 @@ def raise_risk_alerts(
     memory = StoredTable(spark, f"{output}/last_scores").declare(stream.schema, ["patient_id"])
 
     def handle(rows: DataFrame, batch: int) -> None:
-        scores = materialize(rows)
+        counted = Observation()
+        scores = materialize(rows.observe(counted, F.count("*").alias("size")))
         last = memory.prepare(
             scores.groupBy("patient_id").agg(
                 F.max("message_id").alias("message_id"),
@@ -78,16 +79,19 @@ def raise_risk_alerts(
             )
         )
         earlier = memory.read(matching=last)
-        alerts.add(turns_positive(scores, earlier), batch=batch)
+        alerts.add(turns_positive(scores, earlier, counted.get["size"]), batch=batch)
         memory.add(last, batch=batch)
 
     for_each_batch(stream, handle, output, options)
     return alerts.read()
 
 
-def turns_positive(scores: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The flagged ``scores`` whose patient's previous score, here or in ``earlier``, was not."""
-    sliced = slice_at(scores, "message_id", quantile_cuts(scores, "message_id"))
+def turns_positive(scores: DataFrame, earlier: DataFrame, size: int | None = None) -> DataFrame:
+    """The flagged ``scores`` whose patient's previous score, here or in ``earlier``, was not.
+
+    ``size`` is the number of scores, if it is known.
+    """
+    sliced = slice_at(scores, "message_id", quantile_cuts(scores, "message_id", size=size))
     history = sliced.unionByName(earlier.withColumn("slice", F.lit(-1)))
     history = history.withColumn("is_new", F.col("slice") >= 0)
     was_flagged = F.coalesce(is_flagged("previous.probability"), F.lit(False))

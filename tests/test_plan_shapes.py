@@ -5,7 +5,11 @@ import re
 import pytest
 
 from auscult.operators import ranking
-from auscult.plans import evaluation, monitoring, preparation, scoring
+from auscult.operators.ordering import slice_at
+from auscult.plans import evaluation, monitoring, preparation, scoring, streams_sql
+from auscult.plans.inputs import archived_topic, model_folder
+from auscult.streaming import patients
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -73,3 +77,20 @@ def test_all_models_of_an_ensemble_share_one_transfer_and_no_shuffle(plan):
 @pytest.mark.parametrize("query", [preparation.min_max_scale, preparation.impute_missing_values])
 def test_fitted_values_are_applied_without_a_join(plan, query):
     assert "Exchange" not in plan(query)
+
+
+def test_alerts_slice_a_batch_without_counting_it_again(spark, hostile_dir, tmp_path, monkeypatch):
+    topic, serving = archived_topic(spark, hostile_dir), model_folder(spark, hostile_dir)
+    sizes = []
+
+    def measured_slices(*args):
+        sliced = slice_at(*args)
+        sizes.extend(size for _, size in sliced.groupBy("slice").count().collect())
+        return sliced
+
+    monkeypatch.setattr(patients, "slice_at", measured_slices)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    alerts = patients.raise_risk_alerts(spark, topic, serving, str(tmp_path))
+
+    assert max(sizes) < sum(sizes) / 20
+    assert_matches_sql(alerts, hostile_dir, streams_sql.STREAM_RISK_ALERTS)

@@ -22,7 +22,7 @@ from auscult.sources.filesystem import Document
 from auscult.sources.topics import FolderTopic
 from auscult.streaming import monitors, outcomes, patients, retraining, scoring
 from auscult.streaming.runner import StreamOptions, for_each_batch
-from auscult.tuning import BATCH_BYTES_PER_TASK, PARSE_TASKS
+from auscult.tuning import BATCH_BYTES_PER_TASK, PARSE_TASKS, UNSPLIT_ROWS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import HEADER, csv_line, message
 
@@ -164,6 +164,28 @@ def test_messages_without_an_exam_are_scored_and_leave_no_state(spark, serving,
     assert [row.key.exam_id for row in state.collect()] == [7]
 
 
+@pytest.mark.parametrize("unsplit_rows", ["1", "100"])
+def test_alerts_carry_over_odd_and_empty_batches(spark, serving, tmp_path, settings, unsplit_rows):
+    settings(UNSPLIT_ROWS.setting, unsplit_rows)
+    topic, at = FolderTopic(f"{tmp_path}/topic"), datetime(2025, 1, 1)
+    # Made-up messages: repeated, without a patient, cut off, and late with a lower id.
+    low, high = message(), message(cp=0, exng=1, oldpeak=4, caa=3, thall=3)
+    batches = [
+        [(10, 1, high), (10, 1, high), (11, None, high), (12, 2, high), (13, 2, low)],
+        [(14, 1, low[:20]), (15, 2, None), (16, None, low)],
+        [(5, 2, high), (17, 1, high), (18, 1, low), (19, 1, high), (20, 2, high)],
+    ]
+    for batch in batches:
+        rows = [(n, None, patient, None, at, at, value) for n, patient, value in batch]
+        topic.publish(small_table(spark, rows, topic.schema))
+        alerts = patients.raise_risk_alerts(spark, topic, serving, f"{tmp_path}/out", ON_DISK)
+
+    assert_same_rows(
+        alerts.select("message_id", "previous_message_id").collect(),
+        [(10, None), (12, None), (5, 13), (19, 18)],
+    )
+
+
 def test_an_ordered_topic_is_read_in_order_in_bounded_batches(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", "id BIGINT", 3, messages_per_file=10, order_by=("id",))
     for start in (0, 50):
