stream_outcome_join: stop state stores from reserving unused disk

Symptom: With 211 state partitions, matching 130,000 messages took more than 2.3 GB of local disk and did not finish.
Evidence: RocksDB reserves space for every store's nearly empty manifest, and the job has five stores per partition. Even with six partitions those messages took 0.14 GB.
Fix: Streams turn off RocksDB's preallocation, so a store takes only the disk that it fills.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1392 -> 879 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 97 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9579 -> 4053 s, shuffle 6.75 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.53 GB, longest task 185 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2162 -> 830 s, shuffle 1.05 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 152 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves 4 MiB of disk, and a join has four stores per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = Lock()

@@ -201,6 +201,22 @@ def test_an_ordered_topic_is_read_in_order_in_bounded_batches(spark, tmp_path):
     assert max(map(len, batches)) <= 30
 
 
+def test_a_small_state_store_reserves_little_disk(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", "id BIGINT")
+    topic.publish(spark.range(10))
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    others, reserved = set(local.rglob("MANIFEST-*")), []
+
+    def measure(rows, _):
+        rows.collect()
+        manifests = set(local.rglob("MANIFEST-*")) - others
+        reserved.extend(file.stat().st_blocks * 512 for file in manifests)
+
+    for_each_batch(topic.subscribe(spark).dropDuplicates(), measure, f"{tmp_path}/out", ON_DISK)
+
+    assert max(reserved) < 1 << 20
+
+
 def test_feed_health_and_shadow_tallies_resume_after_a_stop(spark, hostile_dir, tmp_path):
     names = "logistic_full", "logistic_numeric", "forest", "perceptron"
     serving, *shadows = model_folders(spark, hostile_dir, *names)
